@@ -1,0 +1,58 @@
+"""Folders and small text files on whichever file system Spark is configured for."""
+
+from __future__ import annotations
+
+import uuid
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The Hadoop file system that holds `root`, with the session's settings and credentials."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualified(self, path: str) -> str:
+        """`path` in the absolute form, with its scheme, in which Spark reports files."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The qualified paths that a glob pattern matches."""
+        found = self._system.globStatus(self._path(pattern)) or []
+        return [status.getPath().toString() for status in found]
+
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> bool:
+        """Make a file appear whole. Returns false, changing nothing, if the name is taken."""
+        if self.exists(path):
+            return False
+        pending = self._path(f"{path}.{uuid.uuid4().hex}.pending")
+        stream = self._system.create(pending, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        try:
+            created = self._system.rename(pending, self._path(path))
+        except Py4JJavaError:
+            if not self.exists(path):
+                raise
+            return False
+        if not created and not self.exists(path):
+            raise OSError(f"could not create {path}")
+        return created

@@ -17,8 +17,9 @@ def outcomes_by_method(raw: DataFrame) -> DataFrame:
     """Per week and payment method: how many payments ended completed, failed or refunded."""
     model = STAGED_TRANSACTIONS
     method = text_field(as_variant(raw, "metadata"), "method").alias("method")
-    versions = clean_transactions(model.valid(raw), method)
-    payments = latest_per_key(versions, model.keys, [*model.version_order, "method"])
+    versions = model.valid(raw).select("*", method)
+    latest = latest_per_key(versions, model.keys, [*model.version_order, "method"])
+    payments = clean_transactions(latest, F.col("method"))
     endings = ("completed", "failed", "refunded")
     weeks = payments.groupBy(week_of("txn_date").alias("week_start"), "method").agg(
         F.count("*").alias("txn_count"),
@@ -31,18 +32,16 @@ def out_of_order_versions(raw: DataFrame) -> DataFrame:
     """The payments for which a merge by load time keeps an older version than the newest."""
     by_load = STAGED_TRANSACTIONS.version_order
     by_update = ["updated_at", *[column for column in by_load if column != "updated_at"]]
-    winners = STAGED_TRANSACTIONS.all_versions(raw).groupBy("txn_id").agg(
+    winners = STAGED_TRANSACTIONS.valid(raw).groupBy("txn_id").agg(
         F.max(F.struct(*by_load)).alias("kept"), F.max(F.struct(*by_update)).alias("newest")
     )
-    shown = {"updated_at": "updated_at", "status": "_raw_status", "amount": "amount"}
-    return winners.where(F.col("newest.updated_at") > F.col("kept.updated_at")).select(
-        "txn_id",
-        *[
-            F.col(version)[field].alias(f"{version}_{name}")
-            for version in ("kept", "newest")
-            for name, field in shown.items()
-        ],
-    )
+    shown = [
+        F.col(version)[field].alias(f"{version}_{field}")
+        for version in ("kept", "newest")
+        for field in ("updated_at", "status", "amount")
+    ]
+    is_outdated = F.col("newest.updated_at") > F.col("kept.updated_at")
+    return winners.where(is_outdated).select("txn_id", *shown)
 
 
 def status_transitions(raw: DataFrame) -> DataFrame:

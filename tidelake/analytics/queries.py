@@ -1,127 +1,127 @@
-"""The reports run over an extract, on first builds of staging in which repeated rows all count."""
+"""The reports, each run over a `folder` that is either a warehouse or an extract."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidelake.analytics import accounts, customers, engagement, payments, revenue, sketches
-from tidelake.models.staging import events_of, sales_of
-from tidelake.sources.extract import Extract
+from tidelake.models.inputs import Inputs
 from tidelake.sources.schemas import EVENTS, TRANSACTIONS, USERS
-from tidelake.warehouse import Warehouse, tables
+from tidelake.warehouse import tables
 
 
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and distinct customers per currency, month and payment type, with subtotals."""
-    return revenue.rollup(sales_of(Extract(spark, folder)))
+    return revenue.rollup(Inputs(spark, folder).sales())
 
 
 def revenue_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue on a gap-free calendar, with trailing totals and week-on-week growth."""
-    return revenue.calendar(sales_of(Extract(spark, folder)))
+    return revenue.calendar(Inputs(spark, folder).sales())
 
 
 def revenue_by_user_tier(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue split by the buyer's tier."""
-    extract = Extract(spark, folder)
-    return revenue.by_user_tier(sales_of(extract), extract.raw(USERS))
+    inputs = Inputs(spark, folder)
+    return revenue.by_user_tier(inputs.sales(), inputs.raw(USERS))
 
 
 def revenue_by_plan_at_sale(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue by the plan that the buyer had when buying, not the current one."""
-    extract = Extract(spark, folder)
-    return revenue.by_plan_at_sale(sales_of(extract), extract.raw(USERS))
+    inputs = Inputs(spark, folder)
+    return revenue.by_plan_at_sale(inputs.sales(), inputs.raw(USERS))
 
 
 def referrer_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Sales credited to the buyer's most recent referrer of the preceding seven days."""
-    extract = Extract(spark, folder)
-    return revenue.by_last_referrer(sales_of(extract), events_of(extract))
+    inputs = Inputs(spark, folder)
+    return revenue.by_last_referrer(inputs.sales(), inputs.events())
 
 
 def user_value_by_currency(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's lifetime value per currency."""
-    extract = Extract(spark, folder)
-    return customers.value_by_currency(sales_of(extract), extract.raw(USERS))
+    inputs = Inputs(spark, folder)
+    return customers.value_by_currency(inputs.sales(), inputs.raw(USERS))
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest-spending customers of each month and currency."""
-    return customers.top_spenders(sales_of(Extract(spark, folder)))
+    return customers.top_spenders(Inputs(spark, folder).sales())
 
 
 def signup_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Each monthly sign-up cohort's buyers and revenue through the months after sign-up."""
-    extract = Extract(spark, folder)
-    return customers.signup_cohorts(sales_of(extract), extract.raw(USERS))
+    inputs = Inputs(spark, folder)
+    return customers.signup_cohorts(inputs.sales(), inputs.raw(USERS))
 
 
 def user_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Browsing and buying in one row per known user."""
-    extract = Extract(spark, folder)
-    return customers.activity_profiles(extract.raw(USERS), events_of(extract), sales_of(extract))
+    inputs = Inputs(spark, folder)
+    return customers.activity_profiles(inputs.raw(USERS), inputs.events(), inputs.sales())
 
 
 def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of accounts linked, directly or through others, by a shared email or session."""
-    extract = Extract(spark, folder)
-    return accounts.linked_groups(extract.raw(USERS), extract.raw(EVENTS))
+    inputs = Inputs(spark, folder)
+    return accounts.linked_groups(inputs.raw(USERS), inputs.raw(EVENTS))
 
 
 def payment_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly completion, failure and refund counts by payment method."""
-    return payments.outcomes_by_method(Extract(spark, folder).raw(TRANSACTIONS))
+    return payments.outcomes_by_method(Inputs(spark, folder).raw(TRANSACTIONS))
 
 
 def out_of_order_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Payments whose newest version arrived before an older one, and so lost the merge."""
-    return payments.out_of_order_versions(Extract(spark, folder).raw(TRANSACTIONS))
+    return payments.out_of_order_versions(Inputs(spark, folder).raw(TRANSACTIONS))
 
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How payments move between statuses, and how long each move takes."""
-    return payments.status_transitions(Extract(spark, folder).raw(TRANSACTIONS))
+    return payments.status_transitions(Inputs(spark, folder).raw(TRANSACTIONS))
 
 
 def duplicate_charges(spark: SparkSession, folder: str) -> DataFrame:
     """Sales that look charged twice under different ids, which a merge by id cannot catch."""
-    return payments.duplicate_charges(Extract(spark, folder).raw(TRANSACTIONS))
+    return payments.duplicate_charges(Inputs(spark, folder).raw(TRANSACTIONS))
 
 
 def hourly_event_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Events, users and sessions per hour and event type."""
-    return engagement.hourly_activity(events_of(Extract(spark, folder)))
+    return engagement.hourly_activity(Inputs(spark, folder).events())
 
 
 def page_engagement(spark: SparkSession, folder: str) -> DataFrame:
     """Views, visitors and time spent for every page."""
-    return engagement.page_engagement(events_of(Extract(spark, folder)))
+    return engagement.page_engagement(Inputs(spark, folder).events())
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Every session's span, size, users, entry and exit page, and whether it bought."""
-    return engagement.session_summaries(events_of(Extract(spark, folder)))
+    return engagement.session_summaries(Inputs(spark, folder).events())
 
 
 def purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, the sessions that pass in order through view, cart, checkout and purchase."""
-    return engagement.purchase_funnel(events_of(Extract(spark, folder)))
+    return engagement.purchase_funnel(Inputs(spark, folder).events())
 
 
 def active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Exact daily, 7-day and 28-day active users, and the users seen for the first time."""
-    return engagement.active_users(events_of(Extract(spark, folder)))
+    return engagement.active_users(Inputs(spark, folder).events())
 
 
 def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each week's new users who come back in each later week."""
-    return engagement.weekly_retention(events_of(Extract(spark, folder)))
+    return engagement.weekly_retention(Inputs(spark, folder).events())
 
 
 def approx_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue in a single pass: exact totals, estimated customers and percentiles."""
-    return sketches.daily_revenue_estimates(sales_of(Extract(spark, folder)))
+    return sketches.daily_revenue_estimates(Inputs(spark, folder).sales())
 
 
 def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch of each day's users, and estimate days, weeks and months from those."""
-    daily = sketches.daily_user_sketches(events_of(Extract(spark, folder)))
-    return sketches.active_user_estimates(Warehouse.scratch(spark).store(tables.DAILY_USER_SKETCHES, daily))
+    inputs = Inputs(spark, folder)
+    daily = sketches.daily_user_sketches(inputs.events())
+    return sketches.active_user_estimates(inputs.store(tables.DAILY_USER_SKETCHES, daily))

@@ -55,7 +55,7 @@ def load(
         cached(_settled_files(history.read(), pipe, rows, stream)) as settled,
     ):
         # Usually no file is settled, and the rows then need no join at all.
-        if history.folders and settled.count():
+        if not history.is_empty and settled.count():
             rows = lacking_key(rows, settled, ["file_name"])
         if rows.count() == 0:
             return [raw.create(pipe.source.stored_schema), history]

@@ -1,47 +1,54 @@
-"""The learned models run over an extract. Each is stored, read back, and only then applied."""
+"""The learned models, run over a warehouse or an extract.
 
-from datetime import date, datetime
+Each model is stored, read back, and only then applied. `now` is the moment at which it is learned:
+rows from that day on never affect it, and show how well it predicts them.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidelake.learning import failure_risk, forecast, lapse, segments
 from tidelake.learning.logistic import LogisticModel
-from tidelake.models.staging import events_of, sales_of
+from tidelake.models.inputs import Inputs
 from tidelake.session import checkpointed
-from tidelake.sources.extract import AS_OF, Extract
+from tidelake.sources.extract import AS_OF
 from tidelake.sources.schemas import TRANSACTIONS
-from tidelake.warehouse import Warehouse, tables
+from tidelake.warehouse import tables
 
-# By default the last month of an extract is held out from learning, and its last two weeks forecast.
-HOLD_OUT_FROM = date(2024, 2, 1)
-FORECAST_FROM = date(2024, 2, 16)
+# By default the last month of an extract is held out, and its last two weeks are forecast.
+HOLD_OUT_FROM = datetime(2024, 2, 1)
+FORECAST_FROM = datetime(2024, 2, 16)
 
 
 def user_segments(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """Every buyer's learned segment, 0 to 3 by rising value, as an alternative to fixed tiers."""
-    profiles = checkpointed(segments.buyer_profiles(sales_of(Extract(spark, folder)), now))
-    fitted = segments.fit_segments(profiles)
-    stored = Warehouse.scratch(spark).store(tables.SEGMENT_MODEL, fitted.to_table(spark))
+    inputs = Inputs(spark, folder)
+    profiles = checkpointed(segments.buyer_profiles(inputs.sales(), now))
+    stored = inputs.store(tables.SEGMENT_MODEL, segments.fit_segments(profiles).to_table(spark))
     return segments.SegmentModel.from_table(stored).assign(profiles)
 
 
-def lapse_prediction(spark: SparkSession, folder: str, cutoff: date = HOLD_OUT_FROM) -> DataFrame:
-    """Each buyer's probability of making no purchase in the 28 days from `cutoff`."""
-    extract = Extract(spark, folder)
-    sales, events = sales_of(extract), events_of(extract)
-    fitted = lapse.fit_lapse_model(sales, events, cutoff)
-    stored = Warehouse.scratch(spark).store(tables.LAPSE_MODEL, fitted.to_table(spark))
-    return lapse.score_lapses(LogisticModel.from_table(stored), sales, events, cutoff)
+def lapse_prediction(spark: SparkSession, folder: str, now: datetime = HOLD_OUT_FROM) -> DataFrame:
+    """Each buyer's probability of making no purchase in the 28 days from `now`."""
+    inputs = Inputs(spark, folder)
+    sales, events = inputs.sales(), inputs.events()
+    fitted = lapse.fit_lapse_model(sales, events, now.date())
+    stored = inputs.store(tables.LAPSE_MODEL, fitted.to_table(spark))
+    return lapse.score_lapses(LogisticModel.from_table(stored), sales, events, now.date())
 
 
-def payment_failure_risk(spark: SparkSession, folder: str, cutoff: date = HOLD_OUT_FROM) -> DataFrame:
-    """The failure probability of each payment from `cutoff` on, learned from those before."""
-    payments = checkpointed(failure_risk.labelled_payments(Extract(spark, folder).raw(TRANSACTIONS)))
-    fitted = failure_risk.fit_failure_model(payments, cutoff)
-    stored = Warehouse.scratch(spark).store(tables.FAILURE_MODEL, fitted.to_table(spark))
-    return failure_risk.score_payments(LogisticModel.from_table(stored), payments, cutoff)
+def payment_failure_risk(
+    spark: SparkSession, folder: str, now: datetime = HOLD_OUT_FROM
+) -> DataFrame:
+    """The failure probability of each payment from the day of `now` on, learned from those before."""
+    inputs = Inputs(spark, folder)
+    payments = checkpointed(failure_risk.labelled_payments(inputs.raw(TRANSACTIONS)))
+    fitted = failure_risk.fit_failure_model(payments, now.date())
+    stored = inputs.store(tables.FAILURE_MODEL, fitted.to_table(spark))
+    return failure_risk.score_payments(LogisticModel.from_table(stored), payments, now.date())
 
 
-def revenue_forecast(spark: SparkSession, folder: str, first_day: date = FORECAST_FROM) -> DataFrame:
+def revenue_forecast(spark: SparkSession, folder: str, now: datetime = FORECAST_FROM) -> DataFrame:
     """Fourteen days of forecast revenue per currency, beside the actual and the naive figures."""
-    return forecast.forecast_revenue(sales_of(Extract(spark, folder)), first_day)
+    return forecast.forecast_revenue(Inputs(spark, folder).sales(), now.date())

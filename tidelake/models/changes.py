@@ -1,8 +1,10 @@
 """What a merge or a rebuild changed, found by comparing the states before and after it."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.money import TOTAL_TYPE, total, user_tier
@@ -14,7 +16,30 @@ from tidelake.sources.raw_layer import ingested_by
 from tidelake.warehouse import Snapshot
 
 
-def merge_actions(before: Snapshot, after: Snapshot, keys: list[str]) -> DataFrame:
+@dataclass(frozen=True)
+class MergeCounts:
+    """What one upsert did, from the size of the table before and after, and of its increment."""
+
+    rows_before: int
+    rows_after: int
+    rows_read: int
+    ids_read: int
+
+    @property
+    def inserted(self) -> int:
+        return self.rows_after - self.rows_before
+
+    @property
+    def updated(self) -> int:
+        return self.ids_read - self.inserted
+
+
+def increment_size(keys: Sequence[str]) -> list[Column]:
+    """Aggregates: the `rows_read` and `ids_read` of an increment."""
+    return [F.count("*").alias("rows_read"), F.count_distinct(*keys).alias("ids_read")]
+
+
+def merge_actions(before: Snapshot, after: Snapshot, keys: Sequence[str]) -> DataFrame:
     """The rows of `after`, each with the `action` of the upsert that led there from `before`.
 
     Rows at or below the old high-water mark were kept, so only those above it are looked up.

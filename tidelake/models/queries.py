@@ -6,36 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.models import changes, marts, users
-from tidelake.models.staging import (
-    STAGED_EVENTS,
-    STAGED_TRANSACTIONS,
-    STAGED_USERS,
-    StagingModel,
-    current_transactions_of,
-    events_of,
-    transactions_of,
-)
+from tidelake.models.staging import STAGED_EVENTS, STAGED_TRANSACTIONS, STAGED_USERS, StagingModel
 from tidelake.sources.extract import AS_OF, LAST_RUN, Extract
-from tidelake.sources.schemas import TRANSACTIONS, USERS
+from tidelake.sources.schemas import EVENTS, TRANSACTIONS, USERS
 from tidelake.warehouse import Snapshot, Warehouse, tables
 
 
 def stg_events(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
-    """First build of the cleaned events; the stored table also keeps their properties."""
-    staged = STAGED_EVENTS.stamped(events_of(Extract(spark, folder)), now)
-    stored = Warehouse.scratch(spark).store(tables.STG_EVENTS, staged)
-    return _without_tie_breaks(stored).drop("properties")
+    """First build of the cleaned events; the stored table also keeps properties and tie-breaks."""
+    staged = STAGED_EVENTS.all_versions(Extract(spark, folder).raw(EVENTS))
+    stored = Warehouse.scratch(spark).store(tables.STG_EVENTS, STAGED_EVENTS.stamped(staged, now))
+    return stored.drop("properties", "_row_number", "_raw_event_type")
 
 
 def stg_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """First build of the cleaned payments."""
-    staged = transactions_of(Extract(spark, folder))
-    return _without_tie_breaks(Warehouse.scratch(spark).store(tables.STG_TRANSACTIONS, staged))
+    staged = STAGED_TRANSACTIONS.all_versions(Extract(spark, folder).raw(TRANSACTIONS))
+    return Warehouse.scratch(spark).store(tables.STG_TRANSACTIONS, staged)
 
 
 def fct_daily_revenue(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
-    """The daily revenue mart, newest day first."""
-    mart = marts.daily_revenue(transactions_of(Extract(spark, folder)), now)
+    """The daily revenue mart from a first build of the payments, newest day first."""
+    staged = STAGED_TRANSACTIONS.all_versions(Extract(spark, folder).raw(TRANSACTIONS))
+    mart = marts.daily_revenue(staged, now)
     stored = Warehouse.scratch(spark).store(tables.FCT_DAILY_REVENUE, mart)
     return stored.orderBy(F.desc("txn_date"), "currency")
 
@@ -43,7 +36,8 @@ def fct_daily_revenue(spark: SparkSession, folder: str, now: datetime = AS_OF) -
 def dim_users(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """The user dimension: order count, lifetime value, tenure, recency and tier."""
     extract = Extract(spark, folder)
-    mart = marts.user_dimension(extract.raw(USERS), transactions_of(extract), now)
+    staged = STAGED_TRANSACTIONS.all_versions(extract.raw(TRANSACTIONS))
+    mart = marts.user_dimension(extract.raw(USERS), staged, now)
     return Warehouse.scratch(spark).store(tables.DIM_USERS, mart)
 
 
@@ -81,13 +75,15 @@ def merge_users(spark: SparkSession, folder: str, last_run: datetime = LAST_RUN)
     return _merged_since(Extract(spark, folder), STAGED_USERS, last_run)
 
 
-def merge_drop_invalid(spark: SparkSession, folder: str, last_run: datetime = LAST_RUN) -> DataFrame:
+def merge_drop_invalid(
+    spark: SparkSession, folder: str, last_run: datetime = LAST_RUN
+) -> DataFrame:
     """A merge of payments in which an invalid latest version deletes the staged row."""
-    extract, warehouse, model = Extract(spark, folder), Warehouse.scratch(spark), STAGED_TRANSACTIONS
-    before = _staged_until(warehouse, extract, model, last_run)
+    extract, warehouse = Extract(spark, folder), Warehouse.scratch(spark)
+    before = _staged_until(warehouse, extract, STAGED_TRANSACTIONS, last_run)
     increment = extract.raw(TRANSACTIONS, after=last_run)
-    warehouse.publish(model.merge(before, increment, AS_OF, drop_invalid=True))
-    return changes.payment_changes(before.read(), warehouse.read(model.table))
+    warehouse.publish(STAGED_TRANSACTIONS.merge(before, increment, AS_OF, drop_invalid=True))
+    return changes.payment_changes(before.read(), warehouse.read(tables.STG_TRANSACTIONS))
 
 
 def late_arrivals(spark: SparkSession, folder: str, last_run: datetime = LAST_RUN) -> DataFrame:
@@ -102,14 +98,16 @@ def user_tier_changes(spark: SparkSession, folder: str, last_run: datetime = LAS
     return changes.tier_changes(*_payments_then_and_now(extract, last_run), extract.raw(USERS))
 
 
-def _payments_then_and_now(extract: Extract, then: datetime) -> tuple[DataFrame, DataFrame]:
-    return current_transactions_of(extract.until(then)), current_transactions_of(extract)
+def _payments_then_and_now(extract: Extract, then: datetime) -> list[DataFrame]:
+    states = (extract.until(then), extract)
+    return [STAGED_TRANSACTIONS.current(state.raw(TRANSACTIONS)) for state in states]
 
 
 def _staged_until(
     warehouse: Warehouse, extract: Extract, model: StagingModel, moment: datetime
 ) -> Snapshot:
-    warehouse.publish(model.catch_up(warehouse.snapshot(model.table), extract.until(moment), moment))
+    absent = warehouse.snapshot(model.table)
+    warehouse.publish(model.catch_up(absent, extract.until(moment), moment))
     return warehouse.snapshot(model.table)
 
 
@@ -117,9 +115,4 @@ def _merged_since(extract: Extract, model: StagingModel, last_run: datetime) ->
     warehouse = Warehouse.scratch(extract.spark)
     before = _staged_until(warehouse, extract, model, last_run)
     warehouse.publish(model.catch_up(before, extract, AS_OF))
-    after = warehouse.snapshot(model.table)
-    return _without_tie_breaks(changes.merge_actions(before, after, model.keys))
-
-
-def _without_tie_breaks(staged: DataFrame) -> DataFrame:
-    return staged.drop("_row_number", *[name for name in staged.columns if name.startswith("_raw_")])
+    return changes.merge_actions(before, warehouse.snapshot(model.table), model.keys)

@@ -1,8 +1,7 @@
 """The staging layer: which raw rows are usable, how they are cleaned, and which version wins.
 
 Versions are ordered by load time and then by their raw values, so that the winner never depends on
-arrival order. Where cleaning changes such a value, the staged row keeps the original in a `_raw_`
-column; that is how a stored row can be compared with one that arrives later.
+arrival order.
 """
 
 from __future__ import annotations
@@ -17,12 +16,12 @@ from pyspark.sql import functions as F
 from tidelake.functions.money import amount_tier, currency_code
 from tidelake.functions.text import normalized
 from tidelake.functions.times import instant
-from tidelake.functions.variants import as_json_text, as_variant, text_field, whole_number_field
+from tidelake.functions.variants import as_variant, text_field, whole_number_field
 from tidelake.operators.ranking import latest_per_key
 from tidelake.sources.raw_layer import RawLayer
 from tidelake.sources.schemas import EVENTS, TRANSACTIONS, USERS, RawSource
 from tidelake.warehouse import Snapshot, tables
-from tidelake.warehouse.merge import merge
+from tidelake.warehouse.merge import replace_keys
 
 COMPLETED = "completed"
 
@@ -31,8 +30,9 @@ COMPLETED = "completed"
 class StagingModel:
     """How one raw source becomes one staged table.
 
-    `faults` names each SQL condition that makes a row unusable; they read columns that `clean`
-    leaves as they are. `run_time_column`, if any, records when a row was transformed.
+    `faults` names each SQL condition that makes a raw row unusable. Of the rows with one id, the
+    one that is greatest by the SQL terms in `version_order` wins. `run_time_column`, if any,
+    records when a row was transformed.
     """
 
     source: RawSource
@@ -47,23 +47,27 @@ class StagingModel:
         return [self.source.key]
 
     def is_valid(self) -> Column:
-        """True for raw or cleaned rows that have none of the faults."""
+        """True for rows that have none of the faults."""
         return ~F.expr(" OR ".join(self.faults.values()))
 
-    def valid(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.is_valid())
+    def valid(self, raw: DataFrame) -> DataFrame:
+        """The usable raw rows."""
+        return raw.where(self.is_valid())
+
+    def latest(self, raw: DataFrame) -> DataFrame:
+        """The winning raw row of each id."""
+        return latest_per_key(raw, self.keys, self.version_order)
 
     def all_versions(self, raw: DataFrame) -> DataFrame:
         """Every valid row, cleaned. This is a first build, in which repeated ids stay."""
         return self.clean(self.valid(raw))
 
-    def latest(self, cleaned: DataFrame) -> DataFrame:
-        """The winning version of each id."""
-        return latest_per_key(cleaned, self.keys, self.version_order)
-
     def current(self, raw: DataFrame) -> DataFrame:
-        """The latest valid row of each id: what any sequence of merges over `raw` ends in."""
-        return self.latest(self.all_versions(raw))
+        """The latest valid row of each id, cleaned: what any sequence of merges ends in.
+
+        Cleaning comes last, so the shuffle carries narrow rows and only winners are parsed.
+        """
+        return self.clean(self.latest(self.valid(raw)))
 
     def stamped(self, cleaned: DataFrame, now: datetime) -> DataFrame:
         """`cleaned` rows as they are stored by a run at `now`."""
@@ -80,8 +84,8 @@ class StagingModel:
         version is invalid, such as a payment whose amount was zeroed, is deleted instead.
         """
         candidates = increment if drop_invalid else self.valid(increment)
-        changes = self.stamped(self.latest(self.clean(candidates)), now)
-        return merge(target, changes, self.keys, surviving=self.valid)
+        rows = self.stamped(self.all_versions(self.latest(candidates)), now)
+        return replace_keys(target, candidates.select(*self.keys), rows)
 
     def catch_up(self, target: Snapshot, raw_layer: RawLayer, now: datetime) -> Snapshot:
         """Merge what was ingested after the high-water mark of `target`, or all if it has none."""
@@ -89,7 +93,11 @@ class StagingModel:
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
-    """Normalise the type, derive date and hour, and lift the common properties into columns."""
+    """Normalise the type, derive date and hour, and lift the common properties into columns.
+
+    The last two columns are tie-breaks, with which a stream can rank a stored row against a
+    version that arrives later.
+    """
     parsed = raw.withColumn("properties", as_variant(raw, "properties"))
     properties = F.col("properties")
     return parsed.select(
@@ -130,9 +138,6 @@ def clean_transactions(raw: DataFrame, *extra: Column) -> DataFrame:
         F.col("status").eqNullSafe(COMPLETED).alias("is_completed"),
         amount_tier(F.col("amount")).alias("amount_tier"),
         "_ingested_at",
-        F.col("status").alias("_raw_status"),
-        F.col("currency").alias("_raw_currency"),
-        F.col("type").alias("_raw_type"),
         *extra,
     )
 
@@ -147,7 +152,6 @@ def clean_users(raw: DataFrame) -> DataFrame:
         "created_at",
         "updated_at",
         "_ingested_at",
-        as_json_text(raw, "properties").alias("_raw_properties"),
     )
 
 
@@ -166,12 +170,17 @@ STAGED_EVENTS = StagingModel(
         "_row_number",
         "received_at",
         "user_id",
-        "_raw_event_type",
+        "event_type",
         "session_id",
     ),
     run_time_column="_transformed_at",
 )
 
+# The same order in the columns of a staged event.
+STAGED_EVENT_ORDER = tuple(
+    "_raw_event_type" if term == "event_type" else term for term in STAGED_EVENTS.version_order
+)
+
 STAGED_TRANSACTIONS = StagingModel(
     source=TRANSACTIONS,
     table=tables.STG_TRANSACTIONS,
@@ -187,10 +196,10 @@ STAGED_TRANSACTIONS = StagingModel(
         "updated_at",
         "amount",
         "created_at",
-        "_raw_status",
-        "_raw_currency",
+        "status",
+        "currency",
         "user_id",
-        "_raw_type",
+        "type",
     ),
 )
 
@@ -199,30 +208,10 @@ STAGED_USERS = StagingModel(
     table=tables.CURRENT_USERS,
     faults={"null_user_id": "user_id IS NULL"},
     clean=clean_users,
-    version_order=("_ingested_at", "updated_at", "created_at", "email", "_raw_properties"),
+    version_order=("_ingested_at", "updated_at", "created_at", "email", "string(properties)"),
 )
 
 
 def sales_among(staged_transactions: DataFrame) -> DataFrame:
     """The payments that count as revenue."""
     return staged_transactions.where("is_completed")
-
-
-def events_of(raw_layer: RawLayer) -> DataFrame:
-    """Every usable event of a raw layer, cleaned, repeats included."""
-    return STAGED_EVENTS.all_versions(raw_layer.raw(EVENTS))
-
-
-def transactions_of(raw_layer: RawLayer) -> DataFrame:
-    """Every usable payment version of a raw layer, cleaned, repeats included."""
-    return STAGED_TRANSACTIONS.all_versions(raw_layer.raw(TRANSACTIONS))
-
-
-def sales_of(raw_layer: RawLayer) -> DataFrame:
-    """Every completed payment version of a raw layer, cleaned, repeats included."""
-    return sales_among(transactions_of(raw_layer))
-
-
-def current_transactions_of(raw_layer: RawLayer) -> DataFrame:
-    """The latest usable version of each payment of a raw layer."""
-    return STAGED_TRANSACTIONS.current(raw_layer.raw(TRANSACTIONS))

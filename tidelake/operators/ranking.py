@@ -19,6 +19,6 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The one row of each key that is greatest by the `order` columns, nulls lowest."""
-    newest_first = [F.desc_nulls_last(column) for column in order]
+    """The one row of each key that is greatest by the SQL terms in `order`, nulls lowest."""
+    newest_first = [F.expr(term).desc_nulls_last() for term in order]
     return top_per_key(rows, keys, newest_first, 1).drop("position")

@@ -2,58 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidelake.functions.times import instant, utc_now, week_of
+from tidelake.models.changes import MergeCounts, increment_size
 from tidelake.models.staging import StagingModel
+from tidelake.quality.reconciliation import control_total
+from tidelake.session import in_parallel, small_frame
 from tidelake.sources.raw_layer import RawLayer
 from tidelake.sources.schemas import INGESTED_AT
 from tidelake.warehouse import Snapshot, Warehouse
 
-
-@dataclass(frozen=True)
-class MergeCounts:
-    """What one upsert did, from the size of its increment and of the table before and after."""
-
-    rows_before: int
-    rows_after: int
-    rows_read: int = 0
-    ids_read: int = 0
-
-    @property
-    def rows_inserted(self) -> int:
-        return self.rows_after - self.rows_before
-
-    @property
-    def rows_updated(self) -> int:
-        return self.ids_read - self.rows_inserted
-
-
-def increment_size(model: StagingModel) -> list[Column]:
-    """Aggregates: the `rows_read` and `ids_read` of an increment."""
-    return [F.count("*").alias("rows_read"), F.count_distinct(*model.keys).alias("ids_read")]
+WEEKLY_REPORT = (
+    "week_start date, rows_read bigint, rows_inserted bigint, rows_updated bigint, "
+    "rows_after bigint, amount_after decimal(38,4), mark_after timestamp_ntz"
+)
 
 
 def merge_week_by_week(
     warehouse: Warehouse, raw_layer: RawLayer, model: StagingModel, now: datetime | None = None
-) -> Iterator[tuple[date, MergeCounts, Snapshot]]:
+) -> DataFrame:
     """Merge and publish each week of ingestion above the stored high-water mark, oldest first.
 
-    Yields the week's Monday, its counts and the table after it. Rows without a load time belong to
-    no week, and are left to a rebuild.
+    Returns a row per merge, with what it changed and the table that it left. Rows without a load
+    time belong to no week, and are left to a rebuild.
     """
-    waiting = model.valid(raw_layer.raw(model.source, after=warehouse.snapshot(model.table).mark))
-    stamped = waiting.where(F.col(INGESTED_AT).isNotNull())
-    weeks = stamped.groupBy(week_of(INGESTED_AT)).agg(*increment_size(model))
-    for monday, rows_read, ids_read in sorted(weeks.collect()):
-        start = instant(datetime.combine(monday, time()))
-        in_week = (F.col(INGESTED_AT) >= start) & (F.col(INGESTED_AT) < start + timedelta(weeks=1))
-        before = warehouse.snapshot(model.table)
-        warehouse.publish(model.merge(before, stamped.where(in_week), now or utc_now()))
-        after = warehouse.snapshot(model.table)
-        yield monday, MergeCounts(before.row_count, after.row_count, rows_read, ids_read), after
+    start = warehouse.snapshot(model.table)
+    waiting = model.valid(raw_layer.raw(model.source, after=start.mark)).dropna(subset=INGESTED_AT)
+    by_week = waiting.groupBy(week_of(INGESTED_AT).alias("monday"))
+    weeks = sorted(by_week.agg(*increment_size(model.keys)).collect())
+
+    states = []
+    for week in weeks:
+        increment = waiting.where(_ingested_in_week(week.monday))
+        states.append(model.merge(warehouse.snapshot(model.table), increment, now or utc_now()))
+        warehouse.publish(states[-1])
+
+    figures = in_parallel(warehouse.spark, [partial(_figures, state) for state in states])
+    lines, rows_before = [], start.count()
+    for week, after in zip(weeks, figures, strict=True):
+        counts = MergeCounts(rows_before, after.rows, week.rows_read, week.ids_read)
+        lines.append((week.monday, week.rows_read, counts.inserted, counts.updated, *after))
+        rows_before = after.rows
+    return small_frame(warehouse.spark, lines, WEEKLY_REPORT)
+
+
+def _ingested_in_week(monday: date) -> Column:
+    """Bounds on the load time itself reach the Parquet scan, which a test of its week would not."""
+    start = datetime.combine(monday, time())
+    stamp = F.col(INGESTED_AT)
+    return (stamp >= instant(start)) & (stamp < instant(start + timedelta(weeks=1)))
+
+
+def _figures(state: Snapshot) -> Row:
+    figures = [F.count("*").alias("rows"), control_total(state.table), F.max(INGESTED_AT)]
+    return state.read().agg(*figures).first()

@@ -11,12 +11,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.functions.money import total
-from tidelake.models.staging import current_transactions_of, transactions_of
+from tidelake.models.staging import STAGED_TRANSACTIONS
 from tidelake.plans.refresh import full_refresh, write_marts
 from tidelake.plans.run import DONE, Run, with_retries
+from tidelake.quality.reconciliation import control_total
 from tidelake.session import small_frame
 from tidelake.sources.extract import AS_OF, LAST_RUN, Extract
+from tidelake.sources.schemas import TRANSACTIONS
 from tidelake.warehouse import Snapshot, Warehouse
 from tidelake.warehouse.tables import FCT_DAILY_REVENUE, STG_TRANSACTIONS, Table
 
@@ -47,13 +48,15 @@ class CrashingWarehouse(Warehouse):
         super().publish(*drafts, batch=batch)
 
 
-def gated_mart_publish(spark: SparkSession, folder: str, last_run: datetime = LAST_RUN) -> DataFrame:
-    """Try to publish revenue from sound staging, from staging with repeats, and from sound again."""
+def gated_mart_publish(
+    spark: SparkSession, folder: str, last_run: datetime = LAST_RUN
+) -> DataFrame:
+    """Try to publish revenue from sound staging, then from staging with repeats, then from sound."""
     extract, warehouse = Extract(spark, folder), Warehouse.scratch(spark)
     attempts = [
-        current_transactions_of(extract.until(last_run)),
-        transactions_of(extract),
-        current_transactions_of(extract),
+        STAGED_TRANSACTIONS.current(extract.until(last_run).raw(TRANSACTIONS)),
+        STAGED_TRANSACTIONS.all_versions(extract.raw(TRANSACTIONS)),
+        STAGED_TRANSACTIONS.current(extract.raw(TRANSACTIONS)),
     ]
     lines = []
     for number, rows in enumerate(attempts, start=1):
@@ -61,35 +64,38 @@ def gated_mart_publish(spark: SparkSession, folder: str, last_run: datetime = LA
             staged = warehouse.snapshot(STG_TRANSACTIONS).overwrite(rows)
             run.publish_tested([staged])
             run.publish_tested(write_marts(run, extract, [FCT_DAILY_REVENUE]))
-        repeated = next(found.failures for found in run.findings if found.test_name == "unique_txn_id")
-        visible = _visible(warehouse, FCT_DAILY_REVENUE, "gross_revenue")
-        lines.append((number, staged.row_count, repeated, run.outcome == DONE, *visible))
+        failures = {finding.test_name: finding.failures for finding in run.findings}
+        outcome = (staged.count(), failures["unique_txn_id"], run.outcome == DONE)
+        lines.append((number, *outcome, *_visible(warehouse, FCT_DAILY_REVENUE)))
     return small_frame(spark, lines, GATE_REPORT)
 
 
-def resume_stopped_run(spark: SparkSession, folder: str, last_run: datetime = LAST_RUN) -> DataFrame:
+def resume_stopped_run(
+    spark: SparkSession, folder: str, last_run: datetime = LAST_RUN
+) -> DataFrame:
     """Crash a refresh before staging is visible, then before the mart is, and retry to the end."""
     extract, warehouse = Extract(spark, folder), Warehouse.scratch(spark)
-    stops = [("first_stop", STG_TRANSACTIONS), ("second_stop", FCT_DAILY_REVENUE), ("finished", None)]
+    crashes = {"first_stop": STG_TRANSACTIONS, "second_stop": FCT_DAILY_REVENUE, "finished": None}
+    models = [STG_TRANSACTIONS.name, FCT_DAILY_REVENUE.name]
     lines = []
 
     def refresh(raw_layer: Extract, moment: str, crash_at: Table | None) -> None:
-        models = [STG_TRANSACTIONS.name, FCT_DAILY_REVENUE.name]
         try:
             crashing = CrashingWarehouse(warehouse, crash_at)
             full_refresh(crashing, raw_layer, select=models, warnings=False, now=AS_OF)
         finally:
-            staged = _visible(warehouse, STG_TRANSACTIONS, "amount")
-            lines.append((moment, *staged, *_visible(warehouse, FCT_DAILY_REVENUE, "gross_revenue")))
+            staged = _visible(warehouse, STG_TRANSACTIONS)
+            lines.append((moment, *staged, *_visible(warehouse, FCT_DAILY_REVENUE)))
 
     refresh(extract.until(last_run), "start", None)
-    with_retries(lambda: refresh(extract, *stops.pop(0)), delay_seconds=0)
+    attempts = iter(crashes.items())
+    with_retries(lambda: refresh(extract, *next(attempts)), delay_seconds=0)
     return small_frame(spark, lines, CRASH_REPORT)
 
 
-def _visible(warehouse: Warehouse, table: Table, amount: str) -> tuple[int, Decimal]:
+def _visible(warehouse: Warehouse, table: Table) -> tuple[int, Decimal]:
     """The rows and the total that a reader of `table` finds right now."""
     published = warehouse.snapshot(table)
     if not published.exists:
         return 0, Decimal(0)
-    return tuple(published.read().agg(F.count("*"), total(amount)).first())
+    return tuple(published.read().agg(F.count("*"), control_total(table)).first())

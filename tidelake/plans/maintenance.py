@@ -9,33 +9,40 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tidelake.functions.times import instant
 from tidelake.functions.variants import whole_row_as_json
+from tidelake.operators.joins import union_all
 from tidelake.operators.summaries import by_table, summary_rows
-from tidelake.session import in_parallel, small_frame
+from tidelake.session import in_parallel
 from tidelake.warehouse import Snapshot, Warehouse
 from tidelake.warehouse.snapshot import WRITE_ID
 from tidelake.warehouse.tables import Table
 
 DATA_LAYERS = ("raw", "staging", "marts")
-STATS_SCHEMA = (
-    "table_schema string, table_name string, row_count bigint, size_bytes bigint, "
-    "last_altered timestamp_ntz"
-)
 
 
 def table_stats(warehouse: Warehouse) -> DataFrame:
     """Rows, size and last change of every table outside the audit layer, largest first by layer.
 
-    Every folder was measured when it was written, so no data is read.
+    No column is read: the figures come from the footers and sizes of the tables' current files.
     """
-    lines = [
-        (stored.table.layer, stored.table.name, stored.row_count, stored.size_bytes, stored.altered_at)
+    opens_file = F.col("_metadata.row_index") == 0
+    size = F.sum(F.when(opens_file, F.col("_metadata.file_size")))
+    stats = union_all(
+        stored.read().agg(
+            F.lit(stored.table.layer).alias("table_schema"),
+            F.lit(stored.table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(size).alias("size_bytes"),
+            instant(stored.altered_at).alias("last_altered"),
+        )
         for stored in warehouse.snapshots()
         if stored.table.layer in DATA_LAYERS
-    ]
-    stats = small_frame(warehouse.spark, lines, STATS_SCHEMA).orderBy("table_schema", F.desc("size_bytes"))
+    )
     size_gb = F.round(F.col("size_bytes") / 1e9, 3).alias("size_gb")
-    return stats.select("table_schema", "table_name", "row_count", size_gb, "last_altered")
+    return stats.orderBy("table_schema", F.desc("size_bytes")).select(
+        "table_schema", "table_name", "row_count", size_gb, "last_altered"
+    )
 
 
 def describe_columns(snapshots: Sequence[Snapshot]) -> DataFrame:
@@ -69,7 +76,7 @@ def compact(warehouse: Warehouse, table: Table) -> int:
     scattered = stored.only(
         folder
         for folder in stored.folders
-        if folders_per_day[folder.day] > 1 or folder.date_column != table.date_column
+        if folders_per_day[folder.day] > 1 or folder.partition_column != table.partition_column
     )
     if not scattered.folders:
         return 0

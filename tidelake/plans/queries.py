@@ -7,51 +7,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.functions.money import TOTAL_TYPE, total
+from tidelake.functions.money import total
 from tidelake.ingest.loader import backfill
 from tidelake.ingest.pipes import EVENTS_PIPE, TRANSACTIONS_PIPE
 from tidelake.models.marts import daily_revenue, user_dimension
-from tidelake.models.staging import (
-    STAGED_EVENTS,
-    STAGED_TRANSACTIONS,
-    StagingModel,
-    events_of,
-    transactions_of,
-)
-from tidelake.operators.joins import union_all
-from tidelake.plans import maintenance
-from tidelake.plans.catch_up import MergeCounts, increment_size, merge_week_by_week
-from tidelake.plans.refresh import (
-    MODEL_TABLES,
-    STAGING_MODELS,
-    full_refresh,
-    incremental_refresh,
-    is_fresh,
-)
-from tidelake.plans.run import DONE
+from tidelake.models.staging import STAGED_EVENTS, STAGED_TRANSACTIONS, StagingModel
+from tidelake.plans import maintenance, refresh
+from tidelake.plans.catch_up import merge_week_by_week
 from tidelake.plans.setup import import_tables, set_up
-from tidelake.session import in_parallel, small_frame
+from tidelake.session import in_parallel
 from tidelake.sources.extract import AS_OF, LAST_RUN, Extract
 from tidelake.sources.landing import LandingArea
 from tidelake.sources.schemas import EVENTS, INGESTED_AT, TRANSACTIONS, USERS
 from tidelake.streaming.ingest import pipe_job
-from tidelake.warehouse import Snapshot, Warehouse, tables
-
-INCREMENTAL_REPORT = (
-    "model string, outcome string, source_fresh boolean, rows_before bigint, rows_read bigint, "
-    "rows_inserted bigint, rows_updated bigint, rows_after bigint, failed_tests int"
-)
-WEEKLY_REPORT = (
-    "week_start date, rows_read bigint, rows_inserted bigint, rows_updated bigint, "
-    "rows_after bigint, amount_after decimal(38,4), mark_after timestamp_ntz"
-)
-
-# The column whose sum is a model's control total.
-CONTROL_AMOUNTS = {
-    tables.STG_TRANSACTIONS: "amount",
-    tables.FCT_DAILY_REVENUE: "gross_revenue",
-    tables.DIM_USERS: "lifetime_value",
-}
+from tidelake.warehouse import Warehouse, tables
 
 
 def setup_layers(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +30,8 @@ def setup_layers(spark: SparkSession, folder: str) -> DataFrame:
     set_up(warehouse, landing)
     import_tables(warehouse, Extract(spark, folder))
     set_up(warehouse, landing)
-    return maintenance.describe_columns([warehouse.snapshot(raw) for raw in tables.RAW_TABLES.values()])
+    raw_tables = [warehouse.snapshot(table) for table in tables.RAW_TABLES.values()]
+    return maintenance.describe_columns(raw_tables)
 
 
 def incremental_run(
@@ -71,73 +41,50 @@ def incremental_run(
     extract, warehouse = Extract(spark, folder), Warehouse.scratch(spark)
     first_builds = [
         partial(model.catch_up, warehouse.snapshot(model.table), extract.until(last_run), last_run)
-        for model in STAGING_MODELS
+        for model in refresh.STAGING_MODELS
     ]
-    earlier = in_parallel(spark, first_builds)
-    warehouse.publish(*earlier)
-    run = incremental_refresh(warehouse, extract, now=now)
-
-    def report(model: StagingModel, before: Snapshot) -> tuple:
-        increment = model.valid(extract.raw(model.source, after=before.mark))
-        size = increment.agg(*increment_size(model)).first() if run.outcome == DONE else ()
-        counts = MergeCounts(before.row_count, warehouse.snapshot(model.table).row_count, *size)
-        return (
-            model.table.name,
-            run.outcome,
-            is_fresh(extract, model.source, now),
-            counts.rows_before,
-            counts.rows_read,
-            counts.rows_inserted,
-            counts.rows_updated,
-            counts.rows_after,
-            run.failed_tests(model.table),
-        )
-
-    reports = [partial(report, *pair) for pair in zip(STAGING_MODELS, earlier, strict=True)]
-    return small_frame(spark, in_parallel(spark, reports), INCREMENTAL_REPORT)
+    warehouse.publish(*in_parallel(spark, first_builds))
+    run = refresh.incremental_refresh(warehouse, extract, now=now)
+    return refresh.incremental_report(run, extract)
 
 
 def full_refresh_run(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """Rows, control total and failed tests of each model that a full refresh publishes."""
-    warehouse = Warehouse.scratch(spark)
-    run = full_refresh(warehouse, Extract(spark, folder), now=now)
-
-    def report(table: tables.Table) -> DataFrame:
-        amount = total(CONTROL_AMOUNTS[table]) if table in CONTROL_AMOUNTS else F.lit(None)
-        return warehouse.read(table).agg(
-            F.lit(table.name).alias("model"),
-            F.count("*").alias("row_count"),
-            amount.cast(TOTAL_TYPE).alias("amount_total"),
-            F.lit(run.failed_tests(table)).cast("int").alias("failed_tests"),
-        )
-
-    return union_all(map(report, MODEL_TABLES))
+    run = refresh.full_refresh(Warehouse.scratch(spark), Extract(spark, folder), now=now)
+    return refresh.published_report(run)
 
 
 def landing_to_marts(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """Daily revenue after carrying the waiting payment files through raw and staging."""
-    extract, warehouse = Extract(spark, folder), Warehouse.scratch(spark)
-    _take_over(warehouse, extract, STAGED_TRANSACTIONS, now)
+    extract = Extract(spark, folder)
+    warehouse = _taken_over(extract, STAGED_TRANSACTIONS, now)
     backfill(warehouse, TRANSACTIONS_PIPE, extract.table("landing_transactions"), now)
-    full_refresh(warehouse, select=["stg_transactions", "fct_daily_revenue"], warnings=False, now=now)
+    models = [tables.STG_TRANSACTIONS.name, tables.FCT_DAILY_REVENUE.name]
+    refresh.full_refresh(warehouse, select=models, warnings=False, now=now)
     return warehouse.read(tables.FCT_DAILY_REVENUE).select(
-        "txn_date", "currency", "txn_count", "unique_customers", "gross_revenue", "cumulative_revenue"
+        "txn_date",
+        "currency",
+        "txn_count",
+        "unique_customers",
+        "gross_revenue",
+        "cumulative_revenue",
     )
 
 
 def stream_landing_to_staging(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """The staged events that come from the pipe and a backfill, with merges between the loads."""
-    extract, warehouse, model = Extract(spark, folder), Warehouse.scratch(spark), STAGED_EVENTS
-    _take_over(warehouse, extract, model, now)
+    extract, model = Extract(spark, folder), STAGED_EVENTS
+    warehouse = _taken_over(extract, model, now)
     start = warehouse.last_ingested_at(EVENTS) or datetime.min
-    loads = [
-        partial(pipe_job(EVENTS_PIPE, now).drain, warehouse, extract.stream("landing_events")),
-        partial(backfill, warehouse, EVENTS_PIPE, extract.table("landing_events"), now),
-    ]
-    for load in loads:
-        load()
+
+    def merge() -> None:
         warehouse.publish(model.catch_up(warehouse.snapshot(model.table), warehouse, now))
 
+    pipe_job(EVENTS_PIPE, now).drain(warehouse, extract.stream("landing_events"))
+    merge()
+    backfill(warehouse, EVENTS_PIPE, extract.table("landing_events"), now)
+    merge()
+
     loaded = model.valid(warehouse.raw(EVENTS, after=start))
     versions = loaded.groupBy("event_id").agg(F.count("*").alias("new_versions"))
     staged = warehouse.snapshot(model.table).read_after(start).join(versions, "event_id")
@@ -145,38 +92,26 @@ def stream_landing_to_staging(spark: SparkSession, folder: str, now: datetime =
 
 
 def replay_incremental_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the staged payments in weekly merges, and report the table after each."""
-    extract, warehouse, model = Extract(spark, folder), Warehouse.scratch(spark), STAGED_TRANSACTIONS
-    empty = warehouse.snapshot(model.table).create(transactions_of(extract).schema)
-    warehouse.publish(empty)
-    lines = [
-        (
-            monday,
-            counts.rows_read,
-            counts.rows_inserted,
-            counts.rows_updated,
-            counts.rows_after,
-            stored.read().agg(total("amount")).first()[0],
-            stored.mark,
-        )
-        for monday, counts, stored in merge_week_by_week(warehouse, extract, model, AS_OF)
-    ]
-    return small_frame(spark, lines, WEEKLY_REPORT)
+    """Fill an empty table of staged payments in weekly merges, and report it after each."""
+    extract, warehouse = Extract(spark, folder), Warehouse.scratch(spark)
+    columns = STAGED_TRANSACTIONS.clean(extract.raw(TRANSACTIONS)).schema
+    warehouse.publish(warehouse.snapshot(tables.STG_TRANSACTIONS).create(columns))
+    return merge_week_by_week(warehouse, extract, STAGED_TRANSACTIONS)
 
 
 def table_stats(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """Store the raw tables and a first build of every model, and report their rows and sizes."""
     extract, warehouse = Extract(spark, folder), Warehouse.scratch(spark)
-    payments = transactions_of(extract)
-    contents = {
-        **{table: source.to_stored(extract.raw(source)) for source, table in tables.RAW_TABLES.items()},
-        tables.STG_EVENTS: STAGED_EVENTS.stamped(events_of(extract), now),
+    events = STAGED_EVENTS.all_versions(extract.raw(EVENTS))
+    payments = STAGED_TRANSACTIONS.all_versions(extract.raw(TRANSACTIONS))
+    models = {
+        tables.STG_EVENTS: STAGED_EVENTS.stamped(events, now),
         tables.STG_TRANSACTIONS: payments,
         tables.FCT_DAILY_REVENUE: daily_revenue(payments, now),
         tables.DIM_USERS: user_dimension(extract.raw(USERS), payments, now),
     }
-    writes = [partial(warehouse.snapshot(table).overwrite, rows) for table, rows in contents.items()]
-    warehouse.publish(*in_parallel(spark, writes))
+    builds = [partial(warehouse.store, table, rows) for table, rows in models.items()]
+    in_parallel(spark, [partial(import_tables, warehouse, extract), *builds])
     return maintenance.table_stats(warehouse)
 
 
@@ -184,8 +119,8 @@ def clustered_write(spark: SparkSession, folder: str) -> DataFrame:
     """Store the raw events by day and type, and summarise each such group from the stored table."""
     warehouse = Warehouse.scratch(spark)
     import_tables(warehouse, Extract(spark, folder), [EVENTS])
-    groups = warehouse.raw(EVENTS).groupBy(F.to_date("received_at").alias("event_date"), "event_type")
-    return groups.agg(
+    stored = warehouse.raw(EVENTS)
+    return stored.groupBy(F.to_date("received_at").alias("event_date"), "event_type").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("event_id").alias("distinct_events"),
         F.min("received_at").alias("first_received_at"),
@@ -196,7 +131,7 @@ def clustered_write(spark: SparkSession, folder: str) -> DataFrame:
 def compact_raw_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Store the raw payments by day of arrival, compact them by payment date, and describe each."""
     warehouse, table = Warehouse.scratch(spark), tables.RAW_TRANSACTIONS
-    by_arrival = replace(table, date_column="ingest_date", date_from=INGESTED_AT)
+    by_arrival = replace(table, partitioning=tables.Partitioning("ingest_date", INGESTED_AT))
     rows = TRANSACTIONS.to_stored(Extract(spark, folder).raw(TRANSACTIONS))
     warehouse.publish(warehouse.snapshot(by_arrival).append(rows))
     maintenance.compact(warehouse, table)
@@ -205,19 +140,20 @@ def compact_raw_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return stored.groupBy(F.to_date("created_at").alias("txn_date")).agg(
         F.count("*").alias("row_count"),
         total("amount").alias("amount_total"),
+        # Inside a struct, the null date counts as a value.
         F.count_distinct(F.struct(F.to_date(INGESTED_AT))).alias("load_days"),
         F.max(INGESTED_AT).alias("last_ingested_at"),
         F.count_distinct("file").alias("files_after"),
     )
 
 
-def _take_over(warehouse: Warehouse, extract: Extract, model: StagingModel, now: datetime) -> None:
-    """Start from the extract's raw table and load log, with staging up to date with them."""
-    _, staged = in_parallel(
-        warehouse.spark,
-        [
-            partial(import_tables, warehouse, extract, [model.source], extract.table("load_log")),
-            partial(model.catch_up, warehouse.snapshot(model.table), extract, now),
-        ],
-    )
+def _taken_over(extract: Extract, model: StagingModel, now: datetime) -> Warehouse:
+    """A warehouse with the extract's raw table and load log, and staging up to date with them."""
+    warehouse = Warehouse.scratch(extract.spark)
+    steps = [
+        partial(import_tables, warehouse, extract, [model.source], extract.table("load_log")),
+        partial(model.catch_up, warehouse.snapshot(model.table), extract, now),
+    ]
+    _, staged = in_parallel(extract.spark, steps)
     warehouse.publish(staged)
+    return warehouse

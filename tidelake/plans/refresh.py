@@ -1,4 +1,4 @@
-"""The two scheduled runs: the incremental refresh and the full one.
+"""The two scheduled runs, the incremental refresh and the full one, and their reports.
 
 Each layer is written, then tested, then published. Readers keep the previous tables until the new
 ones have passed, and a run that is stopped anywhere can simply be started again.
@@ -11,14 +11,18 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tidelake.models.changes import MergeCounts, increment_size
 from tidelake.models.marts import daily_revenue, user_dimension
 from tidelake.models.staging import STAGED_EVENTS, STAGED_TRANSACTIONS, StagingModel
-from tidelake.plans.run import STALE, Run, StepFailed
+from tidelake.operators.joins import union_all
+from tidelake.plans.run import DONE, STALE, Run, StepFailed
 from tidelake.quality.checks import FRESHNESS_LIMIT
-from tidelake.session import in_parallel
+from tidelake.quality.reconciliation import control_total
+from tidelake.session import in_parallel, small_frame
 from tidelake.sources.raw_layer import RawLayer
-from tidelake.sources.schemas import USERS, RawSource
+from tidelake.sources.schemas import USERS
 from tidelake.warehouse import Snapshot, Warehouse
 from tidelake.warehouse.tables import DIM_USERS, FCT_DAILY_REVENUE, STG_TRANSACTIONS, Table
 
@@ -29,6 +33,11 @@ MODEL_TABLES = (*[model.table for model in STAGING_MODELS], *MARTS)
 ALL_LAYERS = ("staging", "marts")
 SELECTABLE = (*ALL_LAYERS, *[table.name for table in MODEL_TABLES])
 
+INCREMENTAL_REPORT = (
+    "model string, outcome string, source_fresh boolean, rows_before bigint, rows_read bigint, "
+    "rows_inserted bigint, rows_updated bigint, rows_after bigint, failed_tests int"
+)
+
 
 def incremental_refresh(
     warehouse: Warehouse,
@@ -40,11 +49,7 @@ def incremental_refresh(
     """Check that the sources are fresh, then merge their new rows into staging."""
     raw_layer = raw_layer or warehouse
     with Run(warehouse, "incremental", now) as run:
-        with run.step("check freshness"):
-            sources = [model.source for model in STAGING_MODELS]
-            stale = [s.name for s in sources if not is_fresh(raw_layer, s, run.now, freshness_limit)]
-            if stale:
-                raise StepFailed(STALE, f"nothing new within {freshness_limit} in {', '.join(stale)}")
+        _check_freshness(run, raw_layer, freshness_limit)
         run.publish_tested(write_staging(run, raw_layer, STAGING_MODELS))
     return run
 
@@ -63,10 +68,7 @@ def full_refresh(
     `select` names layers or single models. `rebuild` stages all raw rows anew instead of merging
     the new ones. Without `warnings`, only the tests that can stop the run are made.
     """
-    if unknown := set(select) - set(SELECTABLE):
-        raise ValueError(f"cannot select {sorted(unknown)}; choose from {SELECTABLE}")
-    raw_layer = raw_layer or warehouse
-    chosen = [table for table in MODEL_TABLES if table.layer in select or table.name in select]
+    chosen, raw_layer = selected_tables(select), raw_layer or warehouse
     raw_users = raw_layer.raw(USERS) if warnings else None
     with Run(warehouse, "full refresh", now) as run:
         if models := [model for model in STAGING_MODELS if model.table in chosen]:
@@ -76,12 +78,21 @@ def full_refresh(
     return run
 
 
-def is_fresh(
-    raw_layer: RawLayer, source: RawSource, now: datetime, limit: timedelta = FRESHNESS_LIMIT
-) -> bool:
-    """Whether `source` has received any row within `limit` of `now`."""
-    newest = raw_layer.last_ingested_at(source)
-    return newest is not None and newest >= now - limit
+def run_tests(
+    warehouse: Warehouse, *, select: Collection[str] = ALL_LAYERS, now: datetime | None = None
+) -> Run:
+    """Test the published models, warnings included, without building anything."""
+    published = [warehouse.snapshot(table) for table in selected_tables(select)]
+    with Run(warehouse, "test", now) as run:
+        run.test(published, warehouse.raw(USERS))
+    return run
+
+
+def selected_tables(select: Collection[str]) -> list[Table]:
+    """The models that `select` names, by themselves or by their layer, in the order of building."""
+    if unknown := set(select) - set(SELECTABLE):
+        raise ValueError(f"cannot select {sorted(unknown)}; choose from {SELECTABLE}")
+    return [table for table in MODEL_TABLES if table.layer in select or table.name in select]
 
 
 def write_staging(
@@ -91,9 +102,9 @@ def write_staging(
 
     def write(model: StagingModel) -> Snapshot:
         target = run.warehouse.snapshot(model.table)
-        if rebuild:
-            return target.overwrite(model.stamped(model.current(raw_layer.raw(model.source)), run.now))
-        return model.catch_up(target, raw_layer, run.now)
+        if not rebuild:
+            return model.catch_up(target, raw_layer, run.now)
+        return target.overwrite(model.stamped(model.current(raw_layer.raw(model.source)), run.now))
 
     with run.step("rebuild staging" if rebuild else "merge staging"):
         return in_parallel(run.warehouse.spark, [partial(write, model) for model in models])
@@ -112,3 +123,51 @@ def write_marts(run: Run, raw_layer: RawLayer, marts: Sequence[Table]) -> list[S
     with run.step("rebuild marts"):
         staged = run.warehouse.read(STG_TRANSACTIONS)
         return in_parallel(run.warehouse.spark, [partial(write, table, staged) for table in marts])
+
+
+def incremental_report(run: Run, raw_layer: RawLayer | None = None) -> DataFrame:
+    """Per staged table, what the incremental refresh `run` that has just ended read and changed."""
+    warehouse, raw_layer = run.warehouse, raw_layer or run.warehouse
+
+    def line(model: StagingModel) -> tuple:
+        before = warehouse.snapshot(model.table, run.first_version)
+        increment = model.valid(raw_layer.raw(model.source, after=before.mark))
+        size = increment.agg(*increment_size(model.keys)).first() if run.outcome == DONE else (0, 0)
+        counts = MergeCounts(before.count(), warehouse.snapshot(model.table).count(), *size)
+        return (
+            model.table.name,
+            run.outcome,
+            model.source.name not in run.stale_sources,
+            counts.rows_before,
+            counts.rows_read,
+            counts.inserted,
+            counts.updated,
+            counts.rows_after,
+            run.failed_tests(model.table),
+        )
+
+    lines = in_parallel(warehouse.spark, [partial(line, model) for model in STAGING_MODELS])
+    return small_frame(warehouse.spark, lines, INCREMENTAL_REPORT)
+
+
+def published_report(run: Run, select: Collection[str] = ALL_LAYERS) -> DataFrame:
+    """Per selected model: its published rows and control total, and the tests it failed in `run`."""
+    return union_all(
+        run.warehouse.read(table).agg(
+            F.lit(table.name).alias("model"),
+            F.count("*").alias("row_count"),
+            control_total(table).alias("amount_total"),
+            F.lit(run.failed_tests(table)).cast("int").alias("failed_tests"),
+        )
+        for table in selected_tables(select)
+    )
+
+
+def _check_freshness(run: Run, raw_layer: RawLayer, limit: timedelta) -> None:
+    with run.step("check freshness"):
+        for model in STAGING_MODELS:
+            newest = raw_layer.last_ingested_at(model.source)
+            if newest is None or newest < run.now - limit:
+                run.stale_sources.append(model.source.name)
+        if run.stale_sources:
+            raise StepFailed(STALE, f"nothing new within {limit} in {', '.join(run.stale_sources)}")

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from dataclasses import astuple
 from datetime import datetime
 from functools import partial
-from typing import TypeVar
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -20,7 +20,6 @@ from tidelake.session import in_parallel, small_frame
 from tidelake.warehouse import Snapshot, Warehouse
 from tidelake.warehouse.tables import RUN_STEPS, TEST_RESULTS, Table
 
-Result = TypeVar("Result")
 logger = logging.getLogger(__name__)
 
 # How a step, and with it its run, can end.
@@ -32,9 +31,9 @@ CRASHED = "crashed"
 RETRIES = 2
 RETRY_DELAY_SECONDS = 300
 
-_RUN_COLUMNS = "run_id string, run_name string, run_at timestamp_ntz"
-STEP_SCHEMA = f"{_RUN_COLUMNS}, position int, step string, outcome string, seconds double, detail string"
-FINDING_SCHEMA = f"{_RUN_COLUMNS}, table_name string, test_name string, severity string, failures bigint"
+RUN_COLUMNS = "run_id string, run_name string, run_at timestamp_ntz"
+STEP_COLUMNS = "position int, step string, outcome string, seconds double, detail string"
+FINDING_COLUMNS = "table_name string, test_name string, severity string, failures bigint"
 
 
 class StepFailed(Exception):
@@ -57,7 +56,9 @@ class Run:
         self.name = name
         self.now = now or utc_now()
         self.id = uuid.uuid4().hex
+        self.first_version = warehouse.version()
         self.outcome = DONE
+        self.stale_sources: list[str] = []
         self.findings: list[Finding] = []
         self._steps: list[tuple] = []
 
@@ -65,11 +66,9 @@ class Run:
         return self
 
     def __exit__(self, kind, error, traceback) -> bool:
-        logs = [
-            (RUN_STEPS, STEP_SCHEMA, self._steps),
-            (TEST_RESULTS, FINDING_SCHEMA, [astuple(finding) for finding in self.findings]),
-        ]
-        appends = [partial(self._append_log, table, schema, lines) for table, schema, lines in logs if lines]
+        appends = [partial(self._append_log, RUN_STEPS, STEP_COLUMNS, self._steps)]
+        if findings := [astuple(finding) for finding in self.findings]:
+            appends.append(partial(self._append_log, TEST_RESULTS, FINDING_COLUMNS, findings))
         self.warehouse.publish(*in_parallel(self.warehouse.spark, appends))
         return isinstance(error, StepFailed)
 
@@ -88,20 +87,21 @@ class Run:
             self._steps.append((len(self._steps) + 1, name, self.outcome, seconds, detail))
             logger.info("%s: %s after %.1f s. %s", name, self.outcome, seconds, detail or "")
 
-    def publish_tested(self, drafts: Sequence[Snapshot], raw_users: DataFrame | None = None) -> None:
-        """Test written `drafts`, and publish them together only if all pass.
-
-        Given `raw_users`, the tests that only warn are run as well.
-        """
-        names = ", ".join(draft.table.name for draft in drafts)
-        with self.step(f"test {names}"):
-            tests = [partial(_test, draft, raw_users) for draft in drafts]
-            found = [finding for table in in_parallel(self.warehouse.spark, tests) for finding in table]
+    def test(self, states: Sequence[Snapshot], raw_users: DataFrame | None = None) -> None:
+        """The step that tests `states`. Given `raw_users`, the tests that only warn run as well."""
+        with self.step(f"test {_names(states)}"):
+            tests = [partial(_findings, state, raw_users) for state in states]
+            found = list(chain.from_iterable(in_parallel(self.warehouse.spark, tests)))
             self.findings += found
-            failed = [f"{finding.table_name}: {finding.test_name}" for finding in found if finding.blocks]
-            if failed:
-                raise StepFailed(FAILED, "; ".join(failed))
-        with self.step(f"publish {names}"):
+            if blocking := [str(finding) for finding in found if finding.blocks]:
+                raise StepFailed(FAILED, "; ".join(blocking))
+
+    def publish_tested(
+        self, drafts: Sequence[Snapshot], raw_users: DataFrame | None = None
+    ) -> None:
+        """Test written `drafts`, and publish them together only if all pass."""
+        self.test(drafts, raw_users)
+        with self.step(f"publish {_names(drafts)}"):
             self.warehouse.publish(*drafts)
 
     def failed_tests(self, table: Table) -> int | None:
@@ -109,13 +109,16 @@ class Run:
         tested = [finding for finding in self.findings if finding.table_name == str(table)]
         return sum(finding.blocks for finding in tested) if tested else None
 
-    def _append_log(self, table: Table, schema: str, lines: list[tuple]) -> Snapshot:
+    def _append_log(self, table: Table, columns: str, lines: list[tuple]) -> Snapshot:
         rows = [(self.id, self.name, self.now, *line) for line in lines]
-        return self.warehouse.snapshot(table).append(small_frame(self.warehouse.spark, rows, schema))
+        entries = small_frame(self.warehouse.spark, rows, f"{RUN_COLUMNS}, {columns}")
+        return self.warehouse.snapshot(table).append(entries)
 
 
-def with_retries(
-    attempt: Callable[[], Result], retries: int = RETRIES, delay_seconds: float = RETRY_DELAY_SECONDS
+def with_retries[Result](
+    attempt: Callable[[], Result],
+    retries: int = RETRIES,
+    delay_seconds: float = RETRY_DELAY_SECONDS,
 ) -> Result:
     """Call `attempt` again after a crash. Runs resume from stored state, so that is always safe."""
     for _ in range(retries):
@@ -127,6 +130,10 @@ def with_retries(
     return attempt()
 
 
-def _test(draft: Snapshot, raw_users: DataFrame | None) -> list[Finding]:
-    warnings = [] if raw_users is None else warnings_for(draft.table, raw_users)
-    return evaluate(draft.table, draft.read(), [*errors_for(draft.table), *warnings])
+def _names(states: Sequence[Snapshot]) -> str:
+    return ", ".join(state.table.name for state in states)
+
+
+def _findings(state: Snapshot, raw_users: DataFrame | None) -> list[Finding]:
+    warnings = [] if raw_users is None else warnings_for(state.table, raw_users)
+    return evaluate(state.table, state.read(), [*errors_for(state.table), *warnings])

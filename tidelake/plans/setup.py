@@ -19,14 +19,15 @@ from tidelake.warehouse.tables import LAYERS, LOAD_HISTORY, QUARANTINE, RAW_TABL
 
 
 def set_up(warehouse: Warehouse, landing: LandingArea, pipes: Sequence[Pipe] = PIPES) -> None:
-    """Create the layers, the raw and load tables and the pipes' folders, wherever one is absent."""
+    """Create whichever of the layers, raw tables, load tables and pipes' folders is absent."""
     for layer in LAYERS:
         warehouse.files.make_folder(f"{warehouse.root}/{layer}")
     for pipe in pipes:
         landing.make_folder(pipe.prefix)
     schemas = {table: source.stored_schema for source, table in RAW_TABLES.items()}
     schemas |= {LOAD_HISTORY: HISTORY_SCHEMA, QUARANTINE: QUARANTINE_SCHEMA}
-    warehouse.publish(*[warehouse.snapshot(table).create(schema) for table, schema in schemas.items()])
+    drafts = [warehouse.snapshot(table).create(schema) for table, schema in schemas.items()]
+    warehouse.publish(*drafts)
 
 
 def import_tables(
@@ -35,11 +36,20 @@ def import_tables(
     sources: Sequence[RawSource] = RAW_SOURCES,
     load_log: DataFrame | None = None,
 ) -> None:
-    """Append another raw layer's rows with the load times they have, and its `load_log` with them."""
-    imports = {RAW_TABLES[source]: _with_required_key(origin.raw(source), source) for source in sources}
+    """Take over another raw layer's rows with the load times they have, and its `load_log`.
+
+    Only empty tables can be filled this way. Elsewhere a second import would double the rows, and
+    old load times would land below high-water marks, where no merge would ever see them.
+    """
+    imports = {
+        RAW_TABLES[source]: _with_required_key(origin.raw(source), source) for source in sources
+    }
     if load_log is not None:
         imports[LOAD_HISTORY] = imported_history(load_log)
-    appends = [partial(warehouse.snapshot(table).append, rows) for table, rows in imports.items()]
+    targets = [warehouse.snapshot(table) for table in imports]
+    if filled := [str(target.table) for target in targets if not target.is_empty]:
+        raise ValueError(f"cannot import into tables that hold rows: {', '.join(filled)}")
+    appends = [partial(target.append, imports[target.table]) for target in targets]
     warehouse.publish(*in_parallel(warehouse.spark, appends))
 
 

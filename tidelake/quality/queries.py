@@ -1,18 +1,20 @@
-"""The checks, profiles and reconciliations run over an extract."""
+"""The checks, profiles and reconciliations, each run over a warehouse or an extract."""
 
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidelake.ingest.pipes import EVENTS_PIPE
+from tidelake.models.inputs import Inputs
 from tidelake.models.marts import user_dimension
-from tidelake.models.staging import STAGED_EVENTS, STAGED_TRANSACTIONS, events_of, transactions_of
+from tidelake.models.staging import STAGED_EVENTS, STAGED_TRANSACTIONS
 from tidelake.operators.joins import union_all
 from tidelake.operators.summaries import by_table
 from tidelake.quality import checks, profiles, reconciliation
-from tidelake.sources.extract import AS_OF, Extract
-from tidelake.sources.schemas import EVENTS, RAW_SOURCES, TRANSACTIONS, USERS
-from tidelake.warehouse import Warehouse, tables
+from tidelake.sources.extract import AS_OF
+from tidelake.sources.schemas import EVENTS, RAW_SOURCES, TRANSACTIONS, USERS, RawSource
+from tidelake.warehouse import tables
 
 # The columns without which a row is not loaded, or not staged.
 REQUIRED_COLUMNS = {
@@ -26,124 +28,128 @@ REQUIRED_COLUMNS = {
 # The columns by which events are grouped and joined.
 EVENT_KEY_COLUMNS = ["user_id", "session_id", "event_type", "_source_file"]
 
+# The time from which a row's way into the raw layer is measured.
+PRODUCED_AT = {EVENTS: "received_at", TRANSACTIONS: "updated_at"}
+
 
 def check_freshness(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """How long ago each raw source last received data, and whether that is within the limit."""
-    extract = Extract(spark, folder)
-    return by_table({source.name: checks.freshness(extract.raw(source), now) for source in RAW_SOURCES})
+    return _per_raw_table(Inputs(spark, folder), lambda raw, _: checks.freshness(raw, now))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
-    """The ids that repeat in first builds of the staging tables and in the user dimension."""
-    extract = Extract(spark, folder)
+    """The ids that repeat in the staging tables and in the user dimension."""
+    inputs = Inputs(spark, folder)
     ids = {
-        "stg_events": events_of(extract).select("event_id"),
-        "stg_transactions": transactions_of(extract).select("txn_id"),
-        "dim_users": extract.raw(USERS).select("user_id"),
+        "stg_events": inputs.events().selectExpr("event_id AS key_value"),
+        "stg_transactions": inputs.transactions().selectExpr("txn_id AS key_value"),
+        "dim_users": inputs.raw(USERS).selectExpr("user_id AS key_value"),
     }
-    return by_table(
-        {name: checks.repeated_keys(rows.toDF("key_value"), ["key_value"]) for name, rows in ids.items()}
-    )
+    return by_table({name: checks.repeated_keys(rows, rows.columns) for name, rows in ids.items()})
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values in every column that loading or staging requires."""
-    extract = Extract(spark, folder)
+    inputs = Inputs(spark, folder)
+    checked = inputs.landed_rows() | {source.name: inputs.raw(source) for source in RAW_SOURCES}
     return by_table(
-        {name: checks.missing_values(extract.table(name), required) for name, required in REQUIRED_COLUMNS.items()}
+        {name: checks.missing_values(checked[name], REQUIRED_COLUMNS[name]) for name in checked}
     )
 
 
-def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """The values of the status and tier columns, marking those outside their accepted lists."""
-    extract = Extract(spark, folder)
-    staged = transactions_of(extract)
-    users = user_dimension(extract.raw(USERS), staged, AS_OF)
+    inputs = Inputs(spark, folder)
+    staged = inputs.transactions()
+    users = user_dimension(inputs.raw(USERS), staged, now)
     checked = {"status": staged, "amount_tier": staged, "user_tier": users}
     return union_all(checks.value_counts(rows, column) for column, rows in checked.items())
 
 
 def check_relationship(spark: SparkSession, folder: str) -> DataFrame:
     """The user ids that staged events or payments name but the users table lacks."""
-    extract = Extract(spark, folder)
-    users = extract.raw(USERS)
+    inputs = Inputs(spark, folder)
+    users = inputs.raw(USERS)
     return by_table(
         {
-            "stg_events": checks.unknown_users(events_of(extract), "received_at", users),
-            "stg_transactions": checks.unknown_users(transactions_of(extract), "created_at", users),
+            "stg_events": checks.unknown_users(inputs.events(), "received_at", users),
+            "stg_transactions": checks.unknown_users(inputs.transactions(), "created_at", users),
         }
     )
 
 
 def check_positive(spark: SparkSession, folder: str) -> DataFrame:
     """Per payment type, the raw amounts that are not above zero."""
-    return checks.non_positive_amounts(Extract(spark, folder).raw(TRANSACTIONS))
+    return checks.non_positive_amounts(Inputs(spark, folder).raw(TRANSACTIONS))
 
 
 def check_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw text column against its declared maximum length."""
-    extract = Extract(spark, folder)
-    return by_table(
-        {source.name: checks.overlong_values(extract.raw(source), source.max_lengths) for source in RAW_SOURCES}
+    return _per_raw_table(
+        Inputs(spark, folder), lambda raw, source: checks.overlong_values(raw, source.max_lengths)
     )
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, blanks, distinct values and skew of every raw column."""
-    extract = Extract(spark, folder)
-    return by_table({source.name: profiles.column_profile(extract.raw(source)) for source in RAW_SOURCES})
+    return _per_raw_table(Inputs(spark, folder), lambda raw, _: profiles.column_profile(raw))
 
 
 def json_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The keys and value types of the semi-structured columns, to catch schema drift."""
-    extract = Extract(spark, folder)
-    return by_table(
-        {source.name: profiles.json_key_profile(extract.raw(source), source.json_column) for source in RAW_SOURCES}
+    inputs = Inputs(spark, folder)
+    return _per_raw_table(
+        inputs, lambda raw, source: profiles.json_key_profile(raw, source.json_column)
     )
 
 
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The values that dominate the key columns of raw events: bots, shared accounts and skew."""
-    return profiles.hot_values(Extract(spark, folder).raw(EVENTS), EVENT_KEY_COLUMNS)
+    return profiles.hot_values(Inputs(spark, folder).raw(EVENTS), EVENT_KEY_COLUMNS)
 
 
 def ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per source and load day, how long rows take to reach the raw layer."""
-    extract = Extract(spark, folder)
-    produced_at = {EVENTS: "received_at", TRANSACTIONS: "updated_at"}
-    return by_table(
-        {source.name: profiles.ingest_lag(extract.raw(source), time) for source, time in produced_at.items()}
+    inputs = Inputs(spark, folder)
+    return _per_raw_table(
+        inputs, lambda raw, source: profiles.ingest_lag(raw, PRODUCED_AT[source]), list(PRODUCED_AT)
     )
 
 
 def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which an event type's volume is far from that of the same weekday before."""
-    return profiles.volume_anomalies(events_of(Extract(spark, folder)))
+    return profiles.volume_anomalies(Inputs(spark, folder).events())
 
 
 def staging_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Store every raw row that staging drops in the audit layer, and list them with the reasons."""
-    extract = Extract(spark, folder)
-    rejects = by_table(
-        {
-            model.source.name: reconciliation.rejected_rows(model, extract.raw(model.source))
-            for model in (STAGED_EVENTS, STAGED_TRANSACTIONS)
-        }
-    )
-    return Warehouse.scratch(spark).store(tables.STAGING_REJECTS, rejects).drop("record")
+    inputs = Inputs(spark, folder)
+    rejects = {
+        model.source.name: reconciliation.rejected_rows(model, inputs.raw(model.source))
+        for model in (STAGED_EVENTS, STAGED_TRANSACTIONS)
+    }
+    return inputs.store(tables.STAGING_REJECTS, by_table(rejects)).drop("record")
 
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Where every raw payment row and amount ends up on the way to the revenue mart."""
-    return reconciliation.payment_fates(Extract(spark, folder).raw(TRANSACTIONS))
+    return reconciliation.payment_fates(Inputs(spark, folder).raw(TRANSACTIONS))
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The load history against the raw events, to find lost, doubled and unrecorded loads."""
-    extract = Extract(spark, folder)
-    return reconciliation.load_verdicts(extract.table("load_log"), extract.raw(EVENTS), EVENTS_PIPE)
+    inputs = Inputs(spark, folder)
+    return reconciliation.load_verdicts(inputs.load_history(), inputs.raw(EVENTS), EVENTS_PIPE)
 
 
 def completed_flag_gap(spark: SparkSession, folder: str) -> DataFrame:
     """The revenue that the marts miss because the completed flag tests the raw status."""
-    return reconciliation.completed_flag_gap(transactions_of(Extract(spark, folder)))
+    return reconciliation.completed_flag_gap(Inputs(spark, folder).transactions())
+
+
+def _per_raw_table(
+    inputs: Inputs,
+    report: Callable[[DataFrame, RawSource], DataFrame],
+    sources: Sequence[RawSource] = RAW_SOURCES,
+) -> DataFrame:
+    return by_table({source.name: report(inputs.raw(source), source) for source in sources})

@@ -1,15 +1,29 @@
 """Accounting for rows and money between the layers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.functions.money import ratio, total
+from tidelake.functions.money import TOTAL_TYPE, ratio, total
 from tidelake.functions.variants import whole_row_as_json
 from tidelake.ingest.pipes import LOADED, Pipe
 from tidelake.models.marts import REVENUE_GRAIN
 from tidelake.models.staging import COMPLETED, STAGED_TRANSACTIONS, StagingModel
 from tidelake.operators.joins import look_up, union_all
 from tidelake.sources.schemas import INGESTED_AT
+from tidelake.warehouse import tables
+
+# The column whose sum is a model's control total.
+CONTROL_AMOUNTS = {
+    tables.STG_TRANSACTIONS: "amount",
+    tables.FCT_DAILY_REVENUE: "gross_revenue",
+    tables.DIM_USERS: "lifetime_value",
+}
+
+
+def control_total(table: tables.Table) -> Column:
+    """Aggregate: the money in the rows of `table`, or null if it holds none."""
+    column = CONTROL_AMOUNTS.get(table)
+    return total(column) if column else F.lit(None).cast(TOTAL_TYPE)
 
 
 def rejected_rows(model: StagingModel, raw: DataFrame) -> DataFrame:
@@ -22,8 +36,11 @@ def rejected_rows(model: StagingModel, raw: DataFrame) -> DataFrame:
         INGESTED_AT,
         whole_row_as_json(raw.columns).alias("record"),
     )
-    survivors = model.valid(raw).select(record_id).distinct().withColumn("has_valid_version", F.lit(True))
-    return look_up(rejected, survivors, ["record_id"]).fillna({"has_valid_version": False})
+    ids = raw.groupBy(record_id).agg(
+        F.bool_or(model.is_valid()).alias("has_valid_version"),
+        F.bool_or(~model.is_valid()).alias("has_rejects"),
+    )
+    return look_up(rejected, ids.where("has_rejects").drop("has_rejects"), ["record_id"])
 
 
 def payment_fates(raw_transactions: DataFrame) -> DataFrame:
@@ -32,35 +49,48 @@ def payment_fates(raw_transactions: DataFrame) -> DataFrame:
     Superseded rows are the valid ones less the staged ones. Found by that subtraction, the many
     versions of one id never have to be ranked in one task.
     """
-    model, amount = STAGED_TRANSACTIONS, F.col("amount")
-    figures = [F.count("*").alias("row_count"), total(amount).alias("amount_total")]
+    model = STAGED_TRANSACTIONS
     unstaged_fate = F.when(model.is_valid(), "superseded").otherwise("invalid")
     staged_fate = F.when(F.col("is_completed"), "revenue").otherwise("not_completed")
-    raw = model.clean(raw_transactions).groupBy("currency", unstaged_fate.alias("fate")).agg(*figures)
-    staged = model.current(raw_transactions).groupBy("currency", staged_fate.alias("fate")).agg(*figures)
-    not_superseded = staged.withColumns(
-        {"fate": F.lit("superseded"), "row_count": -F.col("row_count"), "amount_total": -F.col("amount_total")}
+    raw = _tally(model.clean(raw_transactions), unstaged_fate)
+    staged = _tally(model.current(raw_transactions), staged_fate)
+    not_superseded = staged.select(
+        "currency",
+        F.lit("superseded").alias("fate"),
+        (-F.col("row_count")).alias("row_count"),
+        (-F.col("amount_total")).alias("amount_total"),
     )
-    fates = union_all([raw, staged, not_superseded]).groupBy("currency", "fate").agg(
-        F.sum("row_count").alias("row_count"), total("amount_total").alias("amount_total")
+    return (
+        union_all([raw, staged, not_superseded])
+        .groupBy("currency", "fate")
+        .agg(F.sum("row_count").alias("row_count"), total("amount_total").alias("amount_total"))
+        .where(F.col("row_count") > 0)
+    )
+
+
+def _tally(payments: DataFrame, fate: Column) -> DataFrame:
+    return payments.groupBy("currency", fate.alias("fate")).agg(
+        F.count("*").alias("row_count"), total("amount").alias("amount_total")
     )
-    return fates.where(F.col("row_count") > 0)
 
 
 def load_verdicts(history: DataFrame, raw: DataFrame, pipe: Pipe) -> DataFrame:
     """File by file, the rows that the history reports against those that the raw table holds."""
     entries = history.where((F.col("pipe_name") == pipe.name) & (F.col("status") == LOADED))
     logged = entries.groupBy("file_name").agg(
-        F.count("*").alias("load_count"), F.max(F.coalesce("row_count", F.lit(0))).alias("logged_rows")
+        F.count("*").alias("load_count"), F.max(F.zeroifnull("row_count")).alias("logged_rows")
     )
-    traced = raw.withColumnRenamed("_source_file", "file_name").where(F.col("file_name").isNotNull())
+    traced = raw.withColumnRenamed("_source_file", "file_name").dropna(subset="file_name")
     stored = traced.groupBy("file_name").agg(
         F.count("*").alias("stored_rows"), F.count_distinct("_row_number").alias("stored_positions")
     )
-    files = logged.join(stored, "file_name", "full").fillna(0, ["load_count", "stored_rows", "stored_positions"])
     surplus = F.col("stored_rows") - F.col("logged_rows")
     verdict = F.when(surplus == 0, "ok").when(surplus < 0, "short").when(surplus > 0, "surplus")
-    return files.withColumn("verdict", verdict.otherwise("unlogged"))
+    return (
+        logged.join(stored, "file_name", "full")
+        .fillna(0, ["load_count", "stored_rows", "stored_positions"])
+        .withColumn("verdict", verdict.otherwise("unlogged"))
+    )
 
 
 def completed_flag_gap(staged_transactions: DataFrame) -> DataFrame:

@@ -8,27 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.times import period_start, utc_now
-from tidelake.models.staging import STAGED_EVENTS
+from tidelake.models.staging import STAGED_EVENT_ORDER, STAGED_EVENTS
 from tidelake.operators.joins import lacking_key
 from tidelake.session import cached
 from tidelake.sources.schemas import EVENTS
 from tidelake.streaming.job import StreamJob
 from tidelake.warehouse import Snapshot, Warehouse
 from tidelake.warehouse.merge import dates_in, merge_latest, merge_totals
-from tidelake.warehouse.tables import COUNTED_EVENTS, EVENT_WINDOWS
+from tidelake.warehouse.tables import COUNTED_EVENTS, EVENT_WINDOWS, STG_EVENTS
 
 WINDOW_MINUTES = 15
+WINDOW_GRAIN = ("window_start", "event_type")
 
 
 def staged_events_job(now: datetime | None = None) -> StreamJob:
     """Keep the staged events current. An older version never replaces a newer one."""
-    model = STAGED_EVENTS
 
     def upsert(warehouse: Warehouse, versions: DataFrame) -> list[Snapshot]:
-        stamped = model.stamped(versions, now or utc_now())
-        return [merge_latest(warehouse.snapshot(model.table), stamped, model.keys, model.version_order)]
+        staged = warehouse.snapshot(STG_EVENTS)
+        stamped = STAGED_EVENTS.stamped(versions, now or utc_now())
+        return [merge_latest(staged, stamped, STAGED_EVENTS.keys, STAGED_EVENT_ORDER)]
 
-    return StreamJob("staged_events", upsert, model.all_versions, (EVENTS,))
+    return StreamJob("staged_events", upsert, STAGED_EVENTS.all_versions, (EVENTS,))
 
 
 def event_windows_job() -> StreamJob:
@@ -38,21 +39,22 @@ def event_windows_job() -> StreamJob:
 
 def _windowed(raw: DataFrame) -> DataFrame:
     window_start = period_start("received_at", WINDOW_MINUTES).alias("window_start")
-    return STAGED_EVENTS.all_versions(raw).select("event_date", window_start, "event_type", "event_id")
+    return STAGED_EVENTS.all_versions(raw).select(window_start, "event_type", "event_id")
 
 
 def _count_unseen(warehouse: Warehouse, events: DataFrame) -> list[Snapshot]:
-    counted = warehouse.snapshot(COUNTED_EVENTS)
-    now_counted = _append_unseen(counted, events.distinct())
-    group = ["window_start", "event_type"]
-    deltas = now_counted.without(counted).read().groupBy(*group).agg(F.count("*").alias("event_count"))
-    return [now_counted, merge_totals(warehouse.snapshot(EVENT_WINDOWS), deltas, group, "event_count")]
+    before = warehouse.snapshot(COUNTED_EVENTS)
+    after = _append_unseen(before, events.distinct())
+    unseen = after.without(before).read()
+    deltas = unseen.groupBy(*WINDOW_GRAIN).agg(F.count("*").alias("event_count"))
+    counts = merge_totals(warehouse.snapshot(EVENT_WINDOWS), deltas, WINDOW_GRAIN, "event_count")
+    return [after, counts]
 
 
 def _append_unseen(counted: Snapshot, events: DataFrame) -> Snapshot:
     """A redelivery has the date of its original, so only the batch's dates are searched."""
-    if not counted.folders:
+    if counted.is_empty:
         return counted.append(events)
     with cached(events):
-        seen = counted.on_dates(dates_in(events, "event_date")).read()
+        seen = counted.on_dates(dates_in(events, "window_start")).read()
         return counted.append(lacking_key(events, seen, events.columns))

@@ -1,8 +1,8 @@
 """Running a stream into warehouse tables.
 
 No job here may drop a late row, so none could ever expire its state with a watermark. Instead of
-an ever-growing state store, state lives in tables laid out by date, of which a micro-batch touches
-only the part that it needs. All tables of a batch are published together with the batch's number,
+an ever-growing state store, state lives in tables laid out by date, of which a micro-batch rewrites
+only the part that it changes. All tables of a batch are published together with the batch's number,
 so a batch that Spark replays after a stop is recognised and changes nothing.
 """
 
@@ -37,8 +37,11 @@ class StreamJob:
         self, warehouse: Warehouse, *streams: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Run on `streams` every `interval`, or without one until they have nothing more."""
+        checkpoint = _checkpoint_of(warehouse, self.name)
+        if warehouse.last_batch(self.name) is not None and not warehouse.files.exists(checkpoint):
+            raise RuntimeError(f"{checkpoint} is missing, so {self.name} would repeat its input")
         on_batch = partial(self._apply_once, warehouse)
-        return _start(warehouse, self.name, self.prepare(*streams), on_batch, interval)
+        return _start(self.prepare(*streams), on_batch, checkpoint, interval)
 
     def drain(self, warehouse: Warehouse, *streams: DataFrame) -> None:
         """Process all that `streams` have gained since the last run, and return."""
@@ -48,12 +51,13 @@ class StreamJob:
         """Run on the warehouse's own raw tables.
 
         A file stream over their folders would also see unpublished and compacted files, so this
-        stream watches the manifests and takes the rows that were published in between.
+        stream watches the manifests and takes the rows that were loaded in between.
         """
         reader = warehouse.spark.readStream.option("pathGlobFilter", "*.json")
         manifests = reader.text(warehouse.manifest_folder)
         name = f"{self.name}_on_raw"
-        return _start(warehouse, name, manifests, lambda *_: self._catch_up(warehouse, name), interval)
+        checkpoint = _checkpoint_of(warehouse, name)
+        return _start(manifests, lambda *_: self._catch_up(warehouse, name), checkpoint, interval)
 
     def _apply_once(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
         applied = warehouse.last_batch(self.name)
@@ -63,6 +67,7 @@ class StreamJob:
             warehouse.publish_with_retry(partial(self.apply, warehouse, batch), (self.name, number))
 
     def _catch_up(self, warehouse: Warehouse, name: str) -> None:
+        """Here the number recorded with a batch is the warehouse version that it has read up to."""
         seen, newest = warehouse.last_batch(name) or 0, warehouse.version()
         spans = [
             (warehouse.snapshot(table, seen), warehouse.snapshot(table, newest))
@@ -74,16 +79,19 @@ class StreamJob:
 
 
 def _loaded_between(then: Snapshot, now: Snapshot) -> DataFrame:
-    return now.read_after(then.mark or datetime.min) if then.folders else now.read()
+    return now.read() if then.is_empty else now.read_after(then.mark or datetime.min)
+
+
+def _checkpoint_of(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/_streams/{name}"
 
 
 def _start(
-    warehouse: Warehouse,
-    name: str,
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], None],
+    checkpoint: str,
     interval: str | None,
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
+    return writer.option("checkpointLocation", checkpoint).start()

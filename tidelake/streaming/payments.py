@@ -1,7 +1,7 @@
 """Streams over payment versions: revenue, user value and data quality.
 
-A later version can refund, correct or move a payment. So each job keeps the current version of
-every payment, and takes what a batch changed from the folders that its merge retired and wrote.
+A later version can refund, correct or move a payment. So a job keeps the current version of every
+payment, and takes what a batch changed from the folders that its merge retired and wrote.
 """
 
 from __future__ import annotations
@@ -12,45 +12,62 @@ from pyspark.sql import functions as F
 from tidelake.functions.money import to_cents, total, user_tier
 from tidelake.functions.times import period_start
 from tidelake.models.marts import REVENUE_GRAIN, buyers, is_high_value
-from tidelake.models.staging import STAGED_TRANSACTIONS, sales_among
+from tidelake.models.staging import STAGED_TRANSACTIONS, clean_transactions, sales_among
 from tidelake.models.users import accounts
 from tidelake.operators.joins import having_key, look_up
 from tidelake.session import cached
-from tidelake.sources.schemas import TRANSACTIONS
+from tidelake.sources.raw_layer import RawLayer
+from tidelake.sources.schemas import INGESTED_AT, TRANSACTIONS, USERS
 from tidelake.streaming.job import StreamJob
 from tidelake.warehouse import Snapshot, Warehouse, tables
-from tidelake.warehouse.merge import merge, merge_latest, merge_totals
+from tidelake.warehouse.merge import merge_latest, merge_totals, replace_keys
 
 
 def daily_revenue_job() -> StreamJob:
     """Keep revenue per day and currency current; a day that loses its last sale disappears."""
-    return StreamJob("daily_revenue", _update_revenue, STAGED_TRANSACTIONS.all_versions, (TRANSACTIONS,))
+    return StreamJob("daily_revenue", _update_revenue, _valid_versions, (TRANSACTIONS,))
 
 
 def user_value_job() -> StreamJob:
     """Keep each buyer's lifetime value and tier current; one left without sales disappears."""
-    return StreamJob("user_value", _update_buyers, STAGED_TRANSACTIONS.all_versions, (TRANSACTIONS,))
+    return StreamJob("user_value", _update_buyers, _valid_versions, (TRANSACTIONS,))
 
 
-def quality_counts_job(raw_users: DataFrame) -> StreamJob:
-    """Count, per hour of loading, the rows that break a staging rule or name an unknown user."""
+def quality_counts_job(users_from: RawLayer | None = None) -> StreamJob:
+    """Count, per hour of loading, the rows that break a staging rule or name an unknown user.
 
-    def add_counts(warehouse: Warehouse, rows: DataFrame) -> list[Snapshot]:
+    Each batch looks its users up in `users_from`, or else in the warehouse as it is by then.
+    """
+
+    def add_counts(warehouse: Warehouse, flagged: DataFrame) -> list[Snapshot]:
+        deltas = _hourly_faults(flagged, (users_from or warehouse).raw(USERS))
         counts = warehouse.snapshot(tables.PAYMENT_QUALITY)
-        return [merge_totals(counts, _hourly_faults(rows, raw_users), ["ingest_hour"], "total_rows")]
+        return [merge_totals(counts, deltas, ["ingest_hour"], "total_rows")]
 
     return StreamJob("payment_quality", add_counts, _flag_faults, (TRANSACTIONS,))
 
 
+def _valid_versions(raw: DataFrame) -> DataFrame:
+    """Versions are remembered uncleaned, as it is their raw values that rank them."""
+    return STAGED_TRANSACTIONS.valid(raw).drop("metadata")
+
+
 def _merge_versions(payments: Snapshot, versions: DataFrame) -> Snapshot:
-    return merge_latest(payments, versions, STAGED_TRANSACTIONS.keys, STAGED_TRANSACTIONS.version_order)
+    model = STAGED_TRANSACTIONS
+    return merge_latest(payments, versions, model.keys, model.version_order)
+
+
+def _sales_in(payments: Snapshot) -> DataFrame:
+    return sales_among(clean_transactions(payments.read()))
 
 
 def _signed_sales(before: Snapshot, after: Snapshot) -> DataFrame:
     """Sales that a merge wrote (`sign` 1) and retired (-1). Those it only copied cancel out."""
-    written = after.without(before).read().withColumn("sign", F.lit(1))
-    retired = after.only(before.folders - after.folders).read().withColumn("sign", F.lit(-1))
-    return sales_among(written.unionByName(retired))
+    written = _sales_in(after.without(before)).withColumn("sign", F.lit(1))
+    retired = before.without(after)
+    if retired.is_empty:
+        return written
+    return written.unionByName(_sales_in(retired).withColumn("sign", F.lit(-1)))
 
 
 def _update_revenue(warehouse: Warehouse, versions: DataFrame) -> list[Snapshot]:
@@ -76,16 +93,15 @@ def _update_buyers(warehouse: Warehouse, versions: DataFrame) -> list[Snapshot]:
     """A last purchase time cannot be subtracted, so buyers whose sales changed are recomputed."""
     before = warehouse.snapshot(tables.USER_VALUE_PAYMENTS)
     after = _merge_versions(before, versions)
-    values, sales, user = warehouse.snapshot(tables.LIVE_USER_VALUE), sales_among(after.read()), ["user_id"]
-    if not before.folders:
-        return [after, values.append(_buyer_values(sales))]
+    values = warehouse.snapshot(tables.LIVE_USER_VALUE)
+    if before.is_empty:
+        return [after, values.append(_buyer_values(_sales_in(after)))]
 
-    net = _signed_sales(before, after).groupBy(*user, "amount", "created_at").agg(F.sum("sign").alias("net"))
-    with cached(net.where("net != 0").select(*user).distinct()) as affected:
-        if affected.count() == 0:
-            return [after]
-        recomputed = look_up(affected, _buyer_values(having_key(sales, affected, user)), user)
-        return [after, merge(values, recomputed, user, surviving=lambda rows: rows.dropna())]
+    sales = _signed_sales(before, after).groupBy("user_id", "amount", "created_at")
+    changed = sales.agg(F.sum("sign").alias("net")).where(F.col("net") != 0)
+    with cached(changed.select("user_id").distinct()) as affected:
+        recomputed = _buyer_values(having_key(_sales_in(after), affected, ["user_id"]))
+        return [after, replace_keys(values, affected, recomputed)]
 
 
 def _buyer_values(sales: DataFrame) -> DataFrame:
@@ -100,7 +116,7 @@ def _buyer_values(sales: DataFrame) -> DataFrame:
 
 def _flag_faults(raw: DataFrame) -> DataFrame:
     return raw.select(
-        period_start("_ingested_at", 60).alias("ingest_hour"),
+        period_start(INGESTED_AT, 60).alias("ingest_hour"),
         "user_id",
         (F.col("amount").isNull() | (F.col("amount") <= 0)).alias("bad_amount"),
         F.col("created_at").isNull().alias("null_created_at"),
@@ -114,9 +130,13 @@ def _hourly_faults(flagged: DataFrame, raw_users: DataFrame) -> DataFrame:
     per_user = flagged.groupBy("ingest_hour", "user_id").agg(
         F.count("*").alias("total_rows"), *[F.count_if(flag).alias(flag) for flag in flags]
     )
-    looked_up = look_up(per_user, accounts(raw_users).withColumn("known", F.lit(True)), ["user_id"])
+    known = accounts(raw_users).withColumn("known", F.lit(True))
     is_unknown = F.col("user_id").isNotNull() & F.col("known").isNull()
-    return looked_up.groupBy("ingest_hour").agg(
-        *[F.sum(count).alias(count) for count in ["total_rows", *flags]],
-        F.sum(F.when(is_unknown, F.col("valid_rows")).otherwise(0)).alias("unknown_user"),
+    return (
+        look_up(per_user, known, ["user_id"])
+        .groupBy("ingest_hour")
+        .agg(
+            *[F.sum(count).alias(count) for count in ["total_rows", *flags]],
+            F.sum(F.when(is_unknown, F.col("valid_rows")).otherwise(0)).alias("unknown_user"),
+        )
     )

@@ -14,7 +14,7 @@ from tidelake.session import cached
 from tidelake.sources.schemas import EVENTS, TRANSACTIONS
 from tidelake.streaming.job import StreamJob
 from tidelake.warehouse import Snapshot, Warehouse
-from tidelake.warehouse.merge import dates_in, merge
+from tidelake.warehouse.merge import dates_in, replace_keys
 from tidelake.warehouse.tables import MATCHABLE_SALES, PURCHASE_MATCHES
 
 PAYMENT_WINDOW = timedelta(minutes=15)
@@ -22,7 +22,8 @@ PAYMENT_WINDOW = timedelta(minutes=15)
 
 def purchase_match_job() -> StreamJob:
     """Keep each purchase's first payment, revising it whichever of the two arrives late."""
-    return StreamJob("purchase_matches", _update_matches, _purchases_and_sales, (EVENTS, TRANSACTIONS))
+    sources = (EVENTS, TRANSACTIONS)
+    return StreamJob("purchase_matches", _update_matches, _purchases_and_sales, sources)
 
 
 def _purchases_and_sales(raw_events: DataFrame, raw_transactions: DataFrame) -> DataFrame:
@@ -38,23 +39,31 @@ def _purchases_and_sales(raw_events: DataFrame, raw_transactions: DataFrame) ->
 
 
 def _update_matches(warehouse: Warehouse, batch: DataFrame) -> list[Snapshot]:
-    """Match anew the batch's purchases, and the stored ones of its buyers around its dates."""
+    """Match anew the batch's purchases, and the stored ones of its buyers around its dates.
+
+    The payment window may cross midnight. So a new sale can settle a purchase of the day before,
+    and a purchase can be settled by a sale of the day after.
+    """
     matches = warehouse.snapshot(PURCHASE_MATCHES)
     with cached(batch):
-        days = dates_in(batch, "time")
+        purchase_days = _shifted(dates_in(batch, "time"), -1, 0)
         new_sales = batch.dropna(subset="txn_id").drop("event_id")
-        sales = warehouse.snapshot(MATCHABLE_SALES).append(
-            new_sales.withColumn("txn_date", F.to_date("time"))
-        )
+        sales = warehouse.snapshot(MATCHABLE_SALES).append(new_sales)
+
         purchases = batch.dropna(subset="event_id").drop("txn_id")
-        nearby = matches.on_dates(_shifted(days, -1, 0))
-        if nearby.folders:
-            stored = nearby.read().select("user_id", F.col("received_at").alias("time"), "event_id")
-            payers = new_sales.select("user_id").distinct()
-            purchases = purchases.unionByName(having_key(stored, payers, ["user_id"]))
-        candidates = sales.on_dates(_shifted(days, -1, 0, 1)).read().drop("txn_date")
-        matched = _first_payments(purchases, candidates)
-        return [sales, merge(matches, matched, ["event_id", "user_id", "received_at"], within=nearby)]
+        nearby = matches.on_dates(purchase_days)
+        if not nearby.is_empty:
+            purchases = purchases.unionByName(_reopened(nearby.read(), purchase_days, new_sales))
+        matched = _first_payments(purchases, sales.on_dates(_shifted(purchase_days, 0, 1)).read())
+        keys = purchases.withColumnRenamed("time", "received_at")
+        return [sales, replace_keys(matches, keys, matched, within=nearby)]
+
+
+def _reopened(matches: DataFrame, days: set[date], new_sales: DataFrame) -> DataFrame:
+    """The stored purchases of those `days` whose user has a new sale."""
+    recent = matches.where(F.to_date("received_at").isin(sorted(days)))
+    stored = recent.select("user_id", F.col("received_at").alias("time"), "event_id")
+    return having_key(stored, new_sales.select("user_id").distinct(), ["user_id"])
 
 
 def _first_payments(purchases: DataFrame, sales: DataFrame) -> DataFrame:
@@ -67,7 +76,6 @@ def _first_payments(purchases: DataFrame, sales: DataFrame) -> DataFrame:
         F.col("time").alias("received_at"),
         payment["txn_id"].alias("txn_id"),
         payment["time"].alias("paid_at"),
-        F.to_date("time").alias("event_date"),
     )
 
 

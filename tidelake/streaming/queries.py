@@ -9,7 +9,6 @@ from tidelake.functions.variants import text_field
 from tidelake.ingest.pipes import EVENTS_PIPE, TRANSACTIONS_PIPE
 from tidelake.operators.joins import union_all
 from tidelake.sources.extract import AS_OF, Extract
-from tidelake.sources.schemas import USERS
 from tidelake.streaming import events, payments, purchases, visits
 from tidelake.streaming.ingest import live_status, pipe_job
 from tidelake.streaming.job import StreamJob
@@ -25,10 +24,12 @@ def stream_ingest_events(spark: SparkSession, folder: str, now: datetime = AS_OF
     return warehouse.read(tables.RAW_EVENTS).withColumn("properties", F.to_json("properties"))
 
 
-def stream_ingest_transactions(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+def stream_ingest_transactions(
+    spark: SparkSession, folder: str, now: datetime = AS_OF
+) -> DataFrame:
     """The raw payments after streaming the landed rows in, with their metadata read back."""
-    warehouse, landed = Warehouse.scratch(spark), Extract(spark, folder).stream("landing_transactions")
-    pipe_job(TRANSACTIONS_PIPE, now).drain(warehouse, landed)
+    extract, warehouse = Extract(spark, folder), Warehouse.scratch(spark)
+    pipe_job(TRANSACTIONS_PIPE, now).drain(warehouse, extract.stream("landing_transactions"))
     metadata = F.col("metadata")
     return warehouse.read(tables.RAW_TRANSACTIONS).select(
         "txn_id",
@@ -56,7 +57,8 @@ def stream_live_status(spark: SparkSession, folder: str) -> DataFrame:
     running = {}
     try:
         for pipe, name in LANDED_ROWS.items():
-            running[pipe] = pipe_job(pipe).start(warehouse, extract.stream(name), interval="0 seconds")
+            stream = extract.stream(name)
+            running[pipe] = pipe_job(pipe).start(warehouse, stream, interval="0 seconds")
         for query in running.values():
             query.processAllAvailable()
         return live_status(warehouse, running, landed)
@@ -99,18 +101,17 @@ def stream_user_value(spark: SparkSession, folder: str) -> DataFrame:
 def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour of loading, how many payment rows break each staging rule."""
     extract = Extract(spark, folder)
-    return _kept_by(payments.quality_counts_job(extract.raw(USERS)), tables.PAYMENT_QUALITY, extract)
+    return _kept_by(payments.quality_counts_job(extract), tables.PAYMENT_QUALITY, extract)
 
 
 def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's visits, separated by more than 30 idle minutes."""
-    return _kept_by(visits.visits_job(), tables.USER_VISITS, Extract(spark, folder)).drop("end_date")
+    return _kept_by(visits.visits_job(), tables.USER_VISITS, Extract(spark, folder))
 
 
 def stream_purchase_match(spark: SparkSession, folder: str) -> DataFrame:
     """Every purchase event with the first payment of its user within 15 minutes, if any."""
-    job = purchases.purchase_match_job()
-    return _kept_by(job, tables.PURCHASE_MATCHES, Extract(spark, folder)).drop("event_date")
+    return _kept_by(purchases.purchase_match_job(), tables.PURCHASE_MATCHES, Extract(spark, folder))
 
 
 def _kept_by(job: StreamJob, table: tables.Table, extract: Extract) -> DataFrame:

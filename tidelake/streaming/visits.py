@@ -2,8 +2,8 @@
 
 Events are first summed up per user and period of that length; no pause within such a period can
 end a visit. A user thus has at most 48 pieces a day, however many events they send, and that
-bounds every window below. Spark's `session_window` would sort all of a user's events in one task,
-and would end a visit at a pause of exactly the limit.
+bounds the window below. Spark's `session_window` would sort all of a user's events in one task,
+and needs a watermark that drops late rows.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tidelake.session import cached
 from tidelake.sources.schemas import EVENTS
 from tidelake.streaming.job import StreamJob
 from tidelake.warehouse import Snapshot, Warehouse
-from tidelake.warehouse.merge import merge
+from tidelake.warehouse.merge import replace_keys
 from tidelake.warehouse.tables import USER_VISITS
 
 IDLE_MINUTES = 30
@@ -29,26 +29,27 @@ IDLE_LIMIT = timedelta(minutes=IDLE_MINUTES)
 
 def visits_job() -> StreamJob:
     """Keep every user's visits, extending and joining them when late events fill a pause."""
+    return StreamJob("user_visits", _update_visits, _activity, (EVENTS,))
 
-    def activity(raw: DataFrame) -> DataFrame:
-        return STAGED_EVENTS.valid(raw).select("user_id", "received_at")
 
-    return StreamJob("user_visits", _update_visits, activity, (EVENTS,))
+def _activity(raw: DataFrame) -> DataFrame:
+    return STAGED_EVENTS.valid(raw).select("user_id", "received_at")
 
 
 def _update_visits(warehouse: Warehouse, events: DataFrame) -> list[Snapshot]:
+    """Take out the stored visits that the batch may reach, and join them anew with its pieces."""
     visits, pieces = warehouse.snapshot(USER_VISITS), _pieces(events)
-    if not visits.folders:
-        return [visits.append(_not_absorbed(_joined(pieces)))]
+    if visits.is_empty:
+        return [visits.append(_joined(pieces))]
     with cached(pieces):
         earliest = pieces.agg(F.min("started_at")).first()[0]
         if earliest is None:
             return []
-        first_day = (earliest - IDLE_LIMIT).date()
+        first_day = USER_VISITS.partitioning.first_day((earliest - IDLE_LIMIT).date())
         recent = visits.only(folder for folder in visits.folders if folder.day >= first_day)
-        changes = _joined(pieces.unionByName(_within_reach(recent.read(), pieces)))
-        keys = ["user_id", "started_at"]
-        return [merge(visits, changes, keys, surviving=_not_absorbed, within=recent)]
+        reached = _within_reach(recent.read(), pieces)
+        keys = reached.select("user_id", "started_at")
+        return [replace_keys(visits, keys, _joined(pieces.unionByName(reached)), within=recent)]
 
 
 def _pieces(events: DataFrame) -> DataFrame:
@@ -57,7 +58,6 @@ def _pieces(events: DataFrame) -> DataFrame:
         F.min("received_at").alias("started_at"),
         F.max("received_at").alias("ended_at"),
         F.count("*").alias("event_count"),
-        F.lit(True).alias("is_new"),
     ).drop("period")
 
 
@@ -70,29 +70,16 @@ def _within_reach(stored: DataFrame, pieces: DataFrame) -> DataFrame:
     near = look_up(stored, spans, ["user_id"], "inner").where(
         (F.col("ended_at") >= F.col("reach_from")) & (F.col("started_at") <= F.col("reach_to"))
     )
-    return near.withColumn("is_new", F.lit(False)).select(*pieces.columns)
+    return near.select(*stored.columns)
 
 
-def _joined(pieces: DataFrame) -> DataFrame:
-    """The visits that hold a new piece, plus an empty row for each stored start that they absorb."""
+def _joined(spans: DataFrame) -> DataFrame:
+    """Join a user's spans of activity wherever they overlap or lie within the idle limit."""
     in_order = Window.partitionBy("user_id").orderBy("started_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_visit = reached.isNull() | (F.col("started_at") > reached + IDLE_LIMIT)
-    marked = pieces.withColumn("opened_at", F.when(opens_visit, F.col("started_at")))
-    placed = marked.withColumn("visit", F.max("opened_at").over(in_order))
-
-    visit = Window.partitionBy("user_id", "visit")
-    is_first = F.col("started_at") == F.col("visit")
-    summed = placed.select(
-        "user_id",
-        "started_at",
-        F.max("ended_at").over(visit).alias("ended_at"),
-        F.when(is_first, F.sum("event_count").over(visit)).otherwise(0).alias("event_count"),
-        (F.bool_or("is_new").over(visit) & (is_first | ~F.col("is_new"))).alias("is_change"),
+    marked = spans.withColumn("opened_at", F.when(opens_visit, F.col("started_at")))
+    placed = marked.withColumn("started_at", F.max("opened_at").over(in_order))
+    return placed.groupBy("user_id", "started_at").agg(
+        F.max("ended_at").alias("ended_at"), F.sum("event_count").alias("event_count")
     )
-    changes = summed.where("is_change").drop("is_change").distinct()
-    return changes.withColumn("end_date", F.to_date("ended_at"))
-
-
-def _not_absorbed(visits: DataFrame) -> DataFrame:
-    return visits.where(F.col("event_count") > 0)

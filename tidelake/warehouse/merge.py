@@ -1,12 +1,14 @@
 """Changing stored rows by key.
 
-Only folders that hold a changed key are rewritten, under whatever date they lie, so a row that
-moves to another date leaves no copy behind. New keys are simply written beside the rest.
+A merge first reads only the key columns, to find the stored rows that it replaces. Only the folders
+that hold such a row are rewritten, under whatever date they lie, so a row that moves to another
+date leaves no copy behind. Rows with new keys are simply written beside the rest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,66 +19,63 @@ from tidelake.operators.ranking import latest_per_key
 from tidelake.session import cached
 from tidelake.warehouse.snapshot import Snapshot
 
-Transform = Callable[[DataFrame], DataFrame]
 
-
-def merge(
-    target: Snapshot,
-    changes: DataFrame,
-    keys: Sequence[str],
-    *,
-    combine: Transform | None = None,
-    surviving: Transform = lambda rows: rows,
-    within: Snapshot | None = None,
+def replace_keys(
+    target: Snapshot, changed_keys: DataFrame, rows: DataFrame, *, within: Snapshot | None = None
 ) -> Snapshot:
-    """A draft of `target` in which `changes`, one row per key, have been upserted.
+    """A draft of `target` without the rows that have `changed_keys`, and with `rows` instead.
 
-    A change replaces the stored row whole, unless `combine` reduces the two to one row. Keys whose
-    resulting row `surviving` filters out are deleted. `within` narrows the search for the keys to a
-    part of `target` that is known to hold them.
+    This is an upsert in which a changed key that has no new row is deleted. `within` narrows the
+    search to a part of `target` that is known to hold all stored rows with those keys.
     """
-    if not target.folders:
-        return target.append(surviving(changes))
-    with cached(changes):
-        # Counting fills the cache, so Spark knows the true size when it plans the joins below.
-        if changes.count() == 0:
-            return target
-        touched = (within or target).holding(changes.select(*keys))
-        stored = touched.read()
-        resolved = changes
-        if combine is not None:
-            resolved = combine(having_key(stored, changes, keys).unionByName(changes))
-        untouched = lacking_key(stored, changes, keys)
-        return target.rewrite(touched, untouched.unionByName(surviving(resolved)))
+    searched = within or target
+    if searched.is_empty:
+        return target.append(rows)
+    with _stored_among(searched, changed_keys) as (touched, found):
+        kept = lacking_key(touched.read(), found, changed_keys.columns)
+        return target.rewrite(touched, kept.unionByName(rows))
 
 
 def merge_latest(
     target: Snapshot, versions: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> Snapshot:
     """Keep the greatest version of each key, in whatever order and however often they arrive."""
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, keys, order)
-
-    return merge(target, latest(versions), keys, combine=latest)
+    if target.is_empty:
+        return target.append(latest_per_key(versions, keys, order))
+    with _stored_among(target, versions.select(*keys)) as (touched, found):
+        stored = touched.read()
+        winners = latest_per_key(having_key(stored, found, keys).unionByName(versions), keys, order)
+        return target.rewrite(touched, lacking_key(stored, found, keys).unionByName(winners))
 
 
 def merge_totals(target: Snapshot, deltas: DataFrame, keys: Sequence[str], count: str) -> Snapshot:
-    """Add `deltas`, one row per key, to stored totals. A key whose `count` reaches 0 is removed."""
-    sums = [
-        F.sum(column.name).cast(column.dataType).alias(column.name)
-        for column in deltas.schema
-        if column.name not in keys
-    ]
-    return merge(
-        target,
-        deltas,
-        keys,
-        combine=lambda rows: rows.groupBy(*keys).agg(*sums),
-        surviving=lambda rows: rows.where(F.col(count) != 0),
-    )
+    """Add `deltas`, one row per key, to stored totals. A key whose `count` reaches 0 is removed.
+
+    The table is rewritten whole, which suits totals that grow with the calendar and not the rows.
+    """
+    totals = deltas
+    if not target.is_empty:
+        sums = [
+            F.sum(column.name).cast(column.dataType).alias(column.name)
+            for column in deltas.schema
+            if column.name not in keys
+        ]
+        totals = target.read().unionByName(deltas).groupBy(*keys).agg(*sums)
+    return target.overwrite(totals.where(F.col(count) != 0))
 
 
 def dates_in(rows: DataFrame, time: str) -> set[date]:
     """The distinct dates of a column, to choose the part of a table that `rows` can affect."""
     return {day for (day,) in rows.select(F.to_date(time)).distinct().collect()}
+
+
+@contextmanager
+def _stored_among(table: Snapshot, keys: DataFrame) -> Iterator[tuple[Snapshot, DataFrame]]:
+    """The part of `table` that holds any of `keys`, and those of the keys that it holds.
+
+    They are cached by the time the block runs, so Spark knows their true size. Most of an
+    increment is new, and they are then few enough to broadcast even when the increment is not.
+    """
+    located = table.read_located(*keys.columns)
+    with cached(having_key(located, keys.distinct(), keys.columns)) as found:
+        yield table.holding(found), found

@@ -3,39 +3,41 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tidelake.functions.times import instant
-from tidelake.operators.joins import having_key
 from tidelake.sources.raw_layer import ingested_after
 from tidelake.sources.schemas import INGESTED_AT
 from tidelake.warehouse.tables import Table
 
 WRITE_ID = "_write"
+FOLDER_DAY = "_folder_day"
+
+# The name that Spark gives to the folder of rows whose partition value is null.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Folder:
-    """The rows of one date from one write, and what was measured on reading them back."""
+    """The rows of one partition from one write. `mark` is that write's greatest load time."""
 
     write_id: str
-    date_column: str | None
+    partition_column: str | None
     day: date | None
-    row_count: int
-    size_bytes: int
     mark: datetime | None
 
     @property
     def path(self) -> str:
-        dated = f"/{self.date_column}={self.day or UNDATED}" if self.date_column else ""
-        return f"{WRITE_ID}={self.write_id}{dated}"
+        path = f"{WRITE_ID}={self.write_id}"
+        if self.partition_column is None:
+            return path
+        return f"{path}/{self.partition_column}={self.day or UNDATED}"
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,22 +63,22 @@ class Snapshot:
         return self.schema is not None
 
     @property
-    def row_count(self) -> int:
-        return sum(folder.row_count for folder in self.folders)
-
-    @property
-    def size_bytes(self) -> int:
-        return sum(folder.size_bytes for folder in self.folders)
+    def is_empty(self) -> bool:
+        return not self.folders
 
     @property
     def mark(self) -> datetime | None:
-        """The high-water mark: the greatest `_ingested_at` among the stored rows."""
+        """The high-water mark: the greatest `_ingested_at` that was written. No data is read."""
         return max((folder.mark for folder in self.folders if folder.mark), default=None)
 
     def read(self) -> DataFrame:
         """The table's rows."""
         return self._scan().select(*self.schema.names)
 
+    def count(self) -> int:
+        """The number of rows, which is 0 for a table that does not exist yet."""
+        return 0 if self.is_empty else self.read().count()
+
     def read_after(self, mark: datetime | None) -> DataFrame:
         """The rows ingested after `mark`. Folders that end at or below it are not even listed."""
         if mark is None:
@@ -84,6 +86,11 @@ class Snapshot:
         newer = self.only(folder for folder in self.folders if folder.mark and folder.mark > mark)
         return newer.read().where(ingested_after(mark))
 
+    def read_located(self, *columns: str) -> DataFrame:
+        """Some `columns`, with the folder of each row in the form that `holding` takes."""
+        day = F.col(self.table.partition_column) if self.table.partitioning else F.lit(None)
+        return self._scan().select(*columns, WRITE_ID, day.cast("date").alias(FOLDER_DAY))
+
     def only(self, folders: Iterable[Folder]) -> Snapshot:
         """A part of this state, to read or to hand to `rewrite`."""
         return replace(self, folders=frozenset(folders), base=None)
@@ -92,18 +99,15 @@ class Snapshot:
         """The part that `other` lacks: what a change wrote or, the other way around, retired."""
         return self.only(self.folders - other.folders)
 
-    def on_dates(self, days: Collection[date | None]) -> Snapshot:
-        """The part that lies under the given dates."""
-        return self.only(folder for folder in self.folders if folder.day in days)
+    def on_dates(self, days: Iterable[date | None]) -> Snapshot:
+        """The part of a partitioned table in which rows of the given dates lie."""
+        first_days = {self.table.partitioning.first_day(day) for day in days}
+        return self.only(folder for folder in self.folders if folder.day in first_days)
 
-    def holding(self, keys: DataFrame) -> Snapshot:
-        """The part that holds any of `keys`. Only key columns are read, a row per folder kept."""
-        if not self.folders:
-            return self.only(())
-        day = F.col(self.table.date_column) if self.table.date_column else F.lit(None)
-        hits = having_key(self._scan(), keys, keys.columns).select(WRITE_ID, day).distinct()
-        places = {tuple(hit) for hit in hits.collect()}
-        return self.only(folder for folder in self.folders if (folder.write_id, folder.day) in places)
+    def holding(self, located: DataFrame) -> Snapshot:
+        """The part in which some rows from `read_located` lie. One row per folder is collected."""
+        places = set(map(tuple, located.select(WRITE_ID, FOLDER_DAY).distinct().collect()))
+        return self.only(f for f in self.folders if (f.write_id, f.day) in places)
 
     def create(self, schema: StructType) -> Snapshot:
         """A draft of the empty table, or this very state if the table exists."""
@@ -118,7 +122,7 @@ class Snapshot:
         return self._draft(rows.schema, self._write(rows))
 
     def rewrite(self, part: Snapshot, rows: DataFrame, *, same_rows: bool = False) -> Snapshot:
-        """A draft with `rows` in place of `part`.
+        """A draft with `rows` in place of `part`, or this very state if both are empty.
 
         `same_rows` declares a change of layout only, which loads may overtake without conflict.
         """
@@ -127,6 +131,8 @@ class Snapshot:
                 f"{self.table} holds {self.schema.simpleString()}, not {rows.schema.simpleString()}"
             )
         folders = (self.folders - part.folders) | self._write(rows)
+        if self.exists and folders == self.folders:
+            return self
         draft = self._draft(self.schema or rows.schema, folders)
         return replace(draft, revision=self.revision) if same_rows else draft
 
@@ -138,42 +144,42 @@ class Snapshot:
     def _scan(self) -> DataFrame:
         if not self.exists:
             raise LookupError(f"{self.table} has not been created")
-        return self._open(self.schema, sorted(folder.path for folder in self.folders))
-
-    def _open(self, schema: StructType, paths: list[str]) -> DataFrame:
-        fields = [*schema, StructField(WRITE_ID, StringType())]
-        if self.table.date_from:
-            fields.append(StructField(self.table.date_column, DateType()))
+        fields = [*self.schema, StructField(WRITE_ID, StringType())]
+        if self.table.partition_column not in (None, *self.schema.names):
+            fields.append(StructField(self.table.partition_column, DateType()))
         reader = self.spark.read.schema(StructType(fields))
-        if paths:
+        if self.folders:
             reader = reader.option("basePath", self.location)
-        return reader.parquet(*[f"{self.location}/{path}" for path in paths])
+        return reader.parquet(*sorted(f"{self.location}/{folder.path}" for folder in self.folders))
 
     def _write(self, rows: DataFrame) -> frozenset[Folder]:
-        """Write `rows` under a fresh name, so that no attempt ever meets another's files."""
-        write_id, date_column = uuid.uuid4().hex, self.table.date_column
-        writer = self._laid_out(rows).write
-        if date_column:
-            writer = writer.partitionBy(date_column)
-        writer.parquet(f"{self.location}/{WRITE_ID}={write_id}")
-
-        written = self._open(rows.schema, [f"{WRITE_ID}={write_id}"])
-        opens_file = F.col("_metadata.row_index") == 0
-        measured = written.groupBy(date_column or F.lit(None)).agg(
-            F.count("*"),
-            F.sum(F.when(opens_file, F.col("_metadata.file_size"))),
-            F.max(INGESTED_AT if INGESTED_AT in rows.columns else instant(None)),
+        """Write `rows` under a fresh name, so that no attempt ever meets another's files.
+
+        The writing tasks observe the days and the mark. A set and a maximum come out the same
+        however often a task is repeated, and nothing has to be read back.
+        """
+        write_id, column, written = uuid.uuid4().hex, self.table.partition_column, Observation()
+        day = F.col(column) if column else F.lit(None).cast("date")
+        observed = self._distributed(rows).observe(
+            written,
+            F.collect_set(day).alias("days"),
+            F.bool_or(day.isNull()).alias("has_undated"),
+            F.max(INGESTED_AT if INGESTED_AT in rows.columns else instant(None)).alias("mark"),
         )
-        return frozenset(Folder(write_id, date_column, *figures) for figures in measured.collect())
+        if column:
+            observed = observed.sortWithinPartitions(column, *self.table.sort_by)
+        observed.write.parquet(f"{self.location}/{WRITE_ID}={write_id}", partitionBy=column)
+
+        seen = written.get
+        days = [*seen["days"], None] if seen["has_undated"] else seen["days"]
+        return frozenset(Folder(write_id, column, day, seen["mark"]) for day in days)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _distributed(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gathers a quiet date into one file and spreads a busy one over many tasks."""
         table = self.table
-        if table.date_from:
-            rows = rows.withColumn(table.date_column, F.to_date(table.date_from))
-        if table.date_column:
-            balanced = rows.hint("rebalance", table.date_column)
-            return balanced.sortWithinPartitions(table.date_column, *table.sort_by)
+        if table.partitioning:
+            column = table.partitioning.column
+            return rows.withColumn(column, table.partitioning.value()).hint("rebalance", column)
         if table.sort_by:
             return rows.orderBy(*table.sort_by)
         return rows.hint("rebalance") if table.is_log else rows

@@ -3,40 +3,69 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tidelake.functions.times import week_of
 from tidelake.sources.schemas import EVENTS, TRANSACTIONS, USERS
 
 LAYERS = ("raw", "staging", "marts", "audit")
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """A folder per day of the `source` column, or per week, whose first day is named `column`."""
+
+    column: str
+    source: str
+    weekly: bool = False
+
+    def value(self) -> Column:
+        """The first day of each row's folder."""
+        return week_of(self.source) if self.weekly else F.to_date(self.source)
+
+    def first_day(self, day: date | None) -> date | None:
+        """The first day of the folder that holds `day`."""
+        return day - timedelta(days=day.weekday()) if day and self.weekly else day
+
+
+def by_week_of(source: str) -> Partitioning:
+    """For tables whose merges touch most recent days anyway: a seventh of the files to rewrite."""
+    return Partitioning("week", source, weekly=True)
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's place and layout.
 
-    With `date_column` the table has a folder per date, so that readers and merges skip the
-    others. It is a column of the table, or only a folder name if `date_from` names the time that
-    it is derived from. `sort_by` clusters rows within a date, or within the whole table if it has
-    no dates. A log only ever grows, so any number of jobs may append to it at once.
+    Readers and merges skip the folders of a `partitioning` that they do not need. `sort_by`
+    clusters rows within each folder, or across the whole table if it has no partitioning. A log
+    only ever grows, so any number of jobs may append to it at once.
     """
 
     layer: str
     name: str
-    date_column: str | None = None
-    date_from: str | None = None
+    partitioning: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
     is_log: bool = False
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 
+    @property
+    def partition_column(self) -> str | None:
+        return self.partitioning.column if self.partitioning else None
 
-RAW_EVENTS = Table("raw", "events", "event_date", date_from="received_at", sort_by=("event_type",))
-RAW_TRANSACTIONS = Table("raw", "transactions", "txn_date", date_from="created_at")
+
+RAW_EVENTS = Table("raw", "events", Partitioning("event_date", "received_at"), ("event_type",))
+RAW_TRANSACTIONS = Table("raw", "transactions", Partitioning("txn_date", "created_at"))
 RAW_USERS = Table("raw", "users")
 RAW_TABLES = {EVENTS: RAW_EVENTS, TRANSACTIONS: RAW_TRANSACTIONS, USERS: RAW_USERS}
 
-STG_EVENTS = Table("staging", "stg_events", "event_date")
-STG_TRANSACTIONS = Table("staging", "stg_transactions", "txn_date")
+STG_EVENTS = Table("staging", "stg_events", Partitioning("event_date", "event_date"))
+STG_TRANSACTIONS = Table("staging", "stg_transactions", by_week_of("txn_date"), ("txn_date",))
 CURRENT_USERS = Table("staging", "current_users")
 
 FCT_DAILY_REVENUE = Table("marts", "fct_daily_revenue", sort_by=("txn_date",))
@@ -53,18 +82,20 @@ STAGING_REJECTS = Table("audit", "staging_rejects")
 LIVE_DAILY_REVENUE = Table("marts", "live_daily_revenue")
 LIVE_USER_VALUE = Table("marts", "live_user_value")
 EVENT_WINDOWS = Table("marts", "event_windows")
-USER_VISITS = Table("marts", "user_visits", "end_date")
-PURCHASE_MATCHES = Table("marts", "purchase_matches", "event_date")
+USER_VISITS = Table("marts", "user_visits", by_week_of("ended_at"))
+PURCHASE_MATCHES = Table("marts", "purchase_matches", by_week_of("received_at"))
 PAYMENT_QUALITY = Table("audit", "payment_quality")
 
 # What those streams remember. Each table has one writer, whose totals it has to stay in step with.
-REVENUE_PAYMENTS = Table("staging", "revenue_payments", "txn_date")
-USER_VALUE_PAYMENTS = Table("staging", "user_value_payments", "txn_date")
-COUNTED_EVENTS = Table("staging", "counted_events", "event_date")
-MATCHABLE_SALES = Table("staging", "matchable_sales", "txn_date")
+REVENUE_PAYMENTS = Table("staging", "revenue_payments", by_week_of("created_at"))
+USER_VALUE_PAYMENTS = Table("staging", "user_value_payments", by_week_of("created_at"))
+COUNTED_EVENTS = Table("staging", "counted_events", by_week_of("window_start"))
+MATCHABLE_SALES = Table("staging", "matchable_sales", by_week_of("time"))
 
 # Summaries and learned models.
 DAILY_USER_SKETCHES = Table("marts", "daily_user_sketches")
 SEGMENT_MODEL = Table("marts", "segment_model")
 LAPSE_MODEL = Table("marts", "lapse_model")
 FAILURE_MODEL = Table("marts", "failure_model")
+
+ALL_TABLES = tuple(value for value in list(globals().values()) if isinstance(value, Table))

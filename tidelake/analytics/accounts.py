@@ -18,13 +18,16 @@ def linked_groups(raw_users: DataFrame, raw_events: DataFrame) -> DataFrame:
     members = connected_components(links).toDF("user_id", "group_id")
 
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    grouped = known.join(members, "user_id", "left").withColumn("group_id", F.coalesce("group_id", "user_id"))
+    group_id = F.coalesce("group_id", "user_id")
+    grouped = known.join(members, "user_id", "left").withColumn("group_id", group_id)
     return look_up(grouped, sizes, ["group_id"]).fillna({"group_size": 1})
 
 
 def _stars(holders: DataFrame) -> DataFrame:
-    """Link the users of each `shared` value to the least of them: one link a user, not all pairs."""
+    """Link the users of each `shared` value to the least of them: one link each, no pairs."""
     holders = holders.where(F.col("shared") != "")
-    values = holders.groupBy("shared").agg(F.min("user_id").alias("hub"), F.count("*").alias("users"))
+    values = holders.groupBy("shared").agg(
+        F.min("user_id").alias("hub"), F.count("*").alias("users")
+    )
     hubs = values.where(F.col("users") > 1).drop("users")
     return look_up(holders, hubs, ["shared"], "inner").select("user_id", "hub")

@@ -15,10 +15,10 @@ TOP_CUSTOMERS = 10
 
 def value_by_currency(sales: DataFrame, raw_users: DataFrame) -> DataFrame:
     """Each known user's lifetime value per currency, marking the currency they pay in most."""
-    history = purchase_history(sales, "user_id", "currency").join(accounts(raw_users), "user_id", "left_semi")
+    history = purchase_history(sales, "user_id", "currency")
     value, orders = F.col("lifetime_value"), F.col("total_transactions")
     most_used_first = Window.partitionBy("user_id").orderBy(orders.desc(), "currency")
-    return history.select(
+    return history.join(accounts(raw_users), "user_id", "left_semi").select(
         "user_id",
         "currency",
         orders,
@@ -38,7 +38,9 @@ def top_spenders(sales: DataFrame, places: int = TOP_CUSTOMERS) -> DataFrame:
     top = top_per_key(spending, month, [F.desc("revenue"), F.asc("user_id")], places)
     totals = monthly.groupBy(*month).agg(F.sum("amount").alias("month_revenue"))
     share = ratio(F.col("revenue"), F.col("month_revenue")).alias("revenue_share")
-    return top.join(totals, month).select(*month, "position", "user_id", "txn_count", "revenue", share)
+    return top.join(totals, month).select(
+        *month, "position", "user_id", "txn_count", "revenue", share
+    )
 
 
 def signup_cohorts(sales: DataFrame, raw_users: DataFrame) -> DataFrame:
@@ -46,12 +48,14 @@ def signup_cohorts(sales: DataFrame, raw_users: DataFrame) -> DataFrame:
     signups = raw_users.where(F.col("created_at").isNotNull()).groupBy("user_id")
     members = signups.agg(month_of(F.min("created_at")).alias("cohort_month"))
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
-    per_buyer = with_month(sales).groupBy("user_id", "currency", "txn_month").agg(F.sum("amount").alias("spent"))
+    buyer_months = with_month(sales).groupBy("user_id", "currency", "txn_month")
+    per_buyer = buyer_months.agg(F.sum("amount").alias("spent"))
 
     age = F.months_between("txn_month", "cohort_month").cast("int").alias("months_since_signup")
     cells = per_buyer.join(members, "user_id").groupBy("cohort_month", "currency", age)
     activity = cells.agg(F.count("*").alias("buyers"), total("spent").alias("revenue"))
-    so_far = F.sum("revenue").over(Window.partitionBy("cohort_month", "currency").orderBy("months_since_signup"))
+    by_age = Window.partitionBy("cohort_month", "currency").orderBy("months_since_signup")
+    so_far = F.sum("revenue").over(by_age)
     return activity.join(sizes, "cohort_month").select(
         "cohort_month",
         "currency",
@@ -69,14 +73,20 @@ def activity_profiles(raw_users: DataFrame, events: DataFrame, sales: DataFrame)
         F.count("*").alias("sale_count"), F.max("created_at").alias("last_sale_at")
     )
     counts = ["event_count", "session_count", "active_days", "sale_count"]
-    profiles = accounts(raw_users).join(_browsing(events), "user_id", "left").join(buying, "user_id", "left")
-    return profiles.fillna(0, counts).select("user_id", *counts, "last_event_at", "last_sale_at", "top_event_type")
+    return (
+        accounts(raw_users)
+        .join(_browsing(events), "user_id", "left")
+        .join(buying, "user_id", "left")
+        .fillna(0, counts)
+        .select("user_id", *counts, "last_event_at", "last_sale_at", "top_event_type")
+    )
 
 
 def _browsing(events: DataFrame) -> DataFrame:
     """One scan counts a user's events by session, by date and by type; the rest sums those up."""
     facets = ["session_id", "event_date", "event_type"]
-    by_facet = events.groupingSets([["user_id", facet] for facet in facets], "user_id", *facets).agg(
+    groupings = [["user_id", facet] for facet in facets]
+    by_facet = events.groupingSets(groupings, "user_id", *facets).agg(
         F.count("*").alias("events"), F.max("received_at").alias("last_event_at")
     )
     type_rank = F.when(F.col("event_type").isNotNull(), F.struct(-F.col("events"), "event_type"))

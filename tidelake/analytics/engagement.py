@@ -7,6 +7,7 @@ from tidelake.functions.money import ratio
 from tidelake.functions.times import week_of
 from tidelake.operators.joins import look_up, union_all
 from tidelake.operators.percentiles import exact_percentiles
+from tidelake.session import checkpointed
 
 # The steps of the funnel in order: the name of each count, and the event that reaches it.
 FUNNEL_STEPS = {
@@ -28,8 +29,12 @@ def hourly_activity(events: DataFrame) -> DataFrame:
 
 
 def page_engagement(events: DataFrame) -> DataFrame:
-    """Views, visitors and time spent for every page."""
-    views = events.where((F.col("event_type") == "page_view") & F.col("page").isNotNull())
+    """Views, visitors and time spent for every page.
+
+    The views are read twice, so they are set aside first: their properties are then parsed once.
+    """
+    page_views = events.where(F.col("event_type") == "page_view")
+    views = checkpointed(page_views.select("page", "user_id", "duration_ms")).dropna(subset="page")
     pages = views.groupBy("page").agg(
         F.count("*").alias("views"),
         F.count_distinct("user_id").alias("unique_users"),
@@ -63,20 +68,19 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
     Each step joins only its own kind of events to one row per surviving session, so no session's
     events are ever gathered or sorted.
     """
-    session = ["session_id"]
-    in_session = events.where(F.col("session_id").isNotNull()).select(*session, "event_type", "received_at")
+    session, kind, time = ["session_id"], F.col("event_type"), F.col("received_at")
+    in_session = events.where(F.col("session_id").isNotNull()).select(*session, kind, time)
     (first_step, first_event), *later_steps = FUNNEL_STEPS.items()
     reached = in_session.groupBy(*session).agg(
-        F.to_date(F.min("received_at")).alias("session_date"),
-        F.min(F.when(F.col("event_type") == first_event, F.col("received_at"))).alias("reached_at"),
+        F.to_date(F.min(time)).alias("session_date"),
+        F.min(F.when(kind == first_event, time)).alias("reached_at"),
     )
-    tallies = [
-        reached.groupBy("session_date").agg(F.count("*").alias("sessions"), F.count("reached_at").alias(first_step))
-    ]
+    entered = [F.count("*").alias("sessions"), F.count("reached_at").alias(first_step)]
+    tallies = [reached.groupBy("session_date").agg(*entered)]
     for step, event_type in later_steps:
-        attempts = look_up(in_session.where(F.col("event_type") == event_type), reached, session, "inner")
-        in_turn = attempts.where(F.col("received_at") > F.col("reached_at"))
-        reached = in_turn.groupBy(*session, "session_date").agg(F.min("received_at").alias("reached_at"))
+        attempts = look_up(in_session.where(kind == event_type), reached, session, "inner")
+        in_turn = attempts.where(time > F.col("reached_at"))
+        reached = in_turn.groupBy(*session, "session_date").agg(F.min(time).alias("reached_at"))
         tallies.append(reached.groupBy("session_date").agg(F.count("reached_at").alias(step)))
 
     counts = [F.sum(count).alias(count) for count in ("sessions", *FUNNEL_STEPS)]
@@ -92,14 +96,16 @@ def active_users(events: DataFrame) -> DataFrame:
     keeps the spreading independent of the number of users.
     """
     by_day = Window.partitionBy("user_id").orderBy("event_date")
+    days_to_next = F.datediff(F.lead("event_date").over(by_day), "event_date")
     user_days = events.select("user_id", "event_date").distinct()
     spans = user_days.select(
         "event_date",
         F.lag("event_date").over(by_day).isNull().alias("is_first"),
-        F.least(F.datediff(F.lead("event_date").over(by_day), "event_date"), F.lit(28)).alias("span"),
+        F.least(days_to_next, F.lit(28)).alias("span"),
     )
     age, users = F.col("age"), F.col("count")
-    spread = spans.groupBy(*spans.columns).count().withColumn("age", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
+    ages = F.explode(F.sequence(F.lit(0), F.col("span") - 1))
+    spread = spans.groupBy(*spans.columns).count().withColumn("age", ages)
     days = spread.groupBy(F.date_add("event_date", age).alias("event_date")).agg(
         F.sum(F.when(age == 0, users)).alias("daily_users"),
         F.sum(F.when(age < 7, users)).alias("users_7d"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.money import TOTAL_TYPE, or_zero, ratio, total, user_tier
 from tidelake.functions.times import month_of
+from tidelake.functions.variants import computed_once
 from tidelake.models.marts import high_value_revenue
 from tidelake.models.users import accounts, timed_versions
 from tidelake.operators.joins import union_all
@@ -26,7 +27,7 @@ def txn_count() -> Column:
 
 
 def rollup(sales: DataFrame) -> DataFrame:
-    """Revenue and distinct customers per currency, month and type, with subtotals up to currency."""
+    """Revenue and distinct customers per currency, month and type, with their subtotals."""
     keys = ["currency", "txn_month", "txn_type"]
     level = (
         F.when(F.grouping("txn_month") == 1, "currency")
@@ -47,7 +48,9 @@ def rollup(sales: DataFrame) -> DataFrame:
 def calendar(sales: DataFrame) -> DataFrame:
     """Daily revenue without gaps, with trailing totals and growth over the week before."""
     by_day = Window.partitionBy("currency").orderBy("txn_date")
-    daily = sales.groupBy("currency", "txn_date").agg(txn_count(), total("amount").alias("gross_revenue"))
+    daily = sales.groupBy("currency", "txn_date").agg(
+        txn_count(), total("amount").alias("gross_revenue")
+    )
     # Each day of sales also brings the empty days that follow it.
     days_to_next = F.coalesce(F.datediff(F.lead("txn_date").over(by_day), "txn_date"), F.lit(1))
     spread = daily.withColumn("span", days_to_next).withColumn(
@@ -73,9 +76,13 @@ def calendar(sales: DataFrame) -> DataFrame:
 def by_user_tier(sales: DataFrame, raw_users: DataFrame) -> DataFrame:
     """Monthly revenue by the buyer's tier, with 'unknown' for buyers who have no account."""
     month = ["txn_month", "currency"]
-    per_buyer = with_month(sales).groupBy("user_id", *month).agg(txn_count(), F.sum("amount").alias("revenue"))
-    looked_up = per_buyer.join(accounts(raw_users).withColumn("known", F.lit(True)), "user_id", "left")
-    valued = looked_up.withColumn("lifetime_value", F.sum("revenue").over(Window.partitionBy("user_id")))
+    valued = (
+        with_month(sales)
+        .groupBy("user_id", *month)
+        .agg(txn_count(), F.sum("amount").alias("revenue"))
+        .join(accounts(raw_users).withColumn("known", F.lit(True)), "user_id", "left")
+        .withColumn("lifetime_value", F.sum("revenue").over(Window.partitionBy("user_id")))
+    )
     tier = F.when(F.col("known"), user_tier(F.col("lifetime_value"))).otherwise("unknown")
     tiers = valued.groupBy(*month, tier.alias("user_tier")).agg(
         F.sum("txn_count").alias("txn_count"),
@@ -98,12 +105,13 @@ def by_plan_at_sale(sales: DataFrame, raw_users: DataFrame) -> DataFrame:
 
 def by_last_referrer(sales: DataFrame, events: DataFrame) -> DataFrame:
     """Revenue by the referrer through which the buyer last came in the seven days before a sale."""
-    touches = events.where(F.col("referrer").isNotNull()).select(
-        "user_id", F.col("received_at").alias("created_at"), "referrer"
-    )
+    touches = events.select(
+        "user_id", F.col("received_at").alias("created_at"), computed_once("referrer")
+    ).dropna(subset="referrer")
     matched = _with_last_fact(sales, touches, events)
     is_recent = F.col("match.created_at") >= F.col("created_at") - ATTRIBUTION_WINDOW
-    return matched.groupBy(F.when(is_recent, F.col("match.referrer")).alias("referrer"), "currency").agg(
+    referrer = F.when(is_recent, F.col("match.referrer")).alias("referrer")
+    return matched.groupBy(referrer, "currency").agg(
         txn_count(),
         F.count_distinct("user_id").alias("unique_customers"),
         total("amount").alias("revenue"),

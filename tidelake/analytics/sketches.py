@@ -16,7 +16,8 @@ RANK_ACCURACY = 1000
 
 def user_sketch() -> Column:
     """Aggregate: a HyperLogLog sketch of `user_id`. Ids are hashed, as it would skip empty text."""
-    return F.hll_sketch_agg(F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id")), USER_SKETCH_BITS)
+    hashed = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
+    return F.hll_sketch_agg(hashed, USER_SKETCH_BITS)
 
 
 def daily_revenue_estimates(sales: DataFrame) -> DataFrame:
@@ -33,13 +34,16 @@ def daily_revenue_estimates(sales: DataFrame) -> DataFrame:
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
     """One summary of bounded size per day: its number of events and a sketch of its users."""
-    return events.groupBy("event_date").agg(F.count("*").alias("event_count"), user_sketch().alias("users"))
+    days = events.groupBy("event_date")
+    return days.agg(F.count("*").alias("event_count"), user_sketch().alias("users"))
 
 
 def active_user_estimates(daily_sketches: DataFrame) -> DataFrame:
     """Events and distinct users of every day, week and month, from the daily summaries alone."""
     day = F.col("event_date")
-    periods = F.stack(F.lit(3), F.lit("day"), day, F.lit("week"), week_of(day), F.lit("month"), month_of(day))
+    periods = F.stack(
+        F.lit(3), F.lit("day"), day, F.lit("week"), week_of(day), F.lit("month"), month_of(day)
+    )
     return (
         daily_sketches.select(periods.alias("grain", "period_start"), "event_count", "users")
         .groupBy("grain", "period_start")

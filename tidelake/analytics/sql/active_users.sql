@@ -1,5 +1,6 @@
 WITH user_days AS (
-    SELECT DISTINCT user_id, event_date AS active_on, min(event_date) OVER (PARTITION BY user_id) AS first_on
+    SELECT DISTINCT user_id, event_date AS active_on,
+           min(event_date) OVER (PARTITION BY user_id) AS first_on
     FROM staged_events
 )
 SELECT event_date, count(DISTINCT user_id) FILTER (active_on = event_date) AS daily_users,

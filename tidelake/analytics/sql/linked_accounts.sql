@@ -1,10 +1,12 @@
 WITH RECURSIVE holdings AS (
-    SELECT user_id, 'email ' || lower(trim(email, ' ')) AS shared FROM raw_users WHERE trim(email, ' ') <> ''
+    SELECT user_id, 'email ' || lower(trim(email, ' ')) AS shared
+        FROM raw_users WHERE trim(email, ' ') <> ''
     UNION
     SELECT user_id, 'session ' || session_id
     FROM raw_events SEMI JOIN raw_users USING (user_id) WHERE session_id <> ''
 ),
-links AS (SELECT DISTINCT a.user_id AS one, b.user_id AS other FROM holdings a JOIN holdings b USING (shared)),
+links AS (SELECT DISTINCT a.user_id AS one, b.user_id AS other
+    FROM holdings a JOIN holdings b USING (shared)),
 grouped (user_id, group_id) USING KEY (user_id) AS (
     SELECT DISTINCT user_id, user_id FROM raw_users
     UNION ALL

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT currency, unnest(generate_series(min(txn_date), max(txn_date), INTERVAL 1 DAY))::DATE AS today
+    SELECT currency, unnest(generate_series(min(txn_date),
+           max(txn_date), INTERVAL 1 DAY))::DATE AS today
     FROM sales GROUP BY currency
 )
 SELECT c.currency, today AS txn_date, count(*) FILTER (s.txn_date = today) AS txn_count,

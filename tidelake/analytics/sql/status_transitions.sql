@@ -1,4 +1,5 @@
-SELECT from_status, status AS to_status, count(*) AS transitions, count(DISTINCT txn_id) AS txn_count,
+SELECT from_status, status AS to_status, count(*) AS transitions,
+       count(DISTINCT txn_id) AS txn_count,
        avg(taken) AS avg_seconds, max(taken) AS max_seconds
 FROM (
     SELECT *, lag(status) OVER in_order AS from_status,

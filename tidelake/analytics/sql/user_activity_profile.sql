@@ -3,7 +3,8 @@ WITH browsing AS (
            count(DISTINCT event_date) AS dates, max(received_at) AS last_event_at
     FROM staged_events GROUP BY ALL
 ),
-buying AS (SELECT user_id, count(*) AS orders, max(created_at) AS last_sale_at FROM sales GROUP BY ALL),
+buying AS (SELECT user_id, count(*) AS orders, max(created_at) AS last_sale_at
+    FROM sales GROUP BY ALL),
 favourites AS (
     SELECT DISTINCT ON (user_id) user_id, event_type AS top_event_type
     FROM staged_events WHERE event_type IS NOT NULL
@@ -13,4 +14,5 @@ SELECT DISTINCT user_id, coalesce(n, 0) AS event_count, coalesce(sessions, 0) AS
        coalesce(dates, 0) AS active_days, coalesce(orders, 0) AS sale_count,
        last_event_at, last_sale_at, top_event_type
 FROM raw_users
-LEFT JOIN browsing USING (user_id) LEFT JOIN buying USING (user_id) LEFT JOIN favourites USING (user_id)
+LEFT JOIN browsing USING (user_id) LEFT JOIN buying USING (user_id) LEFT JOIN favourites
+    USING (user_id)

@@ -50,3 +50,11 @@ def whole_number_field(value: Column, key: str) -> Column:
 def whole_row_as_json(columns: Sequence[str]) -> Column:
     """`columns` as one JSON object, with times at full precision."""
     return F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+
+
+def computed_once(column: str) -> Column:
+    """`column` behind a generator, so that a later filter on it stays where it is written.
+
+    Spark otherwise pushes the filter down to the scan, and parses each row's JSON a second time.
+    """
+    return F.explode(F.array(column)).alias(column)

@@ -27,12 +27,19 @@ from tidelake.warehouse.tables import LOAD_HISTORY, QUARANTINE
 
 FILES_PER_BACKFILL_LOAD = 10_000
 
-HISTORY_SCHEMA = StructType([*LANDING_SCHEMAS["load_log"], *columns(rejected_count=COUNT, loader=TEXT)])
+HISTORY_SCHEMA = StructType(
+    [*LANDING_SCHEMAS["load_log"], *columns(rejected_count=COUNT, loader=TEXT)]
+)
 QUARANTINE_SCHEMA = columns(
     pipe_name=TEXT, file_name=TEXT, file_row=COUNT, reason=TEXT, record=TEXT, rejected_at=TIME
 )
 
 
+def stored_history(warehouse: Warehouse) -> Snapshot:
+    """The load history, which is empty until something has been loaded."""
+    return warehouse.snapshot(LOAD_HISTORY).create(HISTORY_SCHEMA)
+
+
 def load(
     warehouse: Warehouse,
     pipe: Pipe,
@@ -47,8 +54,9 @@ def load(
     files (`file_name`, `file_row` and the data). A `stream` leaves alone any file that another
     loader has tried. Without one this is a backfill, which skips only files that have loaded.
     """
-    raw = warehouse.snapshot(pipe.table)
-    history = warehouse.snapshot(LOAD_HISTORY).create(HISTORY_SCHEMA)
+    raw = warehouse.snapshot(pipe.table).create(pipe.source.stored_schema)
+    quarantine = warehouse.snapshot(QUARANTINE).create(QUARANTINE_SCHEMA)
+    history = stored_history(warehouse)
     stamp = _next_stamp(raw, now or utc_now())
     with (
         cached(_landed_rows(landed, pipe, stamp)) as rows,
@@ -58,16 +66,18 @@ def load(
         if not history.is_empty and settled.count():
             rows = lacking_key(rows, settled, ["file_name"])
         if rows.count() == 0:
-            return [raw.create(pipe.source.stored_schema), history]
+            return [raw, quarantine, history]
         writes = [
             partial(raw.append, _accepted(rows, pipe)),
-            partial(warehouse.snapshot(QUARANTINE).append, _rejects(rows, pipe, stamp)),
+            partial(quarantine.append, _rejects(rows, pipe, stamp)),
             partial(history.append, _outcomes(rows, pipe, stamp, stream or "backfill")),
         ]
         return in_parallel(warehouse.spark, writes)
 
 
-def backfill(warehouse: Warehouse, pipe: Pipe, landed: DataFrame, now: datetime | None = None) -> None:
+def backfill(
+    warehouse: Warehouse, pipe: Pipe, landed: DataFrame, now: datetime | None = None
+) -> None:
     """Load those of the `landed` files that the pipe missed or failed on, however many they are."""
     warehouse.publish_with_retry(partial(load, warehouse, pipe, landed, now=now))
 
@@ -80,7 +90,7 @@ def backfill_by_name(
     Files that have loaded are never opened. Spark's reader takes its paths as a list, so the
     remaining names are handed to it a slice at a time, each slice being one load.
     """
-    history = warehouse.snapshot(LOAD_HISTORY).create(HISTORY_SCHEMA).read()
+    history = stored_history(warehouse).read()
     names = requested.where(pipe.owns_file()).select("file_name").distinct()
     waiting = lacking_key(names, _settled_files(history, pipe, names, None), ["file_name"])
     tried = 0
@@ -101,7 +111,9 @@ def _next_stamp(raw: Snapshot, now: datetime) -> datetime:
     return now if raw.mark is None else max(now, raw.mark + timedelta(microseconds=1))
 
 
-def _settled_files(history: DataFrame, pipe: Pipe, landed: DataFrame, stream: str | None) -> DataFrame:
+def _settled_files(
+    history: DataFrame, pipe: Pipe, landed: DataFrame, stream: str | None
+) -> DataFrame:
     """The names in `landed` that this load must skip.
 
     A stream ignores its own entries: its checkpoint already keeps it from reading anything twice,
@@ -115,13 +127,14 @@ def _settled_files(history: DataFrame, pipe: Pipe, landed: DataFrame, stream: st
 def _landed_rows(landed: DataFrame, pipe: Pipe, stamp: datetime) -> DataFrame:
     """The producers' columns with `file_name`, `file_row`, `load_error` and the load time."""
     source, declared = pipe.source, pipe.source.producer_fields
-    if "content" in landed.columns:
-        if pipe.keeps_file_stamps:
-            declared = [*declared, source.schema[INGESTED_AT]]
-        rows = decode_files(landed, declared, {**source.defaults, INGESTED_AT: stamp})
-    else:
+    is_decoded = "content" not in landed.columns
+    if pipe.keeps_file_stamps and (INGESTED_AT in landed.columns or not is_decoded):
+        declared = [*declared, source.schema[INGESTED_AT]]
+    if is_decoded:
         no_error = F.lit(None).cast(TEXT).alias("load_error")
         rows = landed.select(*[field.name for field in declared], "file_name", "file_row", no_error)
+    else:
+        rows = decode_files(landed, declared, {**source.defaults, INGESTED_AT: stamp})
     return rows if INGESTED_AT in rows.columns else rows.withColumn(INGESTED_AT, instant(stamp))
 
 

@@ -8,13 +8,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.functions.times import instant
+from tidelake.functions.times import instant, seconds_between
 from tidelake.ingest.pipes import LOADED, PIPES, Pipe
-from tidelake.operators.joins import union_all
+from tidelake.operators.joins import look_up, union_all
+from tidelake.operators.percentiles import exact_percentiles
 from tidelake.operators.ranking import top_per_key
 from tidelake.session import small_frame
 
 HISTORY_LENGTH = 100
+PIPE_FILE = ["pipe_name", "file_name"]
 
 
 def new_files(
@@ -22,7 +24,7 @@ def new_files(
 ) -> DataFrame:
     """The files that landed under a pipe's folder strictly within the last `since_hours`."""
     recent = listing.where(F.col("last_modified") > instant(now - timedelta(hours=since_hours)))
-    return _owned(recent, pipes).select("prefix", "file_name", "last_modified", "size_bytes")
+    return owned_files(recent, pipes).select("prefix", "file_name", "last_modified", "size_bytes")
 
 
 def recent_loads(
@@ -38,12 +40,12 @@ def recent_loads(
 
 def pipe_status(listing: DataFrame, history: DataFrame, pipes: Sequence[Pipe] = PIPES) -> DataFrame:
     """Per pipe: how many landed files are loaded, failed or pending, and when it last loaded."""
-    attempts = history.groupBy("pipe_name", "file_name").agg(F.bool_or(_succeeded()).alias("loaded"))
+    attempts = history.groupBy(*PIPE_FILE).agg(F.bool_or(_succeeded()).alias("loaded"))
     loaded = F.col("loaded")
     waiting = ~loaded.eqNullSafe(True)
     backlog = (
-        _owned(listing, pipes)
-        .join(attempts, ["pipe_name", "file_name"], "left")
+        owned_files(listing, pipes)
+        .join(attempts, PIPE_FILE, "left")
         .groupBy("pipe_name")
         .agg(
             F.count("*").alias("listed_files"),
@@ -64,6 +66,48 @@ def pipe_status(listing: DataFrame, history: DataFrame, pipes: Sequence[Pipe] =
     )
 
 
+def load_latency(
+    listing: DataFrame, history: DataFrame, pipes: Sequence[Pipe] = PIPES
+) -> DataFrame:
+    """Per pipe and day of landing: the seconds that files waited for their first good load."""
+    successes = history.where(_succeeded()).groupBy(*PIPE_FILE)
+    first_loads = successes.agg(F.min("last_load_time").alias("loaded_at"))
+    files = owned_files(listing, pipes).join(first_loads, PIPE_FILE, "left")
+    waits = files.select(
+        "pipe_name",
+        F.to_date("last_modified").alias("landed_on"),
+        seconds_between(F.col("last_modified"), F.col("loaded_at")).cast("double").alias("seconds"),
+    )
+    day = ["pipe_name", "landed_on"]
+    counts = waits.groupBy(*day).agg(
+        F.count("*").alias("listed_files"),
+        F.count("seconds").alias("loaded_files"),
+        F.max("seconds").alias("max_seconds"),
+    )
+    typical = exact_percentiles(waits, day, "seconds", {"median_seconds": 0.5, "p95_seconds": 0.95})
+    return look_up(counts, typical, day)
+
+
+def failure_causes(history: DataFrame) -> DataFrame:
+    """Per pipe and error: the attempts and files that it hit, and the files that never loaded."""
+    failures = (
+        history.where(~_succeeded())
+        .groupBy(*PIPE_FILE, "first_error_message")
+        .agg(F.count("*").alias("attempts"), F.max("last_load_time").alias("failed_at"))
+    )
+    loaded = history.where(_succeeded()).select(*PIPE_FILE, F.lit(True).alias("loaded")).distinct()
+    return (
+        look_up(failures, loaded, PIPE_FILE)
+        .groupBy("pipe_name", "first_error_message")
+        .agg(
+            F.sum("attempts").alias("failed_attempts"),
+            F.count("*").alias("failed_files"),
+            F.count_if(F.col("loaded").isNull()).alias("unloaded_files"),
+            F.max("failed_at").alias("last_failed_at"),
+        )
+    )
+
+
 def backfill_report(
     pipe: Pipe, requested: DataFrame, earlier: DataFrame, added: DataFrame, raw: DataFrame
 ) -> DataFrame:
@@ -92,11 +136,7 @@ def backfill_report(
     return files.where("requested").drop("requested").fillna(0)
 
 
-def _succeeded() -> Column:
-    return F.col("status") == LOADED
-
-
-def _owned(listing: DataFrame, pipes: Sequence[Pipe]) -> DataFrame:
+def owned_files(listing: DataFrame, pipes: Sequence[Pipe]) -> DataFrame:
     """The files that belong to a pipe, with its `pipe_name` and `prefix`."""
     return listing.withColumns(
         {
@@ -104,3 +144,7 @@ def _owned(listing: DataFrame, pipes: Sequence[Pipe]) -> DataFrame:
             "prefix": F.coalesce(*[F.when(pipe.owns_file(), pipe.prefix) for pipe in pipes]),
         }
     ).where(F.col("pipe_name").isNotNull())
+
+
+def _succeeded() -> Column:
+    return F.col("status") == LOADED

@@ -37,3 +37,6 @@ class Pipe:
 EVENTS_PIPE = Pipe("EVENTS_PIPE", "raw/events/", EVENTS)
 TRANSACTIONS_PIPE = Pipe("TRANSACTIONS_PIPE", "raw/transactions/", TRANSACTIONS)
 PIPES = (EVENTS_PIPE, TRANSACTIONS_PIPE)
+
+# The table of an extract that holds the rows of each pipe's landed files.
+LANDED_ROWS = {EVENTS_PIPE: "landing_events", TRANSACTIONS_PIPE: "landing_transactions"}

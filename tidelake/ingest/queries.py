@@ -1,5 +1,6 @@
 """File loading and its reports, run over an extract."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidelake.ingest import monitoring
 from tidelake.ingest.loader import backfill
-from tidelake.ingest.pipes import EVENTS_PIPE, PIPES, TRANSACTIONS_PIPE, Pipe
+from tidelake.ingest.pipes import EVENTS_PIPE, LANDED_ROWS, PIPES, TRANSACTIONS_PIPE, Pipe
 from tidelake.plans.setup import import_tables
 from tidelake.session import in_parallel
 from tidelake.sources.extract import AS_OF, Extract
@@ -44,6 +45,17 @@ def ingest_file_outcomes(spark: SparkSession, folder: str, now: datetime = AS_OF
     )
 
 
+def quarantined_rows(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+    """The landed rows that loading turns away for want of an id, and where each came from."""
+    extract, warehouse = Extract(spark, folder), Warehouse.scratch(spark)
+    loads = [
+        partial(backfill, warehouse, pipe, extract.table(name), now)
+        for pipe, name in LANDED_ROWS.items()
+    ]
+    in_parallel(spark, loads)
+    return warehouse.read(tables.QUARANTINE).drop("record")
+
+
 def backfill_files(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """Load the landed event files that the pipe missed or failed on, and report on each file."""
     extract, warehouse = Extract(spark, folder), Warehouse.scratch(spark)
@@ -72,13 +84,26 @@ def ingest_status(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.pipe_status(extract.table("stage_listing"), extract.table("load_log"))
 
 
-def _load_files(extract: Extract, pipes: list[Pipe], now: datetime) -> Warehouse:
-    warehouse, files = Warehouse.scratch(extract.spark), extract.stream("landing_files")
-    # An extract packs many files into few splits; spreading them keeps every core decoding.
-    tasks = extract.spark.sparkContext.defaultParallelism
-    streams = {pipe: files.where(pipe.owns_file()).repartition(tasks, "file_name") for pipe in pipes}
-    in_parallel(
-        extract.spark,
-        [partial(pipe_job(pipe, now).drain, warehouse, stream) for pipe, stream in streams.items()],
-    )
+def file_load_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pipe and day, how long landed files waited to be loaded."""
+    extract = Extract(spark, folder)
+    return monitoring.load_latency(extract.table("stage_listing"), extract.table("load_log"))
+
+
+def load_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """The errors that loads fail with, and how many files each has left unloaded."""
+    return monitoring.failure_causes(Extract(spark, folder).table("load_log"))
+
+
+def _load_files(extract: Extract, pipes: Sequence[Pipe], now: datetime) -> Warehouse:
+    spark = extract.spark
+    warehouse, files = Warehouse.scratch(spark), extract.stream("landing_files")
+
+    def drain(pipe: Pipe) -> None:
+        # An extract packs many files into few splits; spreading them keeps every core decoding.
+        tasks = spark.sparkContext.defaultParallelism
+        owned = files.where(pipe.owns_file()).repartition(tasks, "file_name")
+        pipe_job(pipe, now).drain(warehouse, owned)
+
+    in_parallel(spark, [partial(drain, pipe) for pipe in pipes])
     return warehouse

@@ -9,5 +9,6 @@ attempts AS (
 SELECT file_name,
        CASE WHEN loaded THEN 'skipped' WHEN NOT loaded THEN 'retried' ELSE 'loaded' END AS action,
        if(loaded, 0, sound) AS rows_added, if(loaded, 0, unsound) AS rows_rejected,
-       rows_added + (SELECT count(*) FROM raw_events WHERE _source_file = file_name) AS rows_in_table
+       rows_added + (SELECT count(*)
+           FROM raw_events WHERE _source_file = file_name) AS rows_in_table
 FROM requested LEFT JOIN attempts USING (file_name)

@@ -8,7 +8,8 @@ last_loads AS (
     SELECT DISTINCT ON (pipe_name) pipe_name, last_load_time, file_name AS last_loaded_file
     FROM load_log WHERE status = 'LOADED' ORDER BY last_load_time DESC, file_name DESC
 )
-SELECT pipe_name, count(file_name) AS listed_files, count(file_name) FILTER (loaded) AS loaded_files,
+SELECT pipe_name, count(file_name) AS listed_files,
+       count(file_name) FILTER (loaded) AS loaded_files,
        count(file_name) FILTER (NOT loaded) AS failed_files,
        count(file_name) FILTER (loaded IS NULL) AS pending_files,
        coalesce(sum(size_bytes) FILTER (loaded IS NOT true), 0)::BIGINT AS waiting_bytes,

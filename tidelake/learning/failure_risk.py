@@ -22,8 +22,9 @@ def labelled_payments(raw: DataFrame) -> DataFrame:
     The features come from one version, chosen by those features alone. Choosing by update or load
     time would leak the outcome.
     """
-    versions = clean_transactions(STAGED_TRANSACTIONS.valid(raw), as_variant(raw, "metadata").alias("metadata"))
-    described = versions.withColumns({key: text_field(F.col("metadata"), key) for key in METADATA_KEYS})
+    metadata = as_variant(raw, "metadata").alias("metadata")
+    details = {key: text_field(F.col("metadata"), key) for key in METADATA_KEYS}
+    described = clean_transactions(STAGED_TRANSACTIONS.valid(raw), metadata).withColumns(details)
     payments = described.groupBy("txn_id").agg(
         F.min("created_at").alias("created_at"),
         F.bool_or(F.col("status").eqNullSafe("failed")).alias("failed"),
@@ -42,4 +43,5 @@ def fit_failure_model(payments: DataFrame, cutoff: date) -> LogisticModel:
 def score_payments(model: LogisticModel, payments: DataFrame, cutoff: date) -> DataFrame:
     """The failure probability of each labelled payment created from `cutoff` on."""
     later = payments.where(F.to_date("created_at") >= cutoff)
-    return later.select("txn_id", "created_at", "failed", model.probability().alias("failure_probability"))
+    probability = model.probability().alias("failure_probability")
+    return later.select("txn_id", "created_at", "failed", probability)

@@ -28,15 +28,17 @@ def forecast_revenue(sales: DataFrame, first_day: date) -> DataFrame:
     orders_per_day = F.sum("orders") / F.count_distinct("txn_date")
     pattern = history.groupBy("weekday").agg(orders_per_day.alias("weekday_weight"))
     unseasoned = F.try_divide(F.col("revenue").cast("double"), F.col("weekday_weight"))
-    levels = history.join(pattern, "weekday").groupBy("currency").agg(
-        F.median(unseasoned).alias("level"), F.avg("weekday_weight").alias("usual_weight")
+    levels = (
+        history.join(pattern, "weekday")
+        .groupBy("currency")
+        .agg(F.median(unseasoned).alias("level"), F.avg("weekday_weight").alias("usual_weight"))
     )
     last_week = days.where(is_history & (F.col("txn_date") >= first_day - timedelta(weeks=1)))
     naive = last_week.select("currency", "weekday", F.col("revenue").alias("naive_revenue"))
 
     forecast = F.coalesce(F.col("level") * F.coalesce("weekday_weight", "usual_weight"), F.lit(0.0))
-    ahead = days.where(~is_history).join(naive, ["currency", "weekday"])
-    return ahead.join(levels, "currency").join(pattern, "weekday", "left").select(
+    ahead = days.where(~is_history).join(naive, ["currency", "weekday"]).join(levels, "currency")
+    return ahead.join(pattern, "weekday", "left").select(
         "currency",
         "txn_date",
         F.col("revenue").alias("actual_revenue"),
@@ -47,11 +49,19 @@ def forecast_revenue(sales: DataFrame, first_day: date) -> DataFrame:
 
 def _calendar(sales: DataFrame, first_day: date) -> DataFrame:
     """Orders and revenue of every currency with history, on each day of history and horizon."""
-    daily = sales.groupBy("currency", "txn_date").agg(F.count("*").alias("orders"), total("amount").alias("revenue"))
-    daily = checkpointed(daily)
-    currencies = daily.groupBy("currency").agg(F.min("txn_date").alias("first_sale_date"))
-    offsets = F.sequence(F.lit(first_day - timedelta(HISTORY_DAYS)), F.lit(first_day + timedelta(HORIZON_DAYS - 1)))
-    grid = currencies.where(F.col("first_sale_date") < first_day).withColumn("txn_date", F.explode(offsets))
+    figures = [F.count("*").alias("orders"), total("amount").alias("revenue")]
+    daily = checkpointed(sales.groupBy("currency", "txn_date").agg(*figures))
+    start, end = first_day - timedelta(HISTORY_DAYS), first_day + timedelta(HORIZON_DAYS - 1)
+    grid = (
+        daily.groupBy("currency")
+        .agg(F.min("txn_date").alias("first_sale_date"))
+        .where(F.col("first_sale_date") < first_day)
+        .withColumn("txn_date", F.explode(F.sequence(F.lit(start), F.lit(end))))
+    )
     return grid.join(daily, ["currency", "txn_date"], "left").withColumns(
-        {"orders": F.coalesce("orders", F.lit(0)), "revenue": or_zero("revenue"), "weekday": F.weekday("txn_date")}
+        {
+            "orders": F.zeroifnull("orders"),
+            "revenue": or_zero("revenue"),
+            "weekday": F.weekday("txn_date"),
+        }
     )

@@ -9,7 +9,13 @@ from tidelake.learning.logistic import LogisticModel
 
 HORIZON = timedelta(days=28)
 
-FEATURES = ("sale_recency", "recent_sales", "recent_sale_days", "event_recency", "recent_event_days")
+FEATURES = (
+    "sale_recency",
+    "recent_sales",
+    "recent_sale_days",
+    "event_recency",
+    "recent_event_days",
+)
 
 
 def buyers_at(sales: DataFrame, events: DataFrame, cutoff: date) -> DataFrame:
@@ -51,7 +57,9 @@ def fit_lapse_model(sales: DataFrame, events: DataFrame, cutoff: date) -> Logist
     return LogisticModel.fit(buyers_at(sales, events, cutoff - HORIZON), "lapsed", FEATURES)
 
 
-def score_lapses(model: LogisticModel, sales: DataFrame, events: DataFrame, cutoff: date) -> DataFrame:
+def score_lapses(
+    model: LogisticModel, sales: DataFrame, events: DataFrame, cutoff: date
+) -> DataFrame:
     """Each buyer's probability of lapsing after `cutoff`, beside what has happened so far."""
     probability = model.probability().alias("lapse_probability")
     buyers = buyers_at(sales, events, cutoff)

@@ -44,12 +44,12 @@ class LogisticModel:
     def fit(
         cls, examples: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str] = ()
     ) -> LogisticModel:
-        """Learn the boolean `label`. Examples of a single outcome only give a smoothed base rate."""
+        """Learn the boolean `label`. Examples of a single outcome give a smoothed base rate."""
         with cached(examples.select(label, *numbers, *categories)) as rows:
             size, positives = rows.agg(F.count("*"), F.count_if(label)).first()
             if positives in (0, size):
                 return cls({INTERCEPT: math.log((positives + 1) / (size - positives + 1))})
-            terms = [*[(name, None) for name in numbers], *_common_categories(rows, categories, size)]
+            terms = [(name, None) for name in numbers] + _common_categories(rows, categories, size)
             training = rows.select(
                 F.col(label).cast("double").alias("label"),
                 array_to_vector(F.array(*map(_value_of, terms))).alias("features"),
@@ -69,7 +69,8 @@ class LogisticModel:
 
     def probability(self) -> Column:
         """The predicted probability for rows that have the model's features."""
-        log_odds = sum(_value_of(term) * self.weights[term] for term in sorted(self.weights, key=repr))
+        terms = sorted(self.weights, key=repr)
+        log_odds = sum(_value_of(term) * self.weights[term] for term in terms)
         bounded = F.least(F.greatest(log_odds, F.lit(-MAX_LOG_ODDS)), F.lit(MAX_LOG_ODDS))
         return 1 / (1 + F.exp(-bounded))
 
@@ -85,6 +86,7 @@ def _value_of(term: Term) -> Column:
 def _common_categories(rows: DataFrame, features: Sequence[str], size: int) -> list[Term]:
     if not features:
         return []
-    counts = rows.unpivot([], list(features), "feature", "category").dropna().groupBy("feature", "category").count()
+    values = rows.unpivot([], list(features), "feature", "category").dropna()
+    counts = values.groupBy("feature", "category").count()
     common = counts.where(F.col("count") >= size * MIN_CATEGORY_SHARE)
     return sorted((row.feature, row.category) for row in common.collect())

@@ -41,7 +41,7 @@ def lapse_prediction(spark: SparkSession, folder: str, now: datetime = HOLD_OUT_
 def payment_failure_risk(
     spark: SparkSession, folder: str, now: datetime = HOLD_OUT_FROM
 ) -> DataFrame:
-    """The failure probability of each payment from the day of `now` on, learned from those before."""
+    """How likely each payment from the day of `now` on is to fail, learned from those before."""
     inputs = Inputs(spark, folder)
     payments = checkpointed(failure_risk.labelled_payments(inputs.raw(TRANSACTIONS)))
     fitted = failure_risk.fit_failure_model(payments, now.date())

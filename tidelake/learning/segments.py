@@ -7,7 +7,7 @@ centres. Each pass is one aggregation that returns a row per segment.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from statistics import NormalDist
@@ -51,23 +51,31 @@ class SegmentModel:
     def standardised(self, profiles: DataFrame) -> DataFrame:
         """`profiles` with their `point`; an axis on which all buyers agree is 0."""
         axes = zip(AXES, self.means, self.deviations, strict=True)
-        scaled = [(F.expr(axis) - mean) / spread if spread else F.lit(0.0) for axis, mean, spread in axes]
+        scaled = [
+            (F.expr(axis) - mean) / spread if spread else F.lit(0.0) for axis, mean, spread in axes
+        ]
         return profiles.withColumn("point", F.array(*scaled))
 
     def assign(self, profiles: DataFrame) -> DataFrame:
         """`profiles` with the `segment` whose centre is nearest."""
-        return self.standardised(profiles).withColumn("segment", _nearest(self.centres)["segment"]).drop("point")
+        segment = _nearest(self.centres)["segment"]
+        return self.standardised(profiles).withColumn("segment", segment).drop("point")
 
 
 def buyer_profiles(sales: DataFrame, now: datetime) -> DataFrame:
     """Each buyer's order count, lifetime value and days since their last order."""
-    recency = calendar_days_between("last_transaction_at", instant(now)).alias("days_since_last_txn")
-    return buyers(sales).select("user_id", "total_transactions", "lifetime_value", recency)
+    return buyers(sales).select(
+        "user_id",
+        "total_transactions",
+        "lifetime_value",
+        calendar_days_between("last_transaction_at", instant(now)).alias("days_since_last_txn"),
+    )
 
 
 def fit_segments(profiles: DataFrame, segments: int = SEGMENTS) -> SegmentModel:
     """Learn segments numbered by rising mean lifetime value; fewer if buyers differ too little."""
-    moments = profiles.agg(*[_per_axis(moment, map(F.expr, AXES)) for moment in (F.avg, F.stddev_pop)])
+    axes = [F.expr(axis) for axis in AXES]
+    moments = profiles.agg(_per_axis(F.avg, axes), _per_axis(F.stddev_pop, axes))
     # The start cuts the value axis into bands that a normal distribution would fill equally.
     start = [(0.0, NormalDist().inv_cdf((band + 0.5) / segments), 0.0) for band in range(segments)]
     model = SegmentModel(*moments.first(), start)
@@ -80,22 +88,29 @@ def fit_segments(profiles: DataFrame, segments: int = SEGMENTS) -> SegmentModel:
 def _settle(points: DataFrame, centres: list[Point]) -> tuple[list[Point], dict[int, Row]]:
     """Move the centres to their clusters' means until hardly any point would change sides."""
     clusters = _clusters(points, centres, centres)
+    tolerated = SETTLED_SHARE * sum(cluster.size for cluster in clusters.values())
     for _ in range(MAX_PASSES):
-        moved = [clusters[index].mean if index in clusters else centre for index, centre in enumerate(centres)]
+        means = {index: cluster.mean for index, cluster in clusters.items()}
+        moved = [means.get(index, centre) for index, centre in enumerate(centres)]
         vacant = [index for index in range(len(centres)) if index not in clusters]
         outlier = _farthest(points, moved) if vacant else None
         if outlier is not None:
             moved[vacant[0]] = outlier
         regrouped = _clusters(points, moved, centres)
         switched = sum(cluster.switched for cluster in regrouped.values())
-        if outlier is None and switched <= SETTLED_SHARE * sum(cluster.size for cluster in clusters.values()):
+        if outlier is None and switched <= tolerated:
             break
         centres, clusters = moved, regrouped
     return centres, clusters
 
 
-def _clusters(points: DataFrame, centres: Sequence[Point], previous: Sequence[Point]) -> dict[int, Row]:
-    placed = points.withColumns({"segment": _nearest(centres)["segment"], "was": _nearest(previous)["segment"]})
+def _clusters(
+    points: DataFrame, centres: Sequence[Point], previous: Sequence[Point]
+) -> dict[int, Row]:
+    """Size and means of the points nearest to each centre, and how many were nearer another."""
+    placed = points.withColumns(
+        {"segment": _nearest(centres)["segment"], "was": _nearest(previous)["segment"]}
+    )
     summaries = placed.groupBy("segment").agg(
         F.count("*").alias("size"),
         F.count_if(F.col("segment") != F.col("was")).alias("switched"),
@@ -118,9 +133,12 @@ def _nearest(centres: Sequence[Point]) -> Column:
         " + ".join(f"pow(point[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))
         for centre in centres
     ]
-    options = [f"struct({distance} AS distance, {index} AS segment)" for index, distance in enumerate(distances)]
+    options = [
+        f"struct({distance} AS distance, {index} AS segment)"
+        for index, distance in enumerate(distances)
+    ]
     return F.expr(f"array_min(array({', '.join(options)}))")
 
 
-def _per_axis(aggregate, axes) -> Column:
+def _per_axis(aggregate: Callable[[Column], Column], axes: Sequence[Column]) -> Column:
     return F.array(*[F.round(aggregate(axis), PLACES) for axis in axes])

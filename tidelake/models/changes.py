@@ -1,18 +1,20 @@
-"""What a merge or a rebuild changed, found by comparing the states before and after it."""
+"""What the next merge will take in, and what a merge or a rebuild has changed."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.money import TOTAL_TYPE, total, user_tier
+from tidelake.functions.times import instant
 from tidelake.models.marts import REVENUE_GRAIN
-from tidelake.models.staging import sales_among
+from tidelake.models.staging import StagingModel, sales_among
 from tidelake.models.users import accounts
 from tidelake.operators.joins import look_up
-from tidelake.sources.raw_layer import ingested_by
+from tidelake.sources.raw_layer import RawLayer, ingested_by
+from tidelake.sources.schemas import INGESTED_AT
 from tidelake.warehouse import Snapshot
 
 
@@ -39,6 +41,19 @@ def increment_size(keys: Sequence[str]) -> list[Column]:
     return [F.count("*").alias("rows_read"), F.count_distinct(*keys).alias("ids_read")]
 
 
+def backlog(model: StagingModel, raw_layer: RawLayer, mark: datetime | None) -> DataFrame:
+    """One row: the raw rows that wait above the high-water `mark` of a staged table."""
+    is_valid = model.is_valid()
+    return raw_layer.raw(model.source, after=mark).agg(
+        F.lit(model.table.name).alias("model"),
+        instant(mark).alias("high_water_mark"),
+        F.count("*").alias("waiting_rows"),
+        F.count_if(is_valid).alias("valid_rows"),
+        F.count_distinct(F.when(is_valid, F.col(model.source.key))).alias("valid_ids"),
+        F.min(INGESTED_AT).alias("waiting_since"),
+    )
+
+
 def merge_actions(before: Snapshot, after: Snapshot, keys: Sequence[str]) -> DataFrame:
     """The rows of `after`, each with the `action` of the upsert that led there from `before`.
 

@@ -25,11 +25,12 @@ def high_value_revenue() -> Column:
 
 
 def daily_revenue(staged_transactions: DataFrame, now: datetime) -> DataFrame:
-    """Orders, customers, revenue, order values, running total and growth per day and currency.
+    """Orders, customers, revenue, order values, running total and growth per day and currency."""
+    return with_trends(daily_figures(staged_transactions), now)
 
-    Growth compares with the currency's previous day of sales, however long ago that was. The
-    windows run over the aggregated days, so their size depends on the calendar only.
-    """
+
+def daily_figures(staged_transactions: DataFrame) -> DataFrame:
+    """The figures of each day and currency that depend on no other day."""
     sales = sales_among(staged_transactions)
     totals = sales.groupBy(*REVENUE_GRAIN).agg(
         F.count("*").alias("txn_count"),
@@ -41,18 +42,29 @@ def daily_revenue(staged_transactions: DataFrame, now: datetime) -> DataFrame:
     order_values = exact_percentiles(
         sales, REVENUE_GRAIN, "amount", {"median_order_value": 0.5, "p95_order_value": 0.95}
     )
-    revenue = F.col("gross_revenue")
-    by_day = Window.partitionBy("currency").orderBy("txn_date")
     return look_up(totals, order_values, REVENUE_GRAIN).select(
         *REVENUE_GRAIN,
         "txn_count",
         "unique_customers",
-        revenue,
-        ratio(revenue, F.col("txn_count")).alias("avg_order_value"),
+        "gross_revenue",
+        ratio(F.col("gross_revenue"), F.col("txn_count")).alias("avg_order_value"),
         "median_order_value",
         "p95_order_value",
         "high_value_revenue",
         "high_value_count",
+    )
+
+
+def with_trends(days: DataFrame, now: datetime) -> DataFrame:
+    """Add each currency's running total and growth to its daily figures.
+
+    Growth compares with the currency's previous day of sales, however long ago that was. The
+    windows run over the aggregated days, so their size depends on the calendar only.
+    """
+    revenue = F.col("gross_revenue")
+    by_day = Window.partitionBy("currency").orderBy("txn_date")
+    return days.select(
+        "*",
         F.sum(revenue).over(by_day).cast(TOTAL_TYPE).alias("cumulative_revenue"),
         (ratio(revenue, F.lag(revenue).over(by_day)) - 1).alias("revenue_growth_rate"),
         instant(now).alias("_updated_at"),
@@ -74,7 +86,9 @@ def buyers(sales: DataFrame) -> DataFrame:
     return purchase_history(sales.where(F.col("user_id").isNotNull()), "user_id")
 
 
-def user_dimension(raw_users: DataFrame, staged_transactions: DataFrame, now: datetime) -> DataFrame:
+def user_dimension(
+    raw_users: DataFrame, staged_transactions: DataFrame, now: datetime
+) -> DataFrame:
     """Every raw user row with the user's order count, lifetime value, tenure, recency and tier."""
     value, orders = F.col("lifetime_value"), F.col("total_transactions")
     return look_up(raw_users, buyers(sales_among(staged_transactions)), ["user_id"]).select(

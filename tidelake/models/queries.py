@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.models import changes, marts, users
+from tidelake.models.inputs import Inputs
 from tidelake.models.staging import STAGED_EVENTS, STAGED_TRANSACTIONS, STAGED_USERS, StagingModel
+from tidelake.operators.joins import union_all
 from tidelake.sources.extract import AS_OF, LAST_RUN, Extract
-from tidelake.sources.schemas import EVENTS, TRANSACTIONS, USERS
+from tidelake.sources.schemas import EVENTS, INGESTED_AT, TRANSACTIONS, USERS
 from tidelake.warehouse import Snapshot, Warehouse, tables
 
 
@@ -43,8 +45,20 @@ def dim_users(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFr
 
 def user_history(spark: SparkSession, folder: str) -> DataFrame:
     """Validity periods of each user's email and plan, for reporting as of any time."""
-    periods = users.validity_periods(Extract(spark, folder).raw(USERS))
-    return Warehouse.scratch(spark).store(tables.USER_HISTORY, periods)
+    inputs = Inputs(spark, folder)
+    return inputs.store(tables.USER_HISTORY, users.validity_periods(inputs.raw(USERS)))
+
+
+def staging_backlog(spark: SparkSession, folder: str, last_run: datetime = LAST_RUN) -> DataFrame:
+    """Per staged table, the high-water mark that `last_run` left and the raw rows above it."""
+    extract = Extract(spark, folder)
+
+    def mark_of(model: StagingModel) -> datetime | None:
+        staged = model.valid(extract.until(last_run).raw(model.source))
+        return staged.agg(F.max(INGESTED_AT)).first()[0]
+
+    models = (STAGED_EVENTS, STAGED_TRANSACTIONS)
+    return union_all(changes.backlog(model, extract, mark_of(model)) for model in models)
 
 
 def merge_stg_events(spark: SparkSession, folder: str, last_run: datetime = LAST_RUN) -> DataFrame:

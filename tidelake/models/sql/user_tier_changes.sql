@@ -1,5 +1,7 @@
-WITH old_values AS (SELECT user_id, sum(amount) AS spent FROM old_payments WHERE is_completed GROUP BY ALL),
-new_values AS (SELECT user_id, sum(amount) AS spent FROM current_payments WHERE is_completed GROUP BY ALL),
+WITH old_values AS (SELECT user_id, sum(amount) AS spent
+    FROM old_payments WHERE is_completed GROUP BY ALL),
+new_values AS (SELECT user_id, sum(amount) AS spent
+    FROM current_payments WHERE is_completed GROUP BY ALL),
 valued AS (
     SELECT DISTINCT user_id, coalesce(o.spent, 0) AS old_value, coalesce(n.spent, 0) AS new_value
     FROM raw_users LEFT JOIN old_values o USING (user_id) LEFT JOIN new_values n USING (user_id)

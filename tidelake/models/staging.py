@@ -84,12 +84,24 @@ class StagingModel:
         version is invalid, such as a payment whose amount was zeroed, is deleted instead.
         """
         candidates = increment if drop_invalid else self.valid(increment)
-        rows = self.stamped(self.all_versions(self.latest(candidates)), now)
-        return replace_keys(target, candidates.select(*self.keys), rows)
+        return replace_keys(target, candidates.select(*self.keys), self._winners(candidates, now))
 
-    def catch_up(self, target: Snapshot, raw_layer: RawLayer, now: datetime) -> Snapshot:
+    def catch_up(
+        self, target: Snapshot, raw_layer: RawLayer, now: datetime, *, drop_invalid: bool = False
+    ) -> Snapshot:
         """Merge what was ingested after the high-water mark of `target`, or all if it has none."""
-        return self.merge(target, raw_layer.raw(self.source, after=target.mark), now)
+        increment = raw_layer.raw(self.source, after=target.mark)
+        return self.merge(target, increment, now, drop_invalid=drop_invalid)
+
+    def rebuild(
+        self, target: Snapshot, raw_layer: RawLayer, now: datetime, *, drop_invalid: bool = False
+    ) -> Snapshot:
+        """Stage every raw row anew, whatever `target` holds."""
+        raw = raw_layer.raw(self.source)
+        return target.overwrite(self._winners(raw if drop_invalid else self.valid(raw), now))
+
+    def _winners(self, candidates: DataFrame, now: datetime) -> DataFrame:
+        return self.stamped(self.all_versions(self.latest(candidates)), now)
 
 
 def clean_events(raw: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ def accounts(raw_users: DataFrame) -> DataFrame:
 
 def timed_versions(raw_users: DataFrame) -> DataFrame:
     """Cleaned account versions with `valid_from`: when they were updated, or else created."""
-    versions = clean_users(raw_users).withColumn("valid_from", F.coalesce("updated_at", "created_at"))
-    return versions.where(F.col("valid_from").isNotNull())
+    valid_from = F.coalesce("updated_at", "created_at")
+    return clean_users(raw_users).withColumn("valid_from", valid_from).where(valid_from.isNotNull())
 
 
 def validity_periods(raw_users: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tidelake.operators.joins import union_all
 
 
-def summary_rows(rows: DataFrame, label: str, figures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+def summary_rows(
+    rows: DataFrame, label: str, figures: Mapping[str, Mapping[str, Column]]
+) -> DataFrame:
     """Take several sets of like-named aggregates in one pass, and give each set a row."""
     lines = [
         F.struct(F.lit(name).alias(label), *[value.alias(key) for key, value in line.items()])
@@ -19,4 +21,6 @@ def summary_rows(rows: DataFrame, label: str, figures: Mapping[str, Mapping[str,
 
 def by_table(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Stack the reports on several tables, with `table_name` in front."""
-    return union_all(report.select(F.lit(name).alias("table_name"), "*") for name, report in reports.items())
+    return union_all(
+        report.select(F.lit(name).alias("table_name"), "*") for name, report in reports.items()
+    )

@@ -155,6 +155,7 @@ def _scan_sliced(
     within = _scan_whole(sliced, [*keys, "_slice"], order, scans)
     # There are at most as many summaries as hot keys and shuffle partitions together.
     joined = look_up(within, F.broadcast(carried_in), [*keys, "_slice"])
-    return joined.withColumns(
-        {name: scan.combined(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
-    ).drop("_slice", *carried)
+    combined = {
+        name: scan.combined(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()
+    }
+    return joined.withColumns(combined).drop("_slice", *carried)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.models.staging import STAGED_TRANSACTIONS
-from tidelake.plans.refresh import full_refresh, write_marts
+from tidelake.plans.refresh import REVENUE_MODELS, full_refresh, write_marts
 from tidelake.plans.run import DONE, Run, with_retries
 from tidelake.quality.reconciliation import control_total
 from tidelake.session import small_frame
@@ -51,7 +51,7 @@ class CrashingWarehouse(Warehouse):
 def gated_mart_publish(
     spark: SparkSession, folder: str, last_run: datetime = LAST_RUN
 ) -> DataFrame:
-    """Try to publish revenue from sound staging, then from staging with repeats, then from sound."""
+    """Try to publish revenue three times: from sound staging, staging with repeats, and sound."""
     extract, warehouse = Extract(spark, folder), Warehouse.scratch(spark)
     attempts = [
         STAGED_TRANSACTIONS.current(extract.until(last_run).raw(TRANSACTIONS)),
@@ -76,13 +76,12 @@ def resume_stopped_run(
     """Crash a refresh before staging is visible, then before the mart is, and retry to the end."""
     extract, warehouse = Extract(spark, folder), Warehouse.scratch(spark)
     crashes = {"first_stop": STG_TRANSACTIONS, "second_stop": FCT_DAILY_REVENUE, "finished": None}
-    models = [STG_TRANSACTIONS.name, FCT_DAILY_REVENUE.name]
     lines = []
 
     def refresh(raw_layer: Extract, moment: str, crash_at: Table | None) -> None:
         try:
             crashing = CrashingWarehouse(warehouse, crash_at)
-            full_refresh(crashing, raw_layer, select=models, warnings=False, now=AS_OF)
+            full_refresh(crashing, raw_layer, select=REVENUE_MODELS, warnings=False, now=AS_OF)
         finally:
             staged = _visible(warehouse, STG_TRANSACTIONS)
             lines.append((moment, *staged, *_visible(warehouse, FCT_DAILY_REVENUE)))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -15,11 +15,14 @@ from tidelake.operators.joins import union_all
 from tidelake.operators.summaries import by_table, summary_rows
 from tidelake.session import in_parallel
 from tidelake.warehouse import Snapshot, Warehouse
-from tidelake.warehouse.snapshot import WRITE_ID
+from tidelake.warehouse.snapshot import WRITE_ID, Folder
 from tidelake.warehouse.tables import Table
 
 DATA_LAYERS = ("raw", "staging", "marts")
 
+# A folder of this size reads efficiently as it is. A few late rows are no reason to copy it.
+SETTLED_BYTES = 1024**3
+
 
 def table_stats(warehouse: Warehouse) -> DataFrame:
     """Rows, size and last change of every table outside the audit layer, largest first by layer.
@@ -64,21 +67,15 @@ def describe_columns(snapshots: Sequence[Snapshot]) -> DataFrame:
     return by_table({str(stored.table): describe(stored) for stored in snapshots})
 
 
-def compact(warehouse: Warehouse, table: Table) -> int:
+def compact(warehouse: Warehouse, table: Table, settled_bytes: int = SETTLED_BYTES) -> int:
     """Gather each date that small appends and late rows have scattered; tell the folders retired.
 
-    Dates that lie in one folder are left alone. No row changes, load times included, so merges see
-    nothing new, and loads may go on meanwhile. The new layout is published only if it reads back
-    the same as the old.
+    No row changes, load times included, so merges see nothing new, and loads may go on meanwhile.
+    The new layout is published only if it reads back the same as the old.
     """
     stored = warehouse.snapshot(table)
-    folders_per_day = Counter(folder.day for folder in stored.folders)
-    scattered = stored.only(
-        folder
-        for folder in stored.folders
-        if folders_per_day[folder.day] > 1 or folder.partition_column != table.partition_column
-    )
-    if not scattered.folders:
+    scattered = _scattered(stored, settled_bytes)
+    if scattered.is_empty:
         return 0
     rows = scattered.read()
     draft = stored.rewrite(scattered, rows, same_rows=True)
@@ -93,7 +90,8 @@ def compact(warehouse: Warehouse, table: Table) -> int:
 def unused_writes(warehouse: Warehouse) -> list[str]:
     """The folders of writes that no current table reads: replaced, abandoned or still under way.
 
-    The library deletes nothing. Those older than the longest-running job can be expired safely.
+    The library deletes none of them. One can be expired once it has been on this list for longer
+    than any job runs.
     """
     in_use = {
         f"{stored.location}/{WRITE_ID}={folder.write_id}"
@@ -103,6 +101,21 @@ def unused_writes(warehouse: Warehouse) -> list[str]:
     return sorted(set(warehouse.files.matching(f"{warehouse.root}/*/*/{WRITE_ID}=*")) - in_use)
 
 
+def _scattered(stored: Snapshot, settled_bytes: int) -> Snapshot:
+    """The folders of another layout, and the small ones that share their date with another."""
+    layout = stored.table.partition_column
+    misplaced = stored.only(f for f in stored.folders if f.partition_column != layout)
+    crowded = _sharing_a_date(stored.without(misplaced).folders)
+    sizes = stored.only(crowded).folder_sizes() if crowded else {}
+    small = _sharing_a_date([folder for folder, size in sizes.items() if size < settled_bytes])
+    return stored.only([*misplaced.folders, *small])
+
+
+def _sharing_a_date(folders: Collection[Folder]) -> list[Folder]:
+    per_date = Counter(folder.day for folder in folders)
+    return [folder for folder in folders if per_date[folder.day] > 1]
+
+
 def _checksum(rows: DataFrame) -> Row:
     """Count and summed row hashes, which ignore order but not repeats."""
     fingerprint = F.xxhash64(whole_row_as_json(rows.columns)).cast("decimal(20,0)")

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.functions.money import total
+from tidelake.functions.times import instant
 from tidelake.ingest.loader import backfill
 from tidelake.ingest.pipes import EVENTS_PIPE, TRANSACTIONS_PIPE
 from tidelake.models.marts import daily_revenue, user_dimension
 from tidelake.models.staging import STAGED_EVENTS, STAGED_TRANSACTIONS, StagingModel
 from tidelake.plans import maintenance, refresh
 from tidelake.plans.catch_up import merge_week_by_week
+from tidelake.plans.restate import restate_revenue
 from tidelake.plans.setup import import_tables, set_up
 from tidelake.session import in_parallel
 from tidelake.sources.extract import AS_OF, LAST_RUN, Extract
@@ -55,12 +57,19 @@ def full_refresh_run(spark: SparkSession, folder: str, now: datetime = AS_OF) ->
 
 
 def landing_to_marts(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
-    """Daily revenue after carrying the waiting payment files through raw and staging."""
+    """Daily revenue after carrying the waiting payment files through raw and staging.
+
+    The files count as loaded at `now`. Should the extract hold later loads, the new rows lie below
+    the high-water mark, and staging is rebuilt rather than merged.
+    """
     extract = Extract(spark, folder)
     warehouse = _taken_over(extract, STAGED_TRANSACTIONS, now)
-    backfill(warehouse, TRANSACTIONS_PIPE, extract.table("landing_transactions"), now)
-    models = [tables.STG_TRANSACTIONS.name, tables.FCT_DAILY_REVENUE.name]
-    refresh.full_refresh(warehouse, select=models, warnings=False, now=now)
+    below_mark = now <= (warehouse.last_ingested_at(TRANSACTIONS) or datetime.min)
+    landed = extract.table("landing_transactions").withColumn(INGESTED_AT, instant(now))
+    backfill(warehouse, replace(TRANSACTIONS_PIPE, keeps_file_stamps=True), landed, now)
+    refresh.full_refresh(
+        warehouse, select=refresh.REVENUE_MODELS, rebuild=below_mark, warnings=False, now=now
+    )
     return warehouse.read(tables.FCT_DAILY_REVENUE).select(
         "txn_date",
         "currency",
@@ -71,6 +80,18 @@ def landing_to_marts(spark: SparkSession, folder: str, now: datetime = AS_OF) ->
     )
 
 
+def restated_daily_revenue(
+    spark: SparkSession, folder: str, now: datetime = AS_OF, last_run: datetime = LAST_RUN
+) -> DataFrame:
+    """The revenue mart of `last_run`, brought up to date in the weeks that a merge then changed."""
+    extract, warehouse = Extract(spark, folder), Warehouse.scratch(spark)
+    for raw_layer, moment in ((extract.until(last_run), last_run), (extract, now)):
+        staged = warehouse.snapshot(tables.STG_TRANSACTIONS)
+        warehouse.publish(STAGED_TRANSACTIONS.catch_up(staged, raw_layer, moment))
+        restate_revenue(warehouse, moment)
+    return warehouse.read(tables.FCT_DAILY_REVENUE)
+
+
 def stream_landing_to_staging(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """The staged events that come from the pipe and a backfill, with merges between the loads."""
     extract, model = Extract(spark, folder), STAGED_EVENTS

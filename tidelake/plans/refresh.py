@@ -7,6 +7,7 @@ ones have passed, and a run that is stopped anywhere can simply be started again
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidelake.models.changes import MergeCounts, increment_size
 from tidelake.models.marts import daily_revenue, user_dimension
-from tidelake.models.staging import STAGED_EVENTS, STAGED_TRANSACTIONS, StagingModel
+from tidelake.models.staging import STAGED_EVENTS, STAGED_TRANSACTIONS, STAGED_USERS, StagingModel
 from tidelake.operators.joins import union_all
 from tidelake.plans.run import DONE, STALE, Run, StepFailed
 from tidelake.quality.checks import FRESHNESS_LIMIT
@@ -28,10 +29,14 @@ from tidelake.warehouse.tables import DIM_USERS, FCT_DAILY_REVENUE, STG_TRANSACT
 
 STAGING_MODELS = (STAGED_EVENTS, STAGED_TRANSACTIONS)
 MARTS = (FCT_DAILY_REVENUE, DIM_USERS)
-MODEL_TABLES = (*[model.table for model in STAGING_MODELS], *MARTS)
+LAYER_TABLES = (*[model.table for model in STAGING_MODELS], *MARTS)
+
+# No mart reads the current users, so that model is built only when it is selected by name.
+MODEL_TABLES = (STAGED_USERS.table, *LAYER_TABLES)
 
 ALL_LAYERS = ("staging", "marts")
 SELECTABLE = (*ALL_LAYERS, *[table.name for table in MODEL_TABLES])
+REVENUE_MODELS = (STG_TRANSACTIONS.name, FCT_DAILY_REVENUE.name)
 
 INCREMENTAL_REPORT = (
     "model string, outcome string, source_fresh boolean, rows_before bigint, rows_read bigint, "
@@ -45,12 +50,13 @@ def incremental_refresh(
     *,
     now: datetime | None = None,
     freshness_limit: timedelta = FRESHNESS_LIMIT,
+    drop_invalid: bool = False,
 ) -> Run:
     """Check that the sources are fresh, then merge their new rows into staging."""
     raw_layer = raw_layer or warehouse
     with Run(warehouse, "incremental", now) as run:
         _check_freshness(run, raw_layer, freshness_limit)
-        run.publish_tested(write_staging(run, raw_layer, STAGING_MODELS))
+        run.publish_tested(write_staging(run, raw_layer, STAGING_MODELS, drop_invalid=drop_invalid))
     return run
 
 
@@ -60,6 +66,7 @@ def full_refresh(
     *,
     select: Collection[str] = ALL_LAYERS,
     rebuild: bool = False,
+    drop_invalid: bool = False,
     warnings: bool = True,
     now: datetime | None = None,
 ) -> Run:
@@ -71,8 +78,11 @@ def full_refresh(
     chosen, raw_layer = selected_tables(select), raw_layer or warehouse
     raw_users = raw_layer.raw(USERS) if warnings else None
     with Run(warehouse, "full refresh", now) as run:
-        if models := [model for model in STAGING_MODELS if model.table in chosen]:
-            run.publish_tested(write_staging(run, raw_layer, models, rebuild), raw_users)
+        if models := [model for model in (*STAGING_MODELS, STAGED_USERS) if model.table in chosen]:
+            staged = write_staging(
+                run, raw_layer, models, rebuild=rebuild, drop_invalid=drop_invalid
+            )
+            run.publish_tested(staged, raw_users)
         if marts := [table for table in MARTS if table in chosen]:
             run.publish_tested(write_marts(run, raw_layer, marts), raw_users)
     return run
@@ -92,19 +102,24 @@ def selected_tables(select: Collection[str]) -> list[Table]:
     """The models that `select` names, by themselves or by their layer, in the order of building."""
     if unknown := set(select) - set(SELECTABLE):
         raise ValueError(f"cannot select {sorted(unknown)}; choose from {SELECTABLE}")
-    return [table for table in MODEL_TABLES if table.layer in select or table.name in select]
+    by_layer = [table for table in LAYER_TABLES if table.layer in select]
+    return [table for table in MODEL_TABLES if table in by_layer or table.name in select]
 
 
 def write_staging(
-    run: Run, raw_layer: RawLayer, models: Sequence[StagingModel], rebuild: bool = False
+    run: Run,
+    raw_layer: RawLayer,
+    models: Sequence[StagingModel],
+    *,
+    rebuild: bool = False,
+    drop_invalid: bool = False,
 ) -> list[Snapshot]:
     """The step that drafts up-to-date staging tables."""
 
     def write(model: StagingModel) -> Snapshot:
         target = run.warehouse.snapshot(model.table)
-        if not rebuild:
-            return model.catch_up(target, raw_layer, run.now)
-        return target.overwrite(model.stamped(model.current(raw_layer.raw(model.source)), run.now))
+        build = model.rebuild if rebuild else model.catch_up
+        return build(target, raw_layer, run.now, drop_invalid=drop_invalid)
 
     with run.step("rebuild staging" if rebuild else "merge staging"):
         return in_parallel(run.warehouse.spark, [partial(write, model) for model in models])
@@ -112,16 +127,17 @@ def write_staging(
 
 def write_marts(run: Run, raw_layer: RawLayer, marts: Sequence[Table]) -> list[Snapshot]:
     """The step that drafts `marts` whole, all from one published state of staging."""
+    version = run.warehouse.version()
 
     def write(table: Table, staged: DataFrame) -> Snapshot:
         if table == DIM_USERS:
             rows = user_dimension(raw_layer.raw(USERS), staged, run.now)
         else:
             rows = daily_revenue(staged, run.now)
-        return run.warehouse.snapshot(table).overwrite(rows)
+        return replace(run.warehouse.snapshot(table).overwrite(rows), built_from=version)
 
     with run.step("rebuild marts"):
-        staged = run.warehouse.read(STG_TRANSACTIONS)
+        staged = run.warehouse.snapshot(STG_TRANSACTIONS, version).read()
         return in_parallel(run.warehouse.spark, [partial(write, table, staged) for table in marts])
 
 
@@ -151,7 +167,7 @@ def incremental_report(run: Run, raw_layer: RawLayer | None = None) -> DataFrame
 
 
 def published_report(run: Run, select: Collection[str] = ALL_LAYERS) -> DataFrame:
-    """Per selected model: its published rows and control total, and the tests it failed in `run`."""
+    """Per selected model: its published rows and control total, and the tests that it failed."""
     return union_all(
         run.warehouse.read(table).agg(
             F.lit(table.name).alias("model"),

@@ -10,4 +10,5 @@ FROM current_sales
 UNION ALL
 SELECT 'dim_users', count(*), coalesce(sum(spent), 0)::DECIMAL(38, 4), 0
 FROM raw_users
-LEFT JOIN (SELECT user_id, round(sum(amount), 2) AS spent FROM current_sales GROUP BY ALL) USING (user_id)
+LEFT JOIN (SELECT user_id, round(sum(amount), 2) AS spent
+    FROM current_sales GROUP BY ALL) USING (user_id)

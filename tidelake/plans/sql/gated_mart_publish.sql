@@ -9,7 +9,8 @@ attempts AS (
            count(DISTINCT (txn_date, currency)) FILTER (is_completed) AS mart_rows,
            coalesce(sum(amount) FILTER (is_completed), 0) AS revenue
     FROM (VALUES (1), (2), (3)) planned (attempt)
-    LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY attempt, txn_id) AS copies FROM staged) USING (attempt)
+    LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY attempt, txn_id) AS copies
+        FROM staged) USING (attempt)
     GROUP BY ALL
 )
 SELECT attempt, staged_rows, repeated_ids, repeated_ids = 0 AS published,

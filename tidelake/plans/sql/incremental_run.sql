@@ -8,7 +8,8 @@ gates AS (
     FROM sources
 ),
 ids AS (
-    SELECT 'stg_events' AS model, bool_or(is_old) AS stored, count(*) FILTER (NOT is_old) AS new_rows
+    SELECT 'stg_events' AS model, bool_or(is_old) AS stored,
+           count(*) FILTER (NOT is_old) AS new_rows
     FROM staged_events GROUP BY event_id
     UNION ALL SELECT 'stg_transactions', bool_or(is_old), count(*) FILTER (NOT is_old)
     FROM staged_payments GROUP BY txn_id

@@ -74,7 +74,9 @@ def unknown_users(rows: DataFrame, time: str, raw_users: DataFrame) -> DataFrame
     """The user ids in `rows` that have no account, with how often and when they were seen."""
     seen = rows.dropna(subset="user_id").groupBy("user_id")
     usage = seen.agg(
-        F.count("*").alias("row_count"), F.min(time).alias("first_seen"), F.max(time).alias("last_seen")
+        F.count("*").alias("row_count"),
+        F.min(time).alias("first_seen"),
+        F.max(time).alias("last_seen"),
     )
     return usage.join(accounts(raw_users), "user_id", "left_anti")
 

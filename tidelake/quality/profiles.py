@@ -6,17 +6,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, VariantType
 
 from tidelake.functions.times import seconds_between
-from tidelake.functions.variants import as_json_text, parse_json
+from tidelake.functions.variants import as_json_text, parse_json, text_field
 from tidelake.operators.joins import look_up, union_all
 from tidelake.operators.percentiles import exact_percentiles
 from tidelake.operators.summaries import summary_rows
+from tidelake.session import checkpointed
 from tidelake.sources.schemas import INGESTED_AT
 
 # The type of a JSON value, by the first character of its text; any other is a number.
-JSON_TYPES = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+JSON_TYPES = {
+    '"': "string",
+    "{": "object",
+    "[": "array",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
 
 # A value is hot from 1% of the rows. The sketch errs by well under 0.1% of them, so reporting from
 # 0.75% misses no hot value and includes none under 0.5%.
@@ -38,7 +46,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
 def _profile_of(rows: DataFrame, column: StructField) -> DataFrame:
     value, copies = F.col("value"), F.col("count")
     is_blank = F.trim(value) == "" if isinstance(column.dataType, StringType) else F.lit(False)
-    counts = rows.groupBy(F.col(column.name).alias("value")).count()
+    comparable = F.to_json if isinstance(column.dataType, VariantType) else F.col
+    counts = rows.groupBy(comparable(column.name).alias("value")).count()
     return counts.agg(
         F.lit(column.name).alias("column_name"),
         F.sum(copies).alias("row_count"),
@@ -79,17 +88,31 @@ def json_key_profile(raw: DataFrame, column: str) -> DataFrame:
 
 def _json_type(variant: str) -> Column:
     types = F.create_map(*[F.lit(text) for pair in JSON_TYPES.items() for text in pair])
-    return F.coalesce(F.try_element_at(types, F.left(F.to_json(variant), F.lit(1))), F.lit("number"))
+    first_character = F.left(F.to_json(variant), F.lit(1))
+    return F.coalesce(F.try_element_at(types, first_character), F.lit("number"))
+
+
+def property_coverage(events: DataFrame) -> DataFrame:
+    """Per day, the staged events that have each lifted property, and the durations that were lost.
+
+    Staging turns a duration that is no number into null rather than fail, so this is the only
+    place where such a producer shows.
+    """
+    written = text_field(F.col("properties"), "duration_ms")
+    marked = events.withColumn("unreadable", F.when(F.col("duration_ms").isNull(), written))
+    lifted = ["properties", "page", "duration_ms", "referrer"]
+    return marked.groupBy("event_date").agg(
+        F.count("*").alias("event_count"),
+        *[F.count(column).alias(f"with_{column}") for column in lifted],
+        F.count("unreadable").alias("unreadable_durations"),
+    )
 
 
 def hot_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The values that fill about 1% of the rows or more, from one pass of frequent-item sketches."""
-    most_reported = int(1 / REPORTED_SHARE) + 1
+    """The values that fill about 1% of the rows or more, from one pass of sketches."""
+    sizes = [F.lit(int(1 / REPORTED_SHARE) + 1), F.lit(SKETCH_COUNTERS)]
     figures = {
-        name: {
-            "top": F.call_function("approx_top_k", name, F.lit(most_reported), F.lit(SKETCH_COUNTERS)),
-            "total_rows": F.count("*"),
-        }
+        name: {"top": F.call_function("approx_top_k", name, *sizes), "total_rows": F.count("*")}
         for name in columns
     }
     candidates = summary_rows(rows, "column_name", figures).select(
@@ -114,7 +137,9 @@ def ingest_lag(raw: DataFrame, produced_at: str) -> DataFrame:
         F.max(lag).alias("max_lag"),
     )
     typical = exact_percentiles(lags, day, "lag", {"median_lag": 0.5, "p95_lag": 0.95})
-    return look_up(counts, typical, day).select(*counts.columns[:-1], "median_lag", "p95_lag", "max_lag")
+    return look_up(counts, typical, day).select(
+        *counts.columns[:-1], "median_lag", "p95_lag", "max_lag"
+    )
 
 
 def volume_anomalies(events: DataFrame) -> DataFrame:
@@ -123,15 +148,18 @@ def volume_anomalies(events: DataFrame) -> DataFrame:
     Every day's count is handed on to the four days that it is a baseline for, so a day on which a
     type fell silent still gets its row, and no calendar has to be built.
     """
-    daily = events.groupBy("event_date", "event_type").count()
+    daily = checkpointed(events.groupBy("event_date", "event_type").count())
     weeks_later, count = F.col("weeks_later"), F.col("count")
     handed_on = daily.withColumn("weeks_later", F.explode(F.lit(list(range(BASELINE_WEEKS + 1)))))
-    days = handed_on.groupBy(F.date_add("event_date", weeks_later * 7).alias("event_date"), "event_type").agg(
+    day = F.date_add("event_date", weeks_later * 7).alias("event_date")
+    baseline = F.sum(F.when(weeks_later > 0, count).otherwise(0)) / BASELINE_WEEKS
+    days = handed_on.groupBy(day, "event_type").agg(
         F.sum(F.when(weeks_later == 0, count).otherwise(0)).alias("event_count"),
-        (F.sum(F.when(weeks_later > 0, count).otherwise(0)) / BASELINE_WEEKS).alias("expected_count"),
+        baseline.alias("expected_count"),
     )
-    first_judged = events.agg(F.date_add(F.min("event_date"), 7 * BASELINE_WEEKS)).scalar()
-    last_judged = events.agg(F.max("event_date")).scalar()
+    first_judged = daily.agg(F.date_add(F.min("event_date"), 7 * BASELINE_WEEKS)).scalar()
+    last_judged = daily.agg(F.max("event_date")).scalar()
+    judged = days.where(F.col("event_date").between(first_judged, last_judged))
     actual, expected = F.col("event_count"), F.col("expected_count")
-    verdict = F.when(actual < expected / 2, "low").when(actual > expected * 2, "high").otherwise("normal")
-    return days.where(F.col("event_date").between(first_judged, last_judged)).withColumn("verdict", verdict)
+    verdict = F.when(actual < expected / 2, "low").when(actual > expected * 2, "high")
+    return judged.withColumn("verdict", verdict.otherwise("normal"))

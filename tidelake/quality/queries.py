@@ -103,6 +103,11 @@ def json_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def property_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how many staged events have a page, a duration and a referrer that can be read."""
+    return profiles.property_coverage(Inputs(spark, folder).events())
+
+
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The values that dominate the key columns of raw events: bots, shared accounts and skew."""
     return profiles.hot_values(Inputs(spark, folder).raw(EVENTS), EVENT_KEY_COLUMNS)

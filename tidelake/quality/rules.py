@@ -42,6 +42,9 @@ class Finding:
     def blocks(self) -> bool:
         return self.severity == ERROR and self.failures > 0
 
+    def __str__(self) -> str:
+        return f"{self.table_name} fails {self.test_name} {self.failures} times"
+
 
 def unique(*keys: str) -> Rule:
     return Rule(f"unique_{'_'.join(keys)}", partial(repeated_keys, keys=keys))
@@ -80,6 +83,7 @@ def errors_for(table: tables.Table) -> list[Rule]:
             positive("amount"),
             accepted("amount_tier"),
         ],
+        tables.CURRENT_USERS: [unique("user_id"), not_null("user_id")],
         tables.FCT_DAILY_REVENUE: [
             unique(*REVENUE_GRAIN),
             *map(not_null, [*REVENUE_GRAIN, "gross_revenue"]),
@@ -92,10 +96,14 @@ def errors_for(table: tables.Table) -> list[Rule]:
 def warnings_for(table: tables.Table, raw_users: DataFrame) -> list[Rule]:
     """What producers should deliver but sometimes do not. A failure is recorded, no more."""
     payment_lengths = {
-        "txn_type" if name == "type" else name: limit for name, limit in TRANSACTIONS.max_lengths.items()
+        "txn_type" if name == "type" else name: limit
+        for name, limit in TRANSACTIONS.max_lengths.items()
     }
     rules = {
-        tables.STG_EVENTS: [known_users("received_at", raw_users), *within_lengths(EVENTS.max_lengths)],
+        tables.STG_EVENTS: [
+            known_users("received_at", raw_users),
+            *within_lengths(EVENTS.max_lengths),
+        ],
         tables.STG_TRANSACTIONS: [
             known_users("created_at", raw_users),
             accepted("status"),

@@ -4,7 +4,8 @@ SELECT table_name, newest AS last_ingested_at,
 FROM (
     SELECT 'raw_events', max(_ingested_at), count(*) - count(_ingested_at) FROM raw_events
     UNION ALL
-    SELECT 'raw_transactions', max(_ingested_at), count(*) - count(_ingested_at) FROM raw_transactions
+    SELECT 'raw_transactions', max(_ingested_at), count(*) - count(_ingested_at)
+        FROM raw_transactions
     UNION ALL
     SELECT 'raw_users', max(_ingested_at), count(*) - count(_ingested_at) FROM raw_users
 ) sources (table_name, newest, unstamped)

@@ -7,7 +7,8 @@ FROM (
            date_diff('microsecond', received_at, _ingested_at) / 1e6 AS lag
     FROM raw_events
     UNION ALL
-    SELECT 'raw_transactions', _ingested_at, date_diff('microsecond', updated_at, _ingested_at) / 1e6
+    SELECT 'raw_transactions', _ingested_at,
+           date_diff('microsecond', updated_at, _ingested_at) / 1e6
     FROM raw_transactions
 )
 WHERE lag IS NOT NULL GROUP BY ALL

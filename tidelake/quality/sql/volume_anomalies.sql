@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(event_date) + 28, max(event_date), INTERVAL 1 DAY))::DATE AS judged
+    SELECT unnest(generate_series(min(event_date) + 28,
+           max(event_date), INTERVAL 1 DAY))::DATE AS judged
     FROM staged_events
 )
 SELECT judged AS event_date, event_type, count(*) FILTER (e.event_date = judged) AS event_count,

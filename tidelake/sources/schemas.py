@@ -65,7 +65,8 @@ class RawSource:
 
     def to_stored(self, rows: DataFrame) -> DataFrame:
         """The declared columns of `rows`, in the order and types that the warehouse stores."""
-        return rows.select(*[self._stored(rows, column).alias(column.name) for column in self.schema])
+        stored = [self._stored(rows, column).alias(column.name) for column in self.schema]
+        return rows.select(*stored)
 
     def _stored(self, rows: DataFrame, column: StructField) -> Column:
         if column.name == self.json_column:

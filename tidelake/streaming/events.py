@@ -24,12 +24,14 @@ WINDOW_GRAIN = ("window_start", "event_type")
 def staged_events_job(now: datetime | None = None) -> StreamJob:
     """Keep the staged events current. An older version never replaces a newer one."""
 
-    def upsert(warehouse: Warehouse, versions: DataFrame) -> list[Snapshot]:
-        staged = warehouse.snapshot(STG_EVENTS)
-        stamped = STAGED_EVENTS.stamped(versions, now or utc_now())
-        return [merge_latest(staged, stamped, STAGED_EVENTS.keys, STAGED_EVENT_ORDER)]
-
-    return StreamJob("staged_events", upsert, STAGED_EVENTS.all_versions, (EVENTS,))
+    def upsert(warehouse: Warehouse, raw: DataFrame) -> list[Snapshot]:
+        model, staged, run_time = STAGED_EVENTS, warehouse.snapshot(STG_EVENTS), now or utc_now()
+        if staged.is_empty:
+            return [model.merge(staged, raw, run_time)]
+        versions = model.stamped(model.clean(raw), run_time)
+        return [merge_latest(staged, versions, model.keys, STAGED_EVENT_ORDER)]
+
+    return StreamJob("staged_events", upsert, STAGED_EVENTS.valid, (EVENTS,))
 
 
 def event_windows_job() -> StreamJob:

@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidelake.ingest.loader import HISTORY_SCHEMA, load
+from tidelake.ingest.loader import load, stored_history
 from tidelake.ingest.pipes import Pipe
 from tidelake.operators.joins import lacking_key
 from tidelake.session import small_frame
 from tidelake.streaming.job import StreamJob
-from tidelake.warehouse import Warehouse
-from tidelake.warehouse.tables import LOAD_HISTORY
+from tidelake.warehouse import Snapshot, Warehouse
 
 LIVE_STATE_SCHEMA = (
     "pipe_name string, state string, activity string, last_batch_id bigint, "
@@ -26,7 +25,11 @@ LIVE_STATE_SCHEMA = (
 def pipe_job(pipe: Pipe, now: datetime | None = None) -> StreamJob:
     """The job that loads a stream of landed files, or of their rows, through `pipe`."""
     name = pipe.name.lower()
-    return StreamJob(name, lambda warehouse, batch: load(warehouse, pipe, batch, stream=name, now=now))
+
+    def load_batch(warehouse: Warehouse, landed: DataFrame) -> list[Snapshot]:
+        return load(warehouse, pipe, landed, stream=name, now=now)
+
+    return StreamJob(name, load_batch)
 
 
 def live_status(
@@ -37,7 +40,7 @@ def live_status(
     The backlog counts the files in `landed` (`pipe_name`, `file_name`) that have not been tried.
     """
     states = [_live_state(pipe, query) for pipe, query in running.items()]
-    history = warehouse.snapshot(LOAD_HISTORY).create(HISTORY_SCHEMA).read()
+    history = stored_history(warehouse).read()
     file = ["pipe_name", "file_name"]
     untried = lacking_key(landed.select(*file).distinct(), history.select(*file).distinct(), file)
     backlog = untried.groupBy("pipe_name").agg(F.count("*").alias("backlog_files"))

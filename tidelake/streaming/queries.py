@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.functions.variants import text_field
-from tidelake.ingest.pipes import EVENTS_PIPE, TRANSACTIONS_PIPE
+from tidelake.ingest.pipes import EVENTS_PIPE, LANDED_ROWS, TRANSACTIONS_PIPE
 from tidelake.operators.joins import union_all
 from tidelake.sources.extract import AS_OF, Extract
 from tidelake.streaming import events, payments, purchases, visits
@@ -14,8 +14,6 @@ from tidelake.streaming.ingest import live_status, pipe_job
 from tidelake.streaming.job import StreamJob
 from tidelake.warehouse import Warehouse, tables
 
-LANDED_ROWS = {EVENTS_PIPE: "landing_events", TRANSACTIONS_PIPE: "landing_transactions"}
-
 
 def stream_ingest_events(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """The raw events table after streaming the landed event rows into it."""

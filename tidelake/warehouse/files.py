@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -12,7 +14,7 @@ class Files:
     """The Hadoop file system that holds `root`, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -25,6 +27,13 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def make_scratch_folder(self, parent: str) -> str:
+        """A new folder with a name of its own, which goes away when this application ends."""
+        path = f"{parent}/tidelake-{uuid.uuid4().hex}"
+        self.make_folder(path)
+        self._system.deleteOnExit(self._path(path))
+        return path
+
     def matching(self, pattern: str) -> list[str]:
         """The qualified paths that a glob pattern matches."""
         found = self._system.globStatus(self._path(pattern)) or []
@@ -39,8 +48,6 @@ class Files:
 
     def create_text(self, path: str, text: str) -> bool:
         """Make a file appear whole. Returns false, changing nothing, if the name is taken."""
-        if self.exists(path):
-            return False
         pending = self._path(f"{path}.{uuid.uuid4().hex}.pending")
         stream = self._system.create(pending, False)
         try:
@@ -48,11 +55,18 @@ class Files:
         finally:
             stream.close()
         try:
-            created = self._system.rename(pending, self._path(path))
-        except Py4JJavaError:
-            if not self.exists(path):
-                raise
-            return False
-        if not created and not self.exists(path):
-            raise OSError(f"could not create {path}")
-        return created
+            self._claim_name(pending, self._path(path))
+            return True
+        except (OSError, Py4JJavaError):
+            if self.exists(path):
+                return False
+            raise
+        finally:
+            self._system.delete(pending, False)
+
+    def _claim_name(self, pending: JavaObject, name: JavaObject) -> None:
+        """On a mounted disk a rename would replace a rival's file, whereas a hard link fails."""
+        if self._system.getScheme() == "file":
+            os.link(pending.toUri().getPath(), name.toUri().getPath())
+        elif not self._system.rename(pending, name):
+            raise OSError(f"could not create {name}")

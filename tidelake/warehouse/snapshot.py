@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,7 @@ class Snapshot:
     `append`, `overwrite` and `rewrite` write new folders and return a draft. A draft can be read
     and tested like the table itself, but nobody else sees it until `Warehouse.publish` takes it.
     `revision` counts changes of rows, and `base` is the published state that a draft grew from.
+    `built_from` is the version of the warehouse that the rows were derived from, if it was noted.
     """
 
     spark: SparkSession
@@ -55,6 +57,7 @@ class Snapshot:
     schema: StructType | None = None
     folders: frozenset[Folder] = frozenset()
     revision: int = 0
+    built_from: int | None = None
     altered_at: datetime | None = None
     base: Snapshot | None = None
 
@@ -73,7 +76,7 @@ class Snapshot:
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._scan().select(*self.schema.names)
+        return self._scan.select(*self.schema.names)
 
     def count(self) -> int:
         """The number of rows, which is 0 for a table that does not exist yet."""
@@ -89,7 +92,14 @@ class Snapshot:
     def read_located(self, *columns: str) -> DataFrame:
         """Some `columns`, with the folder of each row in the form that `holding` takes."""
         day = F.col(self.table.partition_column) if self.table.partitioning else F.lit(None)
-        return self._scan().select(*columns, WRITE_ID, day.cast("date").alias(FOLDER_DAY))
+        return self._scan.select(*columns, WRITE_ID, day.cast("date").alias(FOLDER_DAY))
+
+    def folder_sizes(self) -> dict[Folder, int]:
+        """The bytes in each folder, from a listing. No file is opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        folder_path = F.regexp_extract("path", rf".*/({WRITE_ID}=.*)/", 1)
+        sizes = dict(reader.load(self._paths()).groupBy(folder_path).sum("length").collect())
+        return {folder: sizes[folder.path] for folder in self.folders}
 
     def only(self, folders: Iterable[Folder]) -> Snapshot:
         """A part of this state, to read or to hand to `rewrite`."""
@@ -138,10 +148,20 @@ class Snapshot:
 
     def _draft(self, schema: StructType, folders: frozenset[Folder]) -> Snapshot:
         return replace(
-            self, schema=schema, folders=folders, revision=self.revision + 1, base=self.base or self
+            self,
+            schema=schema,
+            folders=folders,
+            revision=self.revision + 1,
+            built_from=None,
+            base=self.base or self,
         )
 
+    def _paths(self) -> list[str]:
+        return sorted(f"{self.location}/{folder.path}" for folder in self.folders)
+
+    @cached_property
     def _scan(self) -> DataFrame:
+        """Folders never change, so one listing of them serves every read of this state."""
         if not self.exists:
             raise LookupError(f"{self.table} has not been created")
         fields = [*self.schema, StructField(WRITE_ID, StringType())]
@@ -150,7 +170,7 @@ class Snapshot:
         reader = self.spark.read.schema(StructType(fields))
         if self.folders:
             reader = reader.option("basePath", self.location)
-        return reader.parquet(*sorted(f"{self.location}/{folder.path}" for folder in self.folders))
+        return reader.parquet(*self._paths())
 
     def _write(self, rows: DataFrame) -> frozenset[Folder]:
         """Write `rows` under a fresh name, so that no attempt ever meets another's files.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -19,7 +21,8 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     for name in INPUT_SCHEMAS:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -35,14 +38,20 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path, free: tuple = ()) -> None:
-    """`result` has the columns, types and rows of `sql`, apart from its `free` columns."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
+    """`result` has the columns, types and rows that `sql` gives over the tables in `folder`."""
     with duckdb_over(folder) as connection:
         expected = connection.sql(sql)
         types = [SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        fixed = result.drop(*free)
-        assert fixed.dtypes == list(zip(expected.columns, types, strict=True))
-        assert_same_rows(rows_of(fixed), expected.fetchall())
+        assert result.dtypes == list(zip(expected.columns, types, strict=True))
+        assert_same_rows(rows_of(result), expected.fetchall())
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; once `frame` has been collected, as adaptive execution finally ran it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
 
 
 def _same(got: object, wanted: object) -> bool:
@@ -55,7 +64,8 @@ def _ordered(rows) -> list[tuple]:
     """Sorted with nulls first, and by doubles only after everything else."""
 
     def key(row: tuple) -> list:
-        exact = [(0,) if value is None else (1, 0 if isinstance(value, float) else value) for value in row]
-        return exact + [(value,) for value in row if isinstance(value, float)]
+        exact = [0 if isinstance(value, float) else value for value in row]
+        doubles = [value for value in row if isinstance(value, float)]
+        return [() if value is None else (value,) for value in exact + doubles]
 
     return sorted(rows, key=key)

@@ -136,7 +136,7 @@ def backfill_report(
     return files.where("requested").drop("requested").fillna(0)
 
 
-def owned_files(listing: DataFrame, pipes: Sequence[Pipe]) -> DataFrame:
+def owned_files(listing: DataFrame, pipes: Sequence[Pipe] = PIPES) -> DataFrame:
     """The files that belong to a pipe, with its `pipe_name` and `prefix`."""
     return listing.withColumns(
         {

@@ -6,13 +6,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.rows import append_raw, at, event, payment, user, write_extract
+from tests.rows import append_raw, at, event, payment, raw_frame, user, write_extract
 from tidelake.models.marts import daily_revenue
 from tidelake.models.staging import STAGED_TRANSACTIONS
 from tidelake.plans import maintenance, refresh, restate
 from tidelake.plans.catch_up import merge_week_by_week
 from tidelake.plans.drills import CrashingWarehouse, PlannedCrash
-from tidelake.plans.run import CRASHED, DONE, FAILED, STALE, with_retries
+from tidelake.plans.run import CRASHED, DONE, FAILED, STALE, Run, with_retries
 from tidelake.plans.setup import import_tables, set_up
 from tidelake.sources.extract import Extract
 from tidelake.sources.schemas import EVENTS, TRANSACTIONS, USERS
@@ -111,6 +111,17 @@ def test_testing_finds_every_kind_of_damage_to_a_published_table(shop):
     assert (run.outcome, run.failed_tests(tables.STG_TRANSACTIONS)) == (FAILED, 6)
 
 
+def test_testing_only_changes_still_finds_a_clash_with_an_older_row(shop):
+    def staged(*rows):
+        return STAGED_TRANSACTIONS.clean(raw_frame(shop.spark, TRANSACTIONS, *rows))
+
+    shop.store(tables.STG_TRANSACTIONS, staged(payment("a"), payment("old fault", "0")))
+    draft = shop.snapshot(tables.STG_TRANSACTIONS).append(staged(payment("a", created_at=NOW)))
+    with Run(shop, "trial", test_changes_only=True) as run:
+        run.publish_tested([draft])
+    assert (run.outcome, failures(run)) == (FAILED, {("error", "unique_txn_id")})
+
+
 def test_a_crash_is_raised_and_recorded(shop):
     with pytest.raises(PlannedCrash):
         refresh.full_refresh(CrashingWarehouse(shop, tables.STG_EVENTS), select=["stg_events"])
@@ -170,7 +181,7 @@ def test_compaction_gathers_scattered_dates_and_shows_merges_nothing_new(shop):
     table = tables.RAW_TRANSACTIONS
     append_raw(shop, TRANSACTIONS, payment("a"), payment("alone", created_at=None))
     before = shop.snapshot(table)
-    assert maintenance.compact(shop, table, settled_bytes=1) == 0
+    assert maintenance.compact(shop, table, settled_rows=1) == 0
     assert maintenance.compact(shop, table) == 2
     after = shop.snapshot(table)
     assert rows_of(after.read()) == rows_of(before.read())

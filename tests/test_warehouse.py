@@ -2,18 +2,22 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from random import Random
+from string import ascii_letters, ascii_lowercase
 from unittest.mock import Mock
 
 import pytest
 
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.rows import at
+from tidelake.plans.maintenance import compact, unused_writes
 from tidelake.session import shared_folder, small_frame
 from tidelake.warehouse import ConcurrentChange, Warehouse
-from tidelake.warehouse.merge import merge_latest, merge_totals, replace_keys
+from tidelake.warehouse.merge import REWRITE_SHARE, merge_latest, merge_totals, replace_keys
+from tidelake.warehouse.snapshot import SIFT_ROWS_SETTING
 from tidelake.warehouse.tables import Partitioning, Table
 
-NOTES = Table("staging", "notes", Partitioning("day", "time"))
+NOTES = Table("staging", "notes", Partitioning("day", "time"), keys=("key",))
 LOG = Table("audit", "notes", is_log=True)
 NOTE_COLUMNS = "key string, time timestamp_ntz, _ingested_at timestamp_ntz"
 
@@ -106,16 +110,66 @@ def test_a_merge_rewrites_only_the_folders_that_hold_a_changed_key(warehouse, no
     assert date(2024, 1, 1) not in {folder.day for folder in after.folders}
 
 
+def test_a_few_changes_do_not_copy_their_folder_until_compaction(warehouse, notes):
+    expected = dict.fromkeys(ascii_lowercase, "01-01")
+    warehouse.store(NOTES, notes(**expected))
+    before = warehouse.snapshot(NOTES)
+    warehouse.publish(replace_keys(before, notes(a=None, b=None), notes(a="01-02")))
+    expected["a"] = "01-02"
+    del expected["b"]
+
+    assert keys_of(warehouse.snapshot(NOTES).without(before).read()) == "a"
+    assert rows_of(warehouse.read(NOTES)) == rows_of(notes(**expected))
+    assert keys_of(before.read()) == ascii_lowercase
+    assert unused_writes(warehouse) == []
+    assert compact(warehouse, NOTES, settled_rows=1) == 0
+    assert compact(warehouse, NOTES) == 1
+    assert rows_of(warehouse.read(NOTES)) == rows_of(notes(**expected))
+    assert "Join" not in plan_of(warehouse.read(NOTES))
+
+
+def test_a_merge_collides_with_a_compaction_of_the_rows_that_it_supersedes(warehouse, notes):
+    warehouse.store(NOTES, notes(**dict.fromkeys(ascii_lowercase, "01-01")))
+    warehouse.publish(warehouse.snapshot(NOTES).append(notes(late="01-01")))
+    merged = replace_keys(warehouse.snapshot(NOTES), notes(a=None), notes(a="01-02"))
+    compact(warehouse, NOTES)
+    with pytest.raises(ConcurrentChange):
+        warehouse.publish(merged)
+
+
+@pytest.mark.parametrize("sift_from", ["0", "1000"])
+def test_many_upserts_and_deletes_act_like_a_dictionary(warehouse, notes, configure, sift_from):
+    configure({SIFT_ROWS_SETTING: sift_from})
+    random, days = Random(8), ["01-01", "01-01", "01-02", None]
+    expected = {key: random.choice(days) for key in ascii_letters}
+    warehouse.store(NOTES, notes(**expected))
+    for _ in range(6):
+        changed = dict.fromkeys(["a", *random.sample(ascii_letters, 3)])
+        written = {key: random.choice(days) for key in changed if random.random() < 0.7}
+        warehouse.publish(
+            replace_keys(warehouse.snapshot(NOTES), notes(**changed), notes(**written))
+        )
+        expected = {key: day for key, day in expected.items() if key not in changed} | written
+        stored = warehouse.snapshot(NOTES)
+        assert rows_of(stored.read()) == rows_of(notes(**expected))
+        assert all(folder.superseded < REWRITE_SHARE * folder.rows for folder in stored.folders)
+        assert sum(folder.rows - folder.superseded for folder in stored.folders) == len(expected)
+
+
 def test_an_older_version_that_arrives_later_loses(warehouse, notes):
     stored = warehouse.snapshot(NOTES).append(notes(a="01-02", b="01-02"))
-    merged = merge_latest(stored, notes(a="01-01", b="01-03", c=None), ["key"], ["time"])
-    assert rows_of(merged.read()) == rows_of(notes(a="01-02", b="01-03", c=None))
+    versions = notes(a="01-01", b="01-03", c=None)
+    with merge_latest(stored, versions, ["time"]) as merged:
+        assert (keys_of(merged.added), keys_of(merged.replaced)) == ("bc", "b")
+    assert rows_of(merged.draft.read()) == rows_of(notes(a="01-02", b="01-03", c=None))
+    with merge_latest(merged.draft, versions, ["time"]) as replayed:
+        assert replayed.draft is merged.draft
 
 
 def test_totals_that_reach_zero_disappear(spark, warehouse):
-    totals = warehouse.snapshot(Table("marts", "totals"))
+    totals = warehouse.snapshot(Table("marts", "totals", keys=("key",)))
     for deltas in ([("a", 2), (None, 1)], [("a", -2), (None, 1), ("b", 1)]):
-        totals = merge_totals(totals, small_frame(spark, deltas, "key string, n int"), ["key"], "n")
+        totals = merge_totals(totals, small_frame(spark, deltas, "key string, n int"), "n")
     assert rows_of(totals.read()) == [(None, 2), ("b", 1)]
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.money import total
 from tidelake.functions.times import month_of, week_of
-from tidelake.models.marts import REVENUE_GRAIN
+from tidelake.warehouse.tables import REVENUE_GRAIN
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KiB.
 USER_SKETCH_BITS = 14

@@ -85,6 +85,7 @@ class Commands:
             refresh.incremental_refresh,
             freshness_limit=timedelta(minutes=self.settings.freshness_limit_minutes),
             drop_invalid=self.settings.drop_invalid,
+            test_changes_only=self.settings.test_changes_only,
         )
 
     def full_refresh(self, select: Sequence[str], rebuild: bool) -> Run:

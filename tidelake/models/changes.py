@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.money import TOTAL_TYPE, total, user_tier
 from tidelake.functions.times import instant
-from tidelake.models.marts import REVENUE_GRAIN
 from tidelake.models.staging import StagingModel, sales_among
 from tidelake.models.users import accounts
 from tidelake.operators.joins import look_up
 from tidelake.sources.raw_layer import RawLayer, ingested_by
 from tidelake.sources.schemas import INGESTED_AT
 from tidelake.warehouse import Snapshot
+from tidelake.warehouse.tables import REVENUE_GRAIN
 
 
 @dataclass(frozen=True)

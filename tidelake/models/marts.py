@@ -10,8 +10,7 @@ from tidelake.functions.times import calendar_days_between, instant
 from tidelake.models.staging import sales_among
 from tidelake.operators.joins import look_up
 from tidelake.operators.percentiles import exact_percentiles
-
-REVENUE_GRAIN = ("txn_date", "currency")
+from tidelake.warehouse.tables import REVENUE_GRAIN
 
 
 def is_high_value() -> Column:

@@ -84,7 +84,7 @@ class StagingModel:
         version is invalid, such as a payment whose amount was zeroed, is deleted instead.
         """
         candidates = increment if drop_invalid else self.valid(increment)
-        return replace_keys(target, candidates.select(*self.keys), self._winners(candidates, now))
+        return replace_keys(target, candidates, self._winners(candidates, now))
 
     def catch_up(
         self, target: Snapshot, raw_layer: RawLayer, now: datetime, *, drop_invalid: bool = False

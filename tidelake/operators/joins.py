@@ -12,9 +12,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A sieve has at most this many rows of two longs, however many keys go into it. With 50 million
+# keys in it, about one in twelve of the other rows slips through.
+SIEVE_WORDS = 2**22
+
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add to `rows` the other columns of `table`, which has at most one row per key."""
@@ -33,6 +37,22 @@ def lacking_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return look_up(rows, others.select(*keys), keys, "left_anti")
 
 
+def sifted(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All `rows` whose key occurs in `others`, and few of the rest, without shuffling `rows`.
+
+    This is a Bloom filter in which a key sets three bits of one word. It goes before an exact join
+    with keys that are too many to broadcast, and for Spark's own runtime filters.
+    """
+    fingerprint = F.xxhash64(*keys)
+    word = F.pmod(fingerprint, F.lit(SIEVE_WORDS))
+    positions = [F.shiftright(fingerprint, start).bitwiseAND(63) for start in (40, 46, 52)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), position) for position in positions]
+    mask = reduce(Column.bitwiseOR, bits)
+    sieve = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = [word == F.col("_word"), mask.bitwiseAND(F.col("_bits")) == mask]
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack `frames` by column name; a column that some of them lack is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

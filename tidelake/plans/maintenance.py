@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -15,28 +15,28 @@ from tidelake.operators.joins import union_all
 from tidelake.operators.summaries import by_table, summary_rows
 from tidelake.session import in_parallel
 from tidelake.warehouse import Snapshot, Warehouse
-from tidelake.warehouse.snapshot import WRITE_ID, Folder
+from tidelake.warehouse.folders import write_path
 from tidelake.warehouse.tables import Table
 
 DATA_LAYERS = ("raw", "staging", "marts")
 
-# A folder of this size reads efficiently as it is. A few late rows are no reason to copy it.
-SETTLED_BYTES = 1024**3
+# A folder of this many rows reads efficiently as it is, and a few late rows are no reason to copy
+# it. Nor are a few superseded ones, as long as readers can broadcast the list of them.
+SETTLED_ROWS = 10_000_000
+TOLERATED_SUPERSEDED_ROWS = 1_000
 
 
 def table_stats(warehouse: Warehouse) -> DataFrame:
     """Rows, size and last change of every table outside the audit layer, largest first by layer.
 
-    No column is read: the figures come from the footers and sizes of the tables' current files.
+    The figures come from the footers and sizes of the tables' current files.
     """
-    opens_file = F.col("_metadata.row_index") == 0
-    size = F.sum(F.when(opens_file, F.col("_metadata.file_size")))
     stats = union_all(
-        stored.read().agg(
+        union_all([stored.read().select(F.lit(True).alias("is_row")), stored.file_sizes()]).agg(
             F.lit(stored.table.layer).alias("table_schema"),
             F.lit(stored.table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.zeroifnull(size).alias("size_bytes"),
+            F.count("is_row").alias("row_count"),
+            F.zeroifnull(F.sum("size_bytes")).alias("size_bytes"),
             instant(stored.altered_at).alias("last_altered"),
         )
         for stored in warehouse.snapshots()
@@ -67,14 +67,15 @@ def describe_columns(snapshots: Sequence[Snapshot]) -> DataFrame:
     return by_table({str(stored.table): describe(stored) for stored in snapshots})
 
 
-def compact(warehouse: Warehouse, table: Table, settled_bytes: int = SETTLED_BYTES) -> int:
+def compact(warehouse: Warehouse, table: Table, settled_rows: int = SETTLED_ROWS) -> int:
     """Gather each date that small appends and late rows have scattered; tell the folders retired.
 
-    No row changes, load times included, so merges see nothing new, and loads may go on meanwhile.
-    The new layout is published only if it reads back the same as the old.
+    Superseded rows are left behind. No other row changes, load times included, so merges see
+    nothing new, and loads may go on meanwhile. The new layout is published only if it reads back
+    the same as the old.
     """
     stored = warehouse.snapshot(table)
-    scattered = _scattered(stored, settled_bytes)
+    scattered = _scattered(stored, settled_rows)
     if scattered.is_empty:
         return 0
     rows = scattered.read()
@@ -94,26 +95,26 @@ def unused_writes(warehouse: Warehouse) -> list[str]:
     than any job runs.
     """
     in_use = {
-        f"{stored.location}/{WRITE_ID}={folder.write_id}"
+        write_path(stored.location, write_id)
         for stored in warehouse.snapshots()
         for folder in stored.folders
+        for write_id in filter(None, [folder.write_id, folder.list_id])
     }
-    return sorted(set(warehouse.files.matching(f"{warehouse.root}/*/*/{WRITE_ID}=*")) - in_use)
+    return sorted(set(warehouse.files.matching(write_path(f"{warehouse.root}/*/*", "*"))) - in_use)
 
 
-def _scattered(stored: Snapshot, settled_bytes: int) -> Snapshot:
-    """The folders of another layout, and the small ones that share their date with another."""
+def _scattered(stored: Snapshot, settled_rows: int) -> Snapshot:
+    """The folders of another layout, and unsettled ones with company or with superseded rows."""
     layout = stored.table.partition_column
-    misplaced = stored.only(f for f in stored.folders if f.partition_column != layout)
-    crowded = _sharing_a_date(stored.without(misplaced).folders)
-    sizes = stored.only(crowded).folder_sizes() if crowded else {}
-    small = _sharing_a_date([folder for folder, size in sizes.items() if size < settled_bytes])
-    return stored.only([*misplaced.folders, *small])
-
-
-def _sharing_a_date(folders: Collection[Folder]) -> list[Folder]:
-    per_date = Counter(folder.day for folder in folders)
-    return [folder for folder in folders if per_date[folder.day] > 1]
+    misplaced = [folder for folder in stored.folders if folder.partition_column != layout]
+    unsettled = [
+        folder
+        for folder in stored.folders
+        if folder.rows < settled_rows or folder.superseded > TOLERATED_SUPERSEDED_ROWS
+    ]
+    per_date = Counter(folder.day for folder in unsettled)
+    untidy = [folder for folder in unsettled if folder.superseded or per_date[folder.day] > 1]
+    return stored.only([*misplaced, *untidy])
 
 
 def _checksum(rows: DataFrame) -> Row:

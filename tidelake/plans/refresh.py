@@ -51,10 +51,11 @@ def incremental_refresh(
     now: datetime | None = None,
     freshness_limit: timedelta = FRESHNESS_LIMIT,
     drop_invalid: bool = False,
+    test_changes_only: bool = False,
 ) -> Run:
     """Check that the sources are fresh, then merge their new rows into staging."""
     raw_layer = raw_layer or warehouse
-    with Run(warehouse, "incremental", now) as run:
+    with Run(warehouse, "incremental", now, test_changes_only=test_changes_only) as run:
         _check_freshness(run, raw_layer, freshness_limit)
         run.publish_tested(write_staging(run, raw_layer, STAGING_MODELS, drop_invalid=drop_invalid))
     return run

@@ -48,10 +48,18 @@ class Run:
     """Use as `with Run(...) as run`.
 
     A `StepFailed` ends the block quietly and sets `outcome`; any other error is raised. Either way
-    the steps and test results so far are written to the audit layer.
+    the steps and test results so far are written to the audit layer. With `test_changes_only`, a
+    draft's tests cover all stored rows of the ids that it wrote, rather than the whole table.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, now: datetime | None = None):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        now: datetime | None = None,
+        *,
+        test_changes_only: bool = False,
+    ):
         self.warehouse = warehouse
         self.name = name
         self.now = now or utc_now()
@@ -60,6 +68,7 @@ class Run:
         self.outcome = DONE
         self.stale_sources: list[str] = []
         self.findings: list[Finding] = []
+        self._test_changes_only = test_changes_only
         self._steps: list[tuple] = []
 
     def __enter__(self) -> Run:
@@ -90,7 +99,7 @@ class Run:
     def test(self, states: Sequence[Snapshot], raw_users: DataFrame | None = None) -> None:
         """The step that tests `states`. Given `raw_users`, the tests that only warn run as well."""
         with self.step(f"test {_names(states)}"):
-            tests = [partial(_findings, state, raw_users) for state in states]
+            tests = [partial(self._findings, state, raw_users) for state in states]
             found = list(chain.from_iterable(in_parallel(self.warehouse.spark, tests)))
             self.findings += found
             if blocking := [str(finding) for finding in found if finding.blocks]:
@@ -109,6 +118,11 @@ class Run:
         tested = [finding for finding in self.findings if finding.table_name == str(table)]
         return sum(finding.blocks for finding in tested) if tested else None
 
+    def _findings(self, state: Snapshot, raw_users: DataFrame | None) -> list[Finding]:
+        rows = _rows_of_written_ids(state) if self._test_changes_only else state.read()
+        warnings = [] if raw_users is None else warnings_for(state.table, raw_users)
+        return evaluate(state.table, rows, [*errors_for(state.table), *warnings])
+
     def _append_log(self, table: Table, columns: str, lines: list[tuple]) -> Snapshot:
         rows = [(self.id, self.name, self.now, *line) for line in lines]
         entries = small_frame(self.warehouse.spark, rows, f"{RUN_COLUMNS}, {columns}")
@@ -134,6 +148,6 @@ def _names(states: Sequence[Snapshot]) -> str:
     return ", ".join(state.table.name for state in states)
 
 
-def _findings(state: Snapshot, raw_users: DataFrame | None) -> list[Finding]:
-    warnings = [] if raw_users is None else warnings_for(state.table, raw_users)
-    return evaluate(state.table, state.read(), [*errors_for(state.table), *warnings])
+def _rows_of_written_ids(draft: Snapshot) -> DataFrame:
+    written = draft.without(draft.base or draft).read()
+    return draft.find(written.select(*draft.table.keys))

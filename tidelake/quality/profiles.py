@@ -16,14 +16,13 @@ from tidelake.operators.summaries import summary_rows
 from tidelake.session import checkpointed
 from tidelake.sources.schemas import INGESTED_AT
 
-# The type of a JSON value, by the first character of its text; any other is a number.
+# The JSON name of each Spark type in a variant; all others are numbers.
 JSON_TYPES = {
-    '"': "string",
-    "{": "object",
-    "[": "array",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
+    "STRING": "string",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
 }
 
 # A value is hot from 1% of the rows. The sketch errs by well under 0.1% of them, so reporting from
@@ -88,8 +87,8 @@ def json_key_profile(raw: DataFrame, column: str) -> DataFrame:
 
 def _json_type(variant: str) -> Column:
     types = F.create_map(*[F.lit(text) for pair in JSON_TYPES.items() for text in pair])
-    first_character = F.left(F.to_json(variant), F.lit(1))
-    return F.coalesce(F.try_element_at(types, first_character), F.lit("number"))
+    spark_type = F.substring_index(F.schema_of_variant(variant), "<", 1)
+    return F.coalesce(F.try_element_at(types, spark_type), F.lit("number"))
 
 
 def property_coverage(events: DataFrame) -> DataFrame:

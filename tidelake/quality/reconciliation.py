@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tidelake.functions.money import TOTAL_TYPE, ratio, total
 from tidelake.functions.variants import whole_row_as_json
 from tidelake.ingest.pipes import LOADED, Pipe
-from tidelake.models.marts import REVENUE_GRAIN
 from tidelake.models.staging import COMPLETED, STAGED_TRANSACTIONS, StagingModel
 from tidelake.operators.joins import look_up, union_all
 from tidelake.sources.schemas import INGESTED_AT
@@ -97,7 +96,7 @@ def completed_flag_gap(staged_transactions: DataFrame) -> DataFrame:
     """Per day and currency, the revenue left out because its status only cleans to 'completed'."""
     counted, amount = F.col("is_completed"), F.col("amount")
     completed = staged_transactions.where(F.col("status") == COMPLETED)
-    days = completed.groupBy(*REVENUE_GRAIN).agg(
+    days = completed.groupBy(*tables.REVENUE_GRAIN).agg(
         F.count_if(counted).alias("counted_rows"),
         F.count_if(~counted).alias("missed_rows"),
         total(F.when(counted, amount)).alias("counted_revenue"),

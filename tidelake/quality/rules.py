@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.models.marts import REVENUE_GRAIN
 from tidelake.operators.joins import union_all
 from tidelake.operators.summaries import summary_rows
 from tidelake.quality.checks import ACCEPTED_VALUES, repeated_keys, unknown_users
@@ -85,8 +84,8 @@ def errors_for(table: tables.Table) -> list[Rule]:
         ],
         tables.CURRENT_USERS: [unique("user_id"), not_null("user_id")],
         tables.FCT_DAILY_REVENUE: [
-            unique(*REVENUE_GRAIN),
-            *map(not_null, [*REVENUE_GRAIN, "gross_revenue"]),
+            unique(*tables.REVENUE_GRAIN),
+            *map(not_null, [*tables.REVENUE_GRAIN, "gross_revenue"]),
             positive("gross_revenue"),
         ],
         tables.DIM_USERS: [not_null("user_id"), not_null("user_tier"), accepted("user_tier")],

@@ -29,6 +29,7 @@ class Settings:
     pipes: tuple[Pipe, ...] = PIPES
     freshness_limit_minutes: float = FRESHNESS_LIMIT / timedelta(minutes=1)
     drop_invalid: bool = False
+    test_changes_only: bool = False
     retries: int = RETRIES
     retry_delay_seconds: float = RETRY_DELAY_SECONDS
     spark: Mapping[str, str] = field(default_factory=dict)

@@ -15,10 +15,9 @@ from tidelake.sources.schemas import EVENTS
 from tidelake.streaming.job import StreamJob
 from tidelake.warehouse import Snapshot, Warehouse
 from tidelake.warehouse.merge import dates_in, merge_latest, merge_totals
-from tidelake.warehouse.tables import COUNTED_EVENTS, EVENT_WINDOWS, STG_EVENTS
+from tidelake.warehouse.tables import COUNTED_EVENTS, EVENT_WINDOWS, STG_EVENTS, WINDOW_GRAIN
 
 WINDOW_MINUTES = 15
-WINDOW_GRAIN = ("window_start", "event_type")
 
 
 def staged_events_job(now: datetime | None = None) -> StreamJob:
@@ -29,7 +28,8 @@ def staged_events_job(now: datetime | None = None) -> StreamJob:
         if staged.is_empty:
             return [model.merge(staged, raw, run_time)]
         versions = model.stamped(model.clean(raw), run_time)
-        return [merge_latest(staged, versions, model.keys, STAGED_EVENT_ORDER)]
+        with merge_latest(staged, versions, STAGED_EVENT_ORDER) as merged:
+            return [merged.draft]
 
     return StreamJob("staged_events", upsert, STAGED_EVENTS.valid, (EVENTS,))
 
@@ -49,8 +49,7 @@ def _count_unseen(warehouse: Warehouse, events: DataFrame) -> list[Snapshot]:
     after = _append_unseen(before, events.distinct())
     unseen = after.without(before).read()
     deltas = unseen.groupBy(*WINDOW_GRAIN).agg(F.count("*").alias("event_count"))
-    counts = merge_totals(warehouse.snapshot(EVENT_WINDOWS), deltas, WINDOW_GRAIN, "event_count")
-    return [after, counts]
+    return [after, merge_totals(warehouse.snapshot(EVENT_WINDOWS), deltas, "event_count")]
 
 
 def _append_unseen(counted: Snapshot, events: DataFrame) -> Snapshot:
@@ -58,5 +57,5 @@ def _append_unseen(counted: Snapshot, events: DataFrame) -> Snapshot:
     if counted.is_empty:
         return counted.append(events)
     with cached(events):
-        seen = counted.on_dates(dates_in(events, "window_start")).read()
+        seen = counted.on_dates(dates_in(events, "window_start")).find(events)
         return counted.append(lacking_key(events, seen, events.columns))

@@ -1,9 +1,9 @@
 """Running a stream into warehouse tables.
 
 No job here may drop a late row, so none could ever expire its state with a watermark. Instead of
-an ever-growing state store, state lives in tables laid out by date, of which a micro-batch rewrites
-only the part that it changes. All tables of a batch are published together with the batch's number,
-so a batch that Spark replays after a stop is recognised and changes nothing.
+an ever-growing state store, state lives in tables laid out by date, to which a micro-batch writes
+only what it changes. All tables of a batch are published together with the batch's number, so a
+batch that Spark replays after a stop is recognised and changes nothing.
 """
 
 from __future__ import annotations

@@ -1,17 +1,19 @@
 """Streams over payment versions: revenue, user value and data quality.
 
 A later version can refund, correct or move a payment. So a job keeps the current version of every
-payment, and takes what a batch changed from the folders that its merge retired and wrote.
+payment, and moves its totals by the versions that a batch adds and those that they replace.
 """
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.money import to_cents, total, user_tier
 from tidelake.functions.times import period_start
-from tidelake.models.marts import REVENUE_GRAIN, buyers, is_high_value
+from tidelake.models.marts import buyers, is_high_value
 from tidelake.models.staging import STAGED_TRANSACTIONS, clean_transactions, sales_among
 from tidelake.models.users import accounts
 from tidelake.operators.joins import having_key, look_up
@@ -20,7 +22,7 @@ from tidelake.sources.raw_layer import RawLayer
 from tidelake.sources.schemas import INGESTED_AT, TRANSACTIONS, USERS
 from tidelake.streaming.job import StreamJob
 from tidelake.warehouse import Snapshot, Warehouse, tables
-from tidelake.warehouse.merge import merge_latest, merge_totals, replace_keys
+from tidelake.warehouse.merge import Upsert, merge_latest, merge_totals, replace_keys
 
 
 def daily_revenue_job() -> StreamJob:
@@ -42,7 +44,7 @@ def quality_counts_job(users_from: RawLayer | None = None) -> StreamJob:
     def add_counts(warehouse: Warehouse, flagged: DataFrame) -> list[Snapshot]:
         deltas = _hourly_faults(flagged, (users_from or warehouse).raw(USERS))
         counts = warehouse.snapshot(tables.PAYMENT_QUALITY)
-        return [merge_totals(counts, deltas, ["ingest_hour"], "total_rows")]
+        return [merge_totals(counts, deltas, "total_rows")]
 
     return StreamJob("payment_quality", add_counts, _flag_faults, (TRANSACTIONS,))
 
@@ -52,56 +54,47 @@ def _valid_versions(raw: DataFrame) -> DataFrame:
     return STAGED_TRANSACTIONS.valid(raw).drop("metadata")
 
 
-def _merge_versions(payments: Snapshot, versions: DataFrame) -> Snapshot:
-    model = STAGED_TRANSACTIONS
-    return merge_latest(payments, versions, model.keys, model.version_order)
+def _merged_into(payments: Snapshot, versions: DataFrame) -> AbstractContextManager[Upsert]:
+    return merge_latest(payments, versions, STAGED_TRANSACTIONS.version_order)
 
 
-def _sales_in(payments: Snapshot) -> DataFrame:
-    return sales_among(clean_transactions(payments.read()))
+def _sales_in(versions: DataFrame) -> DataFrame:
+    return sales_among(clean_transactions(versions))
 
 
-def _signed_sales(before: Snapshot, after: Snapshot) -> DataFrame:
-    """Sales that a merge wrote (`sign` 1) and retired (-1). Those it only copied cancel out."""
-    written = _sales_in(after.without(before)).withColumn("sign", F.lit(1))
-    retired = before.without(after)
-    if retired.is_empty:
-        return written
-    return written.unionByName(_sales_in(retired).withColumn("sign", F.lit(-1)))
+def _signed_sales(merged: Upsert) -> DataFrame:
+    """The sales that a merge added (`sign` 1) and those that it took back (-1)."""
+    added = _sales_in(merged.added).withColumn("sign", F.lit(1))
+    return added.unionByName(_sales_in(merged.replaced).withColumn("sign", F.lit(-1)))
 
 
 def _update_revenue(warehouse: Warehouse, versions: DataFrame) -> list[Snapshot]:
-    before = warehouse.snapshot(tables.REVENUE_PAYMENTS)
-    after = _merge_versions(before, versions)
+    revenue = warehouse.snapshot(tables.LIVE_DAILY_REVENUE)
+    with _merged_into(warehouse.snapshot(tables.REVENUE_PAYMENTS), versions) as merged:
+        deltas = _revenue_deltas(_signed_sales(merged))
+        return [merged.draft, merge_totals(revenue, deltas, "txn_count")]
+
+
+def _revenue_deltas(signed_sales: DataFrame) -> DataFrame:
     sign = F.col("sign")
     amount = F.when(sign > 0, F.col("amount")).otherwise(-F.col("amount"))
-    deltas = (
-        _signed_sales(before, after)
-        .groupBy(*REVENUE_GRAIN)
-        .agg(
-            F.sum(sign).alias("txn_count"),
-            total(amount).alias("gross_revenue"),
-            F.sum(F.when(is_high_value(), sign).otherwise(0)).alias("high_value_count"),
-            total(F.when(is_high_value(), amount)).alias("high_value_revenue"),
-        )
+    return signed_sales.groupBy(*tables.REVENUE_GRAIN).agg(
+        F.sum(sign).alias("txn_count"),
+        total(amount).alias("gross_revenue"),
+        F.sum(F.when(is_high_value(), sign).otherwise(0)).alias("high_value_count"),
+        total(F.when(is_high_value(), amount)).alias("high_value_revenue"),
     )
-    revenue = warehouse.snapshot(tables.LIVE_DAILY_REVENUE)
-    return [after, merge_totals(revenue, deltas, REVENUE_GRAIN, "txn_count")]
 
 
 def _update_buyers(warehouse: Warehouse, versions: DataFrame) -> list[Snapshot]:
     """A last purchase time cannot be subtracted, so buyers whose sales changed are recomputed."""
-    before = warehouse.snapshot(tables.USER_VALUE_PAYMENTS)
-    after = _merge_versions(before, versions)
     values = warehouse.snapshot(tables.LIVE_USER_VALUE)
-    if before.is_empty:
-        return [after, values.append(_buyer_values(_sales_in(after)))]
-
-    sales = _signed_sales(before, after).groupBy("user_id", "amount", "created_at")
-    changed = sales.agg(F.sum("sign").alias("net")).where(F.col("net") != 0)
-    with cached(changed.select("user_id").distinct()) as affected:
-        recomputed = _buyer_values(having_key(_sales_in(after), affected, ["user_id"]))
-        return [after, replace_keys(values, affected, recomputed)]
+    with _merged_into(warehouse.snapshot(tables.USER_VALUE_PAYMENTS), versions) as merged:
+        if values.is_empty:
+            return [merged.draft, values.append(_buyer_values(_sales_in(merged.added)))]
+        with cached(_signed_sales(merged).select("user_id").dropna().distinct()) as affected:
+            recomputed = _buyer_values(_sales_in(merged.draft.find(affected)))
+            return [merged.draft, replace_keys(values, affected, recomputed)]
 
 
 def _buyer_values(sales: DataFrame) -> DataFrame:

@@ -48,8 +48,7 @@ def _update_visits(warehouse: Warehouse, events: DataFrame) -> list[Snapshot]:
         first_day = USER_VISITS.partitioning.first_day((earliest - IDLE_LIMIT).date())
         recent = visits.only(folder for folder in visits.folders if folder.day >= first_day)
         reached = _within_reach(recent.read(), pieces)
-        keys = reached.select("user_id", "started_at")
-        return [replace_keys(visits, keys, _joined(pieces.unionByName(reached)), within=recent)]
+        return [replace_keys(visits, reached, _joined(pieces.unionByName(reached)), within=recent)]
 
 
 def _pieces(events: DataFrame) -> DataFrame:

@@ -1,0 +1,96 @@
+"""Writing rows as Parquet folders, and what is remembered about each folder."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import date, datetime
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tidelake.functions.times import instant
+from tidelake.sources.schemas import INGESTED_AT
+from tidelake.warehouse.tables import Table
+
+# The two columns that tell in which folder a stored row lies.
+WRITE_ID = "_write"
+FOLDER_DAY = "_folder_day"
+PLACE = (WRITE_ID, FOLDER_DAY)
+
+# The name that Spark gives to the folder of rows whose partition value is null.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
+
+# The rows of this many dates in one write are counted. Any rarer dates pass for small.
+COUNTED_DATES = 10_000
+
+
+@dataclass(frozen=True)
+class Folder:
+    """The rows of one partition from one write. `mark` is that write's greatest load time.
+
+    `superseded` of its rows have since been replaced or deleted, and `list_id` names the list of
+    their ids. `rows` only guides the choice of a plan.
+    """
+
+    write_id: str
+    partition_column: str | None
+    day: date | None
+    mark: datetime | None
+    rows: int
+    superseded: int = 0
+    list_id: str | None = None
+
+    @property
+    def path(self) -> str:
+        path = f"{WRITE_ID}={self.write_id}"
+        if self.partition_column is None:
+            return path
+        return f"{path}/{self.partition_column}={self.day or UNDATED}"
+
+
+def write_path(location: str, write_id: str) -> str:
+    """Where one write to the table at `location` lies."""
+    return f"{location}/{WRITE_ID}={write_id}"
+
+
+def lies_in(folders: Iterable[Folder]) -> Column:
+    """True for rows whose `PLACE` is one of `folders`. A scan decides this folder by folder."""
+    places = sorted(f"{folder.write_id}{folder.day or ''}" for folder in folders)
+    return F.concat_ws("", *PLACE).isin(places)
+
+
+def write_folders(rows: DataFrame, table: Table, location: str) -> frozenset[Folder]:
+    """Write `rows` in the layout of `table` under a fresh name, so that no two attempts ever meet.
+
+    The writing tasks observe the days and the mark. A set and a maximum come out the same however
+    often a task is repeated, and nothing has to be read back.
+    """
+    write_id, column, written = uuid.uuid4().hex, table.partition_column, Observation()
+    day = F.col(column) if column else F.lit(None).cast("date")
+    observed = _distributed(rows, table).observe(
+        written,
+        F.collect_set(day).alias("days"),
+        F.bool_or(day.isNull()).alias("has_undated"),
+        F.max(INGESTED_AT if INGESTED_AT in rows.columns else instant(None)).alias("mark"),
+        F.call_function("approx_top_k", day, F.lit(COUNTED_DATES)).alias("sizes"),
+    )
+    if column:
+        observed = observed.sortWithinPartitions(column, *table.sort_by)
+    observed.write.parquet(write_path(location, write_id), partitionBy=column)
+
+    seen = written.get
+    days = [*seen["days"], None] if seen["has_undated"] else seen["days"]
+    sizes = dict(seen["sizes"])
+    return frozenset(Folder(write_id, column, day, seen["mark"], sizes.get(day, 0)) for day in days)
+
+
+def _distributed(rows: DataFrame, table: Table) -> DataFrame:
+    """Rebalancing gathers a quiet date into one file and spreads a busy one over many tasks."""
+    if table.partitioning:
+        column = table.partitioning.column
+        return rows.withColumn(column, table.partitioning.value()).hint("rebalance", column)
+    if table.sort_by:
+        return rows.orderBy(*table.sort_by)
+    return rows.hint("rebalance") if table.is_log else rows

@@ -1,59 +1,82 @@
-"""Changing stored rows by key.
+"""Changing stored rows by key, at a cost in writing that follows the size of the change.
 
-A merge first reads only the key columns, to find the stored rows that it replaces. Only the folders
-that hold such a row are rewritten, under whatever date they lie, so a row that moves to another
-date leaves no copy behind. Rows with new keys are simply written beside the rest.
+A merge first reads the key columns, to find the stored rows that it replaces under whatever date
+they lie. A row that moves to another date therefore leaves no copy behind. The new rows are written
+beside the rest.
+
+Late versions reach a few rows of almost every date, so rewriting each folder that a merge touches
+would copy most of the table on every run. A folder is rewritten only once a good share of it is
+outdated. Until then, or until it is compacted, its outdated ids are listed for readers to skip.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.operators.joins import having_key, lacking_key
+from tidelake.operators.joins import having_key, lacking_key, union_all
 from tidelake.operators.ranking import latest_per_key
 from tidelake.session import cached
+from tidelake.warehouse.folders import PLACE, WRITE_ID
 from tidelake.warehouse.snapshot import Snapshot
 
+# The outdated share from which a folder is rewritten: at most four rows copied for each changed.
+REWRITE_SHARE = 0.2
+
+
+@dataclass(frozen=True)
+class Upsert:
+    """A merge's draft, the rows it added, and the key and order columns of those it replaced."""
+
+    draft: Snapshot
+    added: DataFrame
+    replaced: DataFrame
+
 
 def replace_keys(
-    target: Snapshot, changed_keys: DataFrame, rows: DataFrame, *, within: Snapshot | None = None
+    target: Snapshot, changed: DataFrame, rows: DataFrame, *, within: Snapshot | None = None
 ) -> Snapshot:
-    """A draft of `target` without the rows that have `changed_keys`, and with `rows` instead.
+    """A draft of `target` without the rows whose keys occur in `changed`, and with `rows` instead.
 
     This is an upsert in which a changed key that has no new row is deleted. `within` narrows the
     search to a part of `target` that is known to hold all stored rows with those keys.
     """
-    searched = within or target
+    searched, keys = within or target, target.table.keys
     if searched.is_empty:
         return target.append(rows)
-    with _stored_among(searched, changed_keys) as (touched, found):
-        kept = lacking_key(touched.read(), found, changed_keys.columns)
-        return target.rewrite(touched, kept.unionByName(rows))
-
+    return _replace(target, searched.find(changed.select(*keys)), rows)
 
-def merge_latest(
-    target: Snapshot, versions: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> Snapshot:
-    """Keep the greatest version of each key, in whatever order and however often they arrive."""
-    if target.is_empty:
-        return target.append(latest_per_key(versions, keys, order))
-    with _stored_among(target, versions.select(*keys)) as (touched, found):
-        stored = touched.read()
-        winners = latest_per_key(having_key(stored, found, keys).unionByName(versions), keys, order)
-        return target.rewrite(touched, lacking_key(stored, found, keys).unionByName(winners))
 
+@contextmanager
+def merge_latest(target: Snapshot, versions: DataFrame, order: Sequence[str]) -> Iterator[Upsert]:
+    """Keep the greatest version of each key, in whatever order and however often they arrive.
 
-def merge_totals(target: Snapshot, deltas: DataFrame, keys: Sequence[str], count: str) -> Snapshot:
+    What was added and replaced stays cached within the block, for totals that follow the table.
+    """
+    keys = target.table.keys
+    if target.is_empty:
+        draft = target.append(latest_per_key(versions, keys, order))
+        yield Upsert(draft, draft.read(), draft.only(()).read())
+        return
+    with cached(target.find(versions.select(*keys)).select(*PLACE, *keys, *order)) as stored:
+        # Only a stored row has a write id, so it wins a tie and a redelivery writes nothing.
+        winners = latest_per_key(union_all([versions, stored]), keys, [*order, WRITE_ID])
+        with cached(winners.where(F.col(WRITE_ID).isNull()).drop(*PLACE)) as added:
+            replaced = having_key(stored, added, keys)
+            yield Upsert(_replace(target, replaced, added), added, replaced)
+
+
+def merge_totals(target: Snapshot, deltas: DataFrame, count: str) -> Snapshot:
     """Add `deltas`, one row per key, to stored totals. A key whose `count` reaches 0 is removed.
 
     The table is rewritten whole, which suits totals that grow with the calendar and not the rows.
     """
-    totals = deltas
+    totals, keys = deltas, target.table.keys
     if not target.is_empty:
         sums = [
             F.sum(column.name).cast(column.dataType).alias(column.name)
@@ -69,13 +92,22 @@ def dates_in(rows: DataFrame, time: str) -> set[date]:
     return {day for (day,) in rows.select(F.to_date(time)).distinct().collect()}
 
 
-@contextmanager
-def _stored_among(table: Snapshot, keys: DataFrame) -> Iterator[tuple[Snapshot, DataFrame]]:
-    """The part of `table` that holds any of `keys`, and those of the keys that it holds.
+def _replace(target: Snapshot, found: DataFrame, rows: DataFrame) -> Snapshot:
+    """A draft with `rows` instead of the `found` ones.
 
-    They are cached by the time the block runs, so Spark knows their true size. Most of an
-    increment is new, and they are then few enough to broadcast even when the increment is not.
+    Once those are cached, Spark knows their true size. Most of an increment is new, so they are
+    often few enough to broadcast even when the increment is not.
     """
-    located = table.read_located(*keys.columns)
-    with cached(having_key(located, keys.distinct(), keys.columns)) as found:
-        yield table.holding(found), found
+    keys = target.table.keys
+    with cached(found.select(*PLACE, *keys)) as outdated:
+        counts = target.count_by_folder(outdated)
+        listed = {
+            folder: count
+            for folder, count in counts.items()
+            if folder.superseded + count < REWRITE_SHARE * folder.rows
+        }
+        rewritten = target.only(counts.keys() - listed.keys())
+        if not rewritten.is_empty:
+            rows = lacking_key(rewritten.read(), outdated, keys).unionByName(rows)
+        draft = target.supersede(outdated, listed) if listed else target
+        return draft.rewrite(rewritten, rows)

@@ -3,52 +3,41 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from tidelake.functions.times import instant
+from tidelake.operators.joins import having_key, lacking_key, sifted
 from tidelake.sources.raw_layer import ingested_after
-from tidelake.sources.schemas import INGESTED_AT
+from tidelake.warehouse.folders import (
+    FOLDER_DAY,
+    PLACE,
+    WRITE_ID,
+    Folder,
+    lies_in,
+    write_folders,
+    write_path,
+)
 from tidelake.warehouse.tables import Table
 
-WRITE_ID = "_write"
-FOLDER_DAY = "_folder_day"
-
-# The name that Spark gives to the folder of rows whose partition value is null.
-UNDATED = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class Folder:
-    """The rows of one partition from one write. `mark` is that write's greatest load time."""
-
-    write_id: str
-    partition_column: str | None
-    day: date | None
-    mark: datetime | None
-
-    @property
-    def path(self) -> str:
-        path = f"{WRITE_ID}={self.write_id}"
-        if self.partition_column is None:
-            return path
-        return f"{path}/{self.partition_column}={self.day or UNDATED}"
+# From this many stored rows on, sifting them costs less than shuffling them all into a join.
+SIFT_ROWS_SETTING = "spark.tidelake.siftFromRows"
+DEFAULT_SIFT_ROWS = 10_000_000
 
 
 @dataclass(frozen=True, eq=False)
 class Snapshot:
     """A table as it was published, or a draft of its next state.
 
-    `append`, `overwrite` and `rewrite` write new folders and return a draft. A draft can be read
-    and tested like the table itself, but nobody else sees it until `Warehouse.publish` takes it.
-    `revision` counts changes of rows, and `base` is the published state that a draft grew from.
-    `built_from` is the version of the warehouse that the rows were derived from, if it was noted.
+    `append`, `overwrite`, `rewrite` and `supersede` return a draft. A draft can be read and tested
+    like the table itself, but nobody else sees it until `Warehouse.publish` takes it. `revision`
+    counts changes of rows, and `base` is the published state that a draft grew from. `built_from`
+    is the version of the warehouse that the rows were derived from, if it was noted.
     """
 
     spark: SparkSession
@@ -76,7 +65,7 @@ class Snapshot:
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._scan.select(*self.schema.names)
+        return self._current(self._scan).select(*self.schema.names)
 
     def count(self) -> int:
         """The number of rows, which is 0 for a table that does not exist yet."""
@@ -89,36 +78,39 @@ class Snapshot:
         newer = self.only(folder for folder in self.folders if folder.mark and folder.mark > mark)
         return newer.read().where(ingested_after(mark))
 
-    def read_located(self, *columns: str) -> DataFrame:
-        """Some `columns`, with the folder of each row in the form that `holding` takes."""
-        day = F.col(self.table.partition_column) if self.table.partitioning else F.lit(None)
-        return self._scan.select(*columns, WRITE_ID, day.cast("date").alias(FOLDER_DAY))
-
-    def folder_sizes(self) -> dict[Folder, int]:
-        """The bytes in each folder, from a listing. No file is opened."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        folder_path = F.regexp_extract("path", rf".*/({WRITE_ID}=.*)/", 1)
-        sizes = dict(reader.load(self._paths()).groupBy(folder_path).sum("length").collect())
-        return {folder: sizes[folder.path] for folder in self.folders}
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of `wanted` in all its columns, each with its `PLACE`."""
+        rows, wanted = self._scan, wanted.distinct()
+        threshold = int(self.spark.conf.get(SIFT_ROWS_SETTING, str(DEFAULT_SIFT_ROWS)))
+        if sum(folder.rows for folder in self.folders) >= threshold:
+            rows = sifted(rows, wanted, wanted.columns)
+        return having_key(self._current(rows), wanted, wanted.columns)
+
+    def count_by_folder(self, found: DataFrame) -> dict[Folder, int]:
+        """How many rows from `find` lie in each folder that has any."""
+        folders = {(folder.write_id, folder.day): folder for folder in self.folders}
+        counts = found.groupBy(*PLACE).count().collect()
+        return {folders[write_id, day]: count for write_id, day, count in counts}
+
+    def file_sizes(self) -> DataFrame:
+        """The `size_bytes` of each data file. No column is read."""
+        first_rows = self._scan.where(F.col("_metadata.row_index") == 0)
+        return first_rows.select(F.col("_metadata.file_size").alias("size_bytes"))
 
     def only(self, folders: Iterable[Folder]) -> Snapshot:
         """A part of this state, to read or to hand to `rewrite`."""
         return replace(self, folders=frozenset(folders), base=None)
 
     def without(self, other: Snapshot) -> Snapshot:
-        """The part that `other` lacks: what a change wrote or, the other way around, retired."""
-        return self.only(self.folders - other.folders)
+        """The folders that `other` lacks, such as those that were written since."""
+        known = {folder.path for folder in other.folders}
+        return self.only(folder for folder in self.folders if folder.path not in known)
 
     def on_dates(self, days: Iterable[date | None]) -> Snapshot:
         """The part of a partitioned table in which rows of the given dates lie."""
         first_days = {self.table.partitioning.first_day(day) for day in days}
         return self.only(folder for folder in self.folders if folder.day in first_days)
 
-    def holding(self, located: DataFrame) -> Snapshot:
-        """The part in which some rows from `read_located` lie. One row per folder is collected."""
-        places = set(map(tuple, located.select(WRITE_ID, FOLDER_DAY).distinct().collect()))
-        return self.only(f for f in self.folders if (f.write_id, f.day) in places)
-
     def create(self, schema: StructType) -> Snapshot:
         """A draft of the empty table, or this very state if the table exists."""
         return self if self.exists else self._draft(schema, self.folders)
@@ -129,7 +121,7 @@ class Snapshot:
 
     def overwrite(self, rows: DataFrame) -> Snapshot:
         """A draft that holds only `rows`, whose columns may differ from the table's so far."""
-        return self._draft(rows.schema, self._write(rows))
+        return self._draft(rows.schema, write_folders(rows, self.table, self.location))
 
     def rewrite(self, part: Snapshot, rows: DataFrame, *, same_rows: bool = False) -> Snapshot:
         """A draft with `rows` in place of `part`, or this very state if both are empty.
@@ -140,12 +132,26 @@ class Snapshot:
             raise ValueError(
                 f"{self.table} holds {self.schema.simpleString()}, not {rows.schema.simpleString()}"
             )
-        folders = (self.folders - part.folders) | self._write(rows)
+        folders = (self.folders - part.folders) | write_folders(rows, self.table, self.location)
         if self.exists and folders == self.folders:
             return self
         draft = self._draft(self.schema or rows.schema, folders)
         return replace(draft, revision=self.revision) if same_rows else draft
 
+    def supersede(self, found: DataFrame, counts: Mapping[Folder, int]) -> Snapshot:
+        """A draft in which readers skip the `found` rows of the folders in `counts`.
+
+        No folder is copied. Their ids are written to one list, with those listed there before.
+        """
+        list_id, entries = uuid.uuid4().hex, found.select(*PLACE, *self.table.keys)
+        entries = entries.unionByName(self._superseded_in(counts)).where(lies_in(counts))
+        entries.distinct().write.parquet(write_path(self.location, list_id))
+        listed = {
+            replace(folder, superseded=folder.superseded + count, list_id=list_id)
+            for folder, count in counts.items()
+        }
+        return self._draft(self.schema, self.folders.difference(counts) | listed)
+
     def _draft(self, schema: StructType, folders: frozenset[Folder]) -> Snapshot:
         return replace(
             self,
@@ -156,50 +162,32 @@ class Snapshot:
             base=self.base or self,
         )
 
-    def _paths(self) -> list[str]:
-        return sorted(f"{self.location}/{folder.path}" for folder in self.folders)
-
     @cached_property
     def _scan(self) -> DataFrame:
-        """Folders never change, so one listing of them serves every read of this state."""
+        """Every stored row with its `PLACE`. Folders never change, so they are listed only once."""
         if not self.exists:
             raise LookupError(f"{self.table} has not been created")
+        column = self.table.partition_column
         fields = [*self.schema, StructField(WRITE_ID, StringType())]
-        if self.table.partition_column not in (None, *self.schema.names):
-            fields.append(StructField(self.table.partition_column, DateType()))
+        if column not in (None, *self.schema.names):
+            fields.append(StructField(column, DateType()))
         reader = self.spark.read.schema(StructType(fields))
         if self.folders:
             reader = reader.option("basePath", self.location)
-        return reader.parquet(*self._paths())
-
-    def _write(self, rows: DataFrame) -> frozenset[Folder]:
-        """Write `rows` under a fresh name, so that no attempt ever meets another's files.
-
-        The writing tasks observe the days and the mark. A set and a maximum come out the same
-        however often a task is repeated, and nothing has to be read back.
-        """
-        write_id, column, written = uuid.uuid4().hex, self.table.partition_column, Observation()
+        paths = sorted(f"{self.location}/{folder.path}" for folder in self.folders)
         day = F.col(column) if column else F.lit(None).cast("date")
-        observed = self._distributed(rows).observe(
-            written,
-            F.collect_set(day).alias("days"),
-            F.bool_or(day.isNull()).alias("has_undated"),
-            F.max(INGESTED_AT if INGESTED_AT in rows.columns else instant(None)).alias("mark"),
-        )
-        if column:
-            observed = observed.sortWithinPartitions(column, *self.table.sort_by)
-        observed.write.parquet(f"{self.location}/{WRITE_ID}={write_id}", partitionBy=column)
-
-        seen = written.get
-        days = [*seen["days"], None] if seen["has_undated"] else seen["days"]
-        return frozenset(Folder(write_id, column, day, seen["mark"]) for day in days)
-
-    def _distributed(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gathers a quiet date into one file and spreads a busy one over many tasks."""
-        table = self.table
-        if table.partitioning:
-            column = table.partitioning.column
-            return rows.withColumn(column, table.partitioning.value()).hint("rebalance", column)
-        if table.sort_by:
-            return rows.orderBy(*table.sort_by)
-        return rows.hint("rebalance") if table.is_log else rows
+        return reader.parquet(*paths).withColumn(FOLDER_DAY, day)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """Stored `rows` less the superseded ones. Only folders that have any go through a join."""
+        listed = [folder for folder in self.folders if folder.superseded]
+        if not listed:
+            return rows
+        identity = [WRITE_ID, *self.table.keys]
+        checked = lacking_key(rows.where(lies_in(listed)), self._superseded_in(listed), identity)
+        return rows.where(~lies_in(listed)).unionByName(checked)
+
+    def _superseded_in(self, folders: Iterable[Folder]) -> DataFrame:
+        lists = {write_path(self.location, folder.list_id) for folder in folders if folder.list_id}
+        entry = self._scan.select(*PLACE, *self.table.keys).schema
+        return self.spark.read.schema(entry).parquet(*sorted(lists))

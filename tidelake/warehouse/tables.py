@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -32,7 +32,7 @@ class Partitioning:
 
 
 def by_week_of(source: str) -> Partitioning:
-    """For tables whose merges touch most recent days anyway: a seventh of the files to rewrite."""
+    """For tables whose merges touch most recent days anyway: a seventh of the files to write."""
     return Partitioning("week", source, weekly=True)
 
 
@@ -41,14 +41,15 @@ class Table:
     """A table's place and layout.
 
     Readers and merges skip the folders of a `partitioning` that they do not need. `sort_by`
-    clusters rows within each folder, or across the whole table if it has no partitioning. A log
-    only ever grows, so any number of jobs may append to it at once.
+    clusters rows within each folder, or across the whole table if it has no partitioning. Merges
+    match rows by `keys`. A log only ever grows, so any number of jobs may append to it at once.
     """
 
     layer: str
     name: str
     partitioning: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
+    keys: tuple[str, ...] = ()
     is_log: bool = False
 
     def __str__(self) -> str:
@@ -64,11 +65,18 @@ RAW_TRANSACTIONS = Table("raw", "transactions", Partitioning("txn_date", "create
 RAW_USERS = Table("raw", "users")
 RAW_TABLES = {EVENTS: RAW_EVENTS, TRANSACTIONS: RAW_TRANSACTIONS, USERS: RAW_USERS}
 
-STG_EVENTS = Table("staging", "stg_events", Partitioning("event_date", "event_date"))
-STG_TRANSACTIONS = Table("staging", "stg_transactions", by_week_of("txn_date"), ("txn_date",))
-CURRENT_USERS = Table("staging", "current_users")
+REVENUE_GRAIN = ("txn_date", "currency")
+WINDOW_GRAIN = ("window_start", "event_type")
 
-FCT_DAILY_REVENUE = Table("marts", "fct_daily_revenue", sort_by=("txn_date",))
+STG_EVENTS = Table(
+    "staging", "stg_events", Partitioning("event_date", "event_date"), keys=("event_id",)
+)
+STG_TRANSACTIONS = Table(
+    "staging", "stg_transactions", by_week_of("txn_date"), ("txn_date",), keys=("txn_id",)
+)
+CURRENT_USERS = Table("staging", "current_users", keys=("user_id",))
+
+FCT_DAILY_REVENUE = Table("marts", "fct_daily_revenue", sort_by=("txn_date",), keys=REVENUE_GRAIN)
 DIM_USERS = Table("marts", "dim_users")
 USER_HISTORY = Table("marts", "user_history")
 
@@ -79,16 +87,21 @@ RUN_STEPS = Table("audit", "run_steps", is_log=True)
 STAGING_REJECTS = Table("audit", "staging_rejects")
 
 # Kept current by streams.
-LIVE_DAILY_REVENUE = Table("marts", "live_daily_revenue")
-LIVE_USER_VALUE = Table("marts", "live_user_value")
-EVENT_WINDOWS = Table("marts", "event_windows")
-USER_VISITS = Table("marts", "user_visits", by_week_of("ended_at"))
-PURCHASE_MATCHES = Table("marts", "purchase_matches", by_week_of("received_at"))
-PAYMENT_QUALITY = Table("audit", "payment_quality")
+LIVE_DAILY_REVENUE = Table("marts", "live_daily_revenue", keys=REVENUE_GRAIN)
+LIVE_USER_VALUE = Table("marts", "live_user_value", keys=("user_id",))
+EVENT_WINDOWS = Table("marts", "event_windows", keys=WINDOW_GRAIN)
+USER_VISITS = Table("marts", "user_visits", by_week_of("ended_at"), keys=("user_id", "started_at"))
+PURCHASE_MATCHES = Table(
+    "marts",
+    "purchase_matches",
+    by_week_of("received_at"),
+    keys=("event_id", "user_id", "received_at"),
+)
+PAYMENT_QUALITY = Table("audit", "payment_quality", keys=("ingest_hour",))
 
 # What those streams remember. Each table has one writer, whose totals it has to stay in step with.
-REVENUE_PAYMENTS = Table("staging", "revenue_payments", by_week_of("created_at"))
-USER_VALUE_PAYMENTS = Table("staging", "user_value_payments", by_week_of("created_at"))
+REVENUE_PAYMENTS = Table("staging", "revenue_payments", by_week_of("created_at"), keys=("txn_id",))
+USER_VALUE_PAYMENTS = replace(REVENUE_PAYMENTS, name="user_value_payments")
 COUNTED_EVENTS = Table("staging", "counted_events", by_week_of("window_start"))
 MATCHABLE_SALES = Table("staging", "matchable_sales", by_week_of("time"))
 

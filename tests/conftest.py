@@ -14,10 +14,11 @@ from tidelake.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session that retries failed tasks, in a zone on which no result may depend."""
     session = build_session(
         {
             **local_settings(8),
+            "spark.master": "local[8, 2]",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.session.timeZone": "America/New_York",

@@ -85,7 +85,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             **events,
             _ingested_at=LOAD_TIMES,
             _source_file=FILES[:12],
-            _row_number=[0, 1, 2],
+            _row_number=[0, 1, 63, 64, -1, 2**40],
         ),
         "raw_transactions": draw(
             400,

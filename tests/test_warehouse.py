@@ -7,6 +7,7 @@ from string import ascii_letters, ascii_lowercase
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 
 from tests.comparing import plan_of, rows_of
 from tests.rows import at
@@ -86,6 +87,17 @@ def test_exactly_one_of_several_writers_creates_a_file(warehouse, tmp_path):
     assert [file.name for file in (tmp_path / "warehouse").iterdir()] == ["contested"]
 
 
+def test_a_task_that_dies_while_writing_leaves_no_trace(spark, warehouse):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(50_000, numPartitions=2).mapInArrow(die_once, "id bigint")
+    draft = warehouse.snapshot(Table("staging", "numbers")).append(rows)
+    assert [folder.rows for folder in draft.folders] == [draft.count()] == [50_000]
+
+
 def test_rows_of_other_columns_are_refused(warehouse, notes):
     warehouse.store(NOTES, notes(a="01-01"))
     with pytest.raises(ValueError, match="staging.notes holds"):

@@ -27,7 +27,7 @@ from tidelake.settings import Settings
 from tidelake.sources.extract import Extract
 from tidelake.sources.landing import LandingArea
 from tidelake.streaming.ingest import live_status, pipe_job
-from tidelake.warehouse import Warehouse
+from tidelake.warehouse import ConcurrentChange, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -139,8 +139,11 @@ class Commands:
     def compact(self) -> Report:
         """Gather the small folders of every table, and list the writes that are no longer read."""
         for stored in self.warehouse.snapshots():
-            retired = maintenance.compact(self.warehouse, stored.table)
-            logger.info("%s: gathered %d folders", stored.table, retired)
+            try:
+                retired = maintenance.compact(self.warehouse, stored.table)
+                logger.info("%s: gathered %d folders", stored.table, retired)
+            except ConcurrentChange as conflict:
+                logger.warning("%s, and is left for the next compaction", conflict)
         unused = maintenance.unused_writes(self.warehouse)
         return {"unused writes": small_frame(self.spark, zip(unused), "folder string")}
 

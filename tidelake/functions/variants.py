@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, VariantType
+from pyspark.sql.types import StringType, StructField, VariantType
 
 
 def parse_json(text: Column) -> Column:
@@ -27,11 +27,10 @@ def as_variant(rows: DataFrame, column: str) -> Column:
     return F.to_variant_object(value)
 
 
-def as_json_text(rows: DataFrame, column: str) -> Column:
-    """`column` as JSON text; text is passed through as it was written."""
-    if isinstance(rows.schema[column].dataType, StringType):
-        return F.col(column)
-    return F.to_json(column)
+def comparable(column: StructField) -> Column:
+    """`column` in a form that can be grouped and hashed, which for a variant is its JSON text."""
+    is_variant = isinstance(column.dataType, VariantType)
+    return F.to_json(column.name) if is_variant else F.col(column.name)
 
 
 def text_field(value: Column, key: str) -> Column:

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.functions.bits import bit_at
+
 # A sieve has at most this many rows of two longs, however many keys go into it. With 50 million
 # keys in it, about one in twelve of the other rows slips through.
 SIEVE_WORDS = 2**22
@@ -45,9 +47,7 @@ def sifted(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame
     """
     fingerprint = F.xxhash64(*keys)
     word = F.pmod(fingerprint, F.lit(SIEVE_WORDS))
-    positions = [F.shiftright(fingerprint, start).bitwiseAND(63) for start in (40, 46, 52)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), position) for position in positions]
-    mask = reduce(Column.bitwiseOR, bits)
+    mask = reduce(Column.bitwiseOR, [bit_at(F.shiftright(fingerprint, by)) for by in (40, 46, 52)])
     sieve = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     passes = [word == F.col("_word"), mask.bitwiseAND(F.col("_bits")) == mask]
     return rows.join(F.broadcast(sieve), passes, "left_semi")

@@ -36,7 +36,8 @@ def exact_percentiles(
     wanted = _buckets_holding(counted, keys, list(ranks.values()))
 
     by_value = Window.partitionBy(*keys, "_bucket").orderBy("_value")
-    ranked = look_up(counted, wanted, [*keys, "_bucket"], "inner").withColumn(
+    near = look_up(counted, wanted, [*keys, "_bucket"], "inner").repartition(*keys)
+    ranked = near.withColumn(
         "_start", F.col("_start") + F.sum("_copies").over(by_value) - F.col("_copies")
     )
     percentiles = [_interpolated(rank).alias(name) for name, rank in ranks.items()]

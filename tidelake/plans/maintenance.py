@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidelake.functions.times import instant
-from tidelake.functions.variants import whole_row_as_json
+from tidelake.functions.variants import comparable
 from tidelake.operators.joins import union_all
 from tidelake.operators.summaries import by_table, summary_rows
 from tidelake.session import in_parallel
@@ -119,5 +119,5 @@ def _scattered(stored: Snapshot, settled_rows: int) -> Snapshot:
 
 def _checksum(rows: DataFrame) -> Row:
     """Count and summed row hashes, which ignore order but not repeats."""
-    fingerprint = F.xxhash64(whole_row_as_json(rows.columns)).cast("decimal(20,0)")
+    fingerprint = F.xxhash64(*map(comparable, rows.schema)).cast("decimal(20,0)")
     return rows.agg(F.count("*").alias("rows"), F.sum(fingerprint).alias("checksum")).first()

@@ -6,13 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, VariantType
+from pyspark.sql.types import StringType, StructField
 
 from tidelake.functions.times import seconds_between
-from tidelake.functions.variants import as_json_text, parse_json, text_field
+from tidelake.functions.variants import comparable, parse_json, text_field
 from tidelake.operators.joins import look_up, union_all
 from tidelake.operators.percentiles import exact_percentiles
-from tidelake.operators.summaries import summary_rows
 from tidelake.session import checkpointed
 from tidelake.sources.schemas import INGESTED_AT
 
@@ -30,6 +29,9 @@ JSON_TYPES = {
 REPORTED_SHARE = 0.0075
 SKETCH_COUNTERS = 4096
 
+# The sketches of all tasks are merged in this many groups first, so that no task gets them all.
+SKETCH_GROUPS = 256
+
 BASELINE_WEEKS = 4
 
 
@@ -45,8 +47,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
 def _profile_of(rows: DataFrame, column: StructField) -> DataFrame:
     value, copies = F.col("value"), F.col("count")
     is_blank = F.trim(value) == "" if isinstance(column.dataType, StringType) else F.lit(False)
-    comparable = F.to_json if isinstance(column.dataType, VariantType) else F.col
-    counts = rows.groupBy(comparable(column.name).alias("value")).count()
+    counts = rows.groupBy(comparable(column).alias("value")).count()
     return counts.agg(
         F.lit(column.name).alias("column_name"),
         F.sum(copies).alias("row_count"),
@@ -62,10 +63,11 @@ def json_key_profile(raw: DataFrame, column: str) -> DataFrame:
 
     A row without keys is counted under the empty key, with the reason as its type.
     """
+    held, is_text = F.col(column), isinstance(raw.schema[column].dataType, StringType)
     parsed = raw.select(
         INGESTED_AT,
-        F.col(column).isNull().alias("is_missing"),
-        parse_json(as_json_text(raw, column)).alias("document"),
+        held.isNull().alias("is_missing"),
+        (parse_json(held) if is_text else held).alias("document"),
     )
     members = raw.sparkSession.tvf.variant_explode_outer(F.col("document").outer())
     # The elements of an array have no key, and the array counts once.
@@ -109,13 +111,21 @@ def property_coverage(events: DataFrame) -> DataFrame:
 
 def hot_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values that fill about 1% of the rows or more, from one pass of sketches."""
-    sizes = [F.lit(int(1 / REPORTED_SHARE) + 1), F.lit(SKETCH_COUNTERS)]
-    figures = {
-        name: {"top": F.call_function("approx_top_k", name, *sizes), "total_rows": F.count("*")}
+    counters, most_reported = F.lit(SKETCH_COUNTERS), F.lit(int(1 / REPORTED_SHARE) + 1)
+    sketches = [
+        F.call_function("approx_top_k_accumulate", F.col(name).cast("string"), counters).alias(name)
         for name in columns
-    }
-    candidates = summary_rows(rows, "column_name", figures).select(
-        "column_name", F.inline("top").alias("value", "estimated_rows"), "total_rows"
+    ]
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    top = F.call_function("approx_top_k_estimate", merged, most_reported)
+    candidates = (
+        rows.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy("group")
+        .agg(F.count("*").alias("rows"), *sketches)
+        .unpivot("rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
+        .select("column_name", F.inline("top").alias("value", "estimated_rows"), "total_rows")
     )
     is_hot = F.col("estimated_rows") >= F.col("total_rows") * REPORTED_SHARE
     return candidates.where(F.col("value").isNotNull() & is_hot)

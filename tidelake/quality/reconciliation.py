@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.functions.bits import bit_at
 from tidelake.functions.money import TOTAL_TYPE, ratio, total
 from tidelake.functions.variants import whole_row_as_json
 from tidelake.ingest.pipes import LOADED, Pipe
@@ -79,19 +80,28 @@ def load_verdicts(history: DataFrame, raw: DataFrame, pipe: Pipe) -> DataFrame:
     logged = entries.groupBy("file_name").agg(
         F.count("*").alias("load_count"), F.max(F.zeroifnull("row_count")).alias("logged_rows")
     )
-    traced = raw.withColumnRenamed("_source_file", "file_name").dropna(subset="file_name")
-    stored = traced.groupBy("file_name").agg(
-        F.count("*").alias("stored_rows"), F.count_distinct("_row_number").alias("stored_positions")
-    )
     surplus = F.col("stored_rows") - F.col("logged_rows")
     verdict = F.when(surplus == 0, "ok").when(surplus < 0, "short").when(surplus > 0, "surplus")
     return (
-        logged.join(stored, "file_name", "full")
+        logged.join(_stored_per_file(raw), "file_name", "full")
         .fillna(0, ["load_count", "stored_rows", "stored_positions"])
         .withColumn("verdict", verdict.otherwise("unlogged"))
     )
 
 
+def _stored_per_file(raw: DataFrame) -> DataFrame:
+    """Each file's rows and distinct positions. Positions are shuffled as bits, 64 to a row."""
+    runs = (
+        raw.dropna(subset="_source_file")
+        .groupBy(F.col("_source_file").alias("file_name"), F.shiftright("_row_number", 6))
+        .agg(F.count("*").alias("rows"), F.bit_or(bit_at(F.col("_row_number"))).alias("positions"))
+    )
+    return runs.groupBy("file_name").agg(
+        F.sum("rows").alias("stored_rows"),
+        F.sum(F.bit_count("positions")).alias("stored_positions"),
+    )
+
+
 def completed_flag_gap(staged_transactions: DataFrame) -> DataFrame:
     """Per day and currency, the revenue left out because its status only cleans to 'completed'."""
     counted, amount = F.col("is_completed"), F.col("amount")

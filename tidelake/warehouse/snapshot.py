@@ -87,7 +87,7 @@ class Snapshot:
         return having_key(self._current(rows), wanted, wanted.columns)
 
     def count_by_folder(self, found: DataFrame) -> dict[Folder, int]:
-        """How many rows from `find` lie in each folder that has any."""
+        """How many rows from `find` lie in each folder. One row per folder is collected."""
         folders = {(folder.write_id, folder.day): folder for folder in self.folders}
         counts = found.groupBy(*PLACE).count().collect()
         return {folders[write_id, day]: count for write_id, day, count in counts}

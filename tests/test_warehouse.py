@@ -87,6 +87,21 @@ def test_exactly_one_of_several_writers_creates_a_file(warehouse, tmp_path):
     assert [file.name for file in (tmp_path / "warehouse").iterdir()] == ["contested"]
 
 
+def test_a_mount_without_hard_links_still_refuses_a_taken_name(warehouse, monkeypatch):
+    monkeypatch.setattr("os.link", Mock(side_effect=PermissionError))
+    path = f"{warehouse.root}/contested"
+    assert [warehouse.files.create_text(path, text) for text in "ab"] == [True, False]
+    assert warehouse.files.read_text(path) == "a"
+
+
+def test_a_warehouse_works_on_another_hadoop_file_system(spark, configure, notes, tmp_path):
+    configure({"fs.viewfs.mounttable.lake.link./data": tmp_path.as_uri()})
+    warehouse = Warehouse(spark, "viewfs://lake/data/my warehouse")
+    warehouse.store(NOTES, notes(**dict.fromkeys("abcdefgh", "01-01")))
+    warehouse.publish(replace_keys(warehouse.snapshot(NOTES), notes(a=None), notes(z=None)))
+    assert keys_of(warehouse.read(NOTES)) == "bcdefghz"
+
+
 def test_a_task_that_dies_while_writing_leaves_no_trace(spark, warehouse):
     def die_once(batches):
         yield from batches

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from contextlib import suppress
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -15,7 +16,8 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._path(root).getFileSystem(settings)
 
     def qualified(self, path: str) -> str:
         """`path` in the absolute form, with its scheme, in which Spark reports files."""
@@ -65,8 +67,10 @@ class Files:
             self._system.delete(pending, False)
 
     def _claim_name(self, pending: JavaObject, name: JavaObject) -> None:
-        """On a mounted disk a rename would replace a rival's file, whereas a hard link fails."""
-        if self._system.getScheme() == "file":
-            os.link(pending.toUri().getPath(), name.toUri().getPath())
-        elif not self._system.rename(pending, name):
+        """On a mounted disk a rename could replace a rival's file, so a hard link comes first."""
+        if self._system.getUri().getScheme() == "file":
+            with suppress(OSError):
+                os.link(pending.toUri().getPath(), name.toUri().getPath())
+                return
+        if self._system.exists(name) or not self._system.rename(pending, name):
             raise OSError(f"could not create {name}")

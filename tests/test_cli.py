@@ -76,7 +76,11 @@ def test_every_report_runs_on_a_warehouse(tidelake, warehouse, odd_extract, tmp_
 
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
-    [(["query", "merge_users"], "needs --extract"), (["ingest", "PIPE"], "there is no pipe PIPE")],
+    [
+        (["query", "merge_users"], "needs --extract"),
+        (["ingest", "PIPE"], "there is no pipe PIPE"),
+        (["status"], "setup makes the raw tables"),
+    ],
 )
 def test_usage_errors_are_explained(tidelake, capsys, arguments, complaint):
     with pytest.raises(SystemExit, match="2"):

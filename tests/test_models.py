@@ -5,8 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from tests.comparing import assert_same_rows, rows_of
-from tests.rows import append_raw, at, event, payment, raw_frame, user
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.rows import append_raw, at, event, payment, raw_frame, user, write_extract
+from tidelake.catalog import QUERIES
+from tidelake.equivalent_sql import sql_for
 from tidelake.models import marts, queries
 from tidelake.models.staging import STAGED_EVENTS, STAGED_TRANSACTIONS, STAGED_USERS
 from tidelake.sources.extract import Extract
@@ -60,6 +62,18 @@ def test_an_invalid_later_version_deletes_only_on_request(warehouse, drop_invali
     assert merge_payments(warehouse, drop_invalid=drop_invalid) == staged
 
 
+@pytest.mark.parametrize(
+    "name", ["merge_stg_events", "merge_stg_transactions", "merge_users", "incremental_run"]
+)
+def test_merges_are_reported_rightly_when_no_stored_row_has_a_load_time(spark, tmp_path, name):
+    def versions(row):
+        return [row(key, _ingested_at=time) for key, time in zip("abb", [None, None, NOW])]
+
+    rows = {"raw_events": event, "raw_transactions": payment, "raw_users": user}
+    folder = write_extract(tmp_path, **{name: versions(row) for name, row in rows.items()})
+    assert_matches_sql(QUERIES[name](spark, folder), sql_for(QUERIES[name]), folder)
+
+
 def test_staged_events_keep_their_properties_and_move_with_their_date(warehouse):
     moved = event("a", received_at=at("02-03"), _ingested_at=at("02-04"), properties='{"n":[1]}')
     for version in (event("a"), moved):

@@ -6,9 +6,20 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.rows import append_raw, at, event, payment, raw_frame, user, write_extract
+from tests.rows import (
+    append_raw,
+    at,
+    event,
+    land,
+    parquet_bytes,
+    payment,
+    raw_frame,
+    user,
+    write_extract,
+)
+from tidelake.ingest.pipes import EVENTS_PIPE
 from tidelake.models.marts import daily_revenue
-from tidelake.models.staging import STAGED_TRANSACTIONS
+from tidelake.models.staging import STAGED_EVENTS, STAGED_TRANSACTIONS
 from tidelake.plans import maintenance, refresh, restate
 from tidelake.plans.catch_up import merge_week_by_week
 from tidelake.plans.drills import CrashingWarehouse, PlannedCrash
@@ -16,6 +27,7 @@ from tidelake.plans.run import CRASHED, DONE, FAILED, STALE, Run, with_retries
 from tidelake.plans.setup import import_tables, set_up
 from tidelake.sources.extract import Extract
 from tidelake.sources.schemas import EVENTS, TRANSACTIONS, USERS
+from tidelake.streaming.ingest import pipe_job
 from tidelake.warehouse import Snapshot, Warehouse, tables
 
 NOW = at("02-01 10:35")
@@ -201,6 +213,27 @@ def test_a_load_may_overtake_a_compaction(shop):
     assert rows_of(shop.raw(EVENTS), "event_id") == [("a",), ("a",), ("b",), ("c",)]
 
 
+def test_merges_and_compactions_beside_a_running_pipe_miss_no_row(shop, landing, tmp_path):
+    def merge():
+        shop.publish(STAGED_EVENTS.catch_up(shop.snapshot(tables.STG_EVENTS), shop, NOW))
+
+    arriving = landing.arriving_files(EVENTS_PIPE.prefix, max_batch_bytes=1)
+    pipe = pipe_job(EVENTS_PIPE).start(shop, arriving, interval="0 seconds")
+    try:
+        for name in "bcdefg":
+            content = parquet_bytes(event_id=["a", name], user_id=["u"] * 2, received_at=[NOW] * 2)
+            upload = land(tmp_path, f"raw/events/.{name}", content)
+            upload.rename(upload.with_name(name))
+            merge()
+            maintenance.compact(shop, tables.RAW_EVENTS)
+        pipe.processAllAvailable()
+    finally:
+        pipe.stop()
+    merge()
+    assert rows_of(shop.read(tables.STG_EVENTS), "event_id") == list(zip("abcdefg"))
+    assert shop.snapshot(tables.RAW_EVENTS).count() == 2 + 6 * 2
+
+
 def test_a_compaction_that_would_change_rows_is_not_published(shop, monkeypatch):
     append_raw(shop, EVENTS, event("b"))
     version, rewrite = shop.version(), Snapshot.rewrite

@@ -13,6 +13,7 @@ from tidelake.plans.refresh import ALL_LAYERS, SELECTABLE
 from tidelake.plans.run import DONE, Run
 from tidelake.session import build_session
 from tidelake.settings import Settings, SettingsError
+from tidelake.warehouse import MissingTable
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -30,6 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = command(Commands(build_session(settings.spark), settings), **options)
     except SettingsError as error:
         parser.error(str(error))
+    except MissingTable as error:
+        parser.error(f"{error}; setup makes the raw tables, and full-refresh the models")
     return _tell_run(result) if isinstance(result, Run) else _tell_report(result, output, rows)
 
 

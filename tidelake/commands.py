@@ -52,18 +52,20 @@ class Commands:
         """Fill the empty raw tables and load history from an extract of another warehouse."""
         origin = Extract(self.spark, extract)
         import_tables(self.warehouse, origin, load_log=origin.table("load_log"))
-        return {"tables": maintenance.table_stats(self.warehouse)}
+        return self.setup()
 
     def ingest(self, pipes: Sequence[str], every: str | None) -> Report:
         """Load the files that have landed, once or for as long as the command runs."""
+        chosen = [self.settings.pipe(name) for name in pipes] or self.settings.pipes
+        set_up(self.warehouse, self.landing, chosen)
         running = {
             pipe: pipe_job(pipe).start(
                 self.warehouse, self.landing.arriving_files(pipe.prefix), interval=every
             )
-            for pipe in [self.settings.pipe(name) for name in pipes] or self.settings.pipes
+            for pipe in chosen
         }
         _wait_for(list(running.values()))
-        landed = monitoring.owned_files(self.landing.listing(), list(running))
+        landed = monitoring.owned_files(self.landing.listing(), chosen)
         return {"pipes": live_status(self.warehouse, running, landed)}
 
     def backfill(self, pipe: str, files: Sequence[str], since_hours: float | None) -> Report:
@@ -110,7 +112,7 @@ class Commands:
 
     def test(self, select: Sequence[str]) -> Run:
         """Test the published models without building anything."""
-        return self._retried(refresh.run_tests, select=select)
+        return refresh.run_tests(self.warehouse, select=select)
 
     def stream(self, jobs: Sequence[str], every: str | None) -> Report:
         """Keep live tables current from the raw layer, once or for as long as the command runs."""

@@ -54,16 +54,17 @@ def backlog(model: StagingModel, raw_layer: RawLayer, mark: datetime | None) ->
     )
 
 
-def merge_actions(before: Snapshot, after: Snapshot, keys: Sequence[str]) -> DataFrame:
+def merge_actions(before: Snapshot, after: Snapshot, since: datetime | None) -> DataFrame:
     """The rows of `after`, each with the `action` of the upsert that led there from `before`.
 
-    Rows at or below the old high-water mark were kept, so only those above it are looked up.
+    Rows ingested by `since` were kept, so only the later ones are looked up.
     """
+    keys = after.table.keys
     stored = before.read().select(*keys, F.lit("updated").alias("action"))
-    merged = look_up(after.read_after(before.mark), stored, keys).fillna({"action": "inserted"})
-    if before.mark is None:
+    merged = look_up(after.read_after(since), stored, keys).fillna({"action": "inserted"})
+    if since is None:
         return merged
-    kept = after.read().where(ingested_by(before.mark))
+    kept = after.read().where(ingested_by(since))
     return kept.withColumn("action", F.lit("kept")).unionByName(merged)
 
 

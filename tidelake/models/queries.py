@@ -62,9 +62,9 @@ def staging_backlog(spark: SparkSession, folder: str, last_run: datetime = LAST_
 
 
 def merge_stg_events(spark: SparkSession, folder: str, last_run: datetime = LAST_RUN) -> DataFrame:
-    """The staged events after upserting what was ingested since `last_run`."""
-    merged = _merged_since(Extract(spark, folder), STAGED_EVENTS, last_run)
-    return merged.select(
+    """The staged events after upserting what lies above the high-water mark of `last_run`."""
+    before, after = _around_merge(Extract(spark, folder), STAGED_EVENTS, last_run)
+    return changes.merge_actions(before, after, before.mark).select(
         "event_id",
         "user_id",
         "event_type",
@@ -81,12 +81,14 @@ def merge_stg_transactions(
     spark: SparkSession, folder: str, last_run: datetime = LAST_RUN
 ) -> DataFrame:
     """The staged payments after upserting what was ingested since `last_run`."""
-    return _merged_since(Extract(spark, folder), STAGED_TRANSACTIONS, last_run)
+    before, after = _around_merge(Extract(spark, folder), STAGED_TRANSACTIONS, last_run)
+    return changes.merge_actions(before, after, last_run)
 
 
 def merge_users(spark: SparkSession, folder: str, last_run: datetime = LAST_RUN) -> DataFrame:
     """The current users after upserting the account versions ingested since `last_run`."""
-    return _merged_since(Extract(spark, folder), STAGED_USERS, last_run)
+    before, after = _around_merge(Extract(spark, folder), STAGED_USERS, last_run)
+    return changes.merge_actions(before, after, last_run)
 
 
 def merge_drop_invalid(
@@ -125,8 +127,11 @@ def _staged_until(
     return warehouse.snapshot(model.table)
 
 
-def _merged_since(extract: Extract, model: StagingModel, last_run: datetime) -> DataFrame:
+def _around_merge(
+    extract: Extract, model: StagingModel, last_run: datetime
+) -> tuple[Snapshot, Snapshot]:
+    """The published table as `last_run` left it, and as the next merge leaves it."""
     warehouse = Warehouse.scratch(extract.spark)
     before = _staged_until(warehouse, extract, model, last_run)
     warehouse.publish(model.catch_up(before, extract, AS_OF))
-    return changes.merge_actions(before, warehouse.snapshot(model.table), model.keys)
+    return before, warehouse.snapshot(model.table)

@@ -148,7 +148,7 @@ def incremental_report(run: Run, raw_layer: RawLayer | None = None) -> DataFrame
 
     def line(model: StagingModel) -> tuple:
         before = warehouse.snapshot(model.table, run.first_version)
-        increment = model.valid(raw_layer.raw(model.source, after=before.mark))
+        increment = model.valid(raw_layer.raw(model.source, after=before.filled_until))
         size = increment.agg(*increment_size(model.keys)).first() if run.outcome == DONE else (0, 0)
         counts = MergeCounts(before.count(), warehouse.snapshot(model.table).count(), *size)
         return (

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tidelake.functions.times import utc_now
 from tidelake.quality.rules import Finding, errors_for, evaluate, warnings_for
 from tidelake.session import in_parallel, small_frame
-from tidelake.warehouse import Snapshot, Warehouse
+from tidelake.warehouse import MissingTable, Snapshot, Warehouse
 from tidelake.warehouse.tables import RUN_STEPS, TEST_RESULTS, Table
 
 logger = logging.getLogger(__name__)
@@ -138,6 +138,8 @@ def with_retries[Result](
     for _ in range(retries):
         try:
             return attempt()
+        except MissingTable:
+            raise
         except Exception as error:
             logger.warning("retrying in %s s after: %s", delay_seconds, error)
             time.sleep(delay_seconds)

@@ -33,10 +33,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_settings(cores: int) -> dict[str, str]:
-    """Settings for one machine, where listing a folder is cheaper than a job that lists it."""
+    """Settings for one machine, where small tasks are cheap and listing folders needs no job."""
     return {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -74,14 +73,10 @@ class StreamJob:
             for table in map(RAW_TABLES.get, self.sources)
         ]
         if any(then.revision != now.revision for then, now in spans):
-            batch = self.prepare(*[_loaded_between(then, now) for then, now in spans])
+            batch = self.prepare(*[now.read_after(then.filled_until) for then, now in spans])
             warehouse.publish_with_retry(partial(self.apply, warehouse, batch), (name, newest))
 
 
-def _loaded_between(then: Snapshot, now: Snapshot) -> DataFrame:
-    return now.read() if then.is_empty else now.read_after(then.mark or datetime.min)
-
-
 def _checkpoint_of(warehouse: Warehouse, name: str) -> str:
     return f"{warehouse.root}/_streams/{name}"
 

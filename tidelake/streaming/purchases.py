@@ -38,14 +38,14 @@ def _purchases_and_sales(raw_events: DataFrame, raw_transactions: DataFrame) ->
     )
 
 
-def _update_matches(warehouse: Warehouse, batch: DataFrame) -> list[Snapshot]:
+def _update_matches(warehouse: Warehouse, arrived: DataFrame) -> list[Snapshot]:
     """Match anew the batch's purchases, and the stored ones of its buyers around its dates.
 
     The payment window may cross midnight. So a new sale can settle a purchase of the day before,
     and a purchase can be settled by a sale of the day after.
     """
     matches = warehouse.snapshot(PURCHASE_MATCHES)
-    with cached(batch):
+    with cached(arrived.distinct()) as batch:
         purchase_days = _shifted(dates_in(batch, "time"), -1, 0)
         new_sales = batch.dropna(subset="txn_id").drop("event_id")
         sales = warehouse.snapshot(MATCHABLE_SALES).append(new_sales)

@@ -1,6 +1,6 @@
 """Stored tables: plain Parquet folders that become visible in one atomic step."""
 
-from tidelake.warehouse.snapshot import Snapshot
+from tidelake.warehouse.snapshot import MissingTable, Snapshot
 from tidelake.warehouse.store import ConcurrentChange, Warehouse
 
-__all__ = ["ConcurrentChange", "Snapshot", "Warehouse"]
+__all__ = ["ConcurrentChange", "MissingTable", "Snapshot", "Warehouse"]

@@ -57,8 +57,8 @@ def write_path(location: str, write_id: str) -> str:
 
 def lies_in(folders: Iterable[Folder]) -> Column:
     """True for rows whose `PLACE` is one of `folders`. A scan decides this folder by folder."""
-    places = sorted(f"{folder.write_id}{folder.day or ''}" for folder in folders)
-    return F.concat_ws("", *PLACE).isin(places)
+    places = ", ".join(sorted(f"'{folder.write_id}{folder.day or ''}'" for folder in folders))
+    return F.expr(f"concat_ws('', {WRITE_ID}, {FOLDER_DAY}) IN ({places})")
 
 
 def write_folders(rows: DataFrame, table: Table, location: str) -> frozenset[Folder]:

@@ -30,6 +30,10 @@ SIFT_ROWS_SETTING = "spark.tidelake.siftFromRows"
 DEFAULT_SIFT_ROWS = 10_000_000
 
 
+class MissingTable(LookupError):
+    """A table was read before any job had created it."""
+
+
 @dataclass(frozen=True, eq=False)
 class Snapshot:
     """A table as it was published, or a draft of its next state.
@@ -63,6 +67,11 @@ class Snapshot:
         """The high-water mark: the greatest `_ingested_at` that was written. No data is read."""
         return max((folder.mark for folder in self.folders if folder.mark), default=None)
 
+    @property
+    def filled_until(self) -> datetime | None:
+        """Like `mark`, but a table whose rows all lack a load time is not taken for empty."""
+        return None if self.is_empty else self.mark or datetime.min
+
     def read(self) -> DataFrame:
         """The table's rows."""
         return self._current(self._scan).select(*self.schema.names)
@@ -166,7 +175,7 @@ class Snapshot:
     def _scan(self) -> DataFrame:
         """Every stored row with its `PLACE`. Folders never change, so they are listed only once."""
         if not self.exists:
-            raise LookupError(f"{self.table} has not been created")
+            raise MissingTable(f"{self.table} has not been created")
         column = self.table.partition_column
         fields = [*self.schema, StructField(WRITE_ID, StringType())]
         if column not in (None, *self.schema.names):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from contextlib import redirect_stdout
 from io import StringIO
@@ -47,6 +48,21 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
         assert_same_rows(rows_of(result), expected.fetchall())
 
 
+def canonical_json(text: str | None) -> str | None:
+    """Compact, key-sorted JSON; `None` for JSON that is null, broken or repeats a key."""
+
+    def without_repeats(members: list[tuple]) -> dict:
+        if len(dict(members)) < len(members):
+            raise ValueError("a key is repeated")
+        return dict(sorted(members))
+
+    try:
+        value = json.loads(text or "", object_pairs_hook=without_repeats)
+    except ValueError:
+        return None
+    return None if value is None else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; once `frame` has been collected, as adaptive execution finally ran it."""
     with redirect_stdout(StringIO()) as printed:

@@ -11,9 +11,6 @@ from tidelake.session import build_session, local_settings
 from tidelake.sources.landing import LandingArea
 from tidelake.warehouse import Warehouse
 
-# Tables this small are done before the optimising compiler would pay off.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,7 +20,6 @@ def spark(tmp_path_factory):
             **local_settings(8),
             "spark.master": "local[8, 2]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.maxMetadataStringLength": "1000",

@@ -25,7 +25,8 @@ def linked_groups(raw_users: DataFrame, raw_events: DataFrame) -> DataFrame:
 
 def _stars(holders: DataFrame) -> DataFrame:
     """Link the users of each `shared` value to the least of them: one link each, no pairs."""
-    holders = holders.where(F.col("shared") != "")
+    # Spark would add the null test to one use of `holders` only, and then scan their source twice.
+    holders = holders.where((F.col("shared") != "") & F.col("user_id").isNotNull())
     values = holders.groupBy("shared").agg(
         F.min("user_id").alias("hub"), F.count("*").alias("users")
     )

@@ -63,11 +63,15 @@ def overlong_values(rows: DataFrame, max_lengths: Mapping[str, int]) -> DataFram
     return _with_verdict(summary_rows(rows, "column_name", figures))
 
 
-def value_counts(rows: DataFrame, column: str) -> DataFrame:
-    """How often each non-null value of `column` occurs, and whether it is an accepted one."""
-    values = rows.select(F.lit(column).alias("column_name"), F.col(column).alias("value"))
+def value_counts(rows: DataFrame, *columns: str) -> DataFrame:
+    """How often each non-null value of the `columns` occurs, and whether it is an accepted one."""
+    values = rows.unpivot([], list(columns), "column_name", "value")
     counts = values.dropna().groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
-    return counts.withColumn("accepted", F.col("value").isin(*ACCEPTED_VALUES[column]))
+    verdicts = [
+        F.when(F.col("column_name") == name, F.col("value").isin(*ACCEPTED_VALUES[name]))
+        for name in columns
+    ]
+    return counts.withColumn("accepted", F.coalesce(*verdicts))
 
 
 def unknown_users(rows: DataFrame, time: str, raw_users: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from tidelake.ingest.pipes import EVENTS_PIPE
 from tidelake.models.inputs import Inputs
 from tidelake.models.marts import user_dimension
 from tidelake.models.staging import STAGED_EVENTS, STAGED_TRANSACTIONS
-from tidelake.operators.joins import union_all
 from tidelake.operators.summaries import by_table
 from tidelake.quality import checks, profiles, reconciliation
 from tidelake.sources.extract import AS_OF
@@ -62,8 +61,8 @@ def check_accepted_values(spark: SparkSession, folder: str, now: datetime = AS_O
     inputs = Inputs(spark, folder)
     staged = inputs.transactions()
     users = user_dimension(inputs.raw(USERS), staged, now)
-    checked = {"status": staged, "amount_tier": staged, "user_tier": users}
-    return union_all(checks.value_counts(rows, column) for column, rows in checked.items())
+    of_payments = checks.value_counts(staged, "status", "amount_tier")
+    return of_payments.unionByName(checks.value_counts(users, "user_tier"))
 
 
 def check_relationship(spark: SparkSession, folder: str) -> DataFrame:

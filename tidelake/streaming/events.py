@@ -57,5 +57,5 @@ def _append_unseen(counted: Snapshot, events: DataFrame) -> Snapshot:
     if counted.is_empty:
         return counted.append(events)
     with cached(events):
-        seen = counted.on_dates(dates_in(events, "window_start")).find(events)
+        seen = counted.on_dates(dates_in(events, "window_start")).read_for(events)
         return counted.append(lacking_key(events, seen, events.columns))

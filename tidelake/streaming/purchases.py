@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.models.staging import STAGED_EVENTS, STAGED_TRANSACTIONS, sales_among
-from tidelake.operators.joins import having_key, union_all
+from tidelake.operators.joins import union_all
 from tidelake.operators.timeline import as_of_join, find_hot_keys
 from tidelake.session import cached
 from tidelake.sources.schemas import EVENTS, TRANSACTIONS
@@ -53,17 +53,18 @@ def _update_matches(warehouse: Warehouse, arrived: DataFrame) -> list[Snapshot]:
         purchases = batch.dropna(subset="event_id").drop("txn_id")
         nearby = matches.on_dates(purchase_days)
         if not nearby.is_empty:
-            purchases = purchases.unionByName(_reopened(nearby.read(), purchase_days, new_sales))
-        matched = _first_payments(purchases, sales.on_dates(_shifted(purchase_days, 0, 1)).read())
+            purchases = purchases.unionByName(_reopened(nearby, purchase_days, new_sales))
+        settling = sales.on_dates(_shifted(purchase_days, 0, 1))
+        matched = _first_payments(purchases, settling.read_for(purchases.select("user_id")))
         keys = purchases.withColumnRenamed("time", "received_at")
         return [sales, replace_keys(matches, keys, matched, within=nearby)]
 
 
-def _reopened(matches: DataFrame, days: set[date], new_sales: DataFrame) -> DataFrame:
+def _reopened(matches: Snapshot, days: set[date], new_sales: DataFrame) -> DataFrame:
     """The stored purchases of those `days` whose user has a new sale."""
-    recent = matches.where(F.to_date("received_at").isin(sorted(days)))
-    stored = recent.select("user_id", F.col("received_at").alias("time"), "event_id")
-    return having_key(stored, new_sales.select("user_id").distinct(), ["user_id"])
+    of_buyers = matches.find(new_sales.select("user_id"))
+    recent = of_buyers.where(F.to_date("received_at").isin(sorted(days)))
+    return recent.select("user_id", F.col("received_at").alias("time"), "event_id")
 
 
 def _first_payments(purchases: DataFrame, sales: DataFrame) -> DataFrame:

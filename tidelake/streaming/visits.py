@@ -47,7 +47,7 @@ def _update_visits(warehouse: Warehouse, events: DataFrame) -> list[Snapshot]:
             return []
         first_day = USER_VISITS.partitioning.first_day((earliest - IDLE_LIMIT).date())
         recent = visits.only(folder for folder in visits.folders if folder.day >= first_day)
-        reached = _within_reach(recent.read(), pieces)
+        reached = _within_reach(recent.read_for(pieces.select("user_id")), pieces)
         return [replace_keys(visits, reached, _joined(pieces.unionByName(reached)), within=recent)]
 
 

@@ -87,13 +87,14 @@ class Snapshot:
         newer = self.only(folder for folder in self.folders if folder.mark and folder.mark > mark)
         return newer.read().where(ingested_after(mark))
 
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows that a join with `wanted` needs, and in a large table few others."""
+        return self._sifted(wanted).select(*self.schema.names)
+
     def find(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of `wanted` in all its columns, each with its `PLACE`."""
-        rows, wanted = self._scan, wanted.distinct()
-        threshold = int(self.spark.conf.get(SIFT_ROWS_SETTING, str(DEFAULT_SIFT_ROWS)))
-        if sum(folder.rows for folder in self.folders) >= threshold:
-            rows = sifted(rows, wanted, wanted.columns)
-        return having_key(self._current(rows), wanted, wanted.columns)
+        wanted = wanted.distinct()
+        return having_key(self._sifted(wanted), wanted, wanted.columns)
 
     def count_by_folder(self, found: DataFrame) -> dict[Folder, int]:
         """How many rows from `find` lie in each folder. One row per folder is collected."""
@@ -187,6 +188,12 @@ class Snapshot:
         day = F.col(column) if column else F.lit(None).cast("date")
         return reader.parquet(*paths).withColumn(FOLDER_DAY, day)
 
+    def _sifted(self, wanted: DataFrame) -> DataFrame:
+        threshold = int(self.spark.conf.get(SIFT_ROWS_SETTING, str(DEFAULT_SIFT_ROWS)))
+        if sum(folder.rows for folder in self.folders) < threshold:
+            return self._current(self._scan)
+        return self._current(sifted(self._scan, wanted, wanted.columns))
+
     def _current(self, rows: DataFrame) -> DataFrame:
         """Stored `rows` less the superseded ones. Only folders that have any go through a join."""
         listed = [folder for folder in self.folders if folder.superseded]

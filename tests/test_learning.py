@@ -12,7 +12,7 @@ import pytest
 from tests.comparing import rows_of
 from tests.rows import at, payment, read_rows, write_extract
 from tidelake.learning import queries
-from tidelake.learning.logistic import INTERCEPT, LogisticModel
+from tidelake.learning.logistic import INTERCEPT, LogisticModel, bucket_of
 from tidelake.learning.queries import FORECAST_FROM, HOLD_OUT_FROM
 from tidelake.session import small_frame
 
@@ -59,11 +59,46 @@ def test_logistic_regression_recovers_planted_weights_and_survives_storage(spark
         rows.append((size, kind, random.random() < odds / (1 + odds)))
     examples = small_frame(spark, rows, "size double, kind string, failed boolean")
     model = LogisticModel.fit(examples, "failed", ["size"], ["kind"])
-    planted = {INTERCEPT: -1, ("size", None): 0.8, ("kind", "risky"): 1.5}
+    planted = {INTERCEPT: -1, ("size", None): 0.8, ("kind", bucket_of("risky")): 1.5}
     assert model.weights == pytest.approx(planted, abs=0.1)
     assert LogisticModel.from_table(model.to_table(spark)) == model
 
 
+def test_a_rare_category_gets_a_weight_of_its_own(spark):
+    rows = [("rare", True)] * 40 + [("usual", number % 10 == 0) for number in range(20_000)]
+    examples = small_frame(spark, rows, "kind string, failed boolean")
+    weights = LogisticModel.fit(examples, "failed", [], ["kind"]).weights
+    assert weights["kind", bucket_of("rare")] > weights["kind", bucket_of("usual")] + 2
+
+
+def test_no_amount_is_clipped(spark, tmp_path):
+    earlier = {"created_at": at("01-01")}
+    rows = [payment(f"small {number}", "1", **earlier) for number in range(20)]
+    rows += [payment(f"large {number}", "50", status="failed", **earlier) for number in range(20)]
+    rows += [payment("small, yet failed", "1", status="failed", **earlier)]
+    rows += [payment("large, yet fine", "5000000", **earlier)]
+    folder = write_extract(tmp_path, raw_transactions=[*rows, payment("a", "2e6"), payment("b", "3e6")])
+    lower, higher = rows_of(queries.payment_failure_risk(spark, folder), "failure_probability")
+    assert lower < higher
+
+
+def test_a_sale_of_long_ago_moves_the_forecast(spark, tmp_path):
+    daily = [payment("t", created_at=FORECAST_FROM - timedelta(age)) for age in range(1, 120)]
+    forecasts = [
+        queries.revenue_forecast(spark, write_extract(tmp_path / name, raw_transactions=rows))
+        for name, rows in {"plain": daily, "one more": [*daily, daily[-1]]}.items()
+    ]
+    plain, moved = [[value for (value,) in rows_of(rows, "forecast_revenue")] for rows in forecasts]
+    assert plain == pytest.approx([10] * 14)
+    assert moved[-1] > 10.1
+
+
+def test_segments_that_do_not_settle_are_not_returned(spark, odd_extract, monkeypatch):
+    monkeypatch.setattr("tidelake.learning.segments.MAX_PASSES", 0)
+    with pytest.raises(RuntimeError, match="not settled"):
+        queries.user_segments(spark, odd_extract)
+
+
 def test_segments_are_settled_and_tighter_than_value_quartiles(spark, large_extract, sales):
     users = queries.user_segments(spark, large_extract).toPandas().set_index("user_id").sort_index()
     value = users.lifetime_value.astype(float)

@@ -12,9 +12,6 @@ from tidelake.models.staging import STAGED_TRANSACTIONS, clean_transactions
 METADATA_KEYS = ("method", "channel", "attempt")
 CATEGORIES = ("currency", "txn_type", *METADATA_KEYS)
 
-# Larger amounts count as this one, so that a mistyped amount cannot bend the fit.
-LARGEST_AMOUNT = 1_000_000
-
 
 def labelled_payments(raw: DataFrame) -> DataFrame:
     """One row per payment: its features, and whether any of its versions `failed`.
@@ -30,7 +27,7 @@ def labelled_payments(raw: DataFrame) -> DataFrame:
         F.bool_or(F.col("status").eqNullSafe("failed")).alias("failed"),
         F.max(F.struct("amount", *CATEGORIES)).alias("features"),
     )
-    log_amount = F.log1p(F.least("features.amount", F.lit(LARGEST_AMOUNT))).alias("log_amount")
+    log_amount = F.log1p("features.amount").alias("log_amount")
     return payments.select("txn_id", "created_at", "failed", "features.*", log_amount)
 
 

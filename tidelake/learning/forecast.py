@@ -2,61 +2,64 @@
 
 The pattern is learned from order counts over all currencies, since one currency's weekdays are too
 noisy. The typical day is a median, which a single huge order does not move, and which is zero for
-a currency that rarely sells.
+a currency that rarely sells. Both use all of history, with recent days counting for more.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelake.functions.money import or_zero, total
+from tidelake.functions.money import or_zero, ratio, total
 from tidelake.session import checkpointed
 
 HORIZON_DAYS = 14
-HISTORY_DAYS = 56
+
+# A day of this age counts a quarter as much as the latest one. No day ever stops counting.
+FADING_DAYS = 56
 
 
 def forecast_revenue(sales: DataFrame, first_day: date) -> DataFrame:
     """Per currency and day from `first_day`: actual revenue, last week's, and the forecast."""
     days = _calendar(sales, first_day)
     is_history = F.col("txn_date") < first_day
-    # Days before the shop's first sale are not quiet days.
-    opened_on = days.agg(F.min("first_sale_date")).scalar()
-    history = days.where(is_history & (F.col("txn_date") >= opened_on))
+    age = F.datediff(F.lit(first_day), "txn_date") - 1
+    # Decimal weights add up to the same in any order.
+    weight = F.pow(1 + age / FADING_DAYS, -2).cast("decimal(15,14)")
+    history = days.where(is_history).withColumn("weight", weight)
 
-    orders_per_day = F.sum("orders") / F.count_distinct("txn_date")
-    pattern = history.groupBy("weekday").agg(orders_per_day.alias("weekday_weight"))
-    unseasoned = F.try_divide(F.col("revenue").cast("double"), F.col("weekday_weight"))
-    levels = (
-        history.join(pattern, "weekday")
-        .groupBy("currency")
-        .agg(F.median(unseasoned).alias("level"), F.avg("weekday_weight").alias("usual_weight"))
-    )
+    orders_per_day = ratio(F.sum(F.col("weight") * F.col("orders")), F.sum("weight"))
+    pattern = checkpointed(history.groupBy("weekday").agg(orders_per_day.alias("weekday_orders")))
+    unseasoned = ratio(F.col("revenue"), F.col("weekday_orders")).alias("value")
+    levels = _weighted_medians(history.join(pattern, "weekday").select("*", unseasoned))
     last_week = days.where(is_history & (F.col("txn_date") >= first_day - timedelta(weeks=1)))
     naive = last_week.select("currency", "weekday", F.col("revenue").alias("naive_revenue"))
 
-    forecast = F.coalesce(F.col("level") * F.coalesce("weekday_weight", "usual_weight"), F.lit(0.0))
-    ahead = days.where(~is_history).join(naive, ["currency", "weekday"]).join(levels, "currency")
-    return ahead.join(pattern, "weekday", "left").select(
-        "currency",
-        "txn_date",
-        F.col("revenue").alias("actual_revenue"),
-        "naive_revenue",
-        forecast.alias("forecast_revenue"),
+    orders = F.coalesce("weekday_orders", pattern.agg(F.median("weekday_orders")).scalar())
+    ahead = days.where(~is_history).join(naive, ["currency", "weekday"], "left")
+    return (
+        ahead.join(levels, "currency")
+        .join(pattern, "weekday", "left")
+        .select(
+            "currency",
+            "txn_date",
+            F.col("revenue").alias("actual_revenue"),
+            or_zero("naive_revenue").alias("naive_revenue"),
+            (F.col("level") * orders).alias("forecast_revenue"),
+        )
     )
 
 
 def _calendar(sales: DataFrame, first_day: date) -> DataFrame:
-    """Orders and revenue of every currency with history, on each day of history and horizon."""
+    """Orders and revenue of every currency with history, on each day since the shop's first sale."""
     figures = [F.count("*").alias("orders"), total("amount").alias("revenue")]
     daily = checkpointed(sales.groupBy("currency", "txn_date").agg(*figures))
-    start, end = first_day - timedelta(HISTORY_DAYS), first_day + timedelta(HORIZON_DAYS - 1)
+    last_day = F.lit(first_day + timedelta(HORIZON_DAYS - 1))
     grid = (
-        daily.groupBy("currency")
-        .agg(F.min("txn_date").alias("first_sale_date"))
-        .where(F.col("first_sale_date") < first_day)
-        .withColumn("txn_date", F.explode(F.sequence(F.lit(start), F.lit(end))))
+        daily.where(F.col("txn_date") < first_day)
+        .select("currency", daily.agg(F.min("txn_date")).scalar().alias("opened_on"))
+        .distinct()
+        .select("currency", F.explode(F.sequence("opened_on", last_day)).alias("txn_date"))
     )
     return grid.join(daily, ["currency", "txn_date"], "left").withColumns(
         {
@@ -65,3 +68,12 @@ def _calendar(sales: DataFrame, first_day: date) -> DataFrame:
             "weekday": F.weekday("txn_date"),
         }
     )
+
+
+def _weighted_medians(days: DataFrame) -> DataFrame:
+    """Each currency's `level`: the least `value` that, with all lower ones, has half the weight."""
+    currency = Window.partitionBy("currency")
+    so_far = F.sum("weight").over(currency.orderBy("value"))
+    is_upper = (2 * so_far >= F.sum("weight").over(currency)).alias("is_upper")
+    upper = days.dropna(subset="value").select("currency", "value", is_upper).where("is_upper")
+    return upper.groupBy("currency").agg(F.min("value").alias("level"))

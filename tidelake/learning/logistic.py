@@ -7,6 +7,7 @@ floating-point sums leaves in them, and stored as rows. Scoring is a plain colum
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 
 from tidelake.session import cached, small_frame
 
-# A numeric feature (name, None), one category of a feature (name, value), or the intercept.
-Term = tuple[str | None, str | None]
+# A numeric feature (name, None), a bucket of a feature's categories (name, number), or the intercept.
+Term = tuple[str | None, int | None]
 INTERCEPT: Term = (None, None)
 
-# Only a category with this share of the examples gets a weight, so a feature has at most 200.
-MIN_CATEGORY_SHARE = 0.005
+# Categories are hashed into this many buckets per feature, so that a model stays small however many
+# there are. None is dropped: the ridge term keeps the weight of a rare one near zero.
+CATEGORY_BUCKETS = 512
 
 # The pull of the weights towards zero. It is divided by the number of examples, and fades.
 RIDGE_STRENGTH = 10.0
@@ -49,7 +51,7 @@ class LogisticModel:
             size, positives = rows.agg(F.count("*"), F.count_if(label)).first()
             if positives in (0, size):
                 return cls({INTERCEPT: math.log((positives + 1) / (size - positives + 1))})
-            terms = [(name, None) for name in numbers] + _common_categories(rows, categories, size)
+            terms = [(name, None) for name in numbers] + _buckets_in_use(rows, categories)
             training = rows.select(
                 F.col(label).cast("double").alias("label"),
                 array_to_vector(F.array(*map(_value_of, terms))).alias("features"),
@@ -61,11 +63,11 @@ class LogisticModel:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> LogisticModel:
-        return cls({(row.feature, row.category): row.weight for row in table.collect()})
+        return cls({(row.feature, row.bucket): row.weight for row in table.collect()})
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         lines = [(*term, weight) for term, weight in self.weights.items()]
-        return small_frame(spark, lines, "feature string, category string, weight double")
+        return small_frame(spark, lines, "feature string, bucket int, weight double")
 
     def probability(self) -> Column:
         """The predicted probability for rows that have the model's features."""
@@ -75,18 +77,25 @@ class LogisticModel:
         return 1 / (1 + F.exp(-bounded))
 
 
+def bucket_of(category: str) -> int:
+    """The bucket whose weight applies to `category`."""
+    return zlib.crc32(category.encode()) % CATEGORY_BUCKETS
+
+
+def _bucket(column: str) -> Column:
+    return F.crc32(column) % CATEGORY_BUCKETS
+
+
 def _value_of(term: Term) -> Column:
-    feature, category = term
+    feature, bucket = term
     if feature is None:
         return F.lit(1.0)
-    value = F.col(feature) if category is None else F.col(feature).eqNullSafe(category)
+    value = F.col(feature) if bucket is None else _bucket(feature) == bucket
     return F.coalesce(value.cast("double"), F.lit(0.0))
 
 
-def _common_categories(rows: DataFrame, features: Sequence[str], size: int) -> list[Term]:
+def _buckets_in_use(rows: DataFrame, features: Sequence[str]) -> list[Term]:
     if not features:
         return []
     values = rows.unpivot([], list(features), "feature", "category").dropna()
-    counts = values.groupBy("feature", "category").count()
-    common = counts.where(F.col("count") >= size * MIN_CATEGORY_SHARE)
-    return sorted((row.feature, row.category) for row in common.collect())
+    return sorted(map(tuple, values.select("feature", _bucket("category")).distinct().collect()))

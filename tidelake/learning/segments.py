@@ -99,9 +99,9 @@ def _settle(points: DataFrame, centres: list[Point]) -> tuple[list[Point], dict[
         regrouped = _clusters(points, moved, centres)
         switched = sum(cluster.switched for cluster in regrouped.values())
         if outlier is None and switched <= tolerated:
-            break
+            return centres, clusters
         centres, clusters = moved, regrouped
-    return centres, clusters
+    raise RuntimeError(f"the segments have not settled after {MAX_PASSES} passes")
 
 
 def _clusters(

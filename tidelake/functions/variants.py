@@ -1,20 +1,41 @@
 """Semi-structured values: parsing them and reading their top-level keys."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, VariantType
 
+_END_MARKER = uuid.uuid4().hex
+
+_JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def parse_json(text: Column) -> Column:
     """Parse JSON text into a variant; broken JSON and repeated keys give null.
 
-    Spark stops reading after the first value, so it would accept `{"a":1}garbage`. Parsed inside
-    an envelope, whatever trails the value breaks the envelope.
+    Spark stops reading after the first value, so it would accept `{"a":1}garbage`. The text is
+    therefore parsed as the first item of a list, before a random marker that no text can supply.
+    The marker comes second only if the text is exactly one value.
     """
-    enveloped = F.concat(F.lit('[[{"v":'), text, F.lit("}]]"))
-    return F.try_variant_get(F.try_parse_json(enveloped), "$[0][0].v", "variant")
+
+    def sole_value(items: Column) -> Column:
+        is_whole = F.try_variant_get(items, "$[1]", "string") == _END_MARKER
+        return F.when(is_whole, F.try_variant_get(items, "$[0]", "variant"))
+
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
+    return F.transform(F.array(listed), sole_value)[0]
+
+
+def nested_as_json(value: Column) -> Column:
+    """A struct, list or map as JSON text, with times in UTC. A repeated key stays repeated."""
+    return F.to_json(value, _JSON_OPTIONS)
 
 
 def as_variant(rows: DataFrame, column: str) -> Column:
@@ -48,7 +69,7 @@ def whole_number_field(value: Column, key: str) -> Column:
 
 def whole_row_as_json(columns: Sequence[str]) -> Column:
     """`columns` as one JSON object, with times at full precision."""
-    return F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return F.to_json(F.struct(*columns), {**_JSON_OPTIONS, "ignoreNullFields": "true"})
 
 
 def computed_once(column: str) -> Column:

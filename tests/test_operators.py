@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tidelake.operators.components import connected_components
-from tidelake.operators.joins import having_key, lacking_key, look_up, sifted
+from tidelake.operators.joins import (
+    BROADCAST_BYTES_SETTING,
+    having_key,
+    lacking_key,
+    look_up,
+    lookup_side,
+)
 from tidelake.operators.percentiles import exact_percentiles
 from tidelake.operators.ranking import latest_per_key
 from tidelake.operators.timeline import (
@@ -55,12 +61,11 @@ def test_a_lookup_against_an_aggregate_splits_a_hot_key(spark, configure):
     assert "skew=true" in plan_of(totals)
 
 
-def test_a_crowded_sieve_keeps_every_wanted_row_and_few_others(spark, monkeypatch):
-    monkeypatch.setattr("tidelake.operators.joins.SIEVE_WORDS", 1024)
-    rows = spark.range(100_000).withColumn("key", F.expr("nullif(string(id), '0')"))
-    passed = sifted(rows, rows.where("id < 12000"), ["key"])
-    assert passed.where("id < 12000").count() == 12_000
-    assert passed.where("id >= 12000").count() < 0.12 * 88_000
+@pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (11, False)])
+def test_a_lookup_side_is_broadcast_only_within_the_limit(spark, configure, size, is_broadcast):
+    configure({BROADCAST_BYTES_SETTING: "320", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = having_key(spark.range(100), lookup_side(spark.range(size)), ["id"])
+    assert ("Broadcast" in plan_of(joined), joined.count()) == (is_broadcast, size)
 
 
 def test_the_latest_row_ranks_nulls_lowest_and_is_chosen_before_the_shuffle(spark):

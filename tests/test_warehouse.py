@@ -1,9 +1,12 @@
 """Publishing tables: what readers see, what collides, and what a change rewrites."""
 
+import shutil
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from random import Random
 from string import ascii_letters, ascii_lowercase
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
@@ -11,11 +14,11 @@ from pyspark import TaskContext
 
 from tests.comparing import plan_of, rows_of
 from tests.rows import at
-from tidelake.plans.maintenance import compact, unused_writes
+from tidelake.plans.maintenance import compact, unused_files
 from tidelake.session import shared_folder, small_frame
 from tidelake.warehouse import ConcurrentChange, Warehouse
-from tidelake.warehouse.merge import REWRITE_SHARE, merge_latest, merge_totals, replace_keys
-from tidelake.warehouse.snapshot import SIFT_ROWS_SETTING
+from tidelake.warehouse.files import Files, NameInDispute
+from tidelake.warehouse.merge import merge_latest, merge_totals, replace_keys
 from tidelake.warehouse.tables import Partitioning, Table
 
 NOTES = Table("staging", "notes", Partitioning("day", "time"), keys=("key",))
@@ -94,6 +97,51 @@ def test_a_mount_without_hard_links_still_refuses_a_taken_name(warehouse, monkey
     assert warehouse.files.read_text(path) == "a"
 
 
+class ObjectStore(Files):
+    """Stands in for a store whose rename is a slow copy that overwrites its target."""
+
+    def __init__(self, warehouse):
+        super().__init__(warehouse.spark, warehouse.root)
+        self.scheme = "s3a"
+
+    def rename(self, path, new_path):
+        time.sleep(0.2)
+        return bool(shutil.move(path.removeprefix("file:"), new_path.removeprefix("file:")))
+
+
+def test_rival_applications_on_an_object_store_lose_no_commit(warehouse, notes):
+    start = Barrier(4)
+
+    def commit(key):
+        own = Warehouse(warehouse.spark, warehouse.root)
+        own.files = ObjectStore(own)
+        draft = own.snapshot(LOG).append(notes(**{key: "01-01"}))
+        start.wait()
+        own.publish(draft)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(commit, "abcd"))
+    assert (keys_of(warehouse.read(LOG)), warehouse.version()) == ("abcd", 4)
+
+
+def test_a_claim_left_by_a_dead_writer_is_refused_openly(warehouse, monkeypatch):
+    monkeypatch.setattr("tidelake.warehouse.files.CLAIM_PATIENCE_SECONDS", 0)
+    store = ObjectStore(warehouse)
+    store.write(f"{warehouse.root}/_claims/contested.dead.pending", b"")
+    with pytest.raises(NameInDispute, match="_claims/contested"):
+        store.create_text(f"{warehouse.root}/contested", "mine")
+    assert not store.exists(f"{warehouse.root}/contested")
+
+
+def test_a_commit_writes_the_file_lists_of_its_own_tables_only(warehouse, notes, tmp_path):
+    warehouse.store(NOTES, notes(a="01-01"))
+    earlier = set(tmp_path.rglob("*.json"))
+    warehouse.store(LOG, notes(b="01-01"))
+    (file,) = warehouse.snapshot(NOTES).files
+    written = set(tmp_path.rglob("*.json")) - earlier
+    assert [file.path in path.read_text() for path in written] == [False, False]
+
+
 def test_a_warehouse_works_on_another_hadoop_file_system(spark, configure, notes, tmp_path):
     configure({"fs.viewfs.mounttable.lake.link./data": tmp_path.as_uri()})
     warehouse = Warehouse(spark, "viewfs://lake/data/my warehouse")
@@ -110,7 +158,7 @@ def test_a_task_that_dies_while_writing_leaves_no_trace(spark, warehouse):
 
     rows = spark.range(50_000, numPartitions=2).mapInArrow(die_once, "id bigint")
     draft = warehouse.snapshot(Table("staging", "numbers")).append(rows)
-    assert [folder.rows for folder in draft.folders] == [draft.count()] == [50_000]
+    assert draft.count() == draft.read().count() == 50_000
 
 
 def test_rows_of_other_columns_are_refused(warehouse, notes):
@@ -128,31 +176,47 @@ def test_reading_above_the_mark_opens_no_older_write(warehouse, notes):
     assert set(increment.inputFiles()).isdisjoint(first.read().inputFiles())
 
 
-def test_a_merge_rewrites_only_the_folders_that_hold_a_changed_key(warehouse, notes):
+def test_a_merge_rewrites_only_the_files_that_hold_a_changed_key(warehouse, notes):
     before = warehouse.snapshot(NOTES).append(notes(a="01-01", b="01-02", c="01-03", d="01-03"))
     changed = notes(a=None, c=None, e=None).select("key")
     after = replace_keys(before, changed, notes(a="01-02", e="01-02"))
     assert rows_of(after.read()) == rows_of(notes(a="01-02", b="01-02", d="01-03", e="01-02"))
-    assert {folder.day for folder in before.folders & after.folders} == {date(2024, 1, 2)}
-    assert date(2024, 1, 1) not in {folder.day for folder in after.folders}
+    assert keys_of(before.only(before.files & after.files).read()) == "b"
+    assert after.on_dates([date(2024, 1, 1)]).is_empty
 
 
-def test_a_few_changes_do_not_copy_their_folder_until_compaction(warehouse, notes):
+def test_a_read_after_a_merge_is_a_plain_scan(warehouse, notes, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "9"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     expected = dict.fromkeys(ascii_lowercase, "01-01")
     warehouse.store(NOTES, notes(**expected))
     before = warehouse.snapshot(NOTES)
-    warehouse.publish(replace_keys(before, notes(a=None, b=None), notes(a="01-02")))
-    expected["a"] = "01-02"
-    del expected["b"]
+    warehouse.publish(replace_keys(before, notes(a=None), notes(a="01-02")))
 
-    assert keys_of(warehouse.snapshot(NOTES).without(before).read()) == "a"
-    assert rows_of(warehouse.read(NOTES)) == rows_of(notes(**expected))
-    assert keys_of(before.read()) == ascii_lowercase
-    assert unused_writes(warehouse) == []
-    assert compact(warehouse, NOTES, settled_rows=1) == 0
-    assert compact(warehouse, NOTES) == 1
-    assert rows_of(warehouse.read(NOTES)) == rows_of(notes(**expected))
+    assert rows_of(warehouse.read(NOTES)) == rows_of(notes(**expected | {"a": "01-02"}))
     assert "Join" not in plan_of(warehouse.read(NOTES))
+    assert keys_of(before.read()) == ascii_lowercase
+    (retired,) = before.files - warehouse.snapshot(NOTES).files
+    (unused,) = unused_files(warehouse).collect()
+    assert len(before.files) == 3 and unused.path.endswith(retired.path)
+
+
+def test_a_few_keys_are_found_without_shuffling_stored_rows(warehouse, notes):
+    stored = warehouse.snapshot(NOTES).append(notes(**dict.fromkeys(ascii_lowercase, "01-01")))
+    with stored.finding(notes(c=None, e=None).select("key")) as found:
+        plan = plan_of(found)
+        assert keys_of(found) == "ce"
+    assert "BroadcastHashJoin" in plan and "GreaterThanOrEqual(key,c)" in plan
+
+
+def test_a_compaction_does_not_make_old_files_look_new(warehouse, notes):
+    for rows in (notes(a="01-01", b="02-20"), notes(c="01-01", d="02-20")):
+        warehouse.publish(warehouse.snapshot(NOTES).append(rows))
+    before = warehouse.snapshot(NOTES)
+    assert compact(warehouse, NOTES) == 4
+    after = warehouse.snapshot(NOTES)
+    assert len(after.read_after(at("02-01")).inputFiles()) == 1
+    assert after.days_changed_since(before) == set()
 
 
 def test_a_merge_collides_with_a_compaction_of_the_rows_that_it_supersedes(warehouse, notes):
@@ -164,9 +228,9 @@ def test_a_merge_collides_with_a_compaction_of_the_rows_that_it_supersedes(wareh
         warehouse.publish(merged)
 
 
-@pytest.mark.parametrize("sift_from", ["0", "1000"])
-def test_many_upserts_and_deletes_act_like_a_dictionary(warehouse, notes, configure, sift_from):
-    configure({SIFT_ROWS_SETTING: sift_from})
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_many_upserts_and_deletes_act_like_a_dictionary(warehouse, notes, configure, broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast})
     random, days = Random(8), ["01-01", "01-01", "01-02", None]
     expected = {key: random.choice(days) for key in ascii_letters}
     warehouse.store(NOTES, notes(**expected))
@@ -179,8 +243,7 @@ def test_many_upserts_and_deletes_act_like_a_dictionary(warehouse, notes, config
         expected = {key: day for key, day in expected.items() if key not in changed} | written
         stored = warehouse.snapshot(NOTES)
         assert rows_of(stored.read()) == rows_of(notes(**expected))
-        assert all(folder.superseded < REWRITE_SHARE * folder.rows for folder in stored.folders)
-        assert sum(folder.rows - folder.superseded for folder in stored.folders) == len(expected)
+        assert stored.count() == len(expected)
 
 
 def test_an_older_version_that_arrives_later_loses(warehouse, notes):

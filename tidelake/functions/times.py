@@ -4,7 +4,8 @@ Every stored time is UTC without a zone. Spark's `date_trunc`, `timestampdiff` a
 `datetime` literals all pass through the session's time zone, so these helpers avoid them.
 """
 
-from datetime import UTC, datetime
+from collections.abc import Iterable
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,16 @@ def instant(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
+def days_later(day: date, days: int) -> date:
+    """`day` moved by `days`, stopping at either end of the calendar."""
+    return date.fromordinal(min(max(day.toordinal() + days, 1), date.max.toordinal()))
+
+
+def falls_on(time: Column | str, days: Iterable[date]) -> Column:
+    """True if the date of `time` is one of `days`."""
+    return F.to_date(time).isin([F.expr(f"DATE'{day}'") for day in sorted(days)])
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Exact seconds from `start` to `end`, with their fraction."""
     return (end - start).cast("decimal(18,6)")

@@ -12,14 +12,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.functions.bits import bit_at
+from tidelake.session import checkpointed
 
-# A sieve has at most this many rows of two longs, however many keys go into it. With 50 million
-# keys in it, about one in twelve of the other rows slips through.
-SIEVE_WORDS = 2**22
+# `lookup_side` broadcasts a table only after counting it and finding that it fits into this.
+BROADCAST_BYTES_SETTING = "spark.tidelake.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 16 * 2**20
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -39,18 +39,15 @@ def lacking_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return look_up(rows, others.select(*keys), keys, "left_anti")
 
 
-def sifted(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All `rows` whose key occurs in `others`, and few of the rest, without shuffling `rows`.
+def lookup_side(rows: DataFrame, row_bytes: int = 32) -> DataFrame:
+    """`rows` of at most `row_bytes` each, computed once, and broadcast if there are few enough.
 
-    This is a Bloom filter in which a key sets three bits of one word. It goes before an exact join
-    with keys that are too many to broadcast, and for Spark's own runtime filters.
+    Spark cannot tell the size of a derived table until it has shuffled the other side of the join,
+    which may be all of a corpus. Beyond the limit the join is an ordinary shuffled one.
     """
-    fingerprint = F.xxhash64(*keys)
-    word = F.pmod(fingerprint, F.lit(SIEVE_WORDS))
-    mask = reduce(Column.bitwiseOR, [bit_at(F.shiftright(fingerprint, by)) for by in (40, 46, 52)])
-    sieve = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    passes = [word == F.col("_word"), mask.bitwiseAND(F.col("_bits")) == mask]
-    return rows.join(F.broadcast(sieve), passes, "left_semi")
+    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    rows = checkpointed(rows)
+    return F.broadcast(rows) if rows.count() * row_bytes <= int(limit) else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

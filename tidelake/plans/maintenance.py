@@ -5,43 +5,41 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from functools import partial
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tidelake.functions.times import instant
 from tidelake.functions.variants import comparable
-from tidelake.operators.joins import union_all
+from tidelake.operators.joins import lacking_key
 from tidelake.operators.summaries import by_table, summary_rows
-from tidelake.session import in_parallel
+from tidelake.session import in_parallel, small_frame
 from tidelake.warehouse import Snapshot, Warehouse
-from tidelake.warehouse.folders import write_path
-from tidelake.warehouse.tables import Table
+from tidelake.warehouse.tables import LAYERS, Table
 
 DATA_LAYERS = ("raw", "staging", "marts")
 
-# A folder of this many rows reads efficiently as it is, and a few late rows are no reason to copy
-# it. Nor are a few superseded ones, as long as readers can broadcast the list of them.
+STATS_SCHEMA = (
+    "table_schema string, table_name string, row_count bigint, size_bytes bigint, "
+    "last_altered timestamp_ntz"
+)
+
+# A folder of this many rows reads efficiently as it is, and a few late rows are no reason to copy it.
 SETTLED_ROWS = 10_000_000
-TOLERATED_SUPERSEDED_ROWS = 1_000
 
 
 def table_stats(warehouse: Warehouse) -> DataFrame:
     """Rows, size and last change of every table outside the audit layer, largest first by layer.
 
-    The figures come from the footers and sizes of the tables' current files.
+    The figures were taken from each file when it had been written, so none is opened now.
     """
-    stats = union_all(
-        union_all([stored.read().select(F.lit(True).alias("is_row")), stored.file_sizes()]).agg(
-            F.lit(stored.table.layer).alias("table_schema"),
-            F.lit(stored.table.name).alias("table_name"),
-            F.count("is_row").alias("row_count"),
-            F.zeroifnull(F.sum("size_bytes")).alias("size_bytes"),
-            instant(stored.altered_at).alias("last_altered"),
-        )
-        for stored in warehouse.snapshots()
-        if stored.table.layer in DATA_LAYERS
-    )
+
+    def line(stored: Snapshot) -> tuple:
+        size = sum(file.size_bytes for file in stored.files)
+        return stored.table.layer, stored.table.name, stored.count(), size, stored.altered_at
+
+    lines = [line(stored) for stored in warehouse.snapshots() if stored.table.layer in DATA_LAYERS]
+    stats = small_frame(warehouse.spark, lines, STATS_SCHEMA)
     size_gb = F.round(F.col("size_bytes") / 1e9, 3).alias("size_gb")
     return stats.orderBy("table_schema", F.desc("size_bytes")).select(
         "table_schema", "table_name", "row_count", size_gb, "last_altered"
@@ -68,53 +66,47 @@ def describe_columns(snapshots: Sequence[Snapshot]) -> DataFrame:
 
 
 def compact(warehouse: Warehouse, table: Table, settled_rows: int = SETTLED_ROWS) -> int:
-    """Gather each date that small appends and late rows have scattered; tell the folders retired.
+    """Gather each date that small appends and late rows have scattered; tell the files retired.
 
-    Superseded rows are left behind. No other row changes, load times included, so merges see
-    nothing new, and loads may go on meanwhile. The new layout is published only if it reads back
-    the same as the old.
+    No row changes, load times included, so merges and restatements see nothing new, and loads may
+    go on meanwhile. The new layout is published only if it reads back the same as the old.
     """
     stored = warehouse.snapshot(table)
     scattered = _scattered(stored, settled_rows)
     if scattered.is_empty:
         return 0
     rows = scattered.read()
-    draft = stored.rewrite(scattered, rows, same_rows=True)
+    draft = stored.rewrite(scattered, rows)
     both = [partial(_checksum, side) for side in (rows, draft.without(stored).read())]
     old, new = in_parallel(warehouse.spark, both)
     if old != new:
         raise RuntimeError(f"compacting {table} would change its rows: {old} became {new}")
     warehouse.publish(draft)
-    return len(scattered.folders)
+    return len(scattered.files)
 
 
-def unused_writes(warehouse: Warehouse) -> list[str]:
-    """The folders of writes that no current table reads: replaced, abandoned or still under way.
+def unused_files(warehouse: Warehouse) -> DataFrame:
+    """The `path` of each file that no current table reads: replaced, abandoned or still under way.
 
     The library deletes none of them. One can be expired once it has been on this list for longer
     than any job runs.
     """
-    in_use = {
-        write_path(stored.location, write_id)
-        for stored in warehouse.snapshots()
-        for folder in stored.folders
-        for write_id in filter(None, [folder.write_id, folder.list_id])
-    }
-    return sorted(set(warehouse.files.matching(write_path(f"{warehouse.root}/*/*", "*"))) - in_use)
+    spark, layers = warehouse.spark, [f"{warehouse.root}/{layer}" for layer in LAYERS]
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    written = reader.load(list(filter(warehouse.files.exists, layers))).select("path")
+    in_use = [[f"{held.location}/{file.path}"] for held in warehouse.snapshots() for file in held.files]
+    return lacking_key(written, small_frame(spark, in_use, "path string"), ["path"])
 
 
 def _scattered(stored: Snapshot, settled_rows: int) -> Snapshot:
-    """The folders of another layout, and unsettled ones with company or with superseded rows."""
-    layout = stored.table.partition_column
-    misplaced = [folder for folder in stored.folders if folder.partition_column != layout]
-    unsettled = [
-        folder
-        for folder in stored.folders
-        if folder.rows < settled_rows or folder.superseded > TOLERATED_SUPERSEDED_ROWS
-    ]
-    per_date = Counter(folder.day for folder in unsettled)
-    untidy = [folder for folder in unsettled if folder.superseded or per_date[folder.day] > 1]
-    return stored.only([*misplaced, *untidy])
+    """The files of another layout, and those of unsettled folders that share their partition."""
+    layout, folder_rows = stored.table.partition_column or "", Counter()
+    for file in stored.files:
+        folder_rows[dirname(file.path)] += file.rows
+    unsettled = [file for file in stored.files if folder_rows[dirname(file.path)] < settled_rows]
+    folders = Counter({dirname(file.path): file.partition for file in unsettled}.values())
+    misplaced = [file for file in stored.files if file.partition.split("=")[0] != layout]
+    return stored.only([*misplaced, *(file for file in unsettled if folders[file.partition] > 1)])
 
 
 def _checksum(rows: DataFrame) -> Row:

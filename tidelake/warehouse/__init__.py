@@ -1,4 +1,4 @@
-"""Stored tables: plain Parquet folders that become visible in one atomic step."""
+"""Stored tables: plain Parquet files that become visible in one atomic step."""
 
 from tidelake.warehouse.snapshot import MissingTable, Snapshot
 from tidelake.warehouse.store import ConcurrentChange, Warehouse

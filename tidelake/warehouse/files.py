@@ -1,28 +1,54 @@
-"""Folders and small text files on whichever file system Spark is configured for."""
+"""Folders and small files on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
 import os
+import random
+import re
+import time
 import uuid
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
-from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# File systems on which a rename fails, in one step, if its target exists.
+EXCLUSIVE_RENAME_SCHEMES = ("hdfs", "webhdfs", "swebhdfs")
+
+# How long a writer keeps trying while another one claims the same name.
+CLAIM_PATIENCE_SECONDS = 60
+
+
+class NameInDispute(OSError):
+    """Another writer's claim on a file name neither ended in that file nor went away."""
+
+
+def literal_path(path: str) -> str:
+    """`path` as a glob pattern that matches nothing else, which is how Spark's readers take it."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
 
 class Files:
     """The Hadoop file system that holds `root`, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(root).getFileSystem(settings)
+        self.scheme = self._system.getUri().getScheme()
+        # The layer of checksum files over a mounted disk cannot open a name with a colon.
+        self._source = self._system.getRawFileSystem() if self.scheme == "file" else self._system
 
     def qualified(self, path: str) -> str:
-        """`path` in the absolute form, with its scheme, in which Spark reports files."""
+        """`path` in its absolute form, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        """A qualified `path` in the encoded form that a scan gives as `_metadata.file_path`."""
+        return self._path(path).toUri().toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -36,41 +62,90 @@ class Files:
         self._system.deleteOnExit(self._path(path))
         return path
 
-    def matching(self, pattern: str) -> list[str]:
-        """The qualified paths that a glob pattern matches."""
-        found = self._system.globStatus(self._path(pattern)) or []
-        return [status.getPath().toString() for status in found]
+    def walk(self, folder: str) -> Iterator[tuple[str, int, int]]:
+        """Path, milliseconds of last change and size of every file below `folder`, by any name."""
+        waiting = [self._path(folder)] if self.exists(folder) else []
+        while waiting:
+            for entry in self._system.listStatus(waiting.pop()):
+                if entry.isDirectory():
+                    waiting.append(entry.getPath())
+                else:
+                    yield entry.getPath().toString(), entry.getModificationTime(), entry.getLen()
 
-    def read_text(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
+    def copy(self, path: str, target: Files, target_path: str) -> None:
+        copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        ends = self._source, self._path(path), target._system, self._path(target_path)
+        copy(*ends, False, self._system.getConf())
+
+    def read_tail(self, path: str, size: int) -> bytes:
+        """The last `size` bytes of a file, or all of a shorter one."""
+        length = self._system.getFileStatus(self._path(path)).getLen()
+        stream = self._source.open(self._path(path))
         try:
-            return stream.readAllBytes().decode()
+            stream.seek(max(length - size, 0))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> bool:
-        """Make a file appear whole. Returns false, changing nothing, if the name is taken."""
-        pending = self._path(f"{path}.{uuid.uuid4().hex}.pending")
-        stream = self._system.create(pending, False)
+    def read_text(self, path: str) -> str:
+        return self.read_tail(path, 2**31).decode()
+
+    def write(self, path: str, content: bytes) -> None:
+        """Write a file under a name that nobody else uses."""
+        stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_text(self, path: str, text: str) -> bool:
+        """Make a file appear whole. Returns false, changing nothing, if the name is taken.
+
+        Of any number of writers, in any number of applications, at most one succeeds.
+        """
+        if self.scheme in ("file", *EXCLUSIVE_RENAME_SCHEMES):
+            take_name = self._link if self.scheme == "file" else self.rename
+            with self._pending(path, text) as pending, suppress(OSError, Py4JJavaError):
+                if take_name(pending, path):
+                    return True
+        return self._create_by_claim(path, text)
+
+    def rename(self, path: str, new_path: str) -> bool:
+        return self._system.rename(self._path(path), self._path(new_path))
+
+    def _link(self, path: str, new_path: str) -> bool:
+        """On a mounted disk a rename could replace a rival's file, but a hard link cannot."""
+        os.link(*(self._path(name).toUri().getPath() for name in (path, new_path)))
+        return True
+
+    def _create_by_claim(self, path: str, text: str) -> bool:
+        """For object stores, where a rename is a copy that overwrites its target.
+
+        A writer puts down a claim, lists the claims, and goes on only if its own is alone. Of two
+        writers, at least the later one sees both, provided that listings show finished writes. It
+        takes its claim back and tries again.
+        """
+        folder, _, name = path.rpartition("/")
+        claims, deadline = f"{folder}/_claims/{name}", time.monotonic() + CLAIM_PATIENCE_SECONDS
+        while not self.exists(path):
+            with self._pending(claims, text) as claim:
+                if len(self._system.globStatus(self._path(f"{literal_path(claims)}.*"))) == 1:
+                    if self.exists(path):
+                        return False
+                    if not self.rename(claim, path):
+                        raise OSError(f"could not create {path}")
+                    return True
+            if time.monotonic() > deadline:
+                raise NameInDispute(f"remove {claims}.* if the job that wrote it no longer runs")
+            time.sleep(random.uniform(0, 0.5))
+        return False
+
+    @contextmanager
+    def _pending(self, stem: str, text: str) -> Iterator[str]:
+        """For a block, a file of `text` under a new name that begins with `stem`."""
+        path = f"{stem}.{uuid.uuid4().hex}.pending"
         try:
-            self._claim_name(pending, self._path(path))
-            return True
-        except (OSError, Py4JJavaError):
-            if self.exists(path):
-                return False
-            raise
+            self.write(path, text.encode())
+            yield path
         finally:
-            self._system.delete(pending, False)
-
-    def _claim_name(self, pending: JavaObject, name: JavaObject) -> None:
-        """On a mounted disk a rename could replace a rival's file, so a hard link comes first."""
-        if self._system.getUri().getScheme() == "file":
-            with suppress(OSError):
-                os.link(pending.toUri().getPath(), name.toUri().getPath())
-                return
-        if self._system.exists(name) or not self._system.rename(pending, name):
-            raise OSError(f"could not create {name}")
+            self._system.delete(self._path(path), False)

@@ -1,12 +1,9 @@
-"""Changing stored rows by key, at a cost in writing that follows the size of the change.
+"""Changing stored rows by rewriting just the files that hold them.
 
-A merge first reads the key columns, to find the stored rows that it replaces under whatever date
-they lie. A row that moves to another date therefore leaves no copy behind. The new rows are written
-beside the rest.
-
-Late versions reach a few rows of almost every date, so rewriting each folder that a merge touches
-would copy most of the table on every run. A folder is rewritten only once a good share of it is
-outdated. Until then, or until it is compacted, its outdated ids are listed for readers to skip.
+A merge first reads the key column, to find the files with a changed key under whatever date they
+lie. A row that moves to another date therefore leaves no copy behind. Those files are copied
+without the outdated rows, the new rows are written beside them, and all other files stay as they
+are. Readers never pay for a merge.
 """
 
 from __future__ import annotations
@@ -16,17 +13,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.operators.joins import having_key, lacking_key, union_all
 from tidelake.operators.ranking import latest_per_key
 from tidelake.session import cached
-from tidelake.warehouse.folders import PLACE, WRITE_ID
-from tidelake.warehouse.snapshot import Snapshot
-
-# The outdated share from which a folder is rewritten: at most four rows copied for each changed.
-REWRITE_SHARE = 0.2
+from tidelake.warehouse.data_files import path_in_table
+from tidelake.warehouse.snapshot import FILE, PLACE, Snapshot
 
 
 @dataclass(frozen=True)
@@ -46,10 +40,31 @@ def replace_keys(
     This is an upsert in which a changed key that has no new row is deleted. `within` narrows the
     search to a part of `target` that is known to hold all stored rows with those keys.
     """
-    searched, keys = within or target, target.table.keys
+    searched = within or target
     if searched.is_empty:
         return target.append(rows)
-    return _replace(target, searched.find(changed.select(*keys)), rows)
+    with searched.finding(changed.select(*target.table.keys)) as found:
+        return replace_found(target, found, rows)
+
+
+def replace_found(target: Snapshot, found: DataFrame, rows: DataFrame) -> Snapshot:
+    """A draft of `target` with `rows` instead of those that `Snapshot.finding` has `found`."""
+    keys = target.table.keys
+    with cached(found.select(*PLACE, *keys)) as outdated:
+        touched, days = _places(target, outdated)
+        if touched.is_empty:
+            return target.append(rows)
+        kept = lacking_key(touched.read(), outdated, keys)
+        return target.rewrite(touched, kept, lost_days=days, new=rows)
+
+
+def delete_where(target: Snapshot, condition: Column) -> Snapshot:
+    """A draft of `target` without the rows for which `condition` is true."""
+    touched, days = _places(target, target.read_placed().where(condition))
+    if touched.is_empty:
+        return target
+    kept = touched.read().where(~condition.eqNullSafe(True))
+    return target.rewrite(touched, kept, lost_days=days)
 
 
 @contextmanager
@@ -63,12 +78,15 @@ def merge_latest(target: Snapshot, versions: DataFrame, order: Sequence[str]) ->
         draft = target.append(latest_per_key(versions, keys, order))
         yield Upsert(draft, draft.read(), draft.only(()).read())
         return
-    with cached(target.find(versions.select(*keys)).select(*PLACE, *keys, *order)) as stored:
-        # Only a stored row has a write id, so it wins a tie and a redelivery writes nothing.
-        winners = latest_per_key(union_all([versions, stored]), keys, [*order, WRITE_ID])
-        with cached(winners.where(F.col(WRITE_ID).isNull()).drop(*PLACE)) as added:
+    with (
+        target.finding(versions.select(*keys)) as found,
+        cached(found.select(*PLACE, *keys, *order)) as stored,
+    ):
+        # Only a stored row lies in a file, so it wins a tie and a redelivery writes nothing.
+        winners = latest_per_key(union_all([versions, stored]), keys, [*order, FILE])
+        with cached(winners.where(F.col(FILE).isNull()).drop(*PLACE)) as added:
             replaced = having_key(stored, added, keys)
-            yield Upsert(_replace(target, replaced, added), added, replaced)
+            yield Upsert(replace_found(target, replaced, added), added, replaced)
 
 
 def merge_totals(target: Snapshot, deltas: DataFrame, count: str) -> Snapshot:
@@ -92,22 +110,9 @@ def dates_in(rows: DataFrame, time: str) -> set[date]:
     return {day for (day,) in rows.select(F.to_date(time)).distinct().collect()}
 
 
-def _replace(target: Snapshot, found: DataFrame, rows: DataFrame) -> Snapshot:
-    """A draft with `rows` instead of the `found` ones.
-
-    Once those are cached, Spark knows their true size. Most of an increment is new, so they are
-    often few enough to broadcast even when the increment is not.
-    """
-    keys = target.table.keys
-    with cached(found.select(*PLACE, *keys)) as outdated:
-        counts = target.count_by_folder(outdated)
-        listed = {
-            folder: count
-            for folder, count in counts.items()
-            if folder.superseded + count < REWRITE_SHARE * folder.rows
-        }
-        rewritten = target.only(counts.keys() - listed.keys())
-        if not rewritten.is_empty:
-            rows = lacking_key(rewritten.read(), outdated, keys).unionByName(rows)
-        draft = target.supersede(outdated, listed) if listed else target
-        return draft.rewrite(rewritten, rows)
+def _places(target: Snapshot, placed: DataFrame) -> tuple[Snapshot, set[date]]:
+    """The files and the dates of `placed` rows. One row per file and date is collected."""
+    places = placed.select(*PLACE).distinct().collect()
+    paths = {path_in_table(path) for path, _ in places}
+    touched = target.only(file for file in target.files if file.path in paths)
+    return touched, {day for _, day in places if day}

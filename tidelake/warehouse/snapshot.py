@@ -1,33 +1,26 @@
-"""One state of one table: a list of Parquet folders that are written once and never changed."""
+"""One state of one table: a list of Parquet files that are written once and never changed."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from tidelake.operators.joins import having_key, lacking_key, sifted
+from tidelake.operators.joins import having_key
+from tidelake.session import cached, in_parallel
 from tidelake.sources.raw_layer import ingested_after
-from tidelake.warehouse.folders import (
-    FOLDER_DAY,
-    PLACE,
-    WRITE_ID,
-    Folder,
-    lies_in,
-    write_folders,
-    write_path,
-)
+from tidelake.warehouse.data_files import WRITE_ID, DataFile, write_files
 from tidelake.warehouse.tables import Table
 
-# From this many stored rows on, sifting them costs less than shuffling them all into a join.
-SIFT_ROWS_SETTING = "spark.tidelake.siftFromRows"
-DEFAULT_SIFT_ROWS = 10_000_000
+# The two columns that tell in which file and under which date a stored row lies.
+FILE = "_file"
+PLACE = (FILE, "_day")
 
 
 class MissingTable(LookupError):
@@ -38,21 +31,24 @@ class MissingTable(LookupError):
 class Snapshot:
     """A table as it was published, or a draft of its next state.
 
-    `append`, `overwrite`, `rewrite` and `supersede` return a draft. A draft can be read and tested
-    like the table itself, but nobody else sees it until `Warehouse.publish` takes it. `revision`
-    counts changes of rows, and `base` is the published state that a draft grew from. `built_from`
-    is the version of the warehouse that the rows were derived from, if it was noted.
+    `append`, `overwrite` and `rewrite` return a draft. A draft can be read and tested like the
+    table itself, but nobody else sees it until `Warehouse.publish` takes it. `base` is the
+    published state that it grew from, and `added` are its files of new rows. `revision` counts
+    changes of rows, and `changed_in` has the last one that touched each date. `built_from` is the
+    version of the warehouse that the rows were derived from, if it was noted.
     """
 
     spark: SparkSession
     table: Table
     location: str
     schema: StructType | None = None
-    folders: frozenset[Folder] = frozenset()
+    files: frozenset[DataFile] = frozenset()
     revision: int = 0
+    changed_in: Mapping[date, int] = field(default_factory=dict)
     built_from: int | None = None
     altered_at: datetime | None = None
     base: Snapshot | None = None
+    added: frozenset[DataFile] = frozenset()
 
     @property
     def exists(self) -> bool:
@@ -60,121 +56,134 @@ class Snapshot:
 
     @property
     def is_empty(self) -> bool:
-        return not self.folders
+        return not self.files
 
     @property
     def mark(self) -> datetime | None:
-        """The high-water mark: the greatest `_ingested_at` that was written. No data is read."""
-        return max((folder.mark for folder in self.folders if folder.mark), default=None)
+        """The high-water mark: the greatest stored `_ingested_at`. No data is read."""
+        return max((file.mark for file in self.files if file.mark), default=None)
 
     @property
     def filled_until(self) -> datetime | None:
         """Like `mark`, but a table whose rows all lack a load time is not taken for empty."""
         return None if self.is_empty else self.mark or datetime.min
 
+    def count(self) -> int:
+        """The number of rows, which is 0 for a table that does not exist yet. No data is read."""
+        return sum(file.rows for file in self.files)
+
     def read(self) -> DataFrame:
-        """The table's rows."""
-        return self._current(self._scan).select(*self.schema.names)
+        """The table's rows, by a plain scan of its files."""
+        return self._scan.select(*self.schema.names)
 
-    def count(self) -> int:
-        """The number of rows, which is 0 for a table that does not exist yet."""
-        return 0 if self.is_empty else self.read().count()
+    def read_placed(self) -> DataFrame:
+        """The table's rows, each with its `PLACE`."""
+        place = zip([F.col("_metadata.file_path"), self.table.day()], PLACE, strict=True)
+        return self._scan.select(*self.schema.names, *(value.alias(name) for value, name in place))
 
     def read_after(self, mark: datetime | None) -> DataFrame:
-        """The rows ingested after `mark`. Folders that end at or below it are not even listed."""
+        """The rows ingested after `mark`. Files that end at or below it are not even opened."""
         if mark is None:
             return self.read()
-        newer = self.only(folder for folder in self.folders if folder.mark and folder.mark > mark)
+        newer = self.only(file for file in self.files if file.mark and file.mark > mark)
         return newer.read().where(ingested_after(mark))
 
-    def read_for(self, wanted: DataFrame) -> DataFrame:
-        """The rows that a join with `wanted` needs, and in a large table few others."""
-        return self._sifted(wanted).select(*self.schema.names)
-
-    def find(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of `wanted` in all its columns, each with its `PLACE`."""
-        wanted = wanted.distinct()
-        return having_key(self._sifted(wanted), wanted, wanted.columns)
+    @contextmanager
+    def finding(self, wanted: DataFrame) -> Iterator[DataFrame]:
+        """For a block, the placed rows that agree with a row of `wanted` in all its columns.
 
-    def count_by_folder(self, found: DataFrame) -> dict[Folder, int]:
-        """How many rows from `find` lie in each folder. One row per folder is collected."""
-        folders = {(folder.write_id, folder.day): folder for folder in self.folders}
-        counts = found.groupBy(*PLACE).count().collect()
-        return {folders[write_id, day]: count for write_id, day, count in counts}
-
-    def file_sizes(self) -> DataFrame:
-        """The `size_bytes` of each data file. No column is read."""
-        first_rows = self._scan.where(F.col("_metadata.row_index") == 0)
-        return first_rows.select(F.col("_metadata.file_size").alias("size_bytes"))
+        The range of the first column reaches the Parquet statistics of files sorted by it. Asking
+        for it also tells Spark the true size of `wanted`, so that it is broadcast if small enough
+        and no stored row is shuffled.
+        """
+        key = F.col(wanted.columns[0])
+        with cached(wanted.distinct()) as keys:
+            least, greatest, has_null = keys.agg(F.min(key), F.max(key), F.max(key.isNull())).first()
+            in_range = key.between(least, greatest) | (key.isNull() & F.lit(bool(has_null)))
+            yield having_key(self.read_placed().where(in_range), keys, keys.columns)
 
-    def only(self, folders: Iterable[Folder]) -> Snapshot:
+    def only(self, files: Iterable[DataFile]) -> Snapshot:
         """A part of this state, to read or to hand to `rewrite`."""
-        return replace(self, folders=frozenset(folders), base=None)
+        return replace(self, files=frozenset(files), base=None)
 
     def without(self, other: Snapshot) -> Snapshot:
-        """The folders that `other` lacks, such as those that were written since."""
-        known = {folder.path for folder in other.folders}
-        return self.only(folder for folder in self.folders if folder.path not in known)
+        """The files that `other` lacks, such as those that were written since."""
+        return self.only(self.files - other.files)
+
+    def on_dates(self, days: Iterable[date]) -> Snapshot:
+        """The files of a partitioned table that hold rows of the given dates."""
+        wanted = set(days)
+        return self.only(file for file in self.files if wanted.intersection(file.days))
 
-    def on_dates(self, days: Iterable[date | None]) -> Snapshot:
-        """The part of a partitioned table in which rows of the given dates lie."""
-        first_days = {self.table.partitioning.first_day(day) for day in days}
-        return self.only(folder for folder in self.folders if folder.day in first_days)
+    def days_changed_since(self, earlier: Snapshot) -> set[date]:
+        """The dates that have gained or lost a row since an `earlier` state."""
+        return {day for day, revision in self.changed_in.items() if revision > earlier.revision}
 
     def create(self, schema: StructType) -> Snapshot:
         """A draft of the empty table, or this very state if the table exists."""
-        return self if self.exists else self._draft(schema, self.folders)
+        return self if self.exists else self._draft(schema, self.files, frozenset(), ())
 
     def append(self, rows: DataFrame) -> Snapshot:
-        """A draft with `rows` added."""
-        return self.rewrite(self.only(()), rows)
+        """A draft with `rows` added, or this very state if there are none."""
+        added = self._write(rows)
+        if self.exists and not added:
+            return self
+        return self._draft(self.schema or rows.schema, self.files, added, ())
 
     def overwrite(self, rows: DataFrame) -> Snapshot:
         """A draft that holds only `rows`, whose columns may differ from the table's so far."""
-        return self._draft(rows.schema, write_folders(rows, self.table, self.location))
-
-    def rewrite(self, part: Snapshot, rows: DataFrame, *, same_rows: bool = False) -> Snapshot:
-        """A draft with `rows` in place of `part`, or this very state if both are empty.
-
-        `same_rows` declares a change of layout only, which loads may overtake without conflict.
+        added = write_files(rows, self.table, self.location)
+        return self._draft(rows.schema, frozenset(), added, self.changed_in)
+
+    def rewrite(
+        self,
+        part: Snapshot,
+        kept: DataFrame,
+        *,
+        lost_days: Iterable[date] | None = None,
+        new: DataFrame | None = None,
+    ) -> Snapshot:
+        """A draft in which the files of `part` give way to its `kept` rows and any `new` ones.
+
+        `lost_days` are the dates of the rows that are not kept. Without them this is a change of
+        layout only, which loads may overtake without conflict.
         """
+        writes = [partial(self._write, rows) for rows in (kept, new) if rows is not None]
+        copied, *added = in_parallel(self.spark, writes)
+        files = (self.files - part.files) | copied
+        if lost_days is None and new is None:
+            return replace(self, files=files, base=self.base or self)
+        return self._draft(self.schema, files, frozenset(*added), lost_days or ())
+
+    def _write(self, rows: DataFrame) -> frozenset[DataFile]:
         if self.exists and rows.schema.simpleString() != self.schema.simpleString():
             raise ValueError(
                 f"{self.table} holds {self.schema.simpleString()}, not {rows.schema.simpleString()}"
             )
-        folders = (self.folders - part.folders) | write_folders(rows, self.table, self.location)
-        if self.exists and folders == self.folders:
-            return self
-        draft = self._draft(self.schema or rows.schema, folders)
-        return replace(draft, revision=self.revision) if same_rows else draft
-
-    def supersede(self, found: DataFrame, counts: Mapping[Folder, int]) -> Snapshot:
-        """A draft in which readers skip the `found` rows of the folders in `counts`.
-
-        No folder is copied. Their ids are written to one list, with those listed there before.
-        """
-        list_id, entries = uuid.uuid4().hex, found.select(*PLACE, *self.table.keys)
-        entries = entries.unionByName(self._superseded_in(counts)).where(lies_in(counts))
-        entries.distinct().write.parquet(write_path(self.location, list_id))
-        listed = {
-            replace(folder, superseded=folder.superseded + count, list_id=list_id)
-            for folder, count in counts.items()
-        }
-        return self._draft(self.schema, self.folders.difference(counts) | listed)
-
-    def _draft(self, schema: StructType, folders: frozenset[Folder]) -> Snapshot:
+        return write_files(rows, self.table, self.location)
+
+    def _draft(
+        self,
+        schema: StructType,
+        kept: frozenset[DataFile],
+        added: frozenset[DataFile],
+        lost_days: Iterable[date],
+    ) -> Snapshot:
+        changed = set(lost_days).union(*(file.days for file in added))
         return replace(
             self,
             schema=schema,
-            folders=folders,
+            files=kept | added,
             revision=self.revision + 1,
+            changed_in={**self.changed_in, **dict.fromkeys(changed, self.revision + 1)},
             built_from=None,
             base=self.base or self,
+            added=self.added | added,
         )
 
     @cached_property
     def _scan(self) -> DataFrame:
-        """Every stored row with its `PLACE`. Folders never change, so they are listed only once."""
+        """Files never change, so they are looked up only once."""
         if not self.exists:
             raise MissingTable(f"{self.table} has not been created")
         column = self.table.partition_column
@@ -182,28 +191,6 @@ class Snapshot:
         if column not in (None, *self.schema.names):
             fields.append(StructField(column, DateType()))
         reader = self.spark.read.schema(StructType(fields))
-        if self.folders:
+        if self.files:
             reader = reader.option("basePath", self.location)
-        paths = sorted(f"{self.location}/{folder.path}" for folder in self.folders)
-        day = F.col(column) if column else F.lit(None).cast("date")
-        return reader.parquet(*paths).withColumn(FOLDER_DAY, day)
-
-    def _sifted(self, wanted: DataFrame) -> DataFrame:
-        threshold = int(self.spark.conf.get(SIFT_ROWS_SETTING, str(DEFAULT_SIFT_ROWS)))
-        if sum(folder.rows for folder in self.folders) < threshold:
-            return self._current(self._scan)
-        return self._current(sifted(self._scan, wanted, wanted.columns))
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        """Stored `rows` less the superseded ones. Only folders that have any go through a join."""
-        listed = [folder for folder in self.folders if folder.superseded]
-        if not listed:
-            return rows
-        identity = [WRITE_ID, *self.table.keys]
-        checked = lacking_key(rows.where(lies_in(listed)), self._superseded_in(listed), identity)
-        return rows.where(~lies_in(listed)).unionByName(checked)
-
-    def _superseded_in(self, folders: Iterable[Folder]) -> DataFrame:
-        lists = {write_path(self.location, folder.list_id) for folder in folders if folder.list_id}
-        entry = self._scan.select(*PLACE, *self.table.keys).schema
-        return self.spark.read.schema(entry).parquet(*sorted(lists))
+        return reader.parquet(*sorted(f"{self.location}/{file.path}" for file in self.files))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,10 +25,6 @@ class Partitioning:
         """The first day of each row's folder."""
         return week_of(self.source) if self.weekly else F.to_date(self.source)
 
-    def first_day(self, day: date | None) -> date | None:
-        """The first day of the folder that holds `day`."""
-        return day - timedelta(days=day.weekday()) if day and self.weekly else day
-
 
 def by_week_of(source: str) -> Partitioning:
     """For tables whose merges touch most recent days anyway: a seventh of the files to write."""
@@ -59,20 +54,29 @@ class Table:
     def partition_column(self) -> str | None:
         return self.partitioning.column if self.partitioning else None
 
+    def day(self) -> Column:
+        """The date under which each row is stored; null without a partitioning."""
+        return F.to_date(self.partitioning.source if self.partitioning else F.lit(None))
+
 
 RAW_EVENTS = Table("raw", "events", Partitioning("event_date", "received_at"), ("event_type",))
 RAW_TRANSACTIONS = Table("raw", "transactions", Partitioning("txn_date", "created_at"))
 RAW_USERS = Table("raw", "users")
 RAW_TABLES = {EVENTS: RAW_EVENTS, TRANSACTIONS: RAW_TRANSACTIONS, USERS: RAW_USERS}
+EXCHANGE_RATES = Table("raw", "exchange_rates")
 
 REVENUE_GRAIN = ("txn_date", "currency")
 WINDOW_GRAIN = ("window_start", "event_type")
 
 STG_EVENTS = Table(
-    "staging", "stg_events", Partitioning("event_date", "event_date"), keys=("event_id",)
+    "staging",
+    "stg_events",
+    Partitioning("event_date", "event_date"),
+    sort_by=("event_id",),
+    keys=("event_id",),
 )
 STG_TRANSACTIONS = Table(
-    "staging", "stg_transactions", by_week_of("txn_date"), ("txn_date",), keys=("txn_id",)
+    "staging", "stg_transactions", by_week_of("txn_date"), ("txn_date", "txn_id"), keys=("txn_id",)
 )
 CURRENT_USERS = Table("staging", "current_users", keys=("user_id",))
 
@@ -85,10 +89,13 @@ QUARANTINE = Table("audit", "quarantine", is_log=True)
 TEST_RESULTS = Table("audit", "test_results", is_log=True)
 RUN_STEPS = Table("audit", "run_steps", is_log=True)
 STAGING_REJECTS = Table("audit", "staging_rejects")
+WITHDRAWN_TABLES = {
+    source: Table("audit", f"withdrawn_{raw.name}") for source, raw in RAW_TABLES.items()
+}
 
 # Kept current by streams.
 LIVE_DAILY_REVENUE = Table("marts", "live_daily_revenue", keys=REVENUE_GRAIN)
-LIVE_USER_VALUE = Table("marts", "live_user_value", keys=("user_id",))
+LIVE_USER_VALUE = Table("marts", "live_user_value", sort_by=("user_id",), keys=("user_id",))
 EVENT_WINDOWS = Table("marts", "event_windows", keys=WINDOW_GRAIN)
 USER_VISITS = Table("marts", "user_visits", by_week_of("ended_at"), keys=("user_id", "started_at"))
 PURCHASE_MATCHES = Table(
@@ -100,10 +107,12 @@ PURCHASE_MATCHES = Table(
 PAYMENT_QUALITY = Table("audit", "payment_quality", keys=("ingest_hour",))
 
 # What those streams remember. Each table has one writer, whose totals it has to stay in step with.
-REVENUE_PAYMENTS = Table("staging", "revenue_payments", by_week_of("created_at"), keys=("txn_id",))
+REVENUE_PAYMENTS = Table(
+    "staging", "revenue_payments", by_week_of("created_at"), ("txn_id",), keys=("txn_id",)
+)
 USER_VALUE_PAYMENTS = replace(REVENUE_PAYMENTS, name="user_value_payments")
-COUNTED_EVENTS = Table("staging", "counted_events", by_week_of("window_start"))
-MATCHABLE_SALES = Table("staging", "matchable_sales", by_week_of("time"))
+COUNTED_EVENTS = Table("staging", "counted_events", by_week_of("window_start"), ("event_id",))
+MATCHABLE_SALES = Table("staging", "matchable_sales", by_week_of("time"), ("user_id",))
 
 # Summaries and learned models.
 DAILY_USER_SKETCHES = Table("marts", "daily_user_sketches")

@@ -7,25 +7,28 @@ therefore rise in the order in which loads become visible, and a high-water mark
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidelake.functions.times import instant, utc_now
 from tidelake.functions.variants import whole_row_as_json
-from tidelake.ingest.pipes import LOAD_FAILED, LOADED, Pipe
+from tidelake.ingest.pipes import LOAD_FAILED, LOADED, PIPES, Pipe
 from tidelake.operators.joins import having_key, lacking_key
-from tidelake.session import cached, in_parallel
-from tidelake.sources.landing import LandingArea, decode_files
+from tidelake.session import cached, in_parallel, small_frame
+from tidelake.sources.landing import LandedFiles, LandingArea
+from tidelake.sources.parquet_bytes import decode_files
 from tidelake.sources.schemas import COUNT, INGESTED_AT, LANDING_SCHEMAS, TEXT, TIME, columns
 from tidelake.warehouse import Snapshot, Warehouse
 from tidelake.warehouse.tables import LOAD_HISTORY, QUARANTINE
 
-FILES_PER_BACKFILL_LOAD = 10_000
+FILES_PER_LOAD = 10_000
 
 HISTORY_SCHEMA = StructType(
     [*LANDING_SCHEMAS["load_log"], *columns(rejected_count=COUNT, loader=TEXT)]
@@ -43,29 +46,24 @@ def stored_history(warehouse: Warehouse) -> Snapshot:
 def load(
     warehouse: Warehouse,
     pipe: Pipe,
-    landed: DataFrame,
+    landed: LandedFiles | DataFrame,
     *,
     stream: str | None = None,
     now: datetime | None = None,
 ) -> list[Snapshot]:
     """Draft the load of `landed`; publish all the drafts together.
 
-    `landed` holds either whole files (`file_name`, `content`) or rows that were already read from
-    files (`file_name`, `file_row` and the data). A `stream` leaves alone any file that another
-    loader has tried. Without one this is a backfill, which skips only files that have loaded.
+    `landed` names real files, or holds whole files (`file_name`, `content`), or holds rows that
+    were already read from files (`file_name`, `file_row` and the data). A `stream` leaves alone any
+    file that has been tried. Without one this is a backfill, which skips only files that have loaded.
     """
     raw = warehouse.snapshot(pipe.table).create(pipe.source.stored_schema)
     quarantine = warehouse.snapshot(QUARANTINE).create(QUARANTINE_SCHEMA)
     history = stored_history(warehouse)
     stamp = _next_stamp(raw, now or utc_now())
-    with (
-        cached(_landed_rows(landed, pipe, stamp)) as rows,
-        cached(_settled_files(history.read(), pipe, rows, stream)) as settled,
-    ):
-        # Usually no file is settled, and the rows then need no join at all.
-        if not history.is_empty and settled.count():
-            rows = lacking_key(rows, settled, ["file_name"])
-        if rows.count() == 0:
+    read = _unsettled_files if isinstance(landed, LandedFiles) else _unsettled_rows
+    with read(landed, pipe, history, stream, stamp) as rows:
+        if rows is None:
             return [raw, quarantine, history]
         writes = [
             partial(raw.append, _accepted(rows, pipe)),
@@ -76,28 +74,36 @@ def load(
 
 
 def backfill(
-    warehouse: Warehouse, pipe: Pipe, landed: DataFrame, now: datetime | None = None
+    warehouse: Warehouse, pipe: Pipe, landed: LandedFiles | DataFrame, now: datetime | None = None
 ) -> None:
     """Load those of the `landed` files that the pipe missed or failed on, however many they are."""
     warehouse.publish_with_retry(partial(load, warehouse, pipe, landed, now=now))
 
 
+def sweep(
+    warehouse: Warehouse, pipe: Pipe, landing: LandingArea, now: datetime | None = None
+) -> int:
+    """Give every file in the pipe's folder that was never tried an outcome, and tell how many."""
+    listing = landing.listing(pipe.prefix)
+    return _load_by_name(warehouse, pipe, landing, listing, pipe.name.lower(), now)
+
+
+def sweep_all(
+    warehouse: Warehouse,
+    landing: LandingArea,
+    pipes: Sequence[Pipe] = PIPES,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Sweep the folders of all `pipes` side by side, and read back the stored load history."""
+    in_parallel(warehouse.spark, [partial(sweep, warehouse, pipe, landing, now) for pipe in pipes])
+    return stored_history(warehouse).read()
+
+
 def backfill_by_name(
     warehouse: Warehouse, pipe: Pipe, landing: LandingArea, requested: DataFrame
 ) -> int:
-    """Backfill the pipe's files among the `requested` names, and tell how many were tried.
-
-    Files that have loaded are never opened. Spark's reader takes its paths as a list, so the
-    remaining names are handed to it a slice at a time, each slice being one load.
-    """
-    history = stored_history(warehouse).read()
-    names = requested.where(pipe.owns_file()).select("file_name").distinct()
-    waiting = lacking_key(names, _settled_files(history, pipe, names, None), ["file_name"])
-    tried = 0
-    for files in batched(waiting.toLocalIterator(), FILES_PER_BACKFILL_LOAD):
-        backfill(warehouse, pipe, landing.named_files([file.file_name for file in files]))
-        tried += len(files)
-    return tried
+    """Backfill the pipe's files among the `requested` names, and tell how many were tried."""
+    return _load_by_name(warehouse, pipe, landing, requested, None, None)
 
 
 def imported_history(load_log: DataFrame) -> DataFrame:
@@ -111,31 +117,84 @@ def _next_stamp(raw: Snapshot, now: datetime) -> datetime:
     return now if raw.mark is None else max(now, raw.mark + timedelta(microseconds=1))
 
 
-def _settled_files(
-    history: DataFrame, pipe: Pipe, landed: DataFrame, stream: str | None
-) -> DataFrame:
-    """The names in `landed` that this load must skip.
+def _load_by_name(
+    warehouse: Warehouse,
+    pipe: Pipe,
+    landing: LandingArea,
+    requested: DataFrame,
+    stream: str | None,
+    now: datetime | None,
+) -> int:
+    """Spark's reader takes its paths as a list, so it gets them a slice at a time, each one load."""
+    names = requested.where(pipe.owns_file()).select("file_name").distinct()
+    settled = _settled_files(stored_history(warehouse), pipe, names, _settles_file(stream))
+    tried = 0
+    for files in batched(lacking_key(names, settled, ["file_name"]).toLocalIterator(), FILES_PER_LOAD):
+        landed = landing.named_files(file.file_name for file in files)
+        warehouse.publish_with_retry(partial(load, warehouse, pipe, landed, stream=stream, now=now))
+        tried += len(files)
+    return tried
 
-    A stream ignores its own entries: its checkpoint already keeps it from reading anything twice,
-    and the rows of one file may reach it in several micro-batches.
-    """
-    settles = F.col("loader") != stream if stream else F.col("status") == LOADED
-    entries = history.where((F.col("pipe_name") == pipe.name) & settles).select("file_name")
+
+def _settles_file(stream: str | None) -> Column:
+    """The entries of the history after which a file is not read again."""
+    return F.lit(True) if stream else F.col("status") == LOADED
+
+
+def _settled_files(history: Snapshot, pipe: Pipe, landed: DataFrame, settles: Column) -> DataFrame:
+    """The names in `landed` that this load must skip."""
+    entries = history.read().where((F.col("pipe_name") == pipe.name) & settles).select("file_name")
     return having_key(entries, landed.select("file_name").distinct(), ["file_name"]).distinct()
 
 
-def _landed_rows(landed: DataFrame, pipe: Pipe, stamp: datetime) -> DataFrame:
-    """The producers' columns with `file_name`, `file_row`, `load_error` and the load time."""
-    source, declared = pipe.source, pipe.source.producer_fields
-    is_decoded = "content" not in landed.columns
-    if pipe.keeps_file_stamps and (INGESTED_AT in landed.columns or not is_decoded):
-        declared = [*declared, source.schema[INGESTED_AT]]
-    if is_decoded:
-        no_error = F.lit(None).cast(TEXT).alias("load_error")
-        rows = landed.select(*[field.name for field in declared], "file_name", "file_row", no_error)
+@contextmanager
+def _unsettled_files(
+    landed: LandedFiles, pipe: Pipe, history: Snapshot, stream: str | None, stamp: datetime
+) -> Iterator[DataFrame | None]:
+    """The rows to load from real files, if any. Settled files are not opened, and none is cached."""
+    names = small_frame(history.spark, zip(landed.names), "file_name string")
+    settled = _settled_files(history, pipe, names, _settles_file(stream)).collect()
+    waiting = landed.landing.named_files(set(landed.names) - {name for (name,) in settled})
+    yield _stamped(waiting.read(*_columns(pipe, stamp)), pipe, stamp) if waiting.names else None
+
+
+@contextmanager
+def _unsettled_rows(
+    landed: DataFrame, pipe: Pipe, history: Snapshot, stream: str | None, stamp: datetime
+) -> Iterator[DataFrame | None]:
+    """The rows to load from a table, if any.
+
+    Here a stream ignores its own entries: its checkpoint already keeps it from reading anything
+    twice, and the rows of one file may reach it in several micro-batches.
+    """
+    if "content" in landed.columns:
+        decoded = decode_files(landed, *_columns(pipe, stamp))
     else:
-        rows = decode_files(landed, declared, {**source.defaults, INGESTED_AT: stamp})
-    return rows if INGESTED_AT in rows.columns else rows.withColumn(INGESTED_AT, instant(stamp))
+        decoded = landed.withColumn("load_error", F.lit(None).cast(TEXT))
+    settles = F.col("loader") != stream if stream else _settles_file(None)
+    with (
+        cached(_stamped(decoded, pipe, stamp)) as rows,
+        cached(_settled_files(history, pipe, rows, settles)) as settled,
+    ):
+        # Usually no file is settled, and the rows then need no join at all.
+        if not history.is_empty and settled.count():
+            rows = lacking_key(rows, settled, ["file_name"])
+        yield rows if rows.count() else None
+
+
+def _columns(pipe: Pipe, stamp: datetime) -> tuple[list, dict]:
+    """The columns that a file is read against, and their defaults. Its own stamp must convert too."""
+    source = pipe.source
+    declared = [*source.producer_fields, source.schema[INGESTED_AT]]
+    return declared, {**source.defaults, INGESTED_AT: stamp}
+
+
+def _stamped(rows: DataFrame, pipe: Pipe, stamp: datetime) -> DataFrame:
+    """The producers' columns with `file_name`, `file_row`, `load_error` and the load time."""
+    is_kept = pipe.keeps_file_stamps and INGESTED_AT in rows.columns
+    load_time = (F.col(INGESTED_AT) if is_kept else instant(stamp)).alias(INGESTED_AT)
+    produced = [field.name for field in pipe.source.producer_fields]
+    return rows.select(*produced, "file_name", "file_row", "load_error", load_time)
 
 
 def _accepted(rows: DataFrame, pipe: Pipe) -> DataFrame:

@@ -27,9 +27,10 @@ class Settings:
     warehouse: str
     landing: str
     pipes: tuple[Pipe, ...] = PIPES
+    uploading: str | None = None
     freshness_limit_minutes: float = FRESHNESS_LIMIT / timedelta(minutes=1)
     drop_invalid: bool = False
-    test_changes_only: bool = False
+    test_changes_only: bool = True
     retries: int = RETRIES
     retry_delay_seconds: float = RETRY_DELAY_SECONDS
     spark: Mapping[str, str] = field(default_factory=dict)
@@ -53,11 +54,11 @@ class Settings:
         return by_name[name]
 
 
-def _pipe(name: str, prefix: str, source: str) -> Pipe:
+def _pipe(name: str, prefix: str, source: str, keeps_file_stamps: bool = False) -> Pipe:
     sources = {raw.name: raw for raw in RAW_SOURCES}
     if source not in sources:
         raise ValueError(f"pipe {name} cannot load {source}; choose from {', '.join(sources)}")
-    return Pipe(name, prefix.strip("/") + "/", sources[source])
+    return Pipe(name, prefix.strip("/") + "/", sources[source], keeps_file_stamps)
 
 
 def _expanded(value: object) -> object:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
     DataType,
+    DateType,
     DecimalType,
     LongType,
     StringType,
@@ -176,4 +177,17 @@ LANDING_SCHEMAS = {
     ),
 }
 
-INPUT_SCHEMAS = {**{source.name: source.schema for source in RAW_SOURCES}, **LANDING_SCHEMAS}
+# Published quotes: the US dollars that one unit of a currency was worth on a day.
+RATE_SCHEMA = columns(
+    rate_id=COUNT,
+    currency=TEXT,
+    rate_date=DateType(),
+    usd_rate=DecimalType(18, 8),
+    published_at=TIME,
+)
+
+INPUT_SCHEMAS = {
+    **{source.name: source.schema for source in RAW_SOURCES},
+    **LANDING_SCHEMAS,
+    "exchange_rates": RATE_SCHEMA,
+}

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidelake.ingest.loader import load, stored_history
+from tidelake.ingest.loader import load, stored_history, sweep
 from tidelake.ingest.pipes import Pipe
 from tidelake.operators.joins import lacking_key
 from tidelake.session import small_frame
-from tidelake.streaming.job import StreamJob
+from tidelake.sources.landing import LandingArea
+from tidelake.streaming.job import StreamJob, on_each_trigger
 from tidelake.warehouse import Snapshot, Warehouse
 
 LIVE_STATE_SCHEMA = (
     "pipe_name string, state string, activity string, last_batch_id bigint, "
-    "last_batch_at timestamp_ntz, last_batch_rows bigint, rows_per_second double, last_error string"
+    "last_batch_at timestamp_ntz, last_batch_seconds double, last_error string"
 )
 
 
@@ -32,6 +34,14 @@ def pipe_job(pipe: Pipe, now: datetime | None = None) -> StreamJob:
     return StreamJob(name, load_batch)
 
 
+def start_pipe(
+    warehouse: Warehouse, pipe: Pipe, landing: LandingArea, interval: str | None = None
+) -> StreamingQuery:
+    """Load the new files of the pipe's folder every `interval`, or else once."""
+    action = partial(sweep, warehouse, pipe, landing)
+    return on_each_trigger(warehouse, f"{pipe.name.lower()}_on_folder", action, interval)
+
+
 def live_status(
     warehouse: Warehouse, running: Mapping[Pipe, StreamingQuery], landed: DataFrame
 ) -> DataFrame:
@@ -40,18 +50,24 @@ def live_status(
     The backlog counts the files in `landed` (`pipe_name`, `file_name`) that have not been tried.
     """
     states = [_live_state(pipe, query) for pipe, query in running.items()]
+    states = small_frame(warehouse.spark, states, LIVE_STATE_SCHEMA)
     history = stored_history(warehouse).read()
     file = ["pipe_name", "file_name"]
     untried = lacking_key(landed.select(*file).distinct(), history.select(*file).distinct(), file)
     backlog = untried.groupBy("pipe_name").agg(F.count("*").alias("backlog_files"))
-    done = history.groupBy("pipe_name").agg(
-        F.sum("row_count").alias("loaded_rows"), F.sum("rejected_count").alias("rejected_rows")
-    )
+    is_last = F.col("last_load_time") >= F.col("last_batch_at")
+    counts = {
+        "last_batch_rows": F.when(is_last, F.col("row_count") + F.col("rejected_count")),
+        "loaded_rows": "row_count",
+        "rejected_rows": "rejected_count",
+    }
+    by_pipe = history.join(states, "pipe_name").groupBy("pipe_name")
+    done = by_pipe.agg(*[F.sum(rows).alias(name) for name, rows in counts.items()])
     return (
-        small_frame(warehouse.spark, states, LIVE_STATE_SCHEMA)
-        .join(backlog, "pipe_name", "left")
+        states.join(backlog, "pipe_name", "left")
         .join(done, "pipe_name", "left")
-        .fillna(0, ["backlog_files", "loaded_rows", "rejected_rows"])
+        .fillna(0, ["backlog_files", *counts])
+        .withColumn("rows_per_second", F.try_divide("last_batch_rows", "last_batch_seconds"))
     )
 
 
@@ -59,9 +75,9 @@ def _live_state(pipe: Pipe, query: StreamingQuery) -> tuple:
     error = query.exception()
     state = "RUNNING" if query.isActive else "FAILED" if error else "STOPPED"
     batches = [progress for progress in query.recentProgress if "addBatch" in progress.durationMs]
-    last_batch = (None, None, None, None)
+    last_batch = (None, None, None)
     if batches:
         last = batches[-1]
         started = datetime.fromisoformat(last.timestamp).replace(tzinfo=None)
-        last_batch = (last.batchId, started, last.numInputRows, last.processedRowsPerSecond)
+        last_batch = (last.batchId, started, last.batchDuration / 1000)
     return (pipe.name, state, query.status["message"], *last_batch, error and str(error))

@@ -49,14 +49,11 @@ class StreamJob:
     def follow(self, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
         """Run on the warehouse's own raw tables.
 
-        A file stream over their folders would also see unpublished and compacted files, so this
-        stream watches the manifests and takes the rows that were loaded in between.
+        A file stream over their folders would also see unpublished and compacted files, so each
+        trigger asks for the newest manifest and takes the rows that were loaded since the last.
         """
-        reader = warehouse.spark.readStream.option("pathGlobFilter", "*.json")
-        manifests = reader.text(warehouse.manifest_folder)
         name = f"{self.name}_on_raw"
-        checkpoint = _checkpoint_of(warehouse, name)
-        return _start(manifests, lambda *_: self._catch_up(warehouse, name), checkpoint, interval)
+        return on_each_trigger(warehouse, name, partial(self._catch_up, warehouse, name), interval)
 
     def _apply_once(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
         applied = warehouse.last_batch(self.name)
@@ -77,6 +74,14 @@ class StreamJob:
             warehouse.publish_with_retry(partial(self.apply, warehouse, batch), (name, newest))
 
 
+def on_each_trigger(
+    warehouse: Warehouse, name: str, action: Callable[[], object], interval: str | None
+) -> StreamingQuery:
+    """Run `action` every `interval`, or else once. It has to keep track of its own progress."""
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return _start(ticks, lambda *_: action(), _checkpoint_of(warehouse, name), interval)
+
+
 def _checkpoint_of(warehouse: Warehouse, name: str) -> str:
     return f"{warehouse.root}/_streams/{name}"
 

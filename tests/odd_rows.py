@@ -5,7 +5,7 @@ Everything here is made up for the tests, the addresses and the deliberately bro
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 from random import Random
 
@@ -22,6 +22,10 @@ AMOUNTS = ["0", "-1", "0.0001", "0.005", "10", "10", "100", "100.0001", "999.996
 DAYS = ["01-01", "01-08", "01-31 23:50", "02-05", "02-12", "02-14 23:45", "02-29", "03-10 02:00"]
 MINUTES = [timedelta(minutes=minutes) for minutes in (0, 1, 15, 30, 60)]
 TIMES = [at(day) + offset + extra for day in DAYS for offset in MINUTES for extra in (-TICK, TICK)]
+
+# The placeholders that producers use for "unknown" and "never".
+CALENDAR_ENDS = [datetime.min, datetime.min + MINUTES[2], datetime.max - MINUTES[2], datetime.max]
+
 LOAD_TIMES = [
     *map(at, ["02-06", "02-14 12:30", "02-15", "02-29 23:00", "02-29 23:30", "03-01", "03-02"]),
     at("02-15") + TICK,
@@ -39,13 +43,14 @@ EVENT_JSON = [
 USER_JSON = ['{"plan":"free","country":"NO"}', '{"plan":"pro"}', '{"plan":3}', '{"Plan":"x"}']
 PAYMENT_JSON = ['{"method":"card","attempt":1}', '{"method":"bank"}', '{"method":{"b":1,"a":2}}']
 BAD_JSON = ["", "{}", "null", "[1,2]", "[]", '"text"', '{"page":', '{"a":1,"a":2}', '{"plan":1}x']
+BAD_JSON += ['{"page":"/a"},"duration_ms":5', '{"page":"/b"}}]]junk', '{"plan":"x"}},{"x":1']
 
 FOLDERS = ["raw/events/", "raw/events/a b/", "raw/transactions/", "raw/events_old/", "RAW/events/"]
 FILES = [f"{folder}{number}.parquet" for folder in FOLDERS for number in range(4)]
 
 
-def odd_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of every input table but the landed files' bytes."""
+def odd_tables(seed: int, times: list[datetime] = TIMES) -> dict[str, list[dict]]:
+    """The rows of every input table but the landed files' bytes, with activity at `times`."""
     random = Random(seed)
 
     def draw(size: int, required: dict[str, list], **optional: list) -> list[dict]:
@@ -56,8 +61,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         rows = [row() for _ in range(size)]
         return rows + rows[: size // 10]
 
-    def in_files(rows: list[dict]) -> list[dict]:
-        return [row | {"file_row": position} for position, row in enumerate(rows)]
+    def numbered(rows: list[dict], column: str = "file_row") -> list[dict]:
+        return [row | {column: position} for position, row in enumerate(rows)]
 
     event_ids = ["hot"] * 40 + [f"e{number}" for number in range(120)] + ["", "E1"]
     txn_ids = ["hot"] * 40 + [f"t{number}" for number in range(120)] + ["", "T1"]
@@ -66,7 +71,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "event_type": [*EVENT_TYPES, *EVENT_TYPES, "\tclick", " ", "ÉCHEC"],
         "session_id": ["", *[f"s{number}" for number in range(12)]],
         "properties": [*EVENT_JSON, *EVENT_JSON, *BAD_JSON],
-        "received_at": TIMES,
+        "received_at": times,
         "server_time": TIMES,
     }
     payments = {
@@ -75,7 +80,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "currency": ["USD", "USD", "usd", "EUR", " eur", ""],
         "status": STATUSES,
         "type": ["purchase", " Purchase", "fee", ""],
-        "created_at": TIMES,
+        "created_at": times,
         "updated_at": TIMES[::9],
     }
     return {
@@ -103,8 +108,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             updated_at=TIMES[::5],
             _ingested_at=LOAD_TIMES,
         ),
-        "landing_events": in_files(draw(80, {"file_name": FILES}, event_id=event_ids, **events)),
-        "landing_transactions": in_files(
+        "landing_events": numbered(draw(80, {"file_name": FILES}, event_id=event_ids, **events)),
+        "landing_transactions": numbered(
             draw(
                 80,
                 {"file_name": FILES},
@@ -128,4 +133,15 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             row_count=[0, 1, 33, 100],
             first_error_message=["timed out", ""],
         ),
+        "exchange_rates": numbered(
+            draw(
+                40,
+                {},
+                currency=["EUR", "EUR", "eur", " eur", "USD"],
+                rate_date=[at(day).date() for day in DAYS[1:-1]],
+                usd_rate=list(map(Decimal, ["0", "-1", "0.5", "1.23456789", "9999999999"])),
+                published_at=LOAD_TIMES[:2],
+            ),
+            "rate_id",
+        ),
     }

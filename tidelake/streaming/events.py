@@ -41,7 +41,7 @@ def event_windows_job() -> StreamJob:
 
 def _windowed(raw: DataFrame) -> DataFrame:
     window_start = period_start("received_at", WINDOW_MINUTES).alias("window_start")
-    return STAGED_EVENTS.all_versions(raw).select(window_start, "event_type", "event_id")
+    return STAGED_EVENTS.all_versions(raw).select("event_id", window_start, "event_type")
 
 
 def _count_unseen(warehouse: Warehouse, events: DataFrame) -> list[Snapshot]:
@@ -56,6 +56,5 @@ def _append_unseen(counted: Snapshot, events: DataFrame) -> Snapshot:
     """A redelivery has the date of its original, so only the batch's dates are searched."""
     if counted.is_empty:
         return counted.append(events)
-    with cached(events):
-        seen = counted.on_dates(dates_in(events, "window_start")).read_for(events)
+    with cached(events), counted.on_dates(dates_in(events, "window_start")).finding(events) as seen:
         return counted.append(lacking_key(events, seen, events.columns))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.money import to_cents, total, user_tier
@@ -16,13 +16,16 @@ from tidelake.functions.times import period_start
 from tidelake.models.marts import buyers, is_high_value
 from tidelake.models.staging import STAGED_TRANSACTIONS, clean_transactions, sales_among
 from tidelake.models.users import accounts
-from tidelake.operators.joins import look_up
+from tidelake.operators.joins import look_up, union_all
 from tidelake.session import cached
 from tidelake.sources.raw_layer import RawLayer
 from tidelake.sources.schemas import INGESTED_AT, TRANSACTIONS, USERS
 from tidelake.streaming.job import StreamJob
 from tidelake.warehouse import Snapshot, Warehouse, tables
-from tidelake.warehouse.merge import Upsert, merge_latest, merge_totals, replace_keys
+from tidelake.warehouse.merge import Upsert, merge_latest, merge_totals, replace_found
+
+# The column in which a buyer's exact sum is kept, so that later sales can be added to it.
+UNROUNDED_VALUE = "_unrounded_value"
 
 
 def daily_revenue_job() -> StreamJob:
@@ -68,6 +71,10 @@ def _signed_sales(merged: Upsert) -> DataFrame:
     return added.unionByName(_sales_in(merged.replaced).withColumn("sign", F.lit(-1)))
 
 
+def _signed_amount() -> Column:
+    return F.when(F.col("sign") > 0, F.col("amount")).otherwise(-F.col("amount"))
+
+
 def _update_revenue(warehouse: Warehouse, versions: DataFrame) -> list[Snapshot]:
     revenue = warehouse.snapshot(tables.LIVE_DAILY_REVENUE)
     with _merged_into(warehouse.snapshot(tables.REVENUE_PAYMENTS), versions) as merged:
@@ -76,8 +83,7 @@ def _update_revenue(warehouse: Warehouse, versions: DataFrame) -> list[Snapshot]
 
 
 def _revenue_deltas(signed_sales: DataFrame) -> DataFrame:
-    sign = F.col("sign")
-    amount = F.when(sign > 0, F.col("amount")).otherwise(-F.col("amount"))
+    sign, amount = F.col("sign"), _signed_amount()
     return signed_sales.groupBy(*tables.REVENUE_GRAIN).agg(
         F.sum(sign).alias("txn_count"),
         total(amount).alias("gross_revenue"),
@@ -87,23 +93,56 @@ def _revenue_deltas(signed_sales: DataFrame) -> DataFrame:
 
 
 def _update_buyers(warehouse: Warehouse, versions: DataFrame) -> list[Snapshot]:
-    """A last purchase time cannot be subtracted, so buyers whose sales changed are recomputed."""
+    """Counts and sums move by the batch alone.
+
+    A time cannot be subtracted, so a buyer's payments are reread if their last sale is taken back.
+    """
     values = warehouse.snapshot(tables.LIVE_USER_VALUE)
     with _merged_into(warehouse.snapshot(tables.USER_VALUE_PAYMENTS), versions) as merged:
         if values.is_empty:
-            return [merged.draft, values.append(_buyer_values(_sales_in(merged.added)))]
-        with cached(_signed_sales(merged).select("user_id").dropna().distinct()) as affected:
-            recomputed = _buyer_values(_sales_in(merged.draft.find(affected)))
-            return [merged.draft, replace_keys(values, affected, recomputed)]
-
-
-def _buyer_values(sales: DataFrame) -> DataFrame:
-    return buyers(sales).select(
+            return [merged.draft, values.append(_buyer_values(buyers(_sales_in(merged.added))))]
+        changes = _signed_sales(merged).dropna(subset="user_id")
+        with (
+            values.finding(changes.select("user_id")) as stored,
+            cached(_moved_buyers(stored, changes)) as moved,
+        ):
+            known, unsure = moved.where("knows_last"), moved.where("NOT knows_last")
+            if unsure.isEmpty():
+                return [merged.draft, replace_found(values, stored, _buyer_values(known))]
+            with merged.draft.finding(unsure.select("user_id")) as history:
+                rows = _buyer_values(union_all([known, buyers(_sales_in(history))]))
+                return [merged.draft, replace_found(values, stored, rows)]
+
+
+def _moved_buyers(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The `stored` buyers plus their signed sales, without those who have no sale left."""
+    is_added, time = F.col("sign") > 0, F.col("created_at")
+    deltas = changes.select(
+        "user_id",
+        F.col("sign").alias("total_transactions"),
+        _signed_amount().alias(UNROUNDED_VALUE),
+        F.when(is_added, time).alias("last_transaction_at"),
+        F.when(~is_added, time).alias("taken_back_at"),
+    )
+    last, last_taken_back = F.max("last_transaction_at"), F.max("taken_back_at")
+    moved = union_all([stored, deltas]).groupBy("user_id")
+    return moved.agg(
+        F.sum("total_transactions").alias("total_transactions"),
+        total(UNROUNDED_VALUE).alias("lifetime_value"),
+        last.alias("last_transaction_at"),
+        (last_taken_back.isNull() | (last_taken_back < last)).alias("knows_last"),
+    ).where(F.col("total_transactions") > 0)
+
+
+def _buyer_values(histories: DataFrame) -> DataFrame:
+    value = F.col("lifetime_value")
+    return histories.select(
         "user_id",
         "total_transactions",
-        to_cents("lifetime_value").alias("lifetime_value"),
+        to_cents(value).alias("lifetime_value"),
         "last_transaction_at",
-        user_tier(F.col("lifetime_value")).alias("user_tier"),
+        user_tier(value).alias("user_tier"),
+        value.alias(UNROUNDED_VALUE),
     )
 
 

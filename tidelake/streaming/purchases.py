@@ -7,8 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.functions.times import days_later, falls_on
 from tidelake.models.staging import STAGED_EVENTS, STAGED_TRANSACTIONS, sales_among
-from tidelake.operators.joins import union_all
+from tidelake.operators.joins import having_key, union_all
 from tidelake.operators.timeline import as_of_join, find_hot_keys
 from tidelake.session import cached
 from tidelake.sources.schemas import EVENTS, TRANSACTIONS
@@ -55,16 +56,17 @@ def _update_matches(warehouse: Warehouse, arrived: DataFrame) -> list[Snapshot]:
         if not nearby.is_empty:
             purchases = purchases.unionByName(_reopened(nearby, purchase_days, new_sales))
         settling = sales.on_dates(_shifted(purchase_days, 0, 1))
-        matched = _first_payments(purchases, settling.read_for(purchases.select("user_id")))
-        keys = purchases.withColumnRenamed("time", "received_at")
-        return [sales, replace_keys(matches, keys, matched, within=nearby)]
+        with settling.finding(purchases.select("user_id")) as of_buyers:
+            matched = _first_payments(purchases, of_buyers.select(*new_sales.columns))
+            keys = purchases.withColumnRenamed("time", "received_at")
+            return [sales, replace_keys(matches, keys, matched, within=nearby)]
 
 
 def _reopened(matches: Snapshot, days: set[date], new_sales: DataFrame) -> DataFrame:
     """The stored purchases of those `days` whose user has a new sale."""
-    of_buyers = matches.find(new_sales.select("user_id"))
-    recent = of_buyers.where(F.to_date("received_at").isin(sorted(days)))
-    return recent.select("user_id", F.col("received_at").alias("time"), "event_id")
+    recent = matches.read().where(falls_on("received_at", days))
+    of_buyers = having_key(recent, new_sales.select("user_id").distinct(), ["user_id"])
+    return of_buyers.select("user_id", F.col("received_at").alias("time"), "event_id")
 
 
 def _first_payments(purchases: DataFrame, sales: DataFrame) -> DataFrame:
@@ -81,4 +83,4 @@ def _first_payments(purchases: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def _shifted(days: set[date], *shifts: int) -> set[date]:
-    return {day + timedelta(days=shift) for day in days for shift in shifts}
+    return {days_later(day, shift) for day in days for shift in shifts}

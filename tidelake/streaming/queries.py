@@ -93,7 +93,8 @@ def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_user_value(spark: SparkSession, folder: str) -> DataFrame:
     """Every buyer's lifetime value and tier, without waiting for the nightly rebuild."""
-    return _kept_by(payments.user_value_job(), tables.LIVE_USER_VALUE, Extract(spark, folder))
+    values = _kept_by(payments.user_value_job(), tables.LIVE_USER_VALUE, Extract(spark, folder))
+    return values.drop(payments.UNROUNDED_VALUE)
 
 
 def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,14 +13,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelake.functions.times import period_start
+from tidelake.functions.times import days_later, period_start
 from tidelake.models.staging import STAGED_EVENTS
 from tidelake.operators.joins import look_up
 from tidelake.session import cached
 from tidelake.sources.schemas import EVENTS
 from tidelake.streaming.job import StreamJob
 from tidelake.warehouse import Snapshot, Warehouse
-from tidelake.warehouse.merge import replace_keys
+from tidelake.warehouse.merge import replace_found
 from tidelake.warehouse.tables import USER_VISITS
 
 IDLE_MINUTES = 30
@@ -42,13 +42,15 @@ def _update_visits(warehouse: Warehouse, events: DataFrame) -> list[Snapshot]:
     if visits.is_empty:
         return [visits.append(_joined(pieces))]
     with cached(pieces):
-        earliest = pieces.agg(F.min("started_at")).first()[0]
+        earliest = pieces.agg(F.to_date(F.min("started_at"))).first()[0]
         if earliest is None:
             return []
-        first_day = USER_VISITS.partitioning.first_day((earliest - IDLE_LIMIT).date())
-        recent = visits.only(folder for folder in visits.folders if folder.day >= first_day)
-        reached = _within_reach(recent.read_for(pieces.select("user_id")), pieces)
-        return [replace_keys(visits, reached, _joined(pieces.unionByName(reached)), within=recent)]
+        day_before = days_later(earliest, -1)
+        recent = visits.only(file for file in visits.files if max(file.days) >= day_before)
+        with recent.finding(pieces.select("user_id")) as of_users:
+            reached = _within_reach(of_users, pieces)
+            rejoined = _joined(pieces.unionByName(reached.select(*pieces.columns)))
+            return [replace_found(visits, reached, rejoined)]
 
 
 def _pieces(events: DataFrame) -> DataFrame:

@@ -60,10 +60,13 @@ def test_files_travel_from_the_landing_area_to_the_marts(tidelake, warehouse, tm
         assert rows_of(warehouse.read(mart), "txn_count", "gross_revenue") == [(2, 300)]
     assert "done" in tidelake("test", "--select", "stg_transactions")
     assert "gross_revenue" in tidelake("describe")
+    tidelake("revert", "stg_transactions", "2000-01-01", "9000-01-01")
+    assert warehouse.read(tables.FCT_DAILY_REVENUE).isEmpty()
 
 
 def test_every_report_runs_on_a_warehouse(tidelake, warehouse, odd_extract, tmp_path):
     tidelake("take-over", odd_extract)
+    assert "exchange_rates" in tidelake("add-rates", f"{odd_extract}/exchange_rates.parquet")
     assert "warning: marts.dim_users fails unique_user_id" in tidelake("full-refresh")
     for name in REPORTS:
         tidelake("--output", str(tmp_path / "reports"), "query", name, "--now", "2024-03-01")

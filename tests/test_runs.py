@@ -1,6 +1,7 @@
 """Setup, the scheduled runs and table maintenance."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -21,13 +22,16 @@ from tidelake.ingest.pipes import EVENTS_PIPE
 from tidelake.models.marts import daily_revenue
 from tidelake.models.staging import STAGED_EVENTS, STAGED_TRANSACTIONS
 from tidelake.plans import maintenance, refresh, restate
-from tidelake.plans.catch_up import merge_week_by_week
+from tidelake.plans.catch_up import catch_up, merge_week_by_week
 from tidelake.plans.drills import CrashingWarehouse, PlannedCrash
+from tidelake.plans.revert import revert_loads
 from tidelake.plans.run import CRASHED, DONE, FAILED, STALE, Run, with_retries
 from tidelake.plans.setup import import_tables, set_up
+from tidelake.quality.rules import evaluate, not_null
 from tidelake.sources.extract import Extract
+from tidelake.sources.landing import LandingArea
 from tidelake.sources.schemas import EVENTS, TRANSACTIONS, USERS
-from tidelake.streaming.ingest import pipe_job
+from tidelake.streaming.ingest import start_pipe
 from tidelake.warehouse import Snapshot, Warehouse, tables
 
 NOW = at("02-01 10:35")
@@ -81,10 +85,10 @@ def test_an_incremental_run_builds_staging_only_and_is_repeatable(shop):
         ("publish stg_events, stg_transactions", DONE),
     ]
     assert not shop.snapshot(tables.FCT_DAILY_REVENUE).exists
-    folders = shop.snapshot(tables.STG_EVENTS).folders
+    files = shop.snapshot(tables.STG_EVENTS).files
     report = refresh.incremental_report(refresh.incremental_refresh(shop, now=NOW))
     assert rows_of(report, "rows_read", "rows_after", "failed_tests") == [(0, 1, 0), (0, 2, 0)]
-    assert shop.snapshot(tables.STG_EVENTS).folders == folders
+    assert shop.snapshot(tables.STG_EVENTS).files == files
 
 
 def test_one_stale_source_stops_the_run_before_any_merge(shop):
@@ -134,12 +138,21 @@ def test_testing_only_changes_still_finds_a_clash_with_an_older_row(shop):
     assert (run.outcome, failures(run)) == (FAILED, {("error", "unique_txn_id")})
 
 
+def test_an_incremental_run_tests_only_the_ids_that_it_wrote(shop, monkeypatch):
+    refresh.incremental_refresh(shop, now=NOW)
+    append_raw(shop, TRANSACTIONS, payment("b", "20", _ingested_at=NOW))
+    monkeypatch.setattr("tidelake.plans.run.evaluate", watched := Mock(wraps=evaluate))
+    assert refresh.incremental_refresh(shop, now=NOW).outcome == DONE
+    tested = {table.name: rows.count() for (table, rows, _), _ in watched.call_args_list}
+    assert tested == {"stg_events": 0, "stg_transactions": 1}
+
+
 def test_a_crash_is_raised_and_recorded(shop):
     with pytest.raises(PlannedCrash):
         refresh.full_refresh(CrashingWarehouse(shop, tables.STG_EVENTS), select=["stg_events"])
     assert steps(shop)[-1] == ("publish stg_events", CRASHED)
-    (abandoned,) = maintenance.unused_writes(shop)
-    assert "/staging/stg_events/" in abandoned
+    (abandoned,) = maintenance.unused_files(shop).collect()
+    assert "/staging/stg_events/" in abandoned.path
 
 
 def test_models_are_selected_by_layer_or_by_name():
@@ -172,12 +185,46 @@ def test_weekly_merges_continue_from_the_stored_mark(shop):
     ]
 
 
-def test_restating_reads_only_changed_weeks_and_equals_a_rebuild(shop, monkeypatch):
-    quiet, leaving = payment("quiet", created_at=at("02-14")), payment("c", created_at=at("01-03"))
-    append_raw(shop, TRANSACTIONS, quiet, leaving)
+@pytest.mark.parametrize("drop_invalid", [False, True])
+def test_catching_up_ends_where_a_rebuild_does(shop, drop_invalid):
+    model, late = STAGED_TRANSACTIONS, {"_ingested_at": at("02-20")}
+    rows = payment("unstamped", _ingested_at=None), payment("a", "0", **late), payment("c", **late)
+    append_raw(shop, TRANSACTIONS, *rows)
+    assert catch_up(shop, [model], drop_invalid=drop_invalid).outcome == DONE
+    rebuilt = model.rebuild(shop.snapshot(model.table), shop, NOW, drop_invalid=drop_invalid)
+    assert rows_of(shop.read(model.table)) == rows_of(rebuilt.read())
+    assert rebuilt.count() == 4 - drop_invalid
+
+
+def test_catching_up_publishes_no_week_that_fails_its_tests(shop, monkeypatch):
+    monkeypatch.setattr("tidelake.plans.run.errors_for", lambda _: [not_null("user_id")])
+    append_raw(shop, TRANSACTIONS, payment("c", user_id=None, _ingested_at=at("02-20")))
+    assert catch_up(shop, [STAGED_TRANSACTIONS]).outcome == FAILED
+    assert rows_of(shop.read(tables.STG_TRANSACTIONS), "txn_id") == [("a",), ("b",)]
+
+
+def test_reverting_restores_old_versions_and_skips_no_waiting_row(shop):
+    model, bad = STAGED_TRANSACTIONS, {"_ingested_at": at("02-10")}
+    append_raw(shop, TRANSACTIONS, payment("a", "999", **bad), payment("c", **bad))
+    shop.publish(model.catch_up(shop.snapshot(model.table), shop, NOW))
+    waiting = payment("d", _ingested_at=at("02-11")), payment("c", "7", _ingested_at=at("02-12"))
+    append_raw(shop, TRANSACTIONS, *waiting)
+
+    for _ in range(2):
+        assert revert_loads(shop, model, at("02-10"), at("02-11")).outcome == DONE
+        assert rows_of(shop.read(tables.FCT_DAILY_REVENUE), "gross_revenue") == [(20,)]
+        assert shop.snapshot(tables.WITHDRAWN_TABLES[TRANSACTIONS]).count() == 2
+    merged = model.catch_up(shop.snapshot(model.table), shop, NOW)
+    assert rows_of(merged.read(), "txn_id", "amount") == [("a", 10), ("b", 10), ("c", 7), ("d", 10)]
+
+
+def test_restating_reads_only_changed_days_and_equals_a_rebuild(shop, monkeypatch):
+    quiet = [payment(f"quiet {day}", created_at=at(day)) for day in ("01-04", "02-02", "02-14")]
+    append_raw(shop, TRANSACTIONS, *quiet, payment("c", created_at=at("01-03")))
     refresh.full_refresh(shop, select=refresh.REVENUE_MODELS, warnings=False, now=NOW)
     append_raw(shop, TRANSACTIONS, payment("c", "25", _ingested_at=at("02-20")))
     refresh.full_refresh(shop, select=["stg_transactions"], warnings=False, now=NOW)
+    maintenance.compact(shop, tables.STG_TRANSACTIONS)
 
     read, daily_figures = [], restate.daily_figures
     monkeypatch.setattr(
@@ -217,8 +264,8 @@ def test_merges_and_compactions_beside_a_running_pipe_miss_no_row(shop, landing,
     def merge():
         shop.publish(STAGED_EVENTS.catch_up(shop.snapshot(tables.STG_EVENTS), shop, NOW))
 
-    arriving = landing.arriving_files(EVENTS_PIPE.prefix, max_batch_bytes=1)
-    pipe = pipe_job(EVENTS_PIPE).start(shop, arriving, interval="0 seconds")
+    landing = LandingArea(shop.spark, landing.root, uploading=r"/\.")
+    pipe = start_pipe(shop, EVENTS_PIPE, landing, interval="0 seconds")
     try:
         for name in "bcdefg":
             content = parquet_bytes(event_id=["a", name], user_id=["u"] * 2, received_at=[NOW] * 2)
@@ -226,7 +273,8 @@ def test_merges_and_compactions_beside_a_running_pipe_miss_no_row(shop, landing,
             upload.rename(upload.with_name(name))
             merge()
             maintenance.compact(shop, tables.RAW_EVENTS)
-        pipe.processAllAvailable()
+        while pipe.isActive and shop.snapshot(tables.LOAD_HISTORY).count() < 6:
+            pipe.awaitTermination(1)
     finally:
         pipe.stop()
     merge()

@@ -9,7 +9,7 @@ from datetime import datetime
 
 from tidelake.catalog import QUERIES, REPORTS, STREAM_JOBS, purpose
 from tidelake.commands import Commands, Report
-from tidelake.plans.refresh import ALL_LAYERS, SELECTABLE
+from tidelake.plans.refresh import ALL_LAYERS, SELECTABLE, STAGING_MODELS
 from tidelake.plans.run import DONE, Run
 from tidelake.session import build_session
 from tidelake.settings import Settings, SettingsError
@@ -69,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(Commands.setup)
     add(Commands.take_over).add_argument("extract", help="the folder of exported tables")
+    add(Commands.add_rates).add_argument("quotes", help="a Parquet file or folder")
 
     ingest = add(Commands.ingest)
     ingest.add_argument("pipes", nargs="*", help="the pipes to run; all by default")
@@ -86,6 +87,11 @@ def _parser() -> argparse.ArgumentParser:
     for selective in (full_refresh, add(Commands.test)):
         selective.add_argument("--select", nargs="+", choices=SELECTABLE, default=ALL_LAYERS)
 
+    revert = add(Commands.revert)
+    revert.add_argument("model", choices=[model.table.name for model in STAGING_MODELS])
+    revert.add_argument("start", type=datetime.fromisoformat, help="the first bad load time, UTC")
+    revert.add_argument("end", type=datetime.fromisoformat, help="the first good one after it")
+
     stream = add(Commands.stream)
     stream.add_argument("jobs", nargs="+", choices=STREAM_JOBS)
     for continuous in (ingest, stream):

@@ -18,16 +18,19 @@ from tidelake.ingest.loader import backfill_by_name, stored_history
 from tidelake.models.changes import backlog
 from tidelake.operators.joins import union_all
 from tidelake.plans import maintenance, refresh
-from tidelake.plans.catch_up import merge_week_by_week
+from tidelake.plans.catch_up import catch_up
 from tidelake.plans.restate import restate_revenue
+from tidelake.plans.revert import revert_loads
 from tidelake.plans.run import Run, with_retries
 from tidelake.plans.setup import import_tables, set_up
 from tidelake.session import small_frame
 from tidelake.settings import Settings
 from tidelake.sources.extract import Extract
 from tidelake.sources.landing import LandingArea
-from tidelake.streaming.ingest import live_status, pipe_job
+from tidelake.sources.schemas import RATE_SCHEMA
+from tidelake.streaming.ingest import live_status, start_pipe
 from tidelake.warehouse import ConcurrentChange, Warehouse
+from tidelake.warehouse.tables import EXCHANGE_RATES
 
 logger = logging.getLogger(__name__)
 
@@ -41,7 +44,7 @@ class Commands:
         self.spark = spark
         self.settings = settings
         self.warehouse = Warehouse(spark, settings.warehouse)
-        self.landing = LandingArea(spark, settings.landing)
+        self.landing = LandingArea(spark, settings.landing, settings.uploading)
 
     def setup(self) -> Report:
         """Create the layers, the raw tables and the pipes' folders where they are absent."""
@@ -54,16 +57,17 @@ class Commands:
         import_tables(self.warehouse, origin, load_log=origin.table("load_log"))
         return self.setup()
 
+    def add_rates(self, quotes: str) -> Report:
+        """Add quotes of exchange rates. Of several for one day, the last published counts."""
+        rows = self.spark.read.schema(RATE_SCHEMA).parquet(quotes)
+        self.warehouse.publish(self.warehouse.snapshot(EXCHANGE_RATES).append(rows))
+        return {"tables": maintenance.table_stats(self.warehouse)}
+
     def ingest(self, pipes: Sequence[str], every: str | None) -> Report:
         """Load the files that have landed, once or for as long as the command runs."""
         chosen = [self.settings.pipe(name) for name in pipes] or self.settings.pipes
         set_up(self.warehouse, self.landing, chosen)
-        running = {
-            pipe: pipe_job(pipe).start(
-                self.warehouse, self.landing.arriving_files(pipe.prefix), interval=every
-            )
-            for pipe in chosen
-        }
+        running = {pipe: start_pipe(self.warehouse, pipe, self.landing, every) for pipe in chosen}
         _wait_for(list(running.values()))
         landed = monitoring.owned_files(self.landing.listing(), chosen)
         return {"pipes": live_status(self.warehouse, running, landed)}
@@ -74,9 +78,9 @@ class Commands:
         if files:
             requested = small_frame(self.spark, zip(files), "file_name string")
         elif since_hours is None:
-            requested = self.landing.listing()
+            requested = self.landing.listing(chosen.prefix)
         else:
-            listing = self.landing.listing()
+            listing = self.landing.listing(chosen.prefix)
             requested = monitoring.new_files(listing, utc_now(), since_hours, [chosen])
         backfill_by_name(self.warehouse, chosen, self.landing, requested)
         return {"attempts": stored_history(self.warehouse).without(before).read()}
@@ -100,15 +104,19 @@ class Commands:
         )
 
     def restate(self) -> Run:
-        """Update the revenue mart in only those weeks in which staging has changed."""
+        """Update the revenue mart on only those days on which staging has changed."""
         return self._retried(restate_revenue)
 
-    def catch_up(self) -> Report:
-        """Work off a long backlog of raw rows in weekly merges, each of which is kept."""
-        return {
-            model.table.name: merge_week_by_week(self.warehouse, self.warehouse, model)
-            for model in refresh.STAGING_MODELS
-        }
+    def catch_up(self) -> Run:
+        """Work off a long backlog of raw rows in weekly merges, each tested and then kept."""
+        return self._retried(catch_up, drop_invalid=self.settings.drop_invalid)
+
+    def revert(self, model: str, start: datetime, end: datetime) -> Run:
+        """Take the loads of a period out of a staged table, its raw table and the marts."""
+        (chosen,) = [staged for staged in refresh.STAGING_MODELS if staged.table.name == model]
+        return self._retried(
+            revert_loads, model=chosen, start=start, end=end, drop_invalid=self.settings.drop_invalid
+        )
 
     def test(self, select: Sequence[str]) -> Run:
         """Test the published models without building anything."""
@@ -139,15 +147,14 @@ class Commands:
         return {"columns": maintenance.describe_columns(self.warehouse.snapshots())}
 
     def compact(self) -> Report:
-        """Gather the small folders of every table, and list the writes that are no longer read."""
+        """Gather the small files of every table, and list the files that are no longer read."""
         for stored in self.warehouse.snapshots():
             try:
                 retired = maintenance.compact(self.warehouse, stored.table)
-                logger.info("%s: gathered %d folders", stored.table, retired)
+                logger.info("%s: gathered %d files", stored.table, retired)
             except ConcurrentChange as conflict:
                 logger.warning("%s, and is left for the next compaction", conflict)
-        unused = maintenance.unused_writes(self.warehouse)
-        return {"unused writes": small_frame(self.spark, zip(unused), "folder string")}
+        return {"unused files": maintenance.unused_files(self.warehouse)}
 
     def query(self, name: str, extract: str | None, now: datetime | None) -> Report:
         """Run a report on the warehouse, or any query on an extract."""

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidelake.models.staging import STAGED_EVENTS, STAGED_TRANSACTIONS, StagingModel, sales_among
 from tidelake.sources.extract import Extract
-from tidelake.sources.schemas import RawSource
+from tidelake.sources.schemas import RATE_SCHEMA, RawSource
 from tidelake.warehouse import Warehouse
-from tidelake.warehouse.tables import LOAD_HISTORY, Table
+from tidelake.warehouse.tables import EXCHANGE_RATES, LOAD_HISTORY, Table
 
 
 class Inputs:
@@ -39,6 +39,12 @@ class Inputs:
             return self._warehouse.read(LOAD_HISTORY)
         return self._extract.table("load_log")
 
+    def exchange_rates(self) -> DataFrame:
+        """Every published quote. A warehouse has none until some are added."""
+        if self._warehouse:
+            return self._warehouse.snapshot(EXCHANGE_RATES).create(RATE_SCHEMA).read()
+        return self._extract.table("exchange_rates")
+
     def events(self) -> DataFrame:
         """The staged events."""
         return self._staged(STAGED_EVENTS)

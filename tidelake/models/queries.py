@@ -80,9 +80,9 @@ def merge_stg_events(spark: SparkSession, folder: str, last_run: datetime = LAST
 def merge_stg_transactions(
     spark: SparkSession, folder: str, last_run: datetime = LAST_RUN
 ) -> DataFrame:
-    """The staged payments after upserting what was ingested since `last_run`."""
+    """The staged payments after upserting what lies above the high-water mark of `last_run`."""
     before, after = _around_merge(Extract(spark, folder), STAGED_TRANSACTIONS, last_run)
-    return changes.merge_actions(before, after, last_run)
+    return changes.merge_actions(before, after, before.mark)
 
 
 def merge_users(spark: SparkSession, folder: str, last_run: datetime = LAST_RUN) -> DataFrame:

@@ -84,7 +84,8 @@ class StagingModel:
         version is invalid, such as a payment whose amount was zeroed, is deleted instead.
         """
         candidates = increment if drop_invalid else self.valid(increment)
-        return replace_keys(target, candidates, self._winners(candidates, now))
+        winners = self.winners(increment, now, drop_invalid=drop_invalid)
+        return replace_keys(target, candidates, winners)
 
     def catch_up(
         self, target: Snapshot, raw_layer: RawLayer, now: datetime, *, drop_invalid: bool = False
@@ -98,9 +99,11 @@ class StagingModel:
     ) -> Snapshot:
         """Stage every raw row anew, whatever `target` holds."""
         raw = raw_layer.raw(self.source)
-        return target.overwrite(self._winners(raw if drop_invalid else self.valid(raw), now))
+        return target.overwrite(self.winners(raw, now, drop_invalid=drop_invalid))
 
-    def _winners(self, candidates: DataFrame, now: datetime) -> DataFrame:
+    def winners(self, raw: DataFrame, now: datetime, *, drop_invalid: bool = False) -> DataFrame:
+        """The row that a run at `now` stages for each id in `raw`, if any."""
+        candidates = raw if drop_invalid else self.valid(raw)
         return self.stamped(self.all_versions(self.latest(candidates)), now)
 
 

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
+from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.times import instant, utc_now, week_of
 from tidelake.models.changes import MergeCounts, increment_size
 from tidelake.models.staging import StagingModel
+from tidelake.plans.refresh import STAGING_MODELS
+from tidelake.plans.run import Run
 from tidelake.quality.reconciliation import control_total
 from tidelake.session import in_parallel, small_frame
 from tidelake.sources.raw_layer import RawLayer
@@ -23,41 +28,88 @@ WEEKLY_REPORT = (
 )
 
 
+@dataclass(frozen=True)
+class WeeklyMerge:
+    """The merge of the week from `monday`, or without one of the rows that have no load time."""
+
+    monday: date | None
+    counts: MergeCounts
+    before: Snapshot
+    draft: Snapshot
+
+
+def catch_up(
+    warehouse: Warehouse,
+    models: Sequence[StagingModel] = STAGING_MODELS,
+    *,
+    drop_invalid: bool = False,
+    now: datetime | None = None,
+) -> Run:
+    """Bring staging to where a rebuild would, testing and publishing a week of loads at a time."""
+    with Run(warehouse, "catch up", now, test_changes_only=True) as run:
+        for model in models:
+            waiting = warehouse.raw(model.source, after=warehouse.snapshot(model.table).mark)
+            for merge in weekly_merges(warehouse, model, waiting, run.now, drop_invalid):
+                run.publish_tested([merge.draft])
+    return run
+
+
+def weekly_merges(
+    warehouse: Warehouse,
+    model: StagingModel,
+    waiting: DataFrame,
+    now: datetime,
+    drop_invalid: bool = False,
+) -> Iterator[WeeklyMerge]:
+    """Draft a merge for each week of the `waiting` raw rows; publish it before taking the next.
+
+    Rows without a load time are older than all others, and come first.
+    """
+    candidates = waiting if drop_invalid else model.valid(waiting)
+    by_week = candidates.groupBy(week_of(INGESTED_AT).alias("monday"))
+    for monday, *size in by_week.agg(*increment_size(model.keys)).orderBy("monday").collect():
+        before, increment = warehouse.snapshot(model.table), candidates.where(_in_week(monday))
+        draft = model.merge(before, increment, now, drop_invalid=drop_invalid)
+        yield WeeklyMerge(monday, MergeCounts(before.count(), draft.count(), *size), before, draft)
+
+
 def merge_week_by_week(
     warehouse: Warehouse, raw_layer: RawLayer, model: StagingModel, now: datetime | None = None
 ) -> DataFrame:
-    """Merge and publish each week of ingestion above the stored high-water mark, oldest first.
+    """Replay the weeks of ingestion above the stored high-water mark, with a row for each merge.
 
-    Returns a row per merge, with what it changed and the table that it left. Rows without a load
-    time belong to no week, and are left to a rebuild.
+    The row tells what the merge changed and the table that it left. Its total is carried forward
+    from the files that the merge wrote and retired. Rows without a load time belong to no week and
+    are left out, so use `catch_up` on a table that is meant to be complete.
     """
-    start = warehouse.snapshot(model.table)
-    waiting = model.valid(raw_layer.raw(model.source, after=start.mark)).dropna(subset=INGESTED_AT)
-    by_week = waiting.groupBy(week_of(INGESTED_AT).alias("monday"))
-    weeks = sorted(by_week.agg(*increment_size(model.keys)).collect())
-
-    states = []
-    for week in weeks:
-        increment = waiting.where(_ingested_in_week(week.monday))
-        states.append(model.merge(warehouse.snapshot(model.table), increment, now or utc_now()))
-        warehouse.publish(states[-1])
-
-    figures = in_parallel(warehouse.spark, [partial(_figures, state) for state in states])
-    lines, rows_before = [], start.count()
-    for week, after in zip(weeks, figures, strict=True):
-        counts = MergeCounts(rows_before, after.rows, week.rows_read, week.ids_read)
-        lines.append((week.monday, week.rows_read, counts.inserted, counts.updated, *after))
-        rows_before = after.rows
+    start, merges = warehouse.snapshot(model.table), []
+    waiting = raw_layer.raw(model.source, after=start.mark).dropna(subset=INGESTED_AT)
+    for merge in weekly_merges(warehouse, model, waiting, now or utc_now()):
+        warehouse.publish(merge.draft)
+        merges.append(merge)
+
+    lines, amount = [], _total(start)
+    changes = in_parallel(warehouse.spark, [partial(_change_of_total, merge) for merge in merges])
+    for merge, change in zip(merges, changes, strict=True):
+        amount, counts = amount + change, merge.counts
+        changed = counts.rows_read, counts.inserted, counts.updated
+        lines.append((merge.monday, *changed, counts.rows_after, amount, merge.draft.mark))
     return small_frame(warehouse.spark, lines, WEEKLY_REPORT)
 
 
-def _ingested_in_week(monday: date) -> Column:
+def _in_week(monday: date | None) -> Column:
     """Bounds on the load time itself reach the Parquet scan, which a test of its week would not."""
-    start = datetime.combine(monday, time())
     stamp = F.col(INGESTED_AT)
-    return (stamp >= instant(start)) & (stamp < instant(start + timedelta(weeks=1)))
+    if monday is None:
+        return stamp.isNull()
+    start = instant(datetime.combine(monday, time()))
+    return (stamp >= start) & (stamp < start + timedelta(weeks=1))
+
+
+def _change_of_total(merge: WeeklyMerge) -> Decimal:
+    return _total(merge.draft.without(merge.before)) - _total(merge.before.without(merge.draft))
 
 
-def _figures(state: Snapshot) -> Row:
-    figures = [F.count("*").alias("rows"), control_total(state.table), F.max(INGESTED_AT)]
-    return state.read().agg(*figures).first()
+def _total(part: Snapshot) -> Decimal:
+    held = None if part.is_empty else part.read().agg(control_total(part.table)).first()[0]
+    return held or Decimal(0)

@@ -1,24 +1,39 @@
-"""Drills: rehearse a failing test and a crash on an extract, and record what readers see.
+"""Drills: rehearse a failing test, a crash and rival writers, and record what readers see.
 
 They show on a team's own data and file system that the publishing guarantees hold there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
+from threading import Barrier
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelake.ingest.loader import backfill
+from tidelake.ingest.pipes import LANDED_ROWS, LOADED, Pipe
 from tidelake.models.staging import STAGED_TRANSACTIONS
-from tidelake.plans.refresh import REVENUE_MODELS, full_refresh, write_marts
+from tidelake.operators.summaries import by_table
+from tidelake.plans.refresh import (
+    REVENUE_MODELS,
+    STAGING_MODELS,
+    full_refresh,
+    incremental_refresh,
+    write_marts,
+)
 from tidelake.plans.run import DONE, Run, with_retries
+from tidelake.plans.setup import import_tables
 from tidelake.quality.reconciliation import control_total
-from tidelake.session import small_frame
+from tidelake.session import in_parallel, small_frame
 from tidelake.sources.extract import AS_OF, LAST_RUN, Extract
+from tidelake.sources.raw_layer import ingested_after
 from tidelake.sources.schemas import TRANSACTIONS
-from tidelake.warehouse import Snapshot, Warehouse
+from tidelake.warehouse import Snapshot, Warehouse, tables
+from tidelake.warehouse.files import Files
 from tidelake.warehouse.tables import FCT_DAILY_REVENUE, STG_TRANSACTIONS, Table
 
 GATE_REPORT = (
@@ -48,6 +63,70 @@ class CrashingWarehouse(Warehouse):
         super().publish(*drafts, batch=batch)
 
 
+class RacingFiles(Files):
+    """Storage that is treated as an object store, on which no step claims a name atomically.
+
+    The first commit waits at `start` for the rivals', so that all go for the same manifest.
+    """
+
+    def __init__(self, warehouse: Warehouse, start: Barrier | None):
+        super().__init__(warehouse.spark, warehouse.root)
+        self.scheme, self._start = "object store", start
+
+    def create_text(self, path: str, text: str) -> bool:
+        start, self._start = self._start, None
+        if start:
+            start.wait()
+        return super().create_text(path, text)
+
+
+def concurrent_writers(spark: SparkSession, folder: str, loads_per_pipe: int = 3) -> DataFrame:
+    """Let both pipes and both scheduled runs write at once, and count the rows that they leave.
+
+    The four share nothing but the storage, and their first commits start from the same state.
+    """
+    extract, warehouse = Extract(spark, folder), Warehouse.scratch(spark)
+    import_tables(warehouse, extract)
+    marks = {model: warehouse.last_ingested_at(model.source) for model in STAGING_MODELS}
+
+    def run_pipe(pipe: Pipe, own: Warehouse) -> None:
+        landed = extract.table(LANDED_ROWS[pipe])
+        turn = F.pmod(F.xxhash64("file_name"), F.lit(loads_per_pipe))
+        for number in range(loads_per_pipe):
+            backfill(own, pipe, landed.where(turn == number), AS_OF)
+
+    def write(job: Callable[[Warehouse], object]) -> None:
+        own = Warehouse(spark, warehouse.root)
+        own.files = RacingFiles(own, start)
+        try:
+            with_retries(partial(job, own), delay_seconds=0)
+        except BaseException:
+            start.abort()
+            raise
+
+    nightly = partial(full_refresh, warnings=False, now=AS_OF)
+    frequent = partial(incremental_refresh, freshness_limit=None, now=AS_OF)
+    jobs = [*(partial(run_pipe, pipe) for pipe in LANDED_ROWS), frequent, nightly]
+    start = Barrier(len(jobs))
+    in_parallel(spark, [partial(write, job) for job in jobs])
+    nightly(warehouse)
+
+    def counts(rows: DataFrame, is_landed: Column) -> DataFrame:
+        return rows.agg(F.count("*").alias("row_count"), F.count_if(is_landed).alias("landed_rows"))
+
+    loads = warehouse.read(tables.LOAD_HISTORY).where(F.col("status") == LOADED)
+    figures = {
+        "dim_users": counts(warehouse.read(tables.DIM_USERS), F.lit(False)),
+        "quarantine": counts(warehouse.read(tables.QUARANTINE), F.lit(True)),
+        "load_history": counts(loads, F.lit(True)),
+    }
+    for model, mark in marks.items():
+        is_landed = ingested_after(mark or datetime.min)
+        figures[model.source.name] = counts(warehouse.raw(model.source), is_landed)
+        figures[model.table.name] = counts(warehouse.read(model.table), is_landed)
+    return by_table(figures)
+
+
 def gated_mart_publish(
     spark: SparkSession, folder: str, last_run: datetime = LAST_RUN
 ) -> DataFrame:

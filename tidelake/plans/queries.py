@@ -1,7 +1,7 @@
 """The runs carried out on an extract, each in a scratch warehouse, with a report of the result."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from tidelake.models.staging import STAGED_EVENTS, STAGED_TRANSACTIONS, StagingM
 from tidelake.plans import maintenance, refresh
 from tidelake.plans.catch_up import merge_week_by_week
 from tidelake.plans.restate import restate_revenue
+from tidelake.plans.revert import revert_loads, reverted_payments
 from tidelake.plans.setup import import_tables, set_up
 from tidelake.session import in_parallel
 from tidelake.sources.extract import AS_OF, LAST_RUN, Extract
@@ -83,7 +84,7 @@ def landing_to_marts(spark: SparkSession, folder: str, now: datetime = AS_OF) ->
 def restated_daily_revenue(
     spark: SparkSession, folder: str, now: datetime = AS_OF, last_run: datetime = LAST_RUN
 ) -> DataFrame:
-    """The revenue mart of `last_run`, brought up to date in the weeks that a merge then changed."""
+    """The revenue mart of `last_run`, brought up to date on the days that a merge then changed."""
     extract, warehouse = Extract(spark, folder), Warehouse.scratch(spark)
     for raw_layer, moment in ((extract.until(last_run), last_run), (extract, now)):
         staged = warehouse.snapshot(tables.STG_TRANSACTIONS)
@@ -120,6 +121,25 @@ def replay_incremental_runs(spark: SparkSession, folder: str) -> DataFrame:
     return merge_week_by_week(warehouse, extract, STAGED_TRANSACTIONS)
 
 
+def revert_bad_loads(
+    spark: SparkSession,
+    folder: str,
+    start: datetime = LAST_RUN,
+    end: datetime = LAST_RUN + timedelta(weeks=1),
+    now: datetime = AS_OF,
+) -> DataFrame:
+    """Withdraw the payments loaded from `start` to before `end`, and report on each of their ids."""
+    extract, warehouse, model = Extract(spark, folder), Warehouse.scratch(spark), STAGED_TRANSACTIONS
+    steps = [
+        partial(import_tables, warehouse, extract, [TRANSACTIONS, USERS]),
+        partial(warehouse.store, model.table, model.current(extract.raw(TRANSACTIONS))),
+    ]
+    _, before = in_parallel(spark, steps)
+    revert_loads(warehouse, model, start, end, now=now)
+    withdrawn = warehouse.read(tables.WITHDRAWN_TABLES[TRANSACTIONS])
+    return reverted_payments(withdrawn, before, warehouse.read(model.table), start, end)
+
+
 def table_stats(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """Store the raw tables and a first build of every model, and report their rows and sizes."""
     extract, warehouse = Extract(spark, folder), Warehouse.scratch(spark)

@@ -49,14 +49,18 @@ def incremental_refresh(
     raw_layer: RawLayer | None = None,
     *,
     now: datetime | None = None,
-    freshness_limit: timedelta = FRESHNESS_LIMIT,
+    freshness_limit: timedelta | None = FRESHNESS_LIMIT,
     drop_invalid: bool = False,
-    test_changes_only: bool = False,
+    test_changes_only: bool = True,
 ) -> Run:
-    """Check that the sources are fresh, then merge their new rows into staging."""
+    """Check that the sources are fresh, if there is a limit, then merge their new rows.
+
+    The tests cover every stored row of the ids that were written. The full refresh tests the rest.
+    """
     raw_layer = raw_layer or warehouse
     with Run(warehouse, "incremental", now, test_changes_only=test_changes_only) as run:
-        _check_freshness(run, raw_layer, freshness_limit)
+        if freshness_limit is not None:
+            _check_freshness(run, raw_layer, freshness_limit)
         run.publish_tested(write_staging(run, raw_layer, STAGING_MODELS, drop_invalid=drop_invalid))
     return run
 

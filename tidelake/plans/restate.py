@@ -1,7 +1,7 @@
 """Bringing the revenue mart up to date between its nightly rebuilds.
 
 A day's median and distinct customers cannot be patched, but they depend on that day alone. So only
-the weeks in which staging has changed since the mart was built are read again. The running totals
+the days on which staging has changed since the mart was built are read again. The running totals
 and growth rates are then taken anew over the mart's own rows.
 """
 
@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tidelake.functions.times import falls_on
 from tidelake.models.marts import daily_figures, with_trends
 from tidelake.plans.run import Run
 from tidelake.warehouse import Snapshot, Warehouse
@@ -21,7 +22,7 @@ from tidelake.warehouse.tables import FCT_DAILY_REVENUE, STG_TRANSACTIONS
 def restate_revenue(warehouse: Warehouse, now: datetime | None = None) -> Run:
     """Publish the mart that a rebuild from staging would give, reading only what has changed."""
     with Run(warehouse, "restate revenue", now) as run:
-        with run.step("restate changed weeks"):
+        with run.step("restate changed days"):
             version = warehouse.version()
             mart = warehouse.snapshot(FCT_DAILY_REVENUE, version)
             days = _current_days(warehouse, mart, warehouse.snapshot(STG_TRANSACTIONS, version))
@@ -33,8 +34,8 @@ def restate_revenue(warehouse: Warehouse, now: datetime | None = None) -> Run:
 def _current_days(warehouse: Warehouse, mart: Snapshot, staged: Snapshot) -> DataFrame:
     if mart.built_from is None:
         return daily_figures(staged.read())
-    earlier = warehouse.snapshot(STG_TRANSACTIONS, mart.built_from)
-    weeks = sorted({folder.day for folder in earlier.folders ^ staged.folders})
-    restated = daily_figures(staged.on_dates(weeks).read())
-    unchanged = mart.read().where(~STG_TRANSACTIONS.partitioning.value().isin(weeks))
+    days = staged.days_changed_since(warehouse.snapshot(STG_TRANSACTIONS, mart.built_from))
+    has_changed = falls_on("txn_date", days)
+    restated = daily_figures(staged.on_dates(days).read().where(has_changed))
+    unchanged = mart.read().where(~has_changed)
     return unchanged.select(*restated.columns).unionByName(restated)

@@ -119,9 +119,12 @@ class Run:
         return sum(finding.blocks for finding in tested) if tested else None
 
     def _findings(self, state: Snapshot, raw_users: DataFrame | None) -> list[Finding]:
-        rows = _rows_of_written_ids(state) if self._test_changes_only else state.read()
         warnings = [] if raw_users is None else warnings_for(state.table, raw_users)
-        return evaluate(state.table, rows, [*errors_for(state.table), *warnings])
+        rules, added = [*errors_for(state.table), *warnings], state.only(state.added)
+        if not self._test_changes_only or added.files == state.files:
+            return evaluate(state.table, state.read(), rules)
+        with state.finding(added.read().select(*state.table.keys)) as of_written_ids:
+            return evaluate(state.table, of_written_ids, rules)
 
     def _append_log(self, table: Table, columns: str, lines: list[tuple]) -> Snapshot:
         rows = [(self.id, self.name, self.now, *line) for line in lines]
@@ -148,8 +151,3 @@ def with_retries[Result](
 
 def _names(states: Sequence[Snapshot]) -> str:
     return ", ".join(state.table.name for state in states)
-
-
-def _rows_of_written_ids(draft: Snapshot) -> DataFrame:
-    written = draft.without(draft.base or draft).read()
-    return draft.find(written.select(*draft.table.keys))

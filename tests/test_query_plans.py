@@ -18,10 +18,26 @@ UNLEARNED_REPORTS = [name for name, query in REPORTS.items() if "learning" not i
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "collect_list")
 
 
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plan of everything that is stored or checkpointed, which a result's own plan hides."""
+    seen, frame_type = [], type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
+
+    def noted(frame):
+        seen.append(plan_of(frame))
+        return frame
+
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: checkpoint(noted(frame)))
+    monkeypatch.setattr(frame_type, "write", property(lambda frame: write(noted(frame))))
+    return seen
+
+
 @pytest.mark.parametrize("name", UNLEARNED_REPORTS)
-def test_no_report_pairs_rows_gathers_a_group_or_leaves_the_jvm(spark, odd_extract, name):
-    plan = plan_of(REPORTS[name](spark, odd_extract))
-    assert [step for step in FORBIDDEN_STEPS if step in plan] == []
+def test_no_report_pairs_rows_gathers_a_group_or_leaves_the_jvm(spark, odd_extract, plans, name):
+    plans.append(plan_of(REPORTS[name](spark, odd_extract)))
+    assert any(odd_extract in plan for plan in plans)
+    assert [step for step in FORBIDDEN_STEPS if step in "".join(plans)] == []
 
 
 def test_the_revenue_mart_reads_only_what_it_needs(spark, odd_extract):

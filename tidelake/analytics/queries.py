@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidelake.analytics import accounts, customers, engagement, payments, revenue, sketches
+from tidelake.analytics import (
+    accounts,
+    customers,
+    engagement,
+    exchange,
+    payments,
+    revenue,
+    sketches,
+)
 from tidelake.models.inputs import Inputs
 from tidelake.sources.schemas import EVENTS, TRANSACTIONS, USERS
 from tidelake.warehouse import tables
@@ -18,6 +26,12 @@ def revenue_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.calendar(Inputs(spark, folder).sales())
 
 
+def revenue_in_base_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue and each buyer's lifetime value in US dollars, at each sale's own day's rate."""
+    inputs = Inputs(spark, folder)
+    return exchange.usd_revenue(inputs.sales(), inputs.exchange_rates())
+
+
 def revenue_by_user_tier(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue split by the buyer's tier."""
     inputs = Inputs(spark, folder)

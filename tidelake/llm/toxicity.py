@@ -178,7 +178,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 @dataclass(frozen=True)
 class _TermUsage:
-    """Each distinct pair of a `text` and a `term`, which is a position in `codes`."""
+    """Both terms of each distinct word of each `text`. A `term` is a position in `codes`."""
 
     codes: np.ndarray
     text: np.ndarray
@@ -188,10 +188,14 @@ class _TermUsage:
     @classmethod
     def of(cls, coded: CodedTexts) -> _TermUsage:
         terms = pa.array(coded.codes).dictionary_encode()
-        pairs = np.sort(owners(coded.sizes) << 32 | terms.indices.to_numpy())
+        stems, forms = terms.indices.to_numpy().reshape(-1, 2).T
+        stem_of = np.zeros(len(terms.dictionary), np.int32)
+        stem_of[forms] = stems
+        pairs = np.sort(owners(coded.sizes // 2) << 32 | forms)
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        text, term = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-        return cls(terms.dictionary.to_numpy(), text, term, coded.sizes)
+        text, form = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+        both = np.column_stack([stem_of[form], form]).ravel()
+        return cls(terms.dictionary.to_numpy(), text.repeat(2), both, coded.sizes)
 
     def telling_terms(self, own: np.ndarray, other: np.ndarray) -> np.ndarray:
         """The codes that set the texts in the mask `own` apart from those in `other`.

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.llm.decontamination import drop_contaminated
-from tidelake.llm.frames import lookup_side, stored
+from tidelake.llm.frames import stored
 from tidelake.llm.near_duplicates import drop_near_duplicates
 from tidelake.llm.quality_classifier import classify_quality
 from tidelake.llm.queries import packing_report, read_table
 from tidelake.llm.secret_scan import REDACTED, redact_secrets
-from tidelake.operators.joins import lacking_key
+from tidelake.operators.joins import lacking_key, lookup_side
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

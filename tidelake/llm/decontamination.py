@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.llm.expressions import covered_length
-from tidelake.llm.frames import lookup_side, scratch_path
+from tidelake.llm.frames import scratch_path
 from tidelake.llm.positional_index import build_index, indexed_documents, search
-from tidelake.operators.joins import lacking_key
+from tidelake.operators.joins import lacking_key, lookup_side
 
 WINDOW_WORDS = 10
 SLOP = 2

@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 from tidelake.session import checkpointed, shared_folder
 from tidelake.warehouse.files import Files
 
-# A side of a join is broadcast only after it has been counted and found to fit into this.
-BROADCAST_BYTES_SETTING = "spark.tidelake.llm.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 16 * 2**20
-
 
 def whole_text() -> Column:
     """The `text` column, with null as the empty text."""
@@ -26,15 +22,14 @@ def texts(docs: DataFrame, *others: str | Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *others)
 
 
-def lookup_side(rows: DataFrame, row_bytes: int = 32) -> DataFrame:
-    """`rows` of at most `row_bytes` each, computed once, and broadcast if there are few enough.
+def settled(rows: DataFrame) -> DataFrame:
+    """`rows` checkpointed, with the executors' disks freed of the shuffles that led to them.
 
-    Spark cannot tell the size of a derived table until it has shuffled the other side of the join,
-    which here is often all text. Beyond the limit the join is an ordinary shuffled one.
+    Spark would otherwise keep those until the application next happens to collect its garbage.
     """
-    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    rows = checkpointed(rows)
-    return F.broadcast(rows) if rows.count() * row_bytes <= int(limit) else rows
+    safe = checkpointed(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return safe
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

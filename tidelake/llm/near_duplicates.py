@@ -20,11 +20,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.llm.frames import lookup_side, texts
+from tidelake.llm.frames import texts
 from tidelake.llm.linking import Partners, link_within_groups, with_component
 from tidelake.llm.minhash import MinHash, ShingleSets
 from tidelake.llm.words import as_bytes, chunks
-from tidelake.operators.joins import having_key, lacking_key, look_up
+from tidelake.operators.joins import having_key, lacking_key, look_up, lookup_side
 from tidelake.operators.ranking import top_per_key
 from tidelake.session import checkpointed
 

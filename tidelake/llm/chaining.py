@@ -123,9 +123,18 @@ def chains_of(runs: Sequence[Match]) -> Iterator[list[Match]]:
 
 
 def align(chain: Sequence[Match], words: list, source: list, min_identity: float) -> list[Match]:
-    """The passages along `chain`: its gaps aligned, cut where they differ too much, ends extended."""
-    passages = [chain[0]]
-    for run in chain[1:]:
+    """The passages along `chain`: its gaps aligned, cut where they differ too much, ends extended.
+
+    Runs come from hashes, so each is first held against the words themselves.
+    """
+
+    def holds(run: Match) -> bool:
+        own = words[run.start : run.end]
+        return len(own) == run.length and own == source[run.source_start : run.source_end]
+
+    runs = list(filter(holds, chain))
+    passages = runs[:1]
+    for run in runs[1:]:
         last, gap = passages[-1], _between(passages[-1], run)
         edits = edit_distance(words[gap.start : gap.end], source[gap.source_start : gap.source_end])
         joined = last._replace(end=run.end, source_end=run.source_end, edits=last.edits + edits)

@@ -1,77 +1,89 @@
 """Passages that a document shares, word for word or nearly so, with an earlier one.
 
-1. Every text is sampled for seeds: the runs of k words with the least hash in their neighbourhood.
-2. Each occurrence of a seed is joined to the first occurrence of that seed in the corpus. A passage
-   in a million documents thus makes a million matches, and no pairs among them.
+1. Every text is sampled for short seeds, which survive the edits of a fuzzy copy, and for long
+   ones, of which every verbatim passage holds at least one.
+2. Each use of a seed is joined to its first use in the corpus. A passage in a million documents
+   thus makes a million matches, and no pairs among them.
 3. The matches between a document and one source are chained, as `chaining` describes.
 4. The source's words around each chain are fetched in small blocks, and the chain is aligned.
 
-Seeds come in two lengths. Short ones survive the edits of a fuzzy copy. Long ones, of half a
-passage, still lead to the right source when its short phrases were first used somewhere else.
+A seed's first use may lie in a document that has only part of the passage. So wherever a long seed
+is not yet deep inside a passage, all runs of a passage's length around all its uses become seeds,
+and steps 2 to 4 are repeated on those. After that no verbatim passage is left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tidelake.llm.arrays import bounds_of, owners
-from tidelake.llm.chaining import Match, align, chains_of, runs_of
+from tidelake.llm.arrays import bounds_of
+from tidelake.llm.chaining import OVERLAP_WORDS, Match, align, chains_of, runs_of
 from tidelake.llm.expressions import covered_length
-from tidelake.llm.frames import texts
+from tidelake.llm.frames import settled, texts
+from tidelake.llm.seeds import dense_seeds, sampled_seeds, with_origin
 from tidelake.llm.spans import replace_spans
 from tidelake.llm.words import BETWEEN_SPACES, Words, chunks
-from tidelake.operators.joins import look_up
-from tidelake.session import checkpointed
+from tidelake.operators.joins import having_key, look_up
 
 BLOCK_WORDS = 64
 
 _CHAINS = "doc_id long, source_id long, runs array<array<int>>, first_block int, last_block int"
+_BLOCKS = "source_id long, block int, codes binary"
 _PASSAGES = (
     "doc_id long, start long, end long, first_word long, end_word long, source_doc_id long,"
     " source_first_word long, source_end_word long, identity double"
 )
 
 
-def find_repeated_passages(
-    docs: DataFrame,
-    *,
-    min_words: int = 50,
-    min_identity: float = 0.8,
-    seed_words: int = 8,
-    seed_window: int = 14,
-) -> DataFrame:
-    """A row for each passage of `min_words` or more that is also in a document with a lesser id.
+@dataclass(frozen=True)
+class PassageRule:
+    """A passage has `min_words` or more, and 1 less its word edits per word reaches `min_identity`.
+
+    One of every `seed_window` runs of `seed_words` words is a short seed. A fuzzy passage is found
+    if it keeps two of them.
+    """
+
+    min_words: int = 50
+    min_identity: float = 0.8
+    seed_words: int = 8
+    seed_window: int = 14
 
-    A passage runs from `start` to `end` in code points and from `first_word` to `end_word`, ends
-    exclusive. `source_doc_id`, `source_first_word` and `source_end_word` tell where it came from.
-    `identity` is 1 less the word edits per word, and at least `min_identity`. Passages may overlap.
 
-    Words lie between ASCII white space, with A-Z lower-cased. One of every `seed_window` runs of
-    `seed_words` words is a seed. A passage is found through any chain of its seeds that are first
-    used in its source. Repeats within one document are left alone.
+def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
+    """A row for each passage of a document that is also in a document with a lesser id.
 
-    Texts are searched whole. Null and short texts and rows without an id have no passages. Repeated
-    rows count once, further columns are ignored, and an empty table gives an empty result.
+    It runs from `start` to `end` in code points and from `first_word` to `end_word`, ends exclusive.
+    `source_doc_id`, `source_first_word`, `source_end_word` and `identity` tell where it came from
+    and how close it is. Passages may overlap, and they cover every verbatim repeat of the rule's
+    length. Words lie between ASCII white space, with A-Z lower-cased.
+
+    Texts are searched whole, but repeats within one text are left alone. Null and short texts and
+    rows without an id have no passages. Repeated rows count once, further columns are ignored, and
+    an empty table gives an empty result.
     """
     named = texts(docs).where(F.col("doc_id").isNotNull())
-    long_words = min_words // 2 + 1
-    shapes = {seed_words: seed_window, long_words: min_words - long_words + 1}
-    seeds = _seeds(named, shapes, min_words)
-    chains = checkpointed(_chains(_seed_matches(seeds), seed_words, min_words))
+    long_words = rule.min_words // 2 + 1
+    reach = rule.min_words - long_words
+    windows = {rule.seed_words: rule.seed_window, long_words: reach + 1}
+    seeds = settled(with_origin(sampled_seeds(named, windows, rule.min_words)))
+    found = _passages(named, _later_uses(seeds), rule)
 
-    details = F.collect_list(F.struct("source_id", "first_block", "last_block", "runs"))
-    chained = chains.groupBy("doc_id").agg(F.sort_array(details).alias("chains"))
-    work = look_up(named, chained.join(_source_blocks(named, chains), "doc_id"), ["doc_id"], "inner")
-    return _passages(work, min_words, min_identity).distinct()
+    long_seeds = seeds.where(F.col("length") == long_words)
+    doubtful = _outside(_later_uses(long_seeds), found, reach).select("seed").distinct()
+    uses = having_key(long_seeds, doubtful, ["seed"]).groupBy("doc_id")
+    places = uses.agg(F.collect_set("start").alias("starts"))
+    suspects = settled(look_up(named, places, ["doc_id"], "inner"))
+    missed = _outside(_later_uses(with_origin(dense_seeds(suspects, rule.min_words, reach))), found)
+    return found.unionByName(_passages(suspects.drop("starts"), missed, rule))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -97,75 +109,57 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
-def minimizers(hashes: np.ndarray, sizes: np.ndarray, window: int) -> np.ndarray:
-    """The positions in `hashes` that hold the least of some `window` within one list of `sizes`.
-
-    Where a text repeats itself so closely that many tie, about one per window is taken.
-    """
-    if len(hashes) < window:
-        return np.zeros(0, np.int64)
-
-    def sliding(extreme: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return reduce(extreme, np.lib.stride_tricks.sliding_window_view(values, window).T)
-
-    text, order = owners(sizes), (hashes >> np.uint64(33)).astype(np.int32)
-    is_whole = text[: len(text) - window + 1] == text[window - 1 :]
-    least = np.where(is_whole, sliding(np.minimum, order), -1)
-    at = np.flatnonzero(order == sliding(np.maximum, np.pad(least, window - 1, constant_values=-1)))
-    stretch = (at - bounds_of(sizes)[text[at]]) // window
-    return at[np.diff([text[at], stretch, order[at]], prepend=-1).any(axis=0)]
+def _later_uses(seeds: DataFrame) -> DataFrame:
+    return seeds.where(F.col("doc_id") > F.col("source_id"))
 
 
-def _seeds(docs: DataFrame, shapes: dict[int, int], min_words: int) -> DataFrame:
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            words = Words.of(chunk["text"], BETWEEN_SPACES)
-            for length, window in shapes.items():
-                hashes, sizes = words.shingles(length)
-                at, bounds = minimizers(hashes, sizes, window), bounds_of(sizes)
-                text = np.searchsorted(bounds, at, "right") - 1
-                seeds = {
-                    "seed": hashes[at].view(np.int64),
-                    "doc_id": chunk["doc_id"].take(text),
-                    "start": (at - bounds[text]).astype(np.int32),
-                    "length": np.full(len(at), length, np.int32),
-                }
-                yield pa.record_batch(seeds).filter(words.counts[text] >= min_words)
-
-    return docs.mapInArrow(sample, "seed long, doc_id long, start int, length int")
-
-
-def _seed_matches(seeds: DataFrame) -> DataFrame:
-    """Per document and source, its seeds that first occur there: at most one for each it has."""
-    origins = seeds.groupBy("seed").agg(
-        F.min(F.struct("doc_id", "start")).alias("origin"), F.count("*").alias("uses")
+def _outside(seeds: DataFrame, passages: DataFrame, margin: int = 0) -> DataFrame:
+    """The `seeds` that no passage holds with `margin` words to spare on both sides."""
+    blocks = F.expr(f"sequence(first_word div {BLOCK_WORDS}, end_word div {BLOCK_WORDS})")
+    spread = passages.select(
+        F.col("doc_id").alias("owner"), "first_word", "end_word", F.explode(blocks).alias("block")
     )
-    shared = origins.where(F.col("uses") > 1).drop("uses")
-    later = look_up(seeds, shared, ["seed"], "inner").where("doc_id > origin.doc_id")
-    match = F.array(F.col("origin.start") - F.col("start"), "start", "length")
-    pairs = later.groupBy("doc_id", F.col("origin.doc_id").alias("source_id"))
-    return pairs.agg(F.sort_array(F.collect_set(match)).alias("seeds"))
+    holds = [
+        F.col("owner") == F.col("doc_id"),
+        F.col("block") == F.expr(f"start div {BLOCK_WORDS}"),
+        F.col("first_word") <= F.greatest(F.col("start") - margin, F.lit(0)),
+        F.col("end_word") >= F.col("start") + F.col("length") + margin,
+    ]
+    return seeds.join(spread, holds, "left_anti")
+
+
+def _passages(docs: DataFrame, matches: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each seed of a document has one match, so all that is gathered for it follows its length."""
+    chains = settled(_chains(matches, rule))
+    details = F.collect_list(F.struct("source_id", "first_block", "last_block", "runs"))
+    chained = chains.groupBy("doc_id").agg(F.sort_array(details).alias("chains"))
+    work = look_up(docs, chained.join(_source_blocks(docs, chains), "doc_id"), ["doc_id"], "inner")
+    return settled(_aligned(work, rule).distinct())
 
 
-def _chains(matches: DataFrame, seed_words: int, margin: int) -> DataFrame:
-    """The chains of more than one short seed, with the source's blocks up to `margin` around."""
-    schema = to_arrow_schema(StructType.fromDDL(_CHAINS))
+def _chains(matches: DataFrame, rule: PassageRule) -> DataFrame:
+    """The chains of more than one short seed, each with the blocks of its source around it."""
+    row_type = to_arrow_type(StructType.fromDDL(_CHAINS))
+    least_run = min(rule.seed_words + 1, rule.min_words) - OVERLAP_WORDS
 
     def of_pair(doc_id: int, source_id: int, seeds: list) -> Iterator[tuple]:
         for runs in chains_of(runs_of(seeds)):
-            if len(runs) > 1 or runs[0].length >= min(seed_words, margin // 4):
-                start, end = max(runs[0].source_start - margin, 0), runs[-1].source_end + margin
+            if len(runs) > 1 or runs[0].length >= least_run:
+                start = max(runs[0].source_start - rule.min_words, 0)
+                end = runs[-1].source_end + rule.min_words
                 yield doc_id, source_id, runs, start // BLOCK_WORDS, end // BLOCK_WORDS
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seeds = batch["seeds"].flatten().flatten().to_numpy().reshape(-1, 3)
             bounds = pairwise(bounds_of(batch["seeds"].value_lengths().to_numpy()))
-            lists = (seeds[start:end].tolist() for start, end in bounds)
+            lists = (sorted(seeds[start:end].tolist()) for start, end in bounds)
             pairs = map(of_pair, batch["doc_id"].tolist(), batch["source_id"].tolist(), lists)
-            yield _batch([row for rows in pairs for row in rows], schema)
+            yield _batch([row for rows in pairs for row in rows], row_type)
 
-    return matches.mapInArrow(chain, _CHAINS)
+    match = F.array(F.col("source_start") - F.col("start"), "start", "length")
+    pairs = matches.groupBy("doc_id", "source_id").agg(F.collect_list(match).alias("seeds"))
+    return pairs.mapInArrow(chain, _CHAINS)
 
 
 def _source_blocks(docs: DataFrame, chains: DataFrame) -> DataFrame:
@@ -173,6 +167,7 @@ def _source_blocks(docs: DataFrame, chains: DataFrame) -> DataFrame:
 
     A source is split into words once, however many documents draw on it.
     """
+    row_type = to_arrow_type(StructType.fromDDL(_BLOCKS))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -183,60 +178,66 @@ def _source_blocks(docs: DataFrame, chains: DataFrame) -> DataFrame:
                 for source_id, wanted, codes in sources
                 for block in wanted
             ]
-            yield _batch(blocks, schema)
+            yield _batch(blocks, row_type)
 
-    columns = "source_id long, block int, codes binary"
-    schema = to_arrow_schema(StructType.fromDDL(columns))
     spanned = F.explode(F.sequence("first_block", "last_block")).alias("block")
     needs = chains.select("doc_id", "source_id", spanned).distinct()
     by_source = needs.groupBy(F.col("source_id").alias("doc_id"))
-    sources = look_up(docs, by_source.agg(F.collect_set("block").alias("wanted")), ["doc_id"], "inner")
-    served = look_up(needs, sources.mapInArrow(cut, columns), ["source_id", "block"], "inner")
-    blocks = F.collect_list(F.struct("source_id", "block", "codes"))
-    return served.groupBy("doc_id").agg(blocks.alias("blocks"))
-
-
-def _passages(work: DataFrame, min_words: int, min_identity: float) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(_PASSAGES))
-
-    def of_document(codes: np.ndarray, chains: list, blocks: list) -> Iterator[tuple[int, Match]]:
-        """Longer chains go first. One that lies within the passages found so far is skipped."""
-        served = {(block["source_id"], block["block"]): block["codes"] for block in blocks}
-        is_covered = np.zeros(len(codes), bool)
-        for chain in sorted(chains, key=lambda chain: chain["runs"][0][0] - chain["runs"][-1][1]):
-            runs = [Match(*run) for run in chain["runs"]]
-            if is_covered[runs[0].start : runs[-1].end].all():
-                continue
-            numbers = range(chain["first_block"], chain["last_block"] + 1)
-            source = np.frombuffer(b"".join(served[chain["source_id"], n] for n in numbers), "<u4")
-            origin = max(runs[0].start - 2 * min_words, 0), BLOCK_WORDS * numbers[0]
-            own = codes[origin[0] : runs[-1].end + 2 * min_words]
-            local = [run.moved(-origin[0], -origin[1]) for run in runs]
-            for found in align(local, own.tolist(), source.tolist(), min_identity):
-                if (match := found.moved(*origin)).end - match.start >= min_words:
-                    is_covered[match.start : match.end] = True
-                    yield chain["source_id"], match
+    wanted = by_source.agg(F.collect_set("block").alias("wanted"))
+    blocks = look_up(docs, wanted, ["doc_id"], "inner").mapInArrow(cut, _BLOCKS)
+    served = look_up(needs, blocks, ["source_id", "block"], "inner")
+    return served.groupBy("doc_id").agg(F.collect_list(F.struct(*blocks.columns)).alias("blocks"))
+
+
+def _aligned(work: DataFrame, rule: PassageRule) -> DataFrame:
+    row_type = to_arrow_type(StructType.fromDDL(_PASSAGES))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words, ids = Words.of(chunk["text"], BETWEEN_SPACES), chunk["doc_id"].tolist()
-            found = map(of_document, _codes(words), chunk["chains"].tolist(), chunk["blocks"].tolist())
-            found = [(text, *passage) for text, own in enumerate(found) for passage in own]
-            edges = [(words.bounds[t] + m.start, words.bounds[t] + m.end - 1) for t, _, m in found]
+            documents = zip(_codes(words), chunk["chains"].tolist(), chunk["blocks"].tolist())
+            found = [
+                (text, source_id, match)
+                for text, document in enumerate(documents)
+                for source_id, match in _matches_of(*document, rule)
+            ]
+            edges = [words.bounds[text] + (m.start, m.end - 1) for text, _, m in found]
             spans = zip(*words.spans(*np.array(edges, np.int64).reshape(-1, 2).T))
             rows = [
                 (ids[text], *span, m.start, m.end, source, m.source_start, m.source_end, m.identity)
                 for (text, source, m), span in zip(found, spans)
             ]
-            yield _batch(rows, schema)
+            yield _batch(rows, row_type)
 
     return work.mapInArrow(confirm, _PASSAGES)
 
 
+def _matches_of(
+    codes: np.ndarray, chains: list[dict], blocks: list[dict], rule: PassageRule
+) -> Iterator[tuple[int, Match]]:
+    """One document's passages. Longer chains go first, and one that is covered by then is skipped."""
+    served = {(block["source_id"], block["block"]): block["codes"] for block in blocks}
+    is_covered, margin = np.zeros(len(codes), bool), 2 * rule.min_words
+    for chain in sorted(chains, key=lambda chain: chain["runs"][0][0] - chain["runs"][-1][1]):
+        runs = [Match(*run) for run in chain["runs"]]
+        if is_covered[runs[0].start : runs[-1].end + OVERLAP_WORDS].all():
+            continue
+        numbers = range(chain["first_block"], chain["last_block"] + 1)
+        source = np.frombuffer(b"".join(served[chain["source_id"], n] for n in numbers), "<u4")
+        offset, source_offset = max(runs[0].start - margin, 0), BLOCK_WORDS * numbers[0]
+        own = codes[offset : runs[-1].end + margin]
+        local = [run.moved(-offset, -source_offset) for run in runs]
+        for found in align(local, own.tolist(), source.tolist(), rule.min_identity):
+            match = found.moved(offset, source_offset)
+            if match.end - match.start >= rule.min_words:
+                is_covered[match.start : match.end] = True
+                yield chain["source_id"], match
+
+
 def _codes(words: Words) -> list[np.ndarray]:
     """The words of each text as 32-bit hashes."""
     return np.split(words.hashes.astype("<u4"), words.bounds[1:-1])
 
 
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+def _batch(rows: list[tuple], row_type: pa.StructType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, row_type))

@@ -4,20 +4,26 @@ Each stage takes the documents that the one before it kept, and all but the last
 the columns they came with, further ones included. Each result is stored as Parquet in the shared
 folder, so a lost executor never sends a stage back into its predecessor. An empty table passes
 through every stage, and texts are read whole however long they are.
+
+Run it as `spark-submit corpus_pipeline.py TABLES OUTPUT`.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.llm.decontamination import drop_contaminated
 from tidelake.llm.frames import stored
 from tidelake.llm.near_duplicates import drop_near_duplicates
+from tidelake.llm.packing import pack
 from tidelake.llm.quality_classifier import classify_quality
-from tidelake.llm.queries import packing_report, read_table
+from tidelake.llm.queries import checksummed_pieces, read_table
 from tidelake.llm.secret_scan import REDACTED, redact_secrets
 from tidelake.operators.joins import lacking_key, lookup_side
+from tidelake.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +60,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2048, one row per piece. A null text is empty."""
-    return packing_report(docs)
+    """Place every row's tokens in sequences of 2048. A null text is empty.
+
+    The result has a row for each piece, with its `ids`, as `assemble_sequences` takes them.
+    """
+    return pack(checksummed_pieces(docs))
 
 
 STAGES = [
@@ -73,3 +82,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

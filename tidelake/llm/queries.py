@@ -87,7 +87,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
-    return packing_report(read_table(spark, folder))
+    return pack(checksummed_pieces(read_table(spark, folder)).drop("ids"))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,11 +104,11 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
-    """The packed pieces of `docs` under the default tokenizer, with a checksum for their ids."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of `docs` under the default tokenizer, with a checksum beside their `ids`."""
     pieces = cut_into_pieces(docs, Encoder.from_file())
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,12 +36,13 @@ def labelled_sample(
     distinct = labelled.groupBy("fingerprint", "size").agg(F.max("label").alias("label"))
 
     chosen = []
-    with cached(distinct.where(F.col("size") <= bytes_per_class)) as pool:
+    with cached(distinct):
         for label in (0, 1):
-            drawn = pool.where(F.col("label") == label).orderBy("fingerprint").take(rows_per_class)
-            totals = accumulate(row["size"] for row in drawn)
-            fitting = sum(total <= bytes_per_class for total in totals)
-            chosen += [(row["fingerprint"], label) for row in drawn[:fitting]]
+            room, of_class = bytes_per_class, distinct.where(F.col("label") == label)
+            for fingerprint, size, _ in of_class.orderBy("fingerprint").take(rows_per_class):
+                if size <= room:
+                    chosen.append((fingerprint, label))
+                    room -= size
 
     wanted = small_frame(docs.sparkSession, chosen, "fingerprint long, label int")
     copies = keyed.join(F.broadcast(wanted), "fingerprint")

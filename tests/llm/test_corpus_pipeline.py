@@ -10,14 +10,16 @@ from tidelake.session import small_frame
 
 def test_each_stage_s_decision_reaches_the_packed_sequences(spark, tmp_path):
     random = Random(19)
-    clean, question = [prose(random, random.randint(100, 200)) for _ in range(200)], prose(random, 20)
+    clean = [prose(random, random.randint(100, 200)) for _ in range(200)]
+    question = prose(random, 20)
     # The password is made up for the test.
     with_secret = f"{prose(random, 150)} password=madeupvalue"
     planted = [f"{clean[3]} more", clean[4], f"{prose(random, 150)} {question}"]
     planted += ["!! ".join(prose(random, 100).upper().split()) for _ in range(30)]
     texts = [*clean, with_secret, *planted]
+    rows = [(doc_id, text, "north", "web", len(text)) for doc_id, text in enumerate(texts)]
     tables = {
-        "documents": ([(n, t, "north", "web", len(t)) for n, t in enumerate(texts)], DOCUMENT_COLUMNS),
+        "documents": (rows, DOCUMENT_COLUMNS),
         "labels": ([(n, 1) for n in range(120)], "doc_id long, quality int"),
         "benchmark": ([(0, question)], "item_id long, text string"),
     }

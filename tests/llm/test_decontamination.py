@@ -22,7 +22,8 @@ def test_hits_equal_brute_force_over_many_segments_of_few_words(spark, tmp_path,
         return "".join(random.choices(["a ", "A,", "b_", "b\n", "É "], k=random.randrange(longest)))
 
     texts = dict(enumerate(text(200) for _ in range(150)))
-    items = [(number, text(30) + "a b a b a b") for number in range(25)] + [(100, "É É É"), (101, "é")]
+    items = [(number, text(30) + "a b a b a b") for number in range(25)]
+    items += [(100, "É É É"), (101, "é")]
     index = build_index(documents(spark, texts), str(tmp_path / "index"), segment_bytes=1000)
     found = by_id(contamination(index, small_frame(spark, items, ITEM_COLUMNS)))
     assert index.count() > 20
@@ -33,7 +34,8 @@ def test_hits_equal_brute_force_over_many_segments_of_few_words(spark, tmp_path,
 
 
 def test_proximity_needs_order_nearness_and_one_document_in_any_number_of_blocks(spark, tmp_path):
-    texts = ["x one two three", "one x two x three", "one x x x two three", "two one three", "one", "two three"]
+    texts = ["x one two three", "one x two x three", "one x x x two three", "two one three"]
+    texts += ["one", "two three"]
     build_index(documents(spark, texts).coalesce(1), str(tmp_path / "index"))
     items = small_frame(spark, [(7, "One, two, three!"), (8, "x x x"), (9, "four")], ITEM_COLUMNS)
     for block_bytes in (10, 1000):

@@ -54,7 +54,8 @@ def test_the_sequential_test_keeps_pairs_at_the_threshold_and_prunes_distant_one
         agreement = signatures[::2] == signatures[1::2]
         assert agreement.mean() == pytest.approx(shared / 100, abs=0.01)
         assert agreement.mean(axis=1).std() < 1.15 * agreement.std() / minhash.hashes**0.5
-        return sum(len(minhash.survivors(signatures, n, np.array([n + 1]))) for n in range(0, 2000, 2))
+        pairs = np.arange(len(texts)).reshape(-1, 2)
+        return sum(len(minhash.survivors(signatures, pair[0], pair[1:])) for pair in pairs)
 
     assert (survivals(80), survivals(50)) == (1000, 0)
     assert (1 - 0.8**minhash.band_hashes) ** minhash.bands <= minhash.miss_probability
@@ -72,7 +73,7 @@ def test_every_window_holds_a_minimizer_even_among_ties():
 
 def test_the_fenwick_sweep_scores_chains_as_a_search_of_all_predecessors_does():
     random = Random(12)
-    places = [(random.randrange(900), random.randrange(900), random.randint(1, 9)) for _ in range(200)]
+    places = [(*random.choices(range(900), k=2), random.randint(1, 9)) for _ in range(200)]
     runs, expected = sorted(Match(x, x + size, y, y + size) for x, y, size in places), []
     for run in runs:
         carried = [

@@ -78,7 +78,8 @@ def test_a_corpus_without_junk_or_without_trusted_text_is_kept(spark):
 def test_mixed_text_is_cut_into_spans_by_spelling_and_script(spark):
     random = Random(4)
     rows = [(n, prose(random, 100, lang), lang) for n, lang in enumerate([*SYLLABLES] * 10)]
-    model = language.train_languages(small_frame(spark, rows, "doc_id long, text string, lang string"))
+    labelled = small_frame(spark, rows, "doc_id long, text string, lang string")
+    model = language.train_languages(labelled)
     north, south, east = (prose(random, 30, lang)[:-1] for lang in SYLLABLES)
     texts = [f"🙂 {north} {north}. {south}, {east}!", f"{north} queña {north}", f"{north} да", "漢字"]
     found = by_id(language.identify_languages(documents(spark, texts), model))

@@ -1,4 +1,4 @@
-"""Every query and stage on nulls, empty and very long texts, repeats, clashing names and no rows."""
+"""Every query and stage on nulls, empty and long texts, repeats, clashing names and no rows."""
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor

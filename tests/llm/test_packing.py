@@ -30,11 +30,12 @@ def plain_ids(texts, name=DEFAULT_TOKENIZER):
 def test_remembering_words_gives_the_ids_of_whole_texts(monkeypatch, name):
     monkeypatch.setattr("tidelake.llm.tokens.REMEMBERED_WORDS", 500)
     random, encoder = Random(16), Encoder.from_file(tokenizer_path(name))
-    parts = [*"  \n\t\x0b\x1c\x00\x85\xa0 ́'ΣİeE1!🙂", "'s", "'ll", "<|endoftext|>", "word"]
+    parts = [*"  \n\t\x0b\x1c\x00\x85\xa0\u2003\u0301'ΣİeE1!🙂", "'s", "'ll", "<|endoftext|>", "word"]
     for _ in range(4):
-        texts = [None, *("".join(random.choices(parts, k=random.randrange(20))) for _ in range(300))]
+        texts = [None, *("".join(random.choices(parts, k=n % 20)) for n in range(300))]
         ids, sizes = encoder.encode(pa.array(texts))
-        assert [part.tolist() for part in np.split(ids, sizes.cumsum()[:-1])] == plain_ids(texts, name)
+        by_text = [part.tolist() for part in np.split(ids, sizes.cumsum()[:-1])]
+        assert by_text == plain_ids(texts, name)
 
 
 def test_the_histogram_fills_packs_as_placing_single_pieces_would():
@@ -48,7 +49,7 @@ def test_the_histogram_fills_packs_as_placing_single_pieces_would():
                 packs.append(length)
         patterns = shortest_pack_first(Counter(lengths), 64)
         assert sorted(map(sum, patterns.elements())) == sorted(packs)
-        assert sorted(size for pattern in patterns.elements() for size in pattern) == sorted(lengths)
+        assert sorted(sum(patterns.elements(), ())) == sorted(lengths)
 
 
 def test_the_number_of_patterns_does_not_follow_the_corpus():
@@ -77,7 +78,8 @@ def test_every_document_comes_back_whole_out_of_its_sequences(spark):
 
 def test_ranks_run_through_slices_whatever_the_partitioning(spark, monkeypatch):
     monkeypatch.setattr("tidelake.llm.packing.RANK_SLICES", 7)
-    pieces = spark.range(300).selectExpr("id AS doc_id", "0L AS start", "2L AS length", "-1 AS offset")
+    columns = "doc_id long, start long, length long, offset long"
+    pieces = small_frame(spark, [(doc_id, 0, 2, -1) for doc_id in range(300)], columns)
     packed = pack(pieces, 6)
     assert rows_of(packed, "sequence_id", "offset") == [(n // 3, n % 3 * 2) for n in range(300)]
     assert rows_of(pack(pieces.repartition(3), 6)) == rows_of(packed)

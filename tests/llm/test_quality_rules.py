@@ -54,7 +54,7 @@ def test_a_document_is_judged_by_what_is_usual_for_its_own_source(spark):
     texts += [(None, table()) for _ in range(60)]
     usual = len(texts) + 1
     texts += [("tiny", prose(random, 100)), ("tiny", table()), ("blog", table())]
-    texts += [("blog", prose(random, 100).upper()), (None, prose(random, 100)), ("blog", "too short")]
+    texts += [("blog", prose(random, 100).upper()), (None, prose(random, 100)), ("blog", "short")]
     rows = [(n, text, "north", source) for n, (source, text) in enumerate(texts)]
     docs = small_frame(spark, rows, "doc_id long, text string, lang string, source string")
     verdicts = by_id(apply_quality_rules(docs))

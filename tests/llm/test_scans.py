@@ -22,7 +22,8 @@ CARD = "4111 1111 1111 1111"
 PERSONAL_PARTS = [*"+ -.@(é🙂\n_", "a", "b.c", "@x.y", "1.2", "255", "256", "0000", CARD, "+4930123"]
 SECRET_PARTS = [
     *" :=\"'é🙂\nK",
-    *["token", "PassWd", "api_key", "APIKEY", "ſecret", "secret=", "AKIA", "ABCDEFGH", "0a1b2c3d4e5f"],
+    *["token", "PassWd", "api_key", "APIKEY", "ſecret", "secret="],
+    *["AKIA", "ABCDEFGH", "0a1b2c3d4e5f"],
 ]
 
 
@@ -54,7 +55,7 @@ def trigrams_of(text):
     ],
     ids=["personal data", "secrets"],
 )
-def test_base_spans_equal_brute_force_without_python(spark, tmp_path, query, parts, rules, by_start):
+def test_base_spans_equal_brute_force_in_the_jvm(spark, tmp_path, query, parts, rules, by_start):
     texts = jumbles(parts, 3000)
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     expected = dict(enumerate(brute_force.span_report(text, rules, by_start) for text in texts))
@@ -91,8 +92,8 @@ def test_long_runs_neither_overflow_the_stack_nor_take_quadratic_time(spark):
 
 
 def test_redaction_replaces_overlapping_spans_once_and_nothing_else(spark):
-    personal = documents(spark, [f"﻿🙂 a@b.c﻿ and {CARD}.", None, "plain"])
-    redacted = [(0, "﻿🙂 [EMAIL]﻿ and [CARD]."), (1, None), (2, "plain")]
+    personal = documents(spark, [f"\ufeff🙂 a@b.c\ufeff and {CARD}.", None, "plain"])
+    redacted = [(0, "\ufeff🙂 [EMAIL]\ufeff and [CARD]."), (1, None), (2, "plain")]
     assert rows_of(redact_personal_data(personal)) == redacted
     secret = documents(spark, [f"é token = '{'0a' * 15}zz' AKIA{'X' * 16}"])
     assert rows_of(redact_secrets(secret), "text") == [("é [REDACTED]' [REDACTED]",)]
@@ -119,7 +120,8 @@ def test_a_stored_index_holds_every_trigram_and_decides_what_is_verified(spark,
     docs = documents(spark, texts)
     build_index(docs).write.parquet(str(tmp_path / "index"))
     index = spark.read.parquet(str(tmp_path / "index"))
-    assert rows_of(index) == sorted((t, n) for n, text in enumerate(texts) for t in trigrams_of(text))
+    postings = [(trigram, n) for n, text in enumerate(texts) for trigram in trigrams_of(text)]
+    assert rows_of(index) == sorted(postings)
     assert rows_of(candidates(index, {7: query_for("token")})) == [(2, [7]), (3, [7]), (4, [7])]
 
     def flagged(rules, postings):

@@ -34,10 +34,10 @@ def running_totals(numbers: Column) -> Column:
         )
 
     def across(blocks: Column) -> Column:
-        return let(
-            F.transform(blocks, total),
-            lambda sums: F.transform(blocks, lambda own, i: within(own, total(F.slice(sums, 1, i)))),
-        )
+        def carried(sums: Column) -> Column:
+            return F.transform(blocks, lambda block, i: within(block, total(F.slice(sums, 1, i))))
+
+        return let(F.transform(blocks, total), carried)
 
     return F.flatten(let(let(numbers, in_blocks), across))
 

@@ -68,7 +68,8 @@ _SCRIPTS = 1 + len(SCRIPT_RANGES)
 _RULED_OUT = -1e4
 _LETTERS = alphabet(rb"[^a-z\x80-\xFF]")
 _RESULT = (
-    "doc_id long, lang string, score double, spans array<struct<start: long, end: long, lang: string>>"
+    "doc_id long, lang string, score double,"
+    " spans array<struct<start: long, end: long, lang: string>>"
 )
 
 

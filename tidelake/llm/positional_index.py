@@ -147,12 +147,14 @@ class _Postings:
         terms = pc.index_in(windows.vocabulary, segment["terms"].values).fill_null(len(counts))
         self._terms = terms.to_numpy().astype(np.int64)[windows.words]
         self._bounds = 1 + bounds_of(counts)
-        self._keys = np.concatenate([[-(2**62)], owners(counts) * _TERM_STRIDE + positions, [2**62]])
+        keys = owners(counts) * _TERM_STRIDE + positions
+        self._keys = np.concatenate([[-(2**62)], keys, [2**62]])
         self.sizes = np.append(counts, 0)[self._terms]
 
     def of(self, words: np.ndarray) -> np.ndarray:
         """The whole lists of `words`, end to end."""
-        return self._keys[ranges(self._bounds[self._terms[words]], self.sizes[words])] % _TERM_STRIDE
+        entries = ranges(self._bounds[self._terms[words]], self.sizes[words])
+        return self._keys[entries] % _TERM_STRIDE
 
     def after(self, words: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Where each word next occurs after its position, or far beyond the segment."""

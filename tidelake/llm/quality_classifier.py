@@ -125,7 +125,9 @@ def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -
     return weights
 
 
-def _fitted(model: QualityModel, positives: np.ndarray, rows: DataFrame, shards: int) -> QualityModel:
+def _fitted(
+    model: QualityModel, positives: np.ndarray, rows: DataFrame, shards: int
+) -> QualityModel:
     shared = broadcast(rows.sparkSession, model.inputs(positives))
 
     def fit(shard: pa.Table) -> pa.Table:

@@ -61,10 +61,10 @@ class PassageRule:
 def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """A row for each passage of a document that is also in a document with a lesser id.
 
-    It runs from `start` to `end` in code points and from `first_word` to `end_word`, ends exclusive.
-    `source_doc_id`, `source_first_word`, `source_end_word` and `identity` tell where it came from
-    and how close it is. Passages may overlap, and they cover every verbatim repeat of the rule's
-    length. Words lie between ASCII white space, with A-Z lower-cased.
+    It runs from `start` to `end` in code points and from `first_word` to `end_word`, both ends
+    exclusive. `source_doc_id`, `source_first_word`, `source_end_word` and `identity` tell where it
+    came from and how close it is. Passages may overlap, and they cover every verbatim repeat of
+    the rule's length. Words lie between ASCII white space, with A-Z lower-cased.
 
     Texts are searched whole, but repeats within one text are left alone. Null and short texts and
     rows without an id have no passages. Repeated rows count once, further columns are ignored, and
@@ -215,7 +215,7 @@ def _aligned(work: DataFrame, rule: PassageRule) -> DataFrame:
 def _matches_of(
     codes: np.ndarray, chains: list[dict], blocks: list[dict], rule: PassageRule
 ) -> Iterator[tuple[int, Match]]:
-    """One document's passages. Longer chains go first, and one that is covered by then is skipped."""
+    """One document's passages. Longer chains go first, and those they cover are skipped."""
     served = {(block["source_id"], block["block"]): block["codes"] for block in blocks}
     is_covered, margin = np.zeros(len(codes), bool), 2 * rule.min_words
     for chain in sorted(chains, key=lambda chain: chain["runs"][0][0] - chain["runs"][-1][1]):

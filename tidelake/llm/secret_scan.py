@@ -1,4 +1,4 @@
-"""Secrets in texts: a trigram index names the candidates of each rule, and its pattern verifies them.
+"""Secrets: a trigram index names the candidates of each rule, and its pattern verifies them.
 
 Only built-in functions run on the executors. A document meets just the patterns that it could
 match, so further rules cost little. Rules without mandatory trigrams are run on every text.

@@ -76,7 +76,8 @@ def test_periods_must_divide_an_hour():
 def test_only_whole_json_without_repeated_keys_parses(check):
     # The broken texts are made up for the test.
     broken = ["", '{"a":', '{"a":1}x', '{"a":1} {"b":2}', '{"a":1,"a":2}', '{"o":{"a":1,"a":2}}']
-    broken += ['{"a":1},"b":5', '{"a":1}}]]junk', '{"a":1}},{"x":1', "1,2", "1]", '1,"x"]', "[1", '"a']
+    broken += ['{"a":1},"b":5', '{"a":1}}]]junk', '{"a":1}},{"x":1']
+    broken += ["1,2", "1]", '1,"x"]', "[1", '"a']
     cases = {' {"b": 1, "a": [true]} ': '{"a":[true],"b":1}', "7": "7"} | dict.fromkeys(broken)
     check("string", lambda text: F.to_json(variants.parse_json(text)), cases)
 

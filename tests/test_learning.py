@@ -77,7 +77,8 @@ def test_no_amount_is_clipped(spark, tmp_path):
     rows += [payment(f"large {number}", "50", status="failed", **earlier) for number in range(20)]
     rows += [payment("small, yet failed", "1", status="failed", **earlier)]
     rows += [payment("large, yet fine", "5000000", **earlier)]
-    folder = write_extract(tmp_path, raw_transactions=[*rows, payment("a", "2e6"), payment("b", "3e6")])
+    rows += [payment("a", "2e6"), payment("b", "3e6")]
+    folder = write_extract(tmp_path, raw_transactions=rows)
     lower, higher = rows_of(queries.payment_failure_risk(spark, folder), "failure_probability")
     assert lower < higher
 

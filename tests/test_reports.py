@@ -94,7 +94,8 @@ def test_the_revenue_calendar_fills_gaps_and_looks_back_a_week(report):
 
 
 def test_a_cohort_s_revenue_is_spread_over_all_its_users(report):
-    users = [user("u1"), user("u1", created_at=at("02-05")), user("idle"), user("x", created_at=None)]
+    users = [user("u1"), user("u1", created_at=at("02-05")), user("idle")]
+    users += [user("x", created_at=None)]
     sales = [
         payment("a", "4", created_at=at("01-31 23:59").replace(year=2023, month=12)),
         payment("b", "6"),
@@ -170,7 +171,7 @@ def test_a_version_that_changes_nothing_opens_no_period(report):
 
 
 def test_subtotals_count_a_customer_once(report):
-    sales = [payment("a", type="fee"), payment("b", type=None), payment("c", created_at=at("01-05"))]
+    sales = [payment("a", type="fee"), payment("b"), payment("c", created_at=at("01-05"))]
     columns = ["level", "txn_month", "txn_type", "unique_customers", "gross_revenue"]
     january, february = date(2024, 1, 1), date(2024, 2, 1)
     assert report(analytics.revenue_rollup, *columns, raw_transactions=sales) == [

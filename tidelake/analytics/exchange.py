@@ -18,7 +18,8 @@ def with_usd_amount(sales: DataFrame, quotes: DataFrame) -> DataFrame:
     are settled once per currency and day, so the sales themselves are never sorted.
     """
     usable = quotes.where(F.col("usd_rate") > 0).dropna(subset="rate_date")
-    usable = usable.withColumns({"currency": currency_code("currency"), "txn_date": F.col("rate_date")})
+    usable = usable.withColumn("currency", currency_code("currency"))
+    usable = usable.withColumnRenamed("rate_date", "txn_date")
     final = latest_per_key(usable, CURRENCY_DAY, ["published_at", "rate_id"])
     days = sales.select(*CURRENCY_DAY).distinct()
     rated = as_of_join(

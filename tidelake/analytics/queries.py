@@ -27,7 +27,7 @@ def revenue_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_in_base_currency(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily revenue and each buyer's lifetime value in US dollars, at each sale's own day's rate."""
+    """Daily revenue and each buyer's lifetime value in US dollars, at each day's own rates."""
     inputs = Inputs(spark, folder)
     return exchange.usd_revenue(inputs.sales(), inputs.exchange_rates())
 

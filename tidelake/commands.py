@@ -115,7 +115,11 @@ class Commands:
         """Take the loads of a period out of a staged table, its raw table and the marts."""
         (chosen,) = [staged for staged in refresh.STAGING_MODELS if staged.table.name == model]
         return self._retried(
-            revert_loads, model=chosen, start=start, end=end, drop_invalid=self.settings.drop_invalid
+            revert_loads,
+            model=chosen,
+            start=start,
+            end=end,
+            drop_invalid=self.settings.drop_invalid,
         )
 
     def test(self, select: Sequence[str]) -> Run:

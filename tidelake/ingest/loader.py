@@ -55,7 +55,7 @@ def load(
 
     `landed` names real files, or holds whole files (`file_name`, `content`), or holds rows that
     were already read from files (`file_name`, `file_row` and the data). A `stream` leaves alone any
-    file that has been tried. Without one this is a backfill, which skips only files that have loaded.
+    file that has been tried. Without one this is a backfill, which skips only loaded files.
     """
     raw = warehouse.snapshot(pipe.table).create(pipe.source.stored_schema)
     quarantine = warehouse.snapshot(QUARANTINE).create(QUARANTINE_SCHEMA)
@@ -125,11 +125,11 @@ def _load_by_name(
     stream: str | None,
     now: datetime | None,
 ) -> int:
-    """Spark's reader takes its paths as a list, so it gets them a slice at a time, each one load."""
+    """Spark's reader takes its paths as a list, so each load hands it a slice of them."""
     names = requested.where(pipe.owns_file()).select("file_name").distinct()
     settled = _settled_files(stored_history(warehouse), pipe, names, _settles_file(stream))
-    tried = 0
-    for files in batched(lacking_key(names, settled, ["file_name"]).toLocalIterator(), FILES_PER_LOAD):
+    waiting, tried = lacking_key(names, settled, ["file_name"]), 0
+    for files in batched(waiting.toLocalIterator(), FILES_PER_LOAD):
         landed = landing.named_files(file.file_name for file in files)
         warehouse.publish_with_retry(partial(load, warehouse, pipe, landed, stream=stream, now=now))
         tried += len(files)
@@ -151,7 +151,7 @@ def _settled_files(history: Snapshot, pipe: Pipe, landed: DataFrame, settles: Co
 def _unsettled_files(
     landed: LandedFiles, pipe: Pipe, history: Snapshot, stream: str | None, stamp: datetime
 ) -> Iterator[DataFrame | None]:
-    """The rows to load from real files, if any. Settled files are not opened, and none is cached."""
+    """The rows to load from real files, if any. Settled files are not opened."""
     names = small_frame(history.spark, zip(landed.names), "file_name string")
     settled = _settled_files(history, pipe, names, _settles_file(stream)).collect()
     waiting = landed.landing.named_files(set(landed.names) - {name for (name,) in settled})
@@ -183,7 +183,7 @@ def _unsettled_rows(
 
 
 def _columns(pipe: Pipe, stamp: datetime) -> tuple[list, dict]:
-    """The columns that a file is read against, and their defaults. Its own stamp must convert too."""
+    """The columns that a file is read against, its own load time included, and their defaults."""
     source = pipe.source
     declared = [*source.producer_fields, source.schema[INGESTED_AT]]
     return declared, {**source.defaults, INGESTED_AT: stamp}

@@ -51,7 +51,7 @@ def forecast_revenue(sales: DataFrame, first_day: date) -> DataFrame:
 
 
 def _calendar(sales: DataFrame, first_day: date) -> DataFrame:
-    """Orders and revenue of every currency with history, on each day since the shop's first sale."""
+    """Orders and revenue of every currency with history, on each day since the first sale."""
     figures = [F.count("*").alias("orders"), total("amount").alias("revenue")]
     daily = checkpointed(sales.groupBy("currency", "txn_date").agg(*figures))
     last_day = F.lit(first_day + timedelta(HORIZON_DAYS - 1))

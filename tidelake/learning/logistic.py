@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidelake.session import cached, small_frame
 
-# A numeric feature (name, None), a bucket of a feature's categories (name, number), or the intercept.
+# A numeric feature (name, None), a bucket of categories (feature, number), or the intercept.
 Term = tuple[str | None, int | None]
 INTERCEPT: Term = (None, None)
 

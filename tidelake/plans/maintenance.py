@@ -24,7 +24,7 @@ STATS_SCHEMA = (
     "last_altered timestamp_ntz"
 )
 
-# A folder of this many rows reads efficiently as it is, and a few late rows are no reason to copy it.
+# A folder of this many rows reads well as it is, and a few late rows are no reason to copy it.
 SETTLED_ROWS = 10_000_000
 
 
@@ -94,7 +94,11 @@ def unused_files(warehouse: Warehouse) -> DataFrame:
     spark, layers = warehouse.spark, [f"{warehouse.root}/{layer}" for layer in LAYERS]
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     written = reader.load(list(filter(warehouse.files.exists, layers))).select("path")
-    in_use = [[f"{held.location}/{file.path}"] for held in warehouse.snapshots() for file in held.files]
+    in_use = [
+        [f"{stored.location}/{file.path}"]
+        for stored in warehouse.snapshots()
+        for file in stored.files
+    ]
     return lacking_key(written, small_frame(spark, in_use, "path string"), ["path"])
 
 

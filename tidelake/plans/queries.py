@@ -128,8 +128,9 @@ def revert_bad_loads(
     end: datetime = LAST_RUN + timedelta(weeks=1),
     now: datetime = AS_OF,
 ) -> DataFrame:
-    """Withdraw the payments loaded from `start` to before `end`, and report on each of their ids."""
-    extract, warehouse, model = Extract(spark, folder), Warehouse.scratch(spark), STAGED_TRANSACTIONS
+    """Withdraw the payments loaded from `start` to before `end`, and report on each id."""
+    extract, warehouse = Extract(spark, folder), Warehouse.scratch(spark)
+    model = STAGED_TRANSACTIONS
     steps = [
         partial(import_tables, warehouse, extract, [TRANSACTIONS, USERS]),
         partial(warehouse.store, model.table, model.current(extract.raw(TRANSACTIONS))),

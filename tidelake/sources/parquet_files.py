@@ -210,7 +210,8 @@ def _as_bytes(spark: SparkSession, group: Sequence[_Footer]) -> DataFrame:
     """Whole files. One above Spark's limit comes without content, and so fails alone."""
     files = spark.read.format("binaryFile").load([literal_path(footer.path) for footer in group])
     fits = F.col("length") <= int(spark.conf.get(MAX_BINARY_FILE_SETTING))
-    return union_all([_named(files.where(fits), group, "content"), _named(files.where(~fits), group)])
+    whole, oversize = _named(files.where(fits), group, "content"), _named(files.where(~fits), group)
+    return union_all([whole, oversize])
 
 
 def _named(scan: DataFrame, group: Sequence[_Footer], *columns: Column | str) -> DataFrame:

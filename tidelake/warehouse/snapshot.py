@@ -98,7 +98,8 @@ class Snapshot:
         """
         key = F.col(wanted.columns[0])
         with cached(wanted.distinct()) as keys:
-            least, greatest, has_null = keys.agg(F.min(key), F.max(key), F.max(key.isNull())).first()
+            bounds = keys.agg(F.min(key), F.max(key), F.bool_or(key.isNull()))
+            least, greatest, has_null = bounds.first()
             in_range = key.between(least, greatest) | (key.isNull() & F.lit(bool(has_null)))
             yield having_key(self.read_placed().where(in_range), keys, keys.columns)
 

@@ -157,8 +157,8 @@ def _slots(patterns: Mapping[tuple[int, ...], int]) -> Iterator[tuple[int, ...]]
 def _ranked(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """`rows` with their `rank` from 0 among those of their length.
 
-    A length gets slices in proportion to its pieces, so the table of slices that is broadcast has
-    at most `RANK_SLICES` rows and one more per length.
+    A length gets slices in proportion to its pieces, so the list of slices that is collected and
+    broadcast has at most `RANK_SLICES` entries and one more per length.
     """
     per_slice = math.ceil(sum(histogram.values()) / RANK_SLICES)
     shares = [(length, math.ceil(count / per_slice)) for length, count in histogram.items()]
@@ -166,9 +166,11 @@ def _ranked(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     slice_number = F.pmod(F.xxhash64("piece.doc_id", "piece.start"), F.col("slices"))
     sliced = rows.join(F.broadcast(shares), "length").withColumn("slice", slice_number)
 
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
-    sizes = sliced.groupBy("length", "slice").count()
-    offsets = sizes.select("length", "slice", earlier.alias("earlier"))
+    offsets, ranked = [], Counter()
+    for length, number, size in sorted(sliced.groupBy("length", "slice").count().collect()):
+        offsets.append((length, number, ranked[length]))
+        ranked[length] += size
+    offsets = small_frame(rows.sparkSession, offsets, "length long, slice long, earlier long")
     within = Window.partitionBy("length", "slice").orderBy("piece.doc_id", "piece.start")
     rank = F.col("earlier") + F.row_number().over(within) - 1
     return sliced.join(F.broadcast(offsets), ["length", "slice"]).withColumn("rank", rank)

@@ -17,6 +17,17 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def drawn(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The `size` rows whose `key`, an evenly spread 64-bit hash, is least.
+
+    Every task would send its own `size` least rows to one place. A bound on the key that lets a
+    few times `size` through in all keeps that traffic from growing with the table.
+    """
+    share = (2 * size + 100) / max(rows.count(), 1)
+    bound = min(int(share * 2**64), 2**64 - 1) - 2**63
+    return rows.where(F.col(key) <= bound).orderBy(key, *rows.drop(key).columns).limit(size)
+
+
 def label_of(labels: DataFrame, column: str) -> DataFrame:
     """One `label` per `doc_id`: 1 if any row says 1, else 0. Other values and null ids are none."""
     known = labels.where(F.col(column).isin(0, 1) & F.col("doc_id").isNotNull())
@@ -39,7 +50,7 @@ def labelled_sample(
     with cached(distinct):
         for label in (0, 1):
             room, of_class = bytes_per_class, distinct.where(F.col("label") == label)
-            for fingerprint, size, _ in of_class.orderBy("fingerprint").take(rows_per_class):
+            for fingerprint, size, _ in drawn(of_class, "fingerprint", rows_per_class).collect():
                 if size <= room:
                     chosen.append((fingerprint, label))
                     room -= size

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidelake.llm.arrays import sigmoid
 from tidelake.llm.frames import broadcast
+from tidelake.llm.labels import drawn
 from tidelake.llm.text_features import as_matrix, describe_texts
 from tidelake.operators.joins import look_up
 from tidelake.session import checkpointed
@@ -78,7 +79,7 @@ def train_quality(described: DataFrame, max_positives: int = 20_000) -> QualityM
     against the trusted ones that it has not seen.
     """
     rows = described.where(F.col("n_words") > 0).withColumn("draw", F.xxhash64("doc_id"))
-    sample = rows.where("is_trusted").orderBy("draw", "features").limit(max_positives).toArrow()
+    sample = drawn(rows.where("is_trusted"), "draw", max_positives).toArrow()
     if not len(sample):
         return None
     positives, shards = as_matrix(sample["features"]), math.ceil(rows.count() / SHARD_ROWS)

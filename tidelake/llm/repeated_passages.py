@@ -49,7 +49,7 @@ class PassageRule:
     """A passage has `min_words` or more, and 1 less its word edits per word reaches `min_identity`.
 
     One of every `seed_window` runs of `seed_words` words is a short seed. A fuzzy passage is found
-    if it keeps two of them.
+    if it keeps two of them that were first used in its source.
     """
 
     min_words: int = 50

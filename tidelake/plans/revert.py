@@ -17,7 +17,7 @@ from tidelake.sources.raw_layer import ingested_by
 from tidelake.sources.schemas import INGESTED_AT
 from tidelake.warehouse import Warehouse
 from tidelake.warehouse.merge import delete_where, replace_keys
-from tidelake.warehouse.tables import RAW_TABLES, WITHDRAWN_TABLES
+from tidelake.warehouse.tables import RAW_TABLES, STG_TRANSACTIONS, WITHDRAWN_TABLES
 
 
 def revert_loads(
@@ -32,8 +32,8 @@ def revert_loads(
     """Move the raw rows loaded from `start` to before `end` to the audit layer, and restage.
 
     Each id among them gets the version that would have won without them. The raw, audit and
-    staging tables change in one step, once staging has passed its tests. The marts are rebuilt
-    afterwards. A second run finds nothing to move. Tables kept by streams are not corrected.
+    staging tables change in one step, once staging has passed its tests. Marts that read it are
+    then rebuilt. A second run finds nothing to move. Tables kept by streams are not corrected.
     """
     with Run(warehouse, "revert loads", now, test_changes_only=True) as run:
         with run.step("withdraw loads"):
@@ -56,7 +56,8 @@ def revert_loads(
         run.test([staged])
         with run.step("publish withdrawal"):
             warehouse.publish(remaining, audit, staged)
-        run.publish_tested(write_marts(run, warehouse, MARTS))
+        if model.table == STG_TRANSACTIONS:
+            run.publish_tested(write_marts(run, warehouse, MARTS))
     return run
 
 

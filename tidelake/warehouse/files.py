@@ -73,6 +73,11 @@ class Files:
                     yield entry.getPath().toString(), entry.getModificationTime(), entry.getLen()
 
     def copy(self, path: str, target: Files, target_path: str) -> None:
+        """Copy a file to `target`. On one mounted disk a second name for it is enough."""
+        if self.scheme == target.scheme == "file":
+            with suppress(OSError):
+                self._link(path, target_path)
+                return
         copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
         ends = self._source, self._path(path), target._system, self._path(target_path)
         copy(*ends, False, self._system.getConf())

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from functools import partial
-from posixpath import dirname
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -106,9 +105,9 @@ def _scattered(stored: Snapshot, settled_rows: int) -> Snapshot:
     """The files of another layout, and those of unsettled folders that share their partition."""
     layout, folder_rows = stored.table.partition_column or "", Counter()
     for file in stored.files:
-        folder_rows[dirname(file.path)] += file.rows
-    unsettled = [file for file in stored.files if folder_rows[dirname(file.path)] < settled_rows]
-    folders = Counter({dirname(file.path): file.partition for file in unsettled}.values())
+        folder_rows[file.folder] += file.rows
+    unsettled = [file for file in stored.files if folder_rows[file.folder] < settled_rows]
+    folders = Counter({file.folder: file.partition for file in unsettled}.values())
     misplaced = [file for file in stored.files if file.partition.split("=")[0] != layout]
     return stored.only([*misplaced, *(file for file in unsettled if folders[file.partition] > 1)])
 

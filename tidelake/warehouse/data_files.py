@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
+from posixpath import dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,11 @@ class DataFile:
     mark: datetime | None
     rows: int
     size_bytes: int
+    files_in_folder: int
+
+    @property
+    def folder(self) -> str:
+        return dirname(self.path)
 
     @property
     def partition(self) -> str:
@@ -38,6 +46,12 @@ def path_in_table(full_path: str) -> str:
     return full_path[full_path.rindex(f"{WRITE_ID}=") :]
 
 
+def fewest_paths(files: Collection[DataFile]) -> list[str]:
+    """Paths that stand for just `files`. A folder is named whole if all its files are wanted."""
+    held = Counter(file.folder for file in files)
+    return sorted({f.folder if held[f.folder] == f.files_in_folder else f.path for f in files})
+
+
 def write_files(rows: DataFrame, table: Table, location: str) -> frozenset[DataFile]:
     """Write `rows` in the layout of `table`, and describe each file from two of its columns."""
     folder, laid_out = f"{location}/{WRITE_ID}={uuid.uuid4().hex}", _laid_out(rows, table)
@@ -50,9 +64,9 @@ def write_files(rows: DataFrame, table: Table, location: str) -> frozenset[DataF
         F.count("*"),
         F.max("_metadata.file_size"),
     )
-    return frozenset(
-        DataFile(path_in_table(path), tuple(days), *rest) for path, days, *rest in files.collect()
-    )
+    described = [(path_in_table(path), tuple(days), *rest) for path, days, *rest in files.collect()]
+    per_folder = Counter(dirname(path) for path, *_ in described)
+    return frozenset(DataFile(path, *rest, per_folder[dirname(path)]) for path, *rest in described)
 
 
 def _laid_out(rows: DataFrame, table: Table) -> DataFrame:

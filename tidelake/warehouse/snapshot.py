@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from tidelake.operators.joins import having_key
 from tidelake.session import cached, in_parallel
 from tidelake.sources.raw_layer import ingested_after
-from tidelake.warehouse.data_files import WRITE_ID, DataFile, write_files
+from tidelake.warehouse.data_files import WRITE_ID, DataFile, fewest_paths, write_files
 from tidelake.warehouse.tables import Table
 
 # The two columns that tell in which file and under which date a stored row lies.
@@ -194,4 +194,4 @@ class Snapshot:
         reader = self.spark.read.schema(StructType(fields))
         if self.files:
             reader = reader.option("basePath", self.location)
-        return reader.parquet(*sorted(f"{self.location}/{file.path}" for file in self.files))
+        return reader.parquet(*(f"{self.location}/{path}" for path in fewest_paths(self.files)))

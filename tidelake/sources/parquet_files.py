@@ -14,7 +14,8 @@ from __future__ import annotations
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache, partial
@@ -115,7 +116,8 @@ def _footers(
     declared: Sequence[StructField],
     defaults: Mapping[str, object],
 ) -> list[_Footer]:
-    """Only the end of each file is fetched, through the file system that Spark itself uses."""
+    """A footer that no task could read is asked for once more, through Spark's own file system."""
+    known = _footers_from_tasks(spark, paths)
 
     @cache
     def scratch() -> tuple[Files, str]:
@@ -133,7 +135,7 @@ def _footers(
 
     def footer_of(name: str, path: str) -> _Footer:
         try:
-            rows, schema = _read_footer(files, path)
+            rows, schema = known.get(name) or _read_footer(files, path)
         except (pa.ArrowException, OSError, ValueError, IllegalArgumentException) as failure:
             return _Footer(name, path, error=f"{type(failure).__name__}: {failure}")
         types, written_as = dict(zip(schema.names, schema.types)), written_names(schema.names)
@@ -149,6 +151,26 @@ def _footers(
     return in_parallel(spark, [partial(footer_of, *named) for named in paths.items()])
 
 
+def _footers_from_tasks(
+    spark: SparkSession, paths: Mapping[str, str]
+) -> dict[str, tuple[int, pa.Schema]]:
+    """The rows and schema of each sound file that Arrow can reach. Only its end is fetched."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            address = re.sub("^s3a:", "s3:", file["path"].removeprefix("file:"))
+            with (
+                suppress(pa.ArrowException, OSError, ValueError),
+                pq.ParquetFile(address, coerce_int96_timestamp_unit="us") as parsed,
+            ):
+                rows, schema = parsed.metadata.num_rows, bytes(parsed.schema_arrow.serialize())
+                yield pa.record_batch({"name": [file["name"]], "rows": [rows], "schema": [schema]})
+
+    named = small_frame(spark, paths.items(), "name string, path string")
+    fetched = named.mapInArrow(fetch, "name string, rows long, schema binary").collect()
+    return {name: (rows, pa.ipc.read_schema(pa.py_buffer(held))) for name, rows, held in fetched}
+
+
 def _read_footer(files: Files, path: str) -> tuple[int, pa.Schema]:
     """A file that cannot be reached right now is no failure of its own, and stops the load."""
     if not files.exists(path):

@@ -33,7 +33,8 @@ def contamination(
 
     Texts are searched whole. A null text or item has no words. An item without an id causes hits
     but is not listed, and a repeated item counts once. Rows that repeat or lack an id each get
-    their own result. Further columns are ignored, and an empty benchmark hits nothing.
+    their own result. Further columns are ignored. An empty benchmark hits nothing, and an empty
+    corpus gives an empty result.
     """
     is_exact = F.col("slack") == 0
     matches = search(index, benchmark, window_words, slop)

@@ -160,7 +160,8 @@ def identify_languages(
     The spans cover every word of the text, however long, and count code points. `score` is the
     expected share of letters that are in `lang`. A tie goes to the language with more training
     text. A text that is null or has no letter is `und`, with score 0 and no spans. Rows that repeat
-    or lack an id are labelled like any other, and further columns are ignored.
+    or lack an id are labelled like any other, further columns are ignored, and an empty table gives
+    an empty result.
     """
     shared = broadcast(docs.sparkSession, model)
     chunk_bytes = 32 * 2**20 // max(len(model.languages), 8)

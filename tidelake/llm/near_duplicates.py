@@ -45,7 +45,9 @@ def find_near_duplicates(
     white space, with A-Z lower-cased, and all of a text counts however long it is. A text shorter
     than a shingle is one shingle. A null or wordless text, or a row without an id, is linked with
     nothing and kept. Repeated rows each get the same result, further columns are ignored, and an
-    empty table gives an empty result. The block sizes bound a task's work and change no result.
+    empty table gives an empty result. Different texts under one id may join their components.
+
+    The block sizes bound a task's work and change no result.
     """
     sketches = checkpointed(_sketches(docs, minhash))
     is_linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)

@@ -68,7 +68,7 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
 
     Texts are searched whole, but repeats within one text are left alone. Null and short texts and
     rows without an id have no passages. Repeated rows count once, further columns are ignored, and
-    an empty table gives an empty result.
+    an empty table gives an empty result. Different texts under one id share their passages.
     """
     named = texts(docs).where(F.col("doc_id").isNotNull())
     long_words = rule.min_words // 2 + 1

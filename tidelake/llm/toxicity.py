@@ -144,8 +144,9 @@ def train_toxicity(
     """Learn from the documents that `labels` (`doc_id`, `toxic` 0 or 1) marks.
 
     The model is fitted on a random sample of whole texts, of at most `rows_per_class` documents
-    and `bytes_per_class` bytes for each class. Null labels are ignored. Without examples of both
-    classes nothing tells them apart, and the model gives every text the score 0.
+    and `bytes_per_class` bytes for each class. Null labels are ignored, and a text that is labelled
+    both ways counts once, as toxic. Without examples of both classes nothing tells them apart, and
+    the model gives every text the score 0.
     """
     sample = labelled_sample(docs, labels, "toxic", rows_per_class, bytes_per_class)
     is_toxic = sample["label"].to_numpy() == 1
@@ -156,7 +157,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row: `doc_id`, a `score` from 0 to 1, `n_windows` and `n_toxic_windows`.
 
     Every window of a text is scored, however long the text. Null and empty texts score 0. Rows
-    that repeat or lack an id are scored like any other, and further columns are ignored.
+    that repeat or lack an id are scored like any other, further columns are ignored, and an empty
+    table gives an empty result.
     """
     shared = broadcast(docs.sparkSession, model)
 

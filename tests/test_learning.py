@@ -1,7 +1,7 @@
 """The learned models: held-out accuracy, repeatability, and blindness to the future."""
 
 import math
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 from random import Random
 
@@ -83,15 +83,17 @@ def test_no_amount_is_clipped(spark, tmp_path):
     assert lower < higher
 
 
-def test_a_sale_of_long_ago_moves_the_forecast(spark, tmp_path):
+def test_a_sale_of_long_ago_moves_the_forecast_and_a_placeholder_date_hardly(spark, tmp_path):
+    def forecast(name, rows):
+        folder = write_extract(tmp_path / name, raw_transactions=rows)
+        days = queries.revenue_forecast(spark, folder)
+        return [value for (value,) in rows_of(days, "forecast_revenue")]
+
     daily = [payment("t", created_at=FORECAST_FROM - timedelta(age)) for age in range(1, 120)]
-    forecasts = [
-        queries.revenue_forecast(spark, write_extract(tmp_path / name, raw_transactions=rows))
-        for name, rows in {"plain": daily, "one more": [*daily, daily[-1]]}.items()
-    ]
-    plain, moved = [[value for (value,) in rows_of(rows, "forecast_revenue")] for rows in forecasts]
-    assert plain == pytest.approx([10] * 14)
-    assert moved[-1] > 10.1
+    assert forecast("plain", daily) == pytest.approx([10] * 14)
+    assert forecast("one more", [*daily, daily[-1]])[-1] > 10.1
+    undated = payment("t", created_at=datetime.min)
+    assert forecast("placeholder", [*daily[:30], undated]) == pytest.approx([10] * 14)
 
 
 def test_segments_that_do_not_settle_are_not_returned(spark, odd_extract, monkeypatch):

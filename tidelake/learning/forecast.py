@@ -18,6 +18,10 @@ HORIZON_DAYS = 14
 # A day of this age counts a quarter as much as the latest one. No day ever stops counting.
 FADING_DAYS = 56
 
+# Between two sales that lie further apart than this, the shop is taken to have been closed. One
+# sale with a placeholder date would otherwise bring centuries of quiet days with it.
+LONGEST_LULL_DAYS = 14
+
 
 def forecast_revenue(sales: DataFrame, first_day: date) -> DataFrame:
     """Per currency and day from `first_day`: actual revenue, last week's, and the forecast."""
@@ -51,16 +55,17 @@ def forecast_revenue(sales: DataFrame, first_day: date) -> DataFrame:
 
 
 def _calendar(sales: DataFrame, first_day: date) -> DataFrame:
-    """Orders and revenue of every currency with history, on each day since the first sale."""
+    """Orders and revenue of every currency with history, on each open day and each day ahead."""
     figures = [F.count("*").alias("orders"), total("amount").alias("revenue")]
     daily = checkpointed(sales.groupBy("currency", "txn_date").agg(*figures))
     last_day = F.lit(first_day + timedelta(HORIZON_DAYS - 1))
-    grid = (
-        daily.where(F.col("txn_date") < first_day)
-        .select("currency", daily.agg(F.min("txn_date")).scalar().alias("opened_on"))
-        .distinct()
-        .select("currency", F.explode(F.sequence("opened_on", last_day)).alias("txn_date"))
-    )
+    day, past = F.col("txn_date"), daily.where(F.col("txn_date") < first_day)
+    is_latest = day == past.agg(F.max(day)).scalar()
+    lull_end = F.when(is_latest, last_day).otherwise(F.least(day + LONGEST_LULL_DAYS, last_day))
+    lulls = past.select(F.sequence(day, lull_end).alias("days"))
+    open_days = lulls.select(F.explode("days").alias("day")).agg(F.collect_set("day")).scalar()
+    currencies = past.select("currency").distinct().withColumn("days", open_days)
+    grid = currencies.select("currency", F.explode("days").alias("txn_date"))
     return grid.join(daily, ["currency", "txn_date"], "left").withColumns(
         {
             "orders": F.zeroifnull("orders"),

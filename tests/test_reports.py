@@ -182,3 +182,190 @@ def test_subtotals_count_a_customer_once(report):
         ("type", february, None, 1, 10),
         ("type", february, "fee", 1, 10),
     ]
+
+
+def test_a_user_stays_active_for_seven_and_for_twenty_eight_days(report):
+    visits = {"01-01": "u1", "01-07": "u2", "01-08": "u2", "01-28": "u3", "01-29": "u3"}
+    events = [event("e", user_id=who, received_at=at(when)) for when, who in visits.items()]
+    assert report(analytics.active_users, raw_events=events) == [
+        (day("01-01"), 1, 1, 1, 1, 1.0),
+        (day("01-07"), 1, 2, 2, 1, 1 / 2),
+        (day("01-08"), 1, 1, 2, 0, 1 / 2),
+        (day("01-28"), 1, 1, 3, 1, 1 / 3),
+        (day("01-29"), 1, 1, 2, 0, 1 / 2),
+    ]
+
+
+VISIT = [
+    event("b", session_id="s", properties='{"page":"/a","duration_ms":"10.5"}'),
+    event("a", session_id="s", properties='{"page":"/z"}'),
+    event("c", session_id="s", properties='{"page":"/a","duration_ms":31}', user_id="u2"),
+    event("d", session_id="s", event_type="PURCHASE", received_at=at("02-01 11:00")),
+    event("d", event_type="purchase", received_at=at("02-01 11:59")),
+]
+
+
+def test_a_session_enters_and_leaves_by_its_first_and_last_page(report):
+    assert report(analytics.session_summary, raw_events=VISIT) == [
+        ("s", at("02-01 10:00"), at("02-01 11:00"), 4, 2, "/z", "/a", True)
+    ]
+
+
+def test_page_times_are_rounded_before_they_are_interpolated(report):
+    assert report(analytics.page_engagement, raw_events=VISIT) == [
+        ("/a", 2, 2, 2, 21.0, 21.0, 30.0),
+        ("/z", 1, 1, 0, None, None, None),
+    ]
+
+
+def test_an_hour_counts_rows_and_distinct_ids_apart(report):
+    assert report(analytics.hourly_event_activity, raw_events=VISIT) == [
+        (day("02-01"), 10, "page_view", 3, 3, 2, 1),
+        (day("02-01"), 11, "purchase", 2, 1, 1, 1),
+    ]
+
+
+def test_a_profile_breaks_a_tie_of_event_types_and_includes_idle_users(report):
+    users = [user("u1"), user("u1"), user("idle")]
+    tables = {"raw_events": VISIT, "raw_transactions": [payment("a")], "raw_users": users}
+    assert report(analytics.user_activity_profile, **tables) == [
+        ("idle", 0, 0, 0, 0, None, None, None),
+        ("u1", 4, 1, 1, 1, at("02-01 11:59"), at("02-01 10:00"), "page_view"),
+    ]
+
+
+def test_the_top_ten_break_ties_by_id_and_share_with_anonymous_sales(report):
+    sales = [payment("t", "1", user_id=who) for who in "abcdefghijkk"]
+    sales += [payment("t", "8", user_id=None)]
+    columns = ["position", "user_id", "revenue_share"]
+    assert report(analytics.top_customers, *columns, raw_transactions=sales) == [
+        (1, "k", 0.1),
+        *[(place, who, 0.05) for place, who in enumerate("abcdefghi", 2)],
+    ]
+
+
+TWO_CURRENCIES = {
+    "raw_users": [user("u1"), user("u1")],
+    "raw_transactions": [
+        payment("a", "75"),
+        payment("b", "25", currency="eur"),
+        payment("c", "225", user_id="stranger"),
+    ],
+}
+
+
+def test_a_tie_of_currencies_goes_to_the_first_by_name(report):
+    columns = ["user_id", "currency", "lifetime_value", "is_main_currency"]
+    assert report(analytics.user_value_by_currency, *columns, **TWO_CURRENCIES) == [
+        ("u1", "EUR", 25, True),
+        ("u1", "USD", 75, False),
+    ]
+
+
+def test_a_buyer_s_tier_adds_up_all_their_currencies(report):
+    columns = ["currency", "user_tier", "gross_revenue", "revenue_share"]
+    assert report(analytics.revenue_by_user_tier, *columns, **TWO_CURRENCIES) == [
+        ("EUR", "silver", 25, 1.0),
+        ("USD", "silver", 75, 0.25),
+        ("USD", "unknown", 225, 0.75),
+    ]
+
+
+def version(status, minute, loaded_on):
+    times = {"updated_at": at(f"02-01 10:0{minute}"), "_ingested_at": at(loaded_on)}
+    return payment("a", status=status, metadata='{"method":"card"}', **times)
+
+
+# The completion was loaded before the failure that it followed.
+VERSIONS = [
+    version("pending", 0, "02-02"),
+    version("Pending ", 1, "02-03"),
+    version("completed", 4, "02-04"),
+    version("failed", 2, "02-05"),
+]
+
+
+def test_transitions_follow_update_times_and_skip_unchanged_statuses(report):
+    assert report(analytics.status_transitions, raw_transactions=VERSIONS * 2) == [
+        ("failed", "completed", 1, 1, 120.0, 120.0),
+        ("pending", "failed", 1, 1, 60.0, 60.0),
+    ]
+
+
+def test_a_newer_version_that_was_loaded_first_is_reported(report):
+    assert report(analytics.out_of_order_versions, raw_transactions=VERSIONS) == [
+        ("a", at("02-01 10:02"), "failed", 10, at("02-01 10:04"), "completed", 10)
+    ]
+
+
+def test_outcomes_count_the_version_that_was_loaded_last(report):
+    assert report(analytics.payment_outcomes, raw_transactions=[*VERSIONS, payment("b")]) == [
+        (day("01-29"), None, 1, 1, 0, 0, 0.0),
+        (day("01-29"), "card", 1, 0, 1, 0, 1.0),
+    ]
+
+
+def test_every_raw_payment_has_one_fate(report):
+    rows = [*VERSIONS, payment("b", "7"), payment("b", "7"), payment("c", "-2"), payment("d", None)]
+    assert report(quality.layer_reconciliation, raw_transactions=rows) == [
+        ("USD", "invalid", 2, -2),
+        ("USD", "not_completed", 1, 10),
+        ("USD", "revenue", 1, 7),
+        ("USD", "superseded", 4, 37),
+    ]
+
+
+def test_a_second_charge_within_a_minute_needs_another_id(report):
+    times = {"a": "10:00", "b": "10:01", "c": "10:02:00.000001"}
+    sales = [payment(txn_id, created_at=at(f"02-01 {time}")) for txn_id, time in times.items()]
+    columns, rows = ["txn_id", "previous_txn_id", "gap_seconds"], [*sales * 2, payment("d", "11")]
+    assert report(analytics.duplicate_charges, *columns, raw_transactions=rows) == [("b", "a", 60)]
+
+
+def test_accounts_are_linked_through_chains_but_not_through_strangers(report):
+    emails = {"a": " X@example.com", "b": "x@example.com", "c": "", "d": ""}
+    visits = [("b", "s1"), ("c", "s1"), ("stranger", "s1"), ("stranger", "s2"), ("d", "s2")]
+    tables = {
+        "raw_users": [user(who, email=email) for who, email in emails.items()],
+        "raw_events": [event("e", user_id=who, session_id=session) for who, session in visits],
+    }
+    groups = report(analytics.linked_accounts, **tables)
+    assert groups == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)]
+
+
+def test_a_padded_status_is_missed_revenue_but_one_with_a_tab_is_not(report):
+    statuses = {"30": "completed", "10": " Completed", "99": "completed\t"}
+    rows = [payment("t", amount, status=status) for amount, status in statuses.items()]
+    gaps = report(quality.completed_flag_gap, raw_transactions=rows)
+    assert gaps == [(day("02-01"), "USD", 1, 1, 30, 10, 0.25)]
+
+
+LATE_REFUND = {
+    "raw_users": [user("u1")],
+    "raw_transactions": [
+        payment("a", "95"),
+        payment("b", "5"),
+        payment("b", "5", status="refunded", _ingested_at=at("02-20")),
+    ],
+}
+
+
+def test_a_late_refund_restates_its_day(report):
+    assert report(models.late_arrivals, **LATE_REFUND) == [(day("02-01"), "USD", 2, 1, 100, 95, -5)]
+
+
+def test_a_late_refund_lowers_its_buyer_s_tier(report):
+    moved = report(models.user_tier_changes, **LATE_REFUND)
+    assert moved == [("u1", 100, 95, "silver", "bronze", "down")]
+
+
+def test_a_reject_lists_all_its_reasons_and_whether_its_id_survives(report):
+    tables = {
+        "raw_events": [event("e", user_id=None, received_at=None), event("kept", user_id="")],
+        "raw_transactions": [payment("a"), payment("a", "0")],
+    }
+    columns = ["record_id", "reasons", "has_valid_version"]
+    assert report(quality.staging_rejects, *columns, **tables) == [
+        ("a", "non_positive_amount", True),
+        ("e", "null_user_id,null_received_at", False),
+    ]

@@ -14,10 +14,10 @@ from pyspark import TaskContext
 
 from tests.comparing import plan_of, rows_of
 from tests.rows import at
+from tidelake.files import Files, NameInDispute
 from tidelake.plans.maintenance import compact, unused_files
 from tidelake.session import shared_folder, small_frame
 from tidelake.warehouse import ConcurrentChange, Warehouse
-from tidelake.warehouse.files import Files, NameInDispute
 from tidelake.warehouse.merge import merge_latest, merge_totals, replace_keys
 from tidelake.warehouse.tables import Partitioning, Table
 
@@ -125,7 +125,7 @@ def test_rival_applications_on_an_object_store_lose_no_commit(warehouse, notes):
 
 
 def test_a_claim_left_by_a_dead_writer_is_refused_openly(warehouse, monkeypatch):
-    monkeypatch.setattr("tidelake.warehouse.files.CLAIM_PATIENCE_SECONDS", 0)
+    monkeypatch.setattr("tidelake.files.CLAIM_PATIENCE_SECONDS", 0)
     store = ObjectStore(warehouse)
     store.write(f"{warehouse.root}/_claims/contested.dead.pending", b"")
     with pytest.raises(NameInDispute, match="_claims/contested"):

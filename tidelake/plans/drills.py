@@ -14,6 +14,7 @@ from threading import Barrier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelake.files import Files
 from tidelake.ingest.loader import backfill
 from tidelake.ingest.pipes import LANDED_ROWS, LOADED, Pipe
 from tidelake.models.staging import STAGED_TRANSACTIONS
@@ -33,7 +34,6 @@ from tidelake.sources.extract import AS_OF, LAST_RUN, Extract
 from tidelake.sources.raw_layer import ingested_after
 from tidelake.sources.schemas import TRANSACTIONS
 from tidelake.warehouse import Snapshot, Warehouse, tables
-from tidelake.warehouse.files import Files
 from tidelake.warehouse.tables import FCT_DAILY_REVENUE, STG_TRANSACTIONS, Table
 
 GATE_REPORT = (

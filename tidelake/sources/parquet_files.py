@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
+from tidelake.files import Files, literal_path
 from tidelake.functions.times import instant
 from tidelake.functions.variants import nested_as_json
 from tidelake.operators.joins import union_all
 from tidelake.session import in_parallel, shared_folder, small_frame
 from tidelake.sources.parquet_bytes import decode_files, written_names
 from tidelake.sources.schemas import COUNT, TEXT, TIME
-from tidelake.warehouse.files import Files, literal_path
 
 MAX_BINARY_FILE_SETTING = "spark.sql.sources.binaryFile.maxLength"
 

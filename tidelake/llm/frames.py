@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from tidelake.files import Files
 from tidelake.session import checkpointed, shared_folder
 
+# By default Spark gathers up to 64 MB of rows for Python, and holds them several times over.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
+
 
 def whole_text() -> Column:
     """The `text` column, with null as the empty text."""
@@ -18,7 +22,12 @@ def whole_text() -> Column:
 
 
 def texts(docs: DataFrame, *others: str | Column) -> DataFrame:
-    """Only `doc_id`, `text` and `others`, so that no further column can clash with a result."""
+    """Only `doc_id`, `text` and `others`, so that no further column can clash with a result.
+
+    Unless the session has a limit of its own, rows will reach Python `BATCH_BYTES` at a time.
+    """
+    if docs.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *others)
 
 

@@ -16,8 +16,8 @@ from tidelake.llm.words import BETWEEN_SPACES_CASED, Words, as_bytes
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# A worker remembers the ids of this many words, in some 60 MB. Others are encoded each time.
-REMEMBERED_WORDS = 2**20
+# A worker remembers the ids of this many words, in some 30 MB. Others are encoded each time.
+REMEMBERED_WORDS = 2**19
 
 _WORDS_PER_CALL = 4096
 _SPACING_PROBE = " It's  a\ttest,\n\nof 12 spaces\x0b\x0c and\r\nÉnds . "

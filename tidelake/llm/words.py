@@ -33,10 +33,15 @@ WITHOUT_PUNCTUATION = alphabet(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """`batches` cut between rows into parts with about `size` bytes of `text`."""
+    """`batches` cut between rows into parts with about `size` bytes of `text`.
+
+    Workers outlive their tasks, and Arrow would keep all memory that it has ever used. So what a
+    batch has freed is handed back before the next.
+    """
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         yield from (batch[rows] for rows in slices(lengths, size))
+        pa.default_memory_pool().release_unused()
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

@@ -30,7 +30,8 @@ def plain_ids(texts, name=DEFAULT_TOKENIZER):
 def test_remembering_words_gives_the_ids_of_whole_texts(monkeypatch, name):
     monkeypatch.setattr("tidelake.llm.tokens.REMEMBERED_WORDS", 500)
     random, encoder = Random(16), Encoder.from_file(tokenizer_path(name))
-    parts = [*"  \n\t\x0b\x1c\x00\x85\xa0\u2003\u0301'ΣİeE1!🙂", "'s", "'ll", "<|endoftext|>", "word"]
+    parts = [*"  \n\t\x0b\x1c\x00\x85\xa0\u2003\u0301'ΣİeE1!🙂"]
+    parts += ["'s", "'ll", "<|endoftext|>", "word"]
     for _ in range(4):
         texts = [None, *("".join(random.choices(parts, k=n % 20)) for n in range(300))]
         ids, sizes = encoder.encode(pa.array(texts))
@@ -38,6 +39,13 @@ def test_remembering_words_gives_the_ids_of_whole_texts(monkeypatch, name):
         assert by_text == plain_ids(texts, name)
 
 
+def test_plain_words_of_any_letters_get_the_tokenizer_s_own_ids():
+    random, letters = Random(20), [letter for letter in map(chr, range(0x600)) if letter.isalpha()]
+    texts = ["".join(random.choices(letters, k=3)) + random.choice(" .,!?'") for _ in range(5000)]
+    ids, _ = Encoder.from_file().encode(pa.array(texts))
+    assert ids.tolist() == [token for own in plain_ids(texts) for token in own]
+
+
 def test_the_histogram_fills_packs_as_placing_single_pieces_would():
     random = Random(17)
     for longest in (3, 20, 64):

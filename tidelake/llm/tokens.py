@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
-from functools import cached_property
+import re
+from collections.abc import Callable
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tidelake.llm.arrays import bounds_of, sums
+from tidelake.llm.arrays import sums
 from tidelake.llm.words import BETWEEN_SPACES_CASED, Words, as_bytes
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -19,7 +21,10 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # A worker remembers the ids of this many words, in some 30 MB. Others are encoded each time.
 REMEMBERED_WORDS = 2**19
 
-_WORDS_PER_CALL = 4096
+# A plain word has only Latin, Greek or Cyrillic letters, and may end in one of these marks.
+_PLAIN_LETTERS = [letter for letter in map(chr, range(0x0500)) if letter.isalpha()]
+_PLAIN_MARKS = ".,;:!?"
+
 _SPACING_PROBE = " It's  a\ttest,\n\nof 12 spaces\x0b\x0c and\r\nÉnds . "
 
 
@@ -43,7 +48,7 @@ class Encoder:
     def encode(self, plain: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, with no special tokens added, and how many each has."""
         if not self._ignores_spacing:
-            encoded = [np.array(self._ids(text), np.uint32) for text in _decoded(plain)]
+            encoded = [np.array(_ids(self._tokenizer, text), np.uint32) for text in _decoded(plain)]
             return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
         words = Words.of(plain, BETWEEN_SPACES_CASED)
         by_word = self._looked_up(words.vocabulary).take(words.ids)
@@ -59,11 +64,8 @@ class Encoder:
 
     @cached_property
     def _ignores_spacing(self) -> bool:
-        by_word = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
-        return by_word == self._ids(_SPACING_PROBE)
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        by_word = [_ids(self._tokenizer, word) for word in _SPACING_PROBE.split()]
+        return sum(by_word, []) == _ids(self._tokenizer, _SPACING_PROBE)
 
     def _looked_up(self, vocabulary: pa.Array) -> pa.LargeListArray:
         """The ids of each word of `vocabulary`, from memory where possible."""
@@ -73,19 +75,45 @@ class Encoder:
         new_words = vocabulary.filter(place < 0)
         place[place < 0] = len(self._words) + np.arange(len(new_words))
 
-        calls = range(0, len(new_words), _WORDS_PER_CALL)
-        new_ids = [self._encoded(new_words[at : at + _WORDS_PER_CALL]) for at in calls]
-        word_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        new_ids = pa.array(map(self._ids_of_word, _decoded(new_words)), self._word_ids.type)
+        word_ids = pa.concat_arrays([self._word_ids, new_ids])
         if len(self._words) < REMEMBERED_WORDS:
             self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
         return word_ids.take(place)
 
-    def _encoded(self, words: pa.Array) -> pa.LargeListArray:
-        encoding = self._tokenizer.encode(
-            _decoded(words), is_pretokenized=True, add_special_tokens=False
-        )
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return pa.LargeListArray.from_arrays(bounds_of(sizes), np.array(encoding.ids, np.uint32))
+    @cached_property
+    def _ids_of_word(self) -> Callable[[str], list[int]]:
+        return _word_encoder(self._tokenizer)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """Most of a tokenizer's time goes into normalising and splitting, not into its model.
+
+    What those steps make of each letter is asked once, and plain words then go straight to the
+    model. That is done only if it gives the tokenizer's own ids for all letters and marks.
+    """
+    in_full = partial(_ids, tokenizer)
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    if normalizer is None or splitter is None:
+        return in_full
+    split = {c: splitter.pre_tokenize_str(normalizer.normalize_str(c)) for c in _PLAIN_LETTERS}
+    spelling = {ord(letter): parts[0][0] for letter, parts in split.items() if len(parts) == 1}
+    letters, tokenize = "".join(map(chr, spelling)), tokenizer.model.tokenize
+    marks = {mark: in_full(mark) for mark in ["", *_PLAIN_MARKS]}
+    as_plain = re.compile(f"([{letters}]+)([{_PLAIN_MARKS}]?)").fullmatch
+
+    def ids_of(word: str) -> list[int]:
+        if not (plain := as_plain(word)):
+            return in_full(word)
+        return [token.id for token in tokenize(plain[1].translate(spelling))] + marks[plain[2]]
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probes = [*added, letters[::-1], *(letters + mark for mark in marks)]
+    return ids_of if all(ids_of(probe) == in_full(probe) for probe in probes) else in_full
 
 
 def _decoded(plain: pa.Array) -> list[str]:

@@ -95,20 +95,18 @@ def apply_quality_rules(
         "vector", F.when(~F.col("base_failed"), F.array(*map(F.expr, MEASURES)))
     )
     groups = [F.xxhash64(F.to_json(F.struct(F.lit(len(scope)), *scope))) for scope in SCOPES]
-    members = rows.where(~F.col("base_failed")).select(
-        F.explode(F.array(*groups)).alias("group"), "vector"
-    )
-    fitted = fit_mcd(members, list(MEASURES.values()), support, min_group_rows)
-    fitted = lookup_side(fitted, estimate_bytes(size))
-
-    names = [f"estimate_{level}" for level in range(len(SCOPES))]
-    for group, name in zip(groups, names, strict=True):
-        estimates = fitted.withColumnRenamed("estimate", name)
-        rows = look_up(rows.withColumn("group", group), estimates, ["group"])
+    scopes = F.posexplode(F.array(*groups)).alias("level", "group")
+    sound = rows.where(~F.col("base_failed"))
+    floors = list(MEASURES.values())
+    fitted = fit_mcd(sound.select(scopes, "vector"), floors, support, min_group_rows)
+
+    choices = sound.select("lang", "source").distinct().select(groups[0].alias("peers"), scopes)
+    usable = look_up(choices, fitted, ["group"], "inner").groupBy("peers")
+    estimates = usable.agg(F.min_by("estimate", "level").alias("estimate"))
+    estimates = lookup_side(estimates, estimate_bytes(size))
+    rows = look_up(rows.withColumn("peers", groups[0]), estimates, ["peers"])
     is_measured = F.col("estimate").isNotNull() & ~F.col("base_failed")
-    rows = rows.withColumn("estimate", F.coalesce(*names)).withColumn(
-        "distance", F.when(is_measured, F.sqrt(squared_distance(size)))
-    )
+    rows = rows.withColumn("distance", F.when(is_measured, F.sqrt(squared_distance(size))))
     is_usual = F.col("distance") ** 2 <= chi_square_quantile(1 - false_alarms, size)
     kept = F.coalesce(is_usual, ~F.col("base_failed")).alias("kept")
     return rows.select(*statistics.drop("lang", "source").columns, "base_failed", kept, "distance")

@@ -8,7 +8,7 @@ et al. (2020), keeps it invertible where most rows share one value.
 
 A step is one pass over all rows. Their moments are summed by group and narrow ring of distance
 before the shuffle, and the nearest rings are then added up. No group is sorted or held in one task,
-and none comes to the driver, so there may be any number of groups of any size.
+and none is collected, so there may be any number of groups of any size.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def fit_mcd(rows: DataFrame, floors: Sequence[float], support: float, min_rows:
     current, is_first = lookup_side(current, estimate_bytes(size)), True
     while not (moving := current.where(~F.col("is_settled"))).isEmpty():
         stepped = _concentrated(look_up(rows, moving, ["group"], "inner"), floors, support)
-        gain = F.col("previous") - F.col("estimate.log_det")
+        gain = F.nanvl(F.col("previous") - F.col("estimate.log_det"), F.lit(0.0))
         is_settled = (F.lit(not is_first) & (gain < TOLERANCE)).alias("is_settled")
         stepped = stepped.select("group", "start", "estimate", is_settled)
         current = current.where("is_settled").unionByName(stepped).hint("rebalance")
@@ -85,18 +85,30 @@ def _consistency(support: float, size: int) -> float:
 
 def _starts(rows: DataFrame, floors: Sequence[float], min_rows: int) -> DataFrame:
     """Two estimates per group: the classical one, and medians with quartile spreads."""
-    axes = range(len(floors))
-    quartiles = [F.percentile_approx(F.col("vector")[i], [0.25, 0.5, 0.75], 200) for i in axes]
     sums = [F.expr(f"sum({term}) AS {name}") for name, term in _moments(len(floors)).items()]
-    groups = rows.groupBy("group").agg(F.array(*quartiles).alias("quartiles"), *sums)
+    groups = rows.groupBy("group").agg(*sums).where(F.col("n") >= min_rows)
 
     def spread(i: int, j: int) -> str:
         deviation = f"(quartiles[{i}][2] - quartiles[{i}][0]) / {_QUARTILE_DEVIATIONS}"
         return f"pow({deviation}, 2)" if i == j else "0D"
 
     from_medians = _estimate(lambda i: f"quartiles[{i}][1]", spread, floors)
-    both = F.posexplode(F.array(_from_moments(floors, 1.0), from_medians))
-    return groups.where(F.col("n") >= min_rows).select("group", both.alias("start", "estimate"))
+    starts = F.array(_from_moments(floors, 1.0), from_medians)
+    both = F.posexplode(starts).alias("start", "estimate")
+    return groups.join(_quartiles(rows, floors), "group").select("group", both)
+
+
+def _quartiles(rows: DataFrame, floors: Sequence[float]) -> DataFrame:
+    """Each group's three `quartiles` by coordinate, from histograms as fine as half the floors."""
+    width = F.lit([floor / 2 for floor in floors])[F.col("axis")]
+    values = rows.select("group", F.posexplode("vector").alias("axis", "value"))
+    bins = values.groupBy("group", "axis", (F.rint(F.col("value") / width) * width).alias("bin"))
+    whole = Window.partitionBy("group", "axis")
+    reached = F.sum("count").over(whole.orderBy("bin")) / F.sum("count").over(whole)
+    cuts = [F.min(F.when(F.col("reached") >= share, F.col("bin"))) for share in (0.25, 0.5, 0.75)]
+    axes = bins.count().withColumn("reached", reached).groupBy("group", "axis")
+    by_axis = F.map_from_entries(F.collect_list(F.struct("axis", "cuts"))).alias("quartiles")
+    return axes.agg(F.array(*cuts).alias("cuts")).groupBy("group").agg(by_axis)
 
 
 def _concentrated(rows: DataFrame, floors: Sequence[float], support: float) -> DataFrame:

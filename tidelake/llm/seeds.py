@@ -6,7 +6,6 @@ A seed has its hash `seed`, its `doc_id`, and the `start` and `length` of its ru
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +15,9 @@ from pyspark.sql import functions as F
 from tidelake.llm.arrays import bounds_of, owners, ranges
 from tidelake.llm.words import BETWEEN_SPACES, Words, chunks
 from tidelake.operators.joins import look_up
+from tidelake.session import checkpointed
 
-_SEEDS = "seed long, doc_id long, start int, length int"
+_SEED_LISTS = "doc_id long, length int, seeds array<long>, starts array<int>"
 
 
 def sampled_seeds(docs: DataFrame, windows: Mapping[int, int], min_words: int) -> DataFrame:
@@ -34,9 +34,9 @@ def sampled_seeds(docs: DataFrame, windows: Mapping[int, int], min_words: int) -
                 hashes, sizes = words.shingles(length)
                 at = minimizers(hashes, sizes, window)
                 is_long_enough = np.repeat(words.counts >= min_words, sizes)
-                yield _as_seeds(chunk, hashes, sizes, at[is_long_enough[at]], length)
+                yield _as_lists(chunk, hashes, sizes, at[is_long_enough[at]], length)
 
-    return docs.mapInArrow(sample, _SEEDS)
+    return _one_per_row(docs.mapInArrow(sample, _SEED_LISTS))
 
 
 def dense_seeds(docs: DataFrame, length: int, reach: int) -> DataFrame:
@@ -52,9 +52,9 @@ def dense_seeds(docs: DataFrame, length: int, reach: int) -> DataFrame:
             counts = np.maximum(np.minimum(starts, words.counts[text] - length) + 1 - first, 0)
             is_wanted = np.zeros(len(hashes), bool)
             is_wanted[ranges(bounds_of(sizes)[text] + first, counts)] = True
-            yield _as_seeds(chunk, hashes, sizes, np.flatnonzero(is_wanted), length)
+            yield _as_lists(chunk, hashes, sizes, np.flatnonzero(is_wanted), length)
 
-    return docs.mapInArrow(list_runs, _SEEDS)
+    return _one_per_row(docs.mapInArrow(list_runs, _SEED_LISTS))
 
 
 def with_origin(seeds: DataFrame) -> DataFrame:
@@ -81,7 +81,10 @@ def minimizers(hashes: np.ndarray, sizes: np.ndarray, window: int) -> np.ndarray
         return np.zeros(0, np.int64)
 
     def sliding(extreme: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return reduce(extreme, np.lib.stride_tricks.sliding_window_view(values, window).T)
+        covered = 1
+        while step := min(covered, window - covered):
+            values, covered = extreme(values[:-step], values[step:]), covered + step
+        return values
 
     text, order = owners(sizes), (hashes >> np.uint64(33)).astype(np.int32)
     is_whole = text[: len(text) - window + 1] == text[window - 1 :]
@@ -92,16 +95,23 @@ def minimizers(hashes: np.ndarray, sizes: np.ndarray, window: int) -> np.ndarray
     return at[opens | np.roll(opens, -1)]
 
 
-def _as_seeds(
+def _as_lists(
     chunk: pa.RecordBatch, hashes: np.ndarray, sizes: np.ndarray, at: np.ndarray, length: int
 ) -> pa.RecordBatch:
     bounds = bounds_of(sizes)
-    text = np.searchsorted(bounds, at, "right") - 1
+    cuts = np.searchsorted(at, bounds).astype(np.int32)
+    starts = (at - np.repeat(bounds[:-1], np.diff(cuts))).astype(np.int32)
     return pa.record_batch(
         {
-            "seed": hashes[at].view(np.int64),
-            "doc_id": chunk["doc_id"].take(text),
-            "start": (at - bounds[text]).astype(np.int32),
-            "length": np.full(len(at), length, np.int32),
+            "doc_id": chunk["doc_id"],
+            "length": np.full(len(chunk), length, np.int32),
+            "seeds": pa.ListArray.from_arrays(cuts, hashes[at].view(np.int64)),
+            "starts": pa.ListArray.from_arrays(cuts, starts),
         }
     )
+
+
+def _one_per_row(lists: DataFrame) -> DataFrame:
+    """Seeds are read twice, so they are stored first, in the compact form of lists."""
+    numbered = checkpointed(lists).select("*", F.posexplode("seeds").alias("number", "seed"))
+    return numbered.selectExpr("seed", "doc_id", "starts[number] AS start", "length")

@@ -60,6 +60,9 @@ def test_files_travel_from_the_landing_area_to_the_marts(tidelake, warehouse, tm
         assert rows_of(warehouse.read(mart), "txn_count", "gross_revenue") == [(2, 300)]
     assert "done" in tidelake("test", "--select", "stg_transactions")
     assert "gross_revenue" in tidelake("describe")
+    assert "raw/users/_write=" in tidelake("erase", "--dormant-since", "9000-01-01")
+    assert warehouse.read(tables.DIM_USERS).isEmpty()
+    assert rows_of(warehouse.read(tables.STG_TRANSACTIONS), "user_id") == [(None,), (None,)]
     tidelake("revert", "stg_transactions", "2000-01-01", "9000-01-01")
     assert warehouse.read(tables.FCT_DAILY_REVENUE).isEmpty()
 

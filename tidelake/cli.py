@@ -92,6 +92,12 @@ def _parser() -> argparse.ArgumentParser:
     revert.add_argument("start", type=datetime.fromisoformat, help="the first bad load time, UTC")
     revert.add_argument("end", type=datetime.fromisoformat, help="the first good one after it")
 
+    whom = add(Commands.erase).add_mutually_exclusive_group(required=True)
+    whom.add_argument("--users", help="a Parquet file or folder with a column user_id")
+    whom.add_argument(
+        "--dormant-since", type=datetime.fromisoformat, help="all with no load since this UTC time"
+    )
+
     stream = add(Commands.stream)
     stream.add_argument("jobs", nargs="+", choices=STREAM_JOBS)
     for continuous in (ingest, stream):

@@ -19,6 +19,7 @@ from tidelake.models.changes import backlog
 from tidelake.operators.joins import union_all
 from tidelake.plans import maintenance, refresh
 from tidelake.plans.catch_up import catch_up
+from tidelake.plans.erase import dormant_users, erase, leftover_files
 from tidelake.plans.restate import restate_revenue
 from tidelake.plans.revert import revert_loads
 from tidelake.plans.run import Run, with_retries
@@ -122,6 +123,19 @@ class Commands:
             drop_invalid=self.settings.drop_invalid,
         )
 
+    def erase(self, users: str | None, dormant_since: datetime | None) -> Report:
+        """Erase users from every table, and list the old files that are then yours to delete."""
+        if users:
+            chosen = self.spark.read.parquet(users)
+        else:
+            chosen = dormant_users(self.warehouse, dormant_since)
+        affected = [(str(table), rows) for table, rows in erase(self.warehouse, chosen).items()]
+        leftovers = zip(leftover_files(self.warehouse))
+        return {
+            "erased rows": small_frame(self.spark, affected, "table_name string, row_count bigint"),
+            "files to delete": small_frame(self.spark, leftovers, "path string"),
+        }
+
     def test(self, select: Sequence[str]) -> Run:
         """Test the published models without building anything."""
         return refresh.run_tests(self.warehouse, select=select)

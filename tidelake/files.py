@@ -40,6 +40,7 @@ class Files:
         self.scheme = self._system.getUri().getScheme()
         # The layer of checksum files over a mounted disk cannot open a name with a colon.
         self._source = self._system.getRawFileSystem() if self.scheme == "file" else self._system
+        self._scratch_folders: list[str] = []
 
     def qualified(self, path: str) -> str:
         """`path` in its absolute form, with its scheme."""
@@ -60,8 +61,19 @@ class Files:
         path = f"{parent}/tidelake-{uuid.uuid4().hex}"
         self.make_folder(path)
         self._system.deleteOnExit(self._path(path))
+        self._scratch_folders.append(f"{self.qualified(path)}/")
         return path
 
+    def is_own(self, path: str) -> bool:
+        """Whether `path` is a scratch folder that this very object made, or lies in one."""
+        return f"{self.qualified(path)}/".startswith(tuple(self._scratch_folders))
+
+    def remove_own(self, path: str) -> None:
+        """Remove a file from a scratch folder that this object made. Any other path is refused."""
+        if not self.is_own(path):
+            raise PermissionError(f"{path} was not made by this application")
+        self._system.delete(self._path(path), False)
+
     def walk(self, folder: str) -> Iterator[tuple[str, int, int]]:
         """Path, milliseconds of last change and size of every file below `folder`, by any name."""
         waiting = [self._path(folder)] if self.exists(folder) else []

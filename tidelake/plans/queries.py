@@ -1,5 +1,6 @@
 """The runs carried out on an extract, each in a scratch warehouse, with a report of the result."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
@@ -13,8 +14,10 @@ from tidelake.ingest.loader import backfill
 from tidelake.ingest.pipes import EVENTS_PIPE, TRANSACTIONS_PIPE
 from tidelake.models.marts import daily_revenue, user_dimension
 from tidelake.models.staging import STAGED_EVENTS, STAGED_TRANSACTIONS, StagingModel
+from tidelake.operators.summaries import by_table
 from tidelake.plans import maintenance, refresh
 from tidelake.plans.catch_up import merge_week_by_week
+from tidelake.plans.erase import dormant_users, erase, erasure_report
 from tidelake.plans.restate import restate_revenue
 from tidelake.plans.revert import revert_loads, reverted_payments
 from tidelake.plans.setup import import_tables, set_up
@@ -141,20 +144,29 @@ def revert_bad_loads(
     return reverted_payments(withdrawn, before, warehouse.read(model.table), start, end)
 
 
+def erase_users(
+    spark: SparkSession, folder: str, since: datetime = datetime(2024, 1, 1), now: datetime = AS_OF
+) -> DataFrame:
+    """Erase the accounts with no load `since` then from all layers, and report on each table."""
+    models = (tables.STG_EVENTS, tables.STG_TRANSACTIONS, tables.DIM_USERS)
+    warehouse = _first_built(Extract(spark, folder), models, now)
+    named = {source.name: table for source, table in tables.RAW_TABLES.items()}
+    named |= {table.name: table for table in models}
+    before = {name: warehouse.snapshot(table) for name, table in named.items()}
+    affected = erase(warehouse, dormant_users(warehouse, since))
+    return by_table(
+        {
+            name: erasure_report(before[name], warehouse.snapshot(table), affected[table])
+            for name, table in named.items()
+        }
+    )
+
+
 def table_stats(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """Store the raw tables and a first build of every model, and report their rows and sizes."""
-    extract, warehouse = Extract(spark, folder), Warehouse.scratch(spark)
-    events = STAGED_EVENTS.all_versions(extract.raw(EVENTS))
-    payments = STAGED_TRANSACTIONS.all_versions(extract.raw(TRANSACTIONS))
-    models = {
-        tables.STG_EVENTS: STAGED_EVENTS.stamped(events, now),
-        tables.STG_TRANSACTIONS: payments,
-        tables.FCT_DAILY_REVENUE: daily_revenue(payments, now),
-        tables.DIM_USERS: user_dimension(extract.raw(USERS), payments, now),
-    }
-    builds = [partial(warehouse.store, table, rows) for table, rows in models.items()]
-    in_parallel(spark, [partial(import_tables, warehouse, extract), *builds])
-    return maintenance.table_stats(warehouse)
+    staged = (tables.STG_EVENTS, tables.STG_TRANSACTIONS)
+    models = (*staged, tables.FCT_DAILY_REVENUE, tables.DIM_USERS)
+    return maintenance.table_stats(_first_built(Extract(spark, folder), models, now))
 
 
 def clustered_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,6 +201,22 @@ def compact_raw_transactions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _first_built(extract: Extract, models: Sequence[tables.Table], now: datetime) -> Warehouse:
+    """A warehouse with the extract's raw tables and a first build of `models`, repeats kept."""
+    warehouse = Warehouse.scratch(extract.spark)
+    events = STAGED_EVENTS.all_versions(extract.raw(EVENTS))
+    payments = STAGED_TRANSACTIONS.all_versions(extract.raw(TRANSACTIONS))
+    rows = {
+        tables.STG_EVENTS: STAGED_EVENTS.stamped(events, now),
+        tables.STG_TRANSACTIONS: payments,
+        tables.FCT_DAILY_REVENUE: daily_revenue(payments, now),
+        tables.DIM_USERS: user_dimension(extract.raw(USERS), payments, now),
+    }
+    builds = [partial(warehouse.store, table, rows[table]) for table in models]
+    in_parallel(extract.spark, [partial(import_tables, warehouse, extract), *builds])
+    return warehouse
+
+
 def _taken_over(extract: Extract, model: StagingModel, now: datetime) -> Warehouse:
     """A warehouse with the extract's raw table and load log, and staging up to date with them."""
     warehouse = Warehouse.scratch(extract.spark)

@@ -51,7 +51,7 @@ def replace_found(target: Snapshot, found: DataFrame, rows: DataFrame) -> Snapsh
     """A draft of `target` with `rows` instead of those that `Snapshot.finding` has `found`."""
     keys = target.table.keys
     with cached(found.select(*PLACE, *keys)) as outdated:
-        touched, days = _places(target, outdated)
+        touched, days = places(target, outdated)
         if touched.is_empty:
             return target.append(rows)
         kept = lacking_key(touched.read(), outdated, keys)
@@ -60,7 +60,7 @@ def replace_found(target: Snapshot, found: DataFrame, rows: DataFrame) -> Snapsh
 
 def delete_where(target: Snapshot, condition: Column) -> Snapshot:
     """A draft of `target` without the rows for which `condition` is true."""
-    touched, days = _places(target, target.read_placed().where(condition))
+    touched, days = places(target, target.read_placed().where(condition))
     if touched.is_empty:
         return target
     kept = touched.read().where(~condition.eqNullSafe(True))
@@ -110,7 +110,7 @@ def dates_in(rows: DataFrame, time: str) -> set[date]:
     return {day for (day,) in rows.select(F.to_date(time)).distinct().collect()}
 
 
-def _places(target: Snapshot, placed: DataFrame) -> tuple[Snapshot, set[date]]:
+def places(target: Snapshot, placed: DataFrame) -> tuple[Snapshot, set[date]]:
     """The files and the dates of `placed` rows. One row per file and date is collected."""
     places = placed.select(*PLACE).distinct().collect()
     paths = {path_in_table(path) for path, _ in places}

@@ -124,6 +124,10 @@ class Snapshot:
         """A draft of the empty table, or this very state if the table exists."""
         return self if self.exists else self._draft(schema, self.files, frozenset(), ())
 
+    def pinned(self) -> Snapshot:
+        """A draft with the same rows, which collides with any other job's change to them."""
+        return self._draft(self.schema, self.files, frozenset(), ())
+
     def append(self, rows: DataFrame) -> Snapshot:
         """A draft with `rows` added, or this very state if there are none."""
         added = self._write(rows)

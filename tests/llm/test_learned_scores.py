@@ -75,6 +75,28 @@ def test_a_corpus_without_junk_or_without_trusted_text_is_kept(spark):
         assert classify_quality(docs, trusted).where("score < 0.5").count() == 0
 
 
+@pytest.mark.parametrize("copy_id", ["id + 1000", "7", "NULL"])
+def test_a_mass_of_copies_changes_no_quality_score(spark, monkeypatch, copy_id):
+    monkeypatch.setattr("tidelake.llm.quality_classifier.SHARD_ROWS", 300)
+    random = Random(2)
+    texts = [prose(random, random.randint(40, 200)) for _ in range(600)]
+    docs = documents(spark, [text if n % 8 else junk(random, text) for n, text in enumerate(texts)])
+    trusted = docs.where("doc_id < 300 AND doc_id % 8 > 0")
+    copies = spark.range(300).select(F.expr(copy_id).cast("long"), F.lit(texts[7]))
+    alone = dict(classify_quality(docs, trusted).collect())
+    crowded = dict(classify_quality(docs.union(copies), trusted).collect())
+    assert [n for n in alone if (alone[n] >= 0.5) != (crowded[n] >= 0.5)] == []
+    assert crowded == pytest.approx({n: alone.get(n, alone[7]) for n in crowded})
+
+
+def test_junk_is_found_with_a_few_dozen_trusted_texts(spark, samples):
+    folder = str(samples / "sf0.001")
+    labels = queries.read_table(spark, folder, "labels")
+    scored = queries.quality_scores(spark, folder).join(labels, "doc_id")
+    kept = dict(scored.groupBy("quality").avg("predicted").collect())
+    assert kept[0] < 0.1 and kept[1] > 0.9
+
+
 def test_mixed_text_is_cut_into_spans_by_spelling_and_script(spark):
     random = Random(4)
     rows = [(n, prose(random, 100, lang), lang) for n, lang in enumerate([*SYLLABLES] * 10)]

@@ -6,7 +6,7 @@ The model minimises the risk so obtained, kept from going negative as in Kiryo e
 "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017). The prior comes from the best
 bin estimator of Garg et al., "Mixture Proportion Estimation and PU Learning" (2021).
 
-Every document takes part as unlabelled text. The corpus is dealt at random into shards, a task
+Every distinct text takes part as unlabelled text. They are dealt at random into shards, a task
 fits a linear model to each, and the models are averaged.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.llm.arrays import sigmoid
-from tidelake.llm.frames import broadcast
+from tidelake.llm.frames import broadcast, settled
 from tidelake.llm.labels import drawn
 from tidelake.llm.text_features import as_matrix, describe_texts
 from tidelake.operators.joins import look_up
@@ -33,6 +33,10 @@ STEPS = 300
 LEARNING_RATE = 0.05
 WEIGHT_DECAY = 1e-3
 
+# The first model's decay grows by this over its number of positives. If it learned a few of them by
+# heart it would rank unseen trusted text among the junk, and the prior would come out near 1.
+RANKING_DECAY = 1.0
+
 SCORE_BINS = 200
 MIN_SCALE = 0.02
 MAX_PRIOR = 0.99
@@ -77,8 +81,13 @@ def train_quality(described: DataFrame, max_positives: int = 20_000) -> QualityM
     The positives are a random sample of at most `max_positives` trusted rows. Half of them fit a
     first model, which only has to rank. The prior is estimated from its scores on all documents,
     against the trusted ones that it has not seen.
+
+    Copies count once, as trusted if any of them is. However many there are, and whatever their
+    ids, they neither sway the model nor fill one shard.
     """
-    rows = described.where(F.col("n_words") > 0).withColumn("draw", F.xxhash64("doc_id"))
+    draw = F.col("fingerprint").alias("draw")
+    copies = described.where(F.col("n_words") > 0).groupBy(draw, "n_words", "features")
+    rows = settled(copies.agg(F.bool_or("is_trusted").alias("is_trusted")))
     sample = drawn(rows.where("is_trusted"), "draw", max_positives).toArrow()
     if not len(sample):
         return None
@@ -86,10 +95,10 @@ def train_quality(described: DataFrame, max_positives: int = 20_000) -> QualityM
     model = QualityModel(positives.mean(axis=0), np.maximum(positives.std(axis=0), MIN_SCALE))
 
     half = math.ceil(len(sample) / 2)
-    ranking = _fitted(model, positives[:half], rows, shards)
+    ranking = _fitted(model, positives[:half], rows, shards, WEIGHT_DECAY + RANKING_DECAY / half)
     is_unseen = F.col("is_trusted") & (F.col("draw") > sample["draw"][half - 1].as_py())
     prior = _estimate_prior(score_quality(rows.withColumn("is_unseen", is_unseen), ranking))
-    return _fitted(replace(model, prior=prior), positives, rows, shards)
+    return _fitted(replace(model, prior=prior), positives, rows, shards, WEIGHT_DECAY)
 
 
 def score_quality(described: DataFrame, model: QualityModel | None) -> DataFrame:
@@ -105,7 +114,9 @@ def score_quality(described: DataFrame, model: QualityModel | None) -> DataFrame
     return described.mapInArrow(score, schema)
 
 
-def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def minimise_risk(
+    positives: np.ndarray, unlabelled: np.ndarray, prior: float, decay: float
+) -> np.ndarray:
     """Linear weights of least non-negative risk under the sigmoid loss, by Adam.
 
     A risk on bad text below zero can only come from overfitting. A step then raises it again.
@@ -118,7 +129,7 @@ def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -
         negative_risk = mixed.mean() - prior * trusted.mean()
         negative_slope = mixed_slope - prior * trusted_slope
         slope = negative_slope - prior * trusted_slope if negative_risk >= 0 else -negative_slope
-        slope += WEIGHT_DECAY * weights
+        slope += decay * weights
         momentum = 0.9 * momentum + 0.1 * slope
         energy = 0.999 * energy + 0.001 * slope**2
         pace = LEARNING_RATE * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
@@ -127,13 +138,13 @@ def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -
 
 
 def _fitted(
-    model: QualityModel, positives: np.ndarray, rows: DataFrame, shards: int
+    model: QualityModel, positives: np.ndarray, rows: DataFrame, shards: int, decay: float
 ) -> QualityModel:
     shared = broadcast(rows.sparkSession, model.inputs(positives))
 
     def fit(shard: pa.Table) -> pa.Table:
         unlabelled = model.inputs(as_matrix(shard.sort_by("draw")["features"]))
-        weights = minimise_risk(shared.value, unlabelled, model.prior)
+        weights = minimise_risk(shared.value, unlabelled, model.prior, decay)
         return pa.table({"input": np.arange(len(weights)), "weight": weights})
 
     dealt = rows.select(F.pmod("draw", F.lit(shards)).alias("shard"), "draw", "features")

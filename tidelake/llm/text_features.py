@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 
@@ -43,19 +44,29 @@ _CLASS_OF_BYTE = bytes(
 
 
 def describe_texts(docs: DataFrame) -> DataFrame:
-    """For each row: `doc_id`, `n_words` and the `features` of its whole text. Null is empty."""
+    """For each row: `doc_id`, and the `fingerprint`, `n_words` and `features` of its whole text.
+
+    A null text is empty.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            words = Words.of(chunk["text"], BETWEEN_SPACES)
-            features = np.hstack([_of_bytes(as_bytes(chunk["text"])), _of_words(words)])
+            encoded, words = as_bytes(chunk["text"]), Words.of(chunk["text"], BETWEEN_SPACES)
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64)
+            features = np.hstack([_of_bytes(encoded), _of_words(words)])
             bounds = features.shape[1] * np.arange(len(chunk) + 1, dtype=np.int32)
             vectors = pa.ListArray.from_arrays(bounds, features.astype(np.float32).ravel())
             yield pa.record_batch(
-                {"doc_id": chunk["doc_id"], "n_words": words.counts, "features": vectors}
+                {
+                    "doc_id": chunk["doc_id"],
+                    "fingerprint": hashes.view(np.int64),
+                    "n_words": words.counts,
+                    "features": vectors,
+                }
             )
 
-    return texts(docs).mapInArrow(describe, "doc_id long, n_words long, features array<float>")
+    schema = "doc_id long, fingerprint long, n_words long, features array<float>"
+    return texts(docs).mapInArrow(describe, schema)
 
 
 def as_matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -5,18 +5,19 @@ the columns they came with, further ones included. Each result is stored as Parq
 folder, so a lost executor never sends a stage back into its predecessor. An empty table passes
 through every stage, and texts are read whole however long they are.
 
-Run it as `spark-submit corpus_pipeline.py TABLES OUTPUT`.
+Run it as `spark-submit corpus_pipeline.py TABLES OUTPUT [--stages FOLDER]`.
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.llm.decontamination import drop_contaminated
-from tidelake.llm.frames import stored
+from tidelake.llm.frames import scratch_path, stored_once
 from tidelake.llm.near_duplicates import drop_near_duplicates
 from tidelake.llm.packing import pack
 from tidelake.llm.quality_classifier import classify_quality
@@ -76,11 +77,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the `documents` table in `sf_dir` through all stages."""
-    docs = read_table(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, stages_dir: str | None = None) -> DataFrame:
+    """Take the `documents` table in `sf_dir` through all stages.
+
+    With `stages_dir` their results outlive the application, and a run that was stopped goes on
+    after the last stage that it finished there. Use a new folder whenever the input has changed.
+    """
+    docs, folder = read_table(spark, sf_dir), stages_dir or scratch_path(spark, "stages")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -88,8 +93,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder of the documents, labels and benchmark tables")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--stages", help="a folder that keeps each stage's result, to resume from")
     options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    run(build_session(), options.tables, options.stages).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -1,9 +1,14 @@
 """The five stages in a row, on a corpus with one planted case for each."""
 
 from random import Random
+from unittest.mock import Mock
+
+import pytest
+from pyspark.errors import SparkRuntimeException
 
 from corpus_pipeline import run
-from tests.llm.corpora import DOCUMENT_COLUMNS, prose
+from tests.comparing import rows_of
+from tests.llm.corpora import DOCUMENT_COLUMNS, documents, prose
 from tests.llm.test_packing import plain_ids
 from tidelake.session import small_frame
 
@@ -29,3 +34,17 @@ def test_each_stage_s_decision_reaches_the_packed_sequences(spark, tmp_path):
     expected = plain_ids([*clean, with_secret.replace("password=madeupvalue", "[REDACTED]")])
     packed = {piece.doc_id: piece.doc_tokens for piece in run(spark, str(tmp_path)).collect()}
     assert packed == {doc_id: len(ids) + 1 for doc_id, ids in enumerate(expected)}
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, monkeypatch, tmp_path):
+    def run_with(condition):
+        stages = [("first", first), ("second", lambda _, docs, __: docs.where(condition))]
+        monkeypatch.setattr("corpus_pipeline.STAGES", stages)
+        return run(spark, str(tmp_path), str(tmp_path / "stages"))
+
+    documents(spark, list("abcd")).write.parquet(str(tmp_path / "documents.parquet"))
+    first = Mock(side_effect=lambda _, docs, __: docs.where("doc_id > 0"))
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        run_with("doc_id < 3 OR raise_error('stopped')")
+    assert rows_of(run_with("doc_id < 3")) == [(1, "b"), (2, "c")]
+    assert first.call_count == 1

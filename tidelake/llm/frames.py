@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pickle
+import uuid
+from collections.abc import Callable
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,11 +49,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{Files(spark, folder).make_scratch_folder(folder)}/{name}"
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """`rows` written as Parquet to the shared folder and read back."""
-    path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def stored_once(spark: SparkSession, folder: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier call finished in `folder`, or else that of `make`, stored there.
+
+    Each attempt writes a folder of its own and then names it in `finished`. One that was stopped
+    part-way is therefore never read, and never has to be removed.
+    """
+    files, marker = Files(spark, folder), f"{folder}/finished"
+    if not files.exists(marker):
+        attempt = uuid.uuid4().hex
+        make().write.parquet(f"{folder}/{attempt}")
+        files.create_text(marker, attempt)
+    return spark.read.parquet(f"{folder}/{files.read_text(marker)}")
 
 
 def broadcast(spark: SparkSession, model: object) -> Broadcast:

@@ -48,3 +48,11 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, monkeypatch,
         run_with("doc_id < 3 OR raise_error('stopped')")
     assert rows_of(run_with("doc_id < 3")) == [(1, "b"), (2, "c")]
     assert first.call_count == 1
+
+
+def test_a_stage_that_keeps_nothing_still_hands_on_its_columns(spark, monkeypatch, tmp_path):
+    stages = [(name, lambda _, docs, __: docs.where("text = 'b'").limit(0)) for name in "xy"]
+    monkeypatch.setattr("corpus_pipeline.STAGES", stages)
+    documents(spark, ["a"]).write.parquet(str(tmp_path / "documents.parquet"))
+    result = run(spark, str(tmp_path))
+    assert (result.columns, result.count()) == (["doc_id", "text"], 0)

@@ -1,5 +1,6 @@
 """Near duplicates and repeated passages against brute force."""
 
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -150,3 +151,23 @@ def test_fuzzy_and_reordered_copies_are_found_and_clean_texts_left_alone(passage
     assert named["reordered"]["n_removed_words"] == 370
     assert (named["source"]["has_repeat"], named["source"]["passages"]) == (True, [])
     assert not any(named[name]["has_repeat"] for name in ("clean", "too short", "repeats itself"))
+
+
+def test_copies_down_to_the_least_length_and_identity_go_whole(spark):
+    # Made up for the test: numbered words, and copies of them with evenly spread edits.
+    texts, expected = [], {}
+    for size, percent, kind in product((50, 60, 75, 100), (5, 10, 13, 20), range(3)):
+        source = [f"w{len(texts)}x{n}" for n in range(size)]
+        copy, edits = list(source), size * percent // 100
+        for place in (size * n // (edits + 1) for n in range(edits, 0, -1)):
+            if kind == 0:
+                copy[place] = "changed"
+            elif kind == 1:
+                del source[place]
+            else:
+                source.insert(place, "dropped")
+        texts += [" ".join(source), " ".join(["before", *copy, "after"])]
+        expected |= {len(texts) - 2: 0, len(texts) - 1: size}
+    docs = documents(spark, texts)
+    found = by_id(remove_passages(docs, find_repeated_passages(docs)))
+    assert {doc_id: row["n_removed_words"] for doc_id, row in found.items()} == expected

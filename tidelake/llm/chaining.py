@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import count
+from itertools import count, product, takewhile
 from typing import NamedTuple
 
 # What each word between two runs costs a chain, in either text. A matched word earns 1.
@@ -22,10 +22,8 @@ MAX_GAP_WORDS = 64
 # and could then not be chained. Alignment finds the words again.
 OVERLAP_WORDS = 3
 
-# A passage ends at a gap that needs this many more edits than its length allows for, and an
-# extension after this many edits without a gain.
+# A chain is cut at a gap that needs this many more edits than its length allows for.
 MAX_EXCESS_EDITS = 8
-PATIENCE_EDITS = 4
 
 
 class Match(NamedTuple):
@@ -122,10 +120,13 @@ def chains_of(runs: Sequence[Match]) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
-def align(chain: Sequence[Match], words: list, source: list, min_identity: float) -> list[Match]:
+def align(
+    chain: Sequence[Match], words: list, source: list, min_words: int, min_identity: float
+) -> list[Match]:
     """The passages along `chain`: its gaps aligned, cut where they differ too much, ends extended.
 
-    Runs come from hashes, so each is first held against the words themselves.
+    Runs come from hashes, so each is first held against the words themselves. A chain may lead
+    astray, so a run that ends up in no passage is also extended on its own.
     """
 
     def holds(run: Match) -> bool:
@@ -143,7 +144,24 @@ def align(chain: Sequence[Match], words: list, source: list, min_identity: float
             passages[-1] = joined
         else:
             passages.append(run)
-    return [_extended(passage, words, source, min_identity) for passage in passages]
+    found = []
+    for core in dict.fromkeys([*passages, *runs]):
+        end = end_of_agreement(core, words, source)
+        if not any(other.start <= core.start and end <= other.end for other in found):
+            if passage := _extended(core, words, source, min_words, min_identity):
+                found.append(passage)
+    return found
+
+
+def end_of_agreement(match: Match, words: Sequence, source: Sequence) -> int:
+    """Where in `words` the first difference after `match` lies."""
+    ahead = zip(words[match.end :], source[match.source_end :])
+    return match.end + sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], ahead))
+
+
+def most_edits(min_words: int, min_identity: float) -> int:
+    """The most edits in a passage under twice `min_words`. Any longer one holds such a part."""
+    return math.floor((2 * min_words - 1) * (1 - min_identity) / min_identity + 1e-9)
 
 
 def edit_distance(one: list, other: list) -> int:
@@ -156,30 +174,38 @@ def _between(earlier: Match, later: Match) -> Match:
     return Match(earlier.end, later.start, earlier.source_end, later.source_start)
 
 
-def _extended(match: Match, words: list, source: list, min_identity: float) -> Match:
+def _extended(
+    match: Match, words: list, source: list, min_words: int, min_identity: float
+) -> Match | None:
+    """Of the passages around `match` that are long and close enough, the one that agrees most."""
+    patience = most_edits(min_words, min_identity)
     before = words[: match.start][::-1], source[: match.source_start][::-1]
-    left = _common_beginning(*before, min_identity)
-    right = _common_beginning(words[match.end :], source[match.source_end :], min_identity)
-    return Match(
-        match.start - left.end,
-        match.end + right.end,
-        match.source_start - left.source_end,
-        match.source_end + right.source_end,
-        match.edits + left.edits + right.edits,
+    after = words[match.end :], source[match.source_end :]
+    choices = (
+        Match(
+            match.start - left.end,
+            match.end + right.end,
+            match.source_start - left.source_end,
+            match.source_end + right.source_end,
+            match.edits + left.edits + right.edits,
+        )
+        for left, right in product(_beginnings(*before, patience), _beginnings(*after, patience))
     )
+    passages = (m for m in choices if m.end - m.start >= min_words and m.identity >= min_identity)
+    return max(passages, key=lambda m: (m.length - 2 * m.edits, -m.edits), default=None)
 
 
-def _common_beginning(one: list, other: list, min_identity: float) -> Match:
-    """How far two texts agree. An edit is crossed only if enough words follow to make up for it."""
-    best, best_surplus = None, -math.inf
+def _beginnings(one: list, other: list, patience: int) -> list[Match]:
+    """How far two texts may be said to agree. Edits are crossed if as many equal words follow."""
+    found, best = [], 0
     for edits, front in enumerate(_fronts(one, other)):
-        shift, end = max(front.items(), key=lambda point: point[1] + min(point[0], 0))
-        surplus = (1 - min_identity) * min(end, end + shift) - edits
-        if surplus > best_surplus + 1e-9:
-            best, best_surplus = Match(0, end, 0, end + shift, edits), surplus
-        if edits >= best.edits + PATIENCE_EDITS:
-            break
-    return best
+        least = best + 2 * edits
+        for shift, end in front.items():
+            if end >= least or end + shift >= least:
+                found.append(Match(0, end, 0, end + shift, edits))
+                best = max(best, found[-1].length - 2 * edits)
+        if edits >= found[-1].edits + patience or least >= max(len(one), len(other)):
+            return found
 
 
 def _fronts(one: list, other: list) -> Iterator[dict[int, int]]:

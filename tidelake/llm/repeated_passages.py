@@ -10,10 +10,15 @@
 A seed's first use may lie in a document that has only part of the passage. So wherever a long seed
 is not yet deep inside a passage, all runs of a passage's length around all its uses become seeds,
 and steps 2 to 4 are repeated on those. After that no verbatim passage is left.
+
+Sampled seeds settle most copies cheaply, but a fuzzy passage need not keep any. So at last every
+run that is short enough to survive in any passage becomes a seed, and those that lie in no passage
+yet are aligned, even where one stands alone.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -26,7 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tidelake.llm.arrays import bounds_of
-from tidelake.llm.chaining import OVERLAP_WORDS, Match, align, chains_of, runs_of
+from tidelake.llm.chaining import OVERLAP_WORDS, Match, align, chains_of, end_of_agreement, runs_of
 from tidelake.llm.expressions import covered_length
 from tidelake.llm.frames import settled, texts
 from tidelake.llm.seeds import dense_seeds, sampled_seeds, with_origin
@@ -48,8 +53,8 @@ _PASSAGES = (
 class PassageRule:
     """A passage has `min_words` or more, and 1 less its word edits per word reaches `min_identity`.
 
-    One of every `seed_window` runs of `seed_words` words is a short seed. A fuzzy passage is found
-    if it keeps two of them that were first used in its source.
+    It ends in no stretch that is mostly edits, so unrelated words never pad a shorter repeat.
+    One of every `seed_window` runs of `seed_words` words is a seed of the first, quick search.
     """
 
     min_words: int = 50
@@ -57,6 +62,21 @@ class PassageRule:
     seed_words: int = 8
     seed_window: int = 14
 
+    @property
+    def intact_words(self) -> int:
+        """Every passage has this many unedited words in a row, however its edits are spread."""
+
+        def longest_run(length: int) -> int:
+            edits = math.floor((1 - self.min_identity) * length + 1e-9)
+            return math.ceil((length - edits) / (edits + 1))
+
+        return min(map(longest_run, range(self.min_words, 2 * self.min_words)))
+
+    @property
+    def margin(self) -> int:
+        """How many words on each side of a chain an alignment may need."""
+        return self.min_words + math.ceil(2 * self.min_words / self.min_identity)
+
 
 def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """A row for each passage of a document that is also in a document with a lesser id.
@@ -75,7 +95,8 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     reach = rule.min_words - long_words
     windows = {rule.seed_words: rule.seed_window, long_words: reach + 1}
     seeds = settled(with_origin(sampled_seeds(named, windows, rule.min_words)))
-    found = _passages(named, _later_uses(seeds), rule)
+    two_seeds = min(rule.seed_words + 1, rule.min_words) - OVERLAP_WORDS
+    found = _passages(named, _later_uses(seeds), rule, least_run=two_seeds)
 
     long_seeds = seeds.where(F.col("length") == long_words)
     doubtful = _outside(_later_uses(long_seeds), found, reach).select("seed").distinct()
@@ -83,7 +104,8 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     places = uses.agg(F.collect_set("start").alias("starts"))
     suspects = settled(look_up(named, places, ["doc_id"], "inner"))
     missed = _outside(_later_uses(with_origin(dense_seeds(suspects, rule.min_words, reach))), found)
-    return found.unionByName(_passages(suspects.drop("starts"), missed, rule))
+    found = found.unionByName(_passages(suspects.drop("starts"), missed, rule))
+    return found.unionByName(_remaining_passages(named, found, rule))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -109,6 +131,13 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
+def _remaining_passages(docs: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages around all shared runs of `intact_words` that those `found` do not hold."""
+    shortest_source = math.floor(rule.min_words * rule.min_identity)
+    seeds = settled(with_origin(sampled_seeds(docs, {rule.intact_words: 1}, shortest_source)))
+    return _passages(docs, _outside(_later_uses(seeds), found), rule)
+
+
 def _later_uses(seeds: DataFrame) -> DataFrame:
     return seeds.where(F.col("doc_id") > F.col("source_id"))
 
@@ -128,25 +157,26 @@ def _outside(seeds: DataFrame, passages: DataFrame, margin: int = 0) -> DataFram
     return seeds.join(spread, holds, "left_anti")
 
 
-def _passages(docs: DataFrame, matches: DataFrame, rule: PassageRule) -> DataFrame:
+def _passages(
+    docs: DataFrame, matches: DataFrame, rule: PassageRule, least_run: int = 0
+) -> DataFrame:
     """Each seed of a document has one match, so all that is gathered for it follows its length."""
-    chains = settled(_chains(matches, rule))
+    chains = settled(_chains(matches, rule, least_run))
     details = F.collect_list(F.struct("source_id", "first_block", "last_block", "runs"))
     chained = chains.groupBy("doc_id").agg(F.sort_array(details).alias("chains"))
     work = look_up(docs, chained.join(_source_blocks(docs, chains), "doc_id"), ["doc_id"], "inner")
     return settled(_aligned(work, rule).distinct())
 
 
-def _chains(matches: DataFrame, rule: PassageRule) -> DataFrame:
-    """The chains of more than one short seed, each with the blocks of its source around it."""
+def _chains(matches: DataFrame, rule: PassageRule, least_run: int) -> DataFrame:
+    """The chains but for lone runs under `least_run`, each with its source's blocks around it."""
     row_type = to_arrow_type(StructType.fromDDL(_CHAINS))
-    least_run = min(rule.seed_words + 1, rule.min_words) - OVERLAP_WORDS
 
     def of_pair(doc_id: int, source_id: int, seeds: list) -> Iterator[tuple]:
         for runs in chains_of(runs_of(seeds)):
             if len(runs) > 1 or runs[0].length >= least_run:
-                start = max(runs[0].source_start - rule.min_words, 0)
-                end = runs[-1].source_end + rule.min_words
+                start = max(runs[0].source_start - rule.margin, 0)
+                end = runs[-1].source_end + rule.margin
                 yield doc_id, source_id, runs, start // BLOCK_WORDS, end // BLOCK_WORDS
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,21 +247,20 @@ def _matches_of(
 ) -> Iterator[tuple[int, Match]]:
     """One document's passages. Longer chains go first, and those they cover are skipped."""
     served = {(block["source_id"], block["block"]): block["codes"] for block in blocks}
-    is_covered, margin = np.zeros(len(codes), bool), 2 * rule.min_words
+    is_covered, margin = np.zeros(len(codes), bool), rule.margin
     for chain in sorted(chains, key=lambda chain: chain["runs"][0][0] - chain["runs"][-1][1]):
         runs = [Match(*run) for run in chain["runs"]]
-        if is_covered[runs[0].start : runs[-1].end + OVERLAP_WORDS].all():
-            continue
         numbers = range(chain["first_block"], chain["last_block"] + 1)
         source = np.frombuffer(b"".join(served[chain["source_id"], n] for n in numbers), "<u4")
         offset, source_offset = max(runs[0].start - margin, 0), BLOCK_WORDS * numbers[0]
         own = codes[offset : runs[-1].end + margin]
         local = [run.moved(-offset, -source_offset) for run in runs]
-        for found in align(local, own.tolist(), source.tolist(), rule.min_identity):
+        if is_covered[runs[0].start : offset + end_of_agreement(local[-1], own, source)].all():
+            continue
+        for found in align(local, own.tolist(), source.tolist(), rule.min_words, rule.min_identity):
             match = found.moved(offset, source_offset)
-            if match.end - match.start >= rule.min_words:
-                is_covered[match.start : match.end] = True
-                yield chain["source_id"], match
+            is_covered[match.start : match.end] = True
+            yield chain["source_id"], match
 
 
 def _codes(words: Words) -> list[np.ndarray]:

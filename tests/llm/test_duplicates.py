@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, edited, words
-from tidelake.llm import chaining
+from tidelake.llm import chaining, seed_pairs
 from tidelake.llm.chaining import Match
 from tidelake.llm.minhash import MinHash, ShingleSets
 from tidelake.llm.near_duplicates import find_near_duplicates
@@ -171,3 +171,40 @@ def test_copies_down_to_the_least_length_and_identity_go_whole(spark):
     docs = documents(spark, texts)
     found = by_id(remove_passages(docs, find_repeated_passages(docs)))
     assert {doc_id: row["n_removed_words"] for doc_id, row in found.items()} == expected
+
+
+def test_a_fuzzy_copy_meets_its_source_though_its_pieces_came_earlier(spark, monkeypatch):
+    monkeypatch.setattr("tidelake.llm.seed_pairs.TILE_USES", 2)
+    # Made up for the test: numbered words, pieces of them, and copies with some changed.
+    texts, expected = [], set()
+    for step in (5, 8, 27):
+        whole = [f"w{step}x{n}" for n in range(52)]
+        for piece in [whole[:30], whole[22:]] * 4:
+            texts.append([f"own{len(texts)}", *piece, *(f"{len(texts)}y{n}" for n in range(30))])
+        texts += [whole, [word if n % step else "changed" for n, word in enumerate(whole, 1)]]
+        expected.add((len(texts) - 1, len(texts) - 2, 0, 52))
+    found = find_repeated_passages(documents(spark, list(map(" ".join, texts))))
+    places = found.select("doc_id", "source_doc_id", "first_word", "end_word")
+    assert set(map(tuple, places.collect())) == expected
+
+
+def test_the_bound_on_a_pair_of_seeds_lets_every_passage_through():
+    random, width = Random(15), seed_pairs.SIDE_WORDS + chaining.most_edits(50, 0.8)
+
+    def sides(text, starts):
+        padded = np.pad(np.array(text, np.uint8), width)
+        before = [padded[start : start + width][::-1] for start in starts]
+        return np.array(before), np.array([padded[start + width + 4 :][:width] for start in starts])
+
+    for _ in range(300):
+        own = random.choices(range(1, 256), k=random.randint(50, 160))
+        source, gap = list(own), random.randint(0, len(own) // 5)
+        places = [len(own) // 2] * gap + random.sample(range(len(own)), len(own) // 5 - gap)
+        for place in sorted(places, reverse=True):
+            source[place : place + 1] = random.choice([[0], [], [0, *source[place : place + 1]]])
+        seeds = {tuple(source[n : n + 4]): n for n in range(len(source) - 3)}
+        starts = [n for n in range(len(own) - 3) if tuple(own[n : n + 4]) in seeds]
+        theirs, pairs = [seeds[tuple(own[n : n + 4])] for n in starts], np.arange(len(starts))
+        both = zip(sides(own, starts), sides(source, theirs))
+        bits = [seed_pairs._unmatched(*side, pairs, pairs) for side in both]
+        assert seed_pairs._may_be_passage(*bits, 4, 50, 0.8).any()

@@ -200,10 +200,12 @@ def _beginnings(one: list, other: list, patience: int) -> list[Match]:
     found, best = [], 0
     for edits, front in enumerate(_fronts(one, other)):
         least = best + 2 * edits
-        for shift, end in front.items():
-            if end >= least or end + shift >= least:
-                found.append(Match(0, end, 0, end + shift, edits))
-                best = max(best, found[-1].length - 2 * edits)
+        ends = [(end, end + by) for by, end in front.items() if end >= least or end + by >= least]
+        furthest = -1
+        for end, other_end in sorted(ends, reverse=True):
+            if other_end > furthest:
+                found.append(Match(0, end, 0, other_end, edits))
+                best, furthest = max(best, found[-1].length - 2 * edits), other_end
         if edits >= found[-1].edits + patience or least >= max(len(one), len(other)):
             return found
 

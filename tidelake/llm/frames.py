@@ -43,6 +43,11 @@ def settled(rows: DataFrame) -> DataFrame:
     return safe
 
 
+def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """`rows` that are small for the work in them, in partitions that Spark will not merge."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path in the cluster's shared folder, which goes away when the application ends."""
     folder = shared_folder(spark)

@@ -13,7 +13,7 @@ and steps 2 to 4 are repeated on those. After that no verbatim passage is left.
 
 Sampled seeds settle most copies cheaply, but a fuzzy passage need not keep any. So at last every
 run that is short enough to survive in any passage becomes a seed, and those that lie in no passage
-yet are aligned, even where one stands alone.
+yet meet all their earlier uses, as `seed_pairs` describes. Even a lone one is then aligned.
 """
 
 from __future__ import annotations
@@ -33,11 +33,12 @@ from pyspark.sql.types import StructType
 from tidelake.llm.arrays import bounds_of
 from tidelake.llm.chaining import OVERLAP_WORDS, Match, align, chains_of, end_of_agreement, runs_of
 from tidelake.llm.expressions import covered_length
-from tidelake.llm.frames import settled, texts
+from tidelake.llm.frames import dealt_by, settled, texts
+from tidelake.llm.seed_pairs import earlier_uses
 from tidelake.llm.seeds import dense_seeds, sampled_seeds, with_origin
 from tidelake.llm.spans import replace_spans
 from tidelake.llm.words import BETWEEN_SPACES, Words, chunks
-from tidelake.operators.joins import having_key, look_up
+from tidelake.operators.joins import having_key, look_up, union_all
 
 BLOCK_WORDS = 64
 
@@ -135,7 +136,17 @@ def _remaining_passages(docs: DataFrame, found: DataFrame, rule: PassageRule) ->
     """The passages around all shared runs of `intact_words` that those `found` do not hold."""
     shortest_source = math.floor(rule.min_words * rule.min_identity)
     seeds = settled(with_origin(sampled_seeds(docs, {rule.intact_words: 1}, shortest_source)))
-    return _passages(docs, _outside(_later_uses(seeds), found), rule)
+    asking = settled(_outside(_later_uses(seeds), found).select("seed", "doc_id", "start"))
+    uses = having_key(seeds, asking.select("seed").distinct(), ["seed"])
+    places = union_all([uses, asking.withColumnRenamed("start", "asked")]).groupBy("doc_id")
+    listed = places.agg(
+        F.collect_set("start").alias("starts"), F.collect_set("asked").alias("asking")
+    )
+    suspects = look_up(docs, settled(listed), ["doc_id"], "inner")
+    matches = earlier_uses(
+        suspects, rule.intact_words, rule.margin, rule.min_words, rule.min_identity
+    )
+    return _passages(docs, matches, rule)
 
 
 def _later_uses(seeds: DataFrame) -> DataFrame:
@@ -160,12 +171,12 @@ def _outside(seeds: DataFrame, passages: DataFrame, margin: int = 0) -> DataFram
 def _passages(
     docs: DataFrame, matches: DataFrame, rule: PassageRule, least_run: int = 0
 ) -> DataFrame:
-    """Each seed of a document has one match, so all that is gathered for it follows its length."""
+    """The passages around `matches`. All chains of a document are aligned in one task."""
     chains = settled(_chains(matches, rule, least_run))
     details = F.collect_list(F.struct("source_id", "first_block", "last_block", "runs"))
     chained = chains.groupBy("doc_id").agg(F.sort_array(details).alias("chains"))
     work = look_up(docs, chained.join(_source_blocks(docs, chains), "doc_id"), ["doc_id"], "inner")
-    return settled(_aligned(work, rule).distinct())
+    return settled(_aligned(dealt_by(work, "doc_id"), rule).distinct())
 
 
 def _chains(matches: DataFrame, rule: PassageRule, least_run: int) -> DataFrame:

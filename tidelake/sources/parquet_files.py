@@ -6,7 +6,8 @@ file's rows and looks for values that do not convert. The second reads the files
 large file is split over many tasks, and no row passes through Python.
 
 A file of which Spark could not read every row is given to Arrow. That names the damage, or loads
-the file if it is merely unusual, as with two columns whose names differ only in case.
+the file if it is merely unusual, as with two columns whose names differ only in case. Each of its
+row groups gets a task.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache, partial
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -33,7 +35,7 @@ from tidelake.functions.times import instant
 from tidelake.functions.variants import nested_as_json
 from tidelake.operators.joins import union_all
 from tidelake.session import in_parallel, shared_folder, small_frame
-from tidelake.sources.parquet_bytes import decode_files, written_names
+from tidelake.sources.parquet_bytes import decode_files, decode_row_groups, written_names
 from tidelake.sources.schemas import COUNT, TEXT, TIME
 
 MAX_BINARY_FILE_SETTING = "spark.sql.sources.binaryFile.maxLength"
@@ -103,39 +105,75 @@ def read_files(
         if sound:
             parts.append(read(sound, skip_damage=False).drop("load_error"))
     if unread:
-        parts.append(decode_files(_as_bytes(spark, unread), declared, defaults))
+        parts.extend(_read_by_arrow(spark, files, unread, declared, defaults))
     no_rows = small_frame(spark, rowless, "file_name string, load_error string")
     nulls = {field.name: F.lit(None).cast(field.dataType) for field in declared}
     return union_all([no_rows.withColumns({**nulls, "file_row": F.lit(None).cast(COUNT)}), *parts])
 
 
-def _footers(
+def _read_by_arrow(
     spark: SparkSession,
     files: Files,
-    paths: Mapping[str, str],
+    group: Sequence[_Footer],
     declared: Sequence[StructField],
     defaults: Mapping[str, object],
-) -> list[_Footer]:
-    """A footer that no task could read is asked for once more, through Spark's own file system."""
-    known = _footers_from_tasks(spark, paths)
+) -> Iterator[DataFrame]:
+    """Files are opened where they lie or in the shared folder, or else handed over as bytes."""
+    paths = {footer.name: footer.path for footer in group}
+    known, copied = _footers_from_tasks(spark, paths), _copier(spark, files)
+    if copies := {name: copied(path) for name, path in paths.items() if name not in known}:
+        paths, known = paths | copies, known | _footers_from_tasks(spark, copies)
+    row_groups = [
+        (name, _arrow_address(paths[name]), number, first_row)
+        for name, (sizes, _) in known.items()
+        for number, first_row in enumerate(accumulate(sizes[:-1], initial=0))
+    ]
+    if row_groups:
+        schema = "file_name string, address string, number int, first_row long"
+        tasks = small_frame(spark, row_groups, schema).repartition(len(row_groups))
+        yield decode_row_groups(tasks, declared, defaults)
+    if unreached := [footer for footer in group if footer.name not in known]:
+        yield decode_files(_as_bytes(spark, unreached), declared, defaults)
+
+
+def _arrow_address(path: str) -> str:
+    return re.sub("^s3a:", "s3:", path.removeprefix("file:"))
+
+
+def _copier(spark: SparkSession, files: Files) -> Callable[[str], str]:
+    """A function that copies one of `files` into the shared folder and returns its path there."""
 
     @cache
     def scratch() -> tuple[Files, str]:
         shared = Files(spark, shared_folder(spark))
         return shared, shared.qualified(shared.make_scratch_folder(shared_folder(spark)))
 
-    def visible(path: str) -> str:
-        """Spark opens no file whose name is hidden or has a colon, so it is read from a copy."""
-        if not _HIDDEN_FROM_SPARK.search(path):
-            return path
+    def copied(path: str) -> str:
         shared, folder = scratch()
         copy = f"{folder}/{uuid.uuid4().hex}"
         files.copy(path, shared, copy)
         return copy
 
+    return copied
+
+
+def _footers(
+    spark: SparkSession,
+    files: Files,
+    paths: Mapping[str, str],
+    declared: Sequence[StructField],
+    defaults: Mapping[str, object],
+) -> list[_Footer]:
+    """A footer that no task could read is asked for once more, through Spark's own file system."""
+    known, copied = _footers_from_tasks(spark, paths), _copier(spark, files)
+
+    def visible(path: str) -> str:
+        """Spark opens no file whose name is hidden or has a colon, so it is read from a copy."""
+        return copied(path) if _HIDDEN_FROM_SPARK.search(path) else path
+
     def footer_of(name: str, path: str) -> _Footer:
         try:
-            rows, schema = known.get(name) or _read_footer(files, path)
+            sizes, schema = known.get(name) or _read_footer(files, path)
         except (pa.ArrowException, OSError, ValueError, IllegalArgumentException) as failure:
             return _Footer(name, path, error=f"{type(failure).__name__}: {failure}")
         types, written_as = dict(zip(schema.names, schema.types)), written_names(schema.names)
@@ -145,33 +183,34 @@ def _footers(
             else to_arrow_type(field.dataType)
             for field in declared
         )
-        path = visible(path) if rows else path
-        return _Footer(name, path, files.uri(path), rows, layout)
+        path = visible(path) if any(sizes) else path
+        return _Footer(name, path, files.uri(path), sum(sizes), layout)
 
     return in_parallel(spark, [partial(footer_of, *named) for named in paths.items()])
 
 
 def _footers_from_tasks(
     spark: SparkSession, paths: Mapping[str, str]
-) -> dict[str, tuple[int, pa.Schema]]:
-    """The rows and schema of each sound file that Arrow can reach. Only its end is fetched."""
+) -> dict[str, tuple[list[int], pa.Schema]]:
+    """Row group sizes and schema of each sound file that Arrow can reach, from its end alone."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (row for batch in batches for row in batch.to_pylist()):
-            address = re.sub("^s3a:", "s3:", file["path"].removeprefix("file:"))
             with (
                 suppress(pa.ArrowException, OSError, ValueError),
-                pq.ParquetFile(address, coerce_int96_timestamp_unit="us") as parsed,
+                pq.ParquetFile(file["address"], coerce_int96_timestamp_unit="us") as parsed,
             ):
-                rows, schema = parsed.metadata.num_rows, bytes(parsed.schema_arrow.serialize())
+                rows = [parsed.metadata.row_group(n).num_rows for n in range(parsed.num_row_groups)]
+                rows, schema = rows or [0], bytes(parsed.schema_arrow.serialize())
                 yield pa.record_batch({"name": [file["name"]], "rows": [rows], "schema": [schema]})
 
-    named = small_frame(spark, paths.items(), "name string, path string")
-    fetched = named.mapInArrow(fetch, "name string, rows long, schema binary").collect()
+    addresses = zip(paths, map(_arrow_address, paths.values()))
+    named = small_frame(spark, addresses, "name string, address string")
+    fetched = named.mapInArrow(fetch, "name string, rows array<long>, schema binary").collect()
     return {name: (rows, pa.ipc.read_schema(pa.py_buffer(held))) for name, rows, held in fetched}
 
 
-def _read_footer(files: Files, path: str) -> tuple[int, pa.Schema]:
+def _read_footer(files: Files, path: str) -> tuple[list[int], pa.Schema]:
     """A file that cannot be reached right now is no failure of its own, and stops the load."""
     if not files.exists(path):
         raise FileNotFoundError("there is no such file")
@@ -180,7 +219,7 @@ def _read_footer(files: Files, path: str) -> tuple[int, pa.Schema]:
         raise ValueError("the file is empty, cut short or not Parquet")
     footer = files.read_tail(path, 8 + int.from_bytes(ending[:4], "little"))
     parsed = pq.ParquetFile(pa.BufferReader(_MAGIC + footer), coerce_int96_timestamp_unit="us")
-    return parsed.metadata.num_rows, parsed.schema_arrow
+    return [parsed.metadata.num_rows], parsed.schema_arrow
 
 
 def _converted_rows(

@@ -1,6 +1,7 @@
 """The session, the warehouses and the extracts that tests share."""
 
 import os
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from tests.rows import write_extract
 from tidelake.session import build_session, local_settings
 from tidelake.sources.landing import LandingArea
 from tidelake.warehouse import Warehouse
+from tidelake.warehouse.data_files import BULK_ROWS_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +50,32 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def bulk(configure):
+    """Treat a few rows like a large table, of which Spark broadcasts nothing by itself."""
+    configure({BULK_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def shuffling(spark):
+    """Call a function, and return its result with the bytes of the shuffle files that it left."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disk.localDirs()]
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in (path for folder in folders for path in folder.rglob("shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    def call(function, *arguments):
+        before, result = sizes(), function(*arguments)
+        return result, sum(size for path, size in sizes().items() if path not in before)
+
+    return call
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

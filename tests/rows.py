@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -32,6 +33,11 @@ def event(event_id: str | None, **columns) -> dict:
     } | columns
 
 
+def noise(seed: int, size: int = 1000) -> str:
+    """Text of `size` bytes that hardly compresses, so that a shuffle of it shows."""
+    return Random(seed).randbytes(size // 2).hex()
+
+
 def payment(txn_id: str | None, amount: str | None = "10", **columns) -> dict:
     """A completed raw payment, unless `columns` say otherwise."""
     return {

@@ -18,9 +18,11 @@ from tidelake.functions.text import normalized
 from tidelake.functions.times import instant
 from tidelake.functions.variants import as_variant, text_field, whole_number_field
 from tidelake.operators.ranking import latest_per_key
+from tidelake.operators.sieve import Sieve
 from tidelake.sources.raw_layer import RawLayer
 from tidelake.sources.schemas import EVENTS, TRANSACTIONS, USERS, RawSource
 from tidelake.warehouse import Snapshot, tables
+from tidelake.warehouse.data_files import Rows, arranged, is_bulk
 from tidelake.warehouse.merge import replace_keys
 
 COMPLETED = "completed"
@@ -84,7 +86,7 @@ class StagingModel:
         version is invalid, such as a payment whose amount was zeroed, is deleted instead.
         """
         candidates = increment if drop_invalid else self.valid(increment)
-        winners = self.winners(increment, now, drop_invalid=drop_invalid)
+        winners = self._winners_for(target, increment, now, drop_invalid)
         return replace_keys(target, candidates, winners)
 
     def catch_up(
@@ -99,13 +101,25 @@ class StagingModel:
     ) -> Snapshot:
         """Stage every raw row anew, whatever `target` holds."""
         raw = raw_layer.raw(self.source)
-        return target.overwrite(self.winners(raw, now, drop_invalid=drop_invalid))
+        return target.overwrite(self._winners_for(target, raw, now, drop_invalid))
 
     def winners(self, raw: DataFrame, now: datetime, *, drop_invalid: bool = False) -> DataFrame:
         """The row that a run at `now` stages for each id in `raw`, if any."""
         candidates = raw if drop_invalid else self.valid(raw)
         return self.stamped(self.all_versions(self.latest(candidates)), now)
 
+    def _winners_for(
+        self, target: Snapshot, raw: DataFrame, now: datetime, drop_invalid: bool
+    ) -> Rows:
+        """The `winners`, ready to write. An id's only version wins without being shuffled."""
+        candidates = raw if drop_invalid else self.valid(raw)
+        if not is_bulk(target.spark, candidates.count()):
+            return self.winners(raw, now, drop_invalid=drop_invalid)
+        rivals, alone = Sieve.of_repeats(candidates, self.keys).split(candidates)
+        ranked = self.winners(rivals, now, drop_invalid=drop_invalid)
+        cleaned = self.stamped(self.all_versions(alone), now)
+        return arranged(target.table, cleaned, ranked, taken_from=self.all_versions(raw))
+
 
 def clean_events(raw: DataFrame) -> DataFrame:
     """Normalise the type, derive date and hour, and lift the common properties into columns.

@@ -3,7 +3,8 @@
 A merge first reads the key column, to find the files with a changed key under whatever date they
 lie. A row that moves to another date therefore leaves no copy behind. Those files are copied
 without the outdated rows, the new rows are written beside them, and all other files stay as they
-are. Readers never pay for a merge.
+are. Large files are copied by the tasks that read them, without a shuffle. Readers never pay for a
+merge.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tidelake.operators.joins import having_key, lacking_key, union_all
 from tidelake.operators.ranking import latest_per_key
+from tidelake.operators.sieve import Sieve
 from tidelake.session import cached
-from tidelake.warehouse.data_files import path_in_table
+from tidelake.warehouse.data_files import Arranged, Rows, is_bulk, path_in_table
 from tidelake.warehouse.snapshot import FILE, PLACE, Snapshot
 
 
@@ -33,7 +35,7 @@ class Upsert:
 
 
 def replace_keys(
-    target: Snapshot, changed: DataFrame, rows: DataFrame, *, within: Snapshot | None = None
+    target: Snapshot, changed: DataFrame, rows: Rows, *, within: Snapshot | None = None
 ) -> Snapshot:
     """A draft of `target` without the rows whose keys occur in `changed`, and with `rows` instead.
 
@@ -47,14 +49,18 @@ def replace_keys(
         return replace_found(target, found, rows)
 
 
-def replace_found(target: Snapshot, found: DataFrame, rows: DataFrame) -> Snapshot:
+def replace_found(target: Snapshot, found: DataFrame, rows: Rows) -> Snapshot:
     """A draft of `target` with `rows` instead of those that `Snapshot.finding` has `found`."""
     keys = target.table.keys
     with cached(found.select(*PLACE, *keys)) as outdated:
         touched, days = places(target, outdated)
         if touched.is_empty:
             return target.append(rows)
-        kept = lacking_key(touched.read(), outdated, keys)
+        if is_bulk(target.spark, touched.count()):
+            doubtful, others = Sieve.of_keys(outdated, keys).split(touched.read())
+            kept = Arranged(others, (lacking_key(doubtful, outdated, keys),))
+        else:
+            kept = lacking_key(touched.read(), outdated, keys)
         return target.rewrite(touched, kept, lost_days=days, new=rows)
 
 

@@ -14,7 +14,8 @@ from tidelake.session import in_parallel
 from tidelake.sources.landing import LandingArea
 from tidelake.sources.raw_layer import RawLayer
 from tidelake.sources.schemas import RAW_SOURCES, RawSource
-from tidelake.warehouse import Warehouse
+from tidelake.warehouse import Snapshot, Warehouse
+from tidelake.warehouse.data_files import arranged
 from tidelake.warehouse.tables import LAYERS, LOAD_HISTORY, QUARANTINE, RAW_TABLES
 
 
@@ -49,7 +50,11 @@ def import_tables(
     targets = [warehouse.snapshot(table) for table in imports]
     if filled := [str(target.table) for target in targets if not target.is_empty]:
         raise ValueError(f"cannot import into tables that hold rows: {', '.join(filled)}")
-    appends = [partial(target.append, imports[target.table]) for target in targets]
+
+    def fill(target: Snapshot) -> Snapshot:
+        return target.append(arranged(target.table, imports[target.table]))
+
+    appends = [partial(fill, target) for target in targets]
     warehouse.publish(*in_parallel(warehouse.spark, appends))
 
 

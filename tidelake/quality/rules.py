@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.operators.joins import union_all
+from tidelake.operators.sieve import Sieve
 from tidelake.operators.summaries import summary_rows
 from tidelake.quality.checks import ACCEPTED_VALUES, repeated_keys, unknown_users
 from tidelake.sources.schemas import EVENTS, TRANSACTIONS, USERS
@@ -46,7 +47,12 @@ class Finding:
 
 
 def unique(*keys: str) -> Rule:
-    return Rule(f"unique_{'_'.join(keys)}", partial(repeated_keys, keys=keys))
+    """Keys are first compared by their hashes, so a sound table shuffles nothing else."""
+
+    def repeats(rows: DataFrame) -> DataFrame:
+        return repeated_keys(Sieve.of_repeats(rows, keys).caught(rows), keys)
+
+    return Rule(f"unique_{'_'.join(keys)}", repeats)
 
 
 def not_null(column: str) -> Rule:

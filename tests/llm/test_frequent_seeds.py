@@ -3,7 +3,9 @@
 All texts are made up for the tests: numbered words, and copies of them with deliberate edits.
 """
 
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -12,6 +14,7 @@ from tests.llm.corpora import documents
 from tidelake.llm import chaining, rare_pieces, seed_pairs
 from tidelake.llm.chaining import Match
 from tidelake.llm.repeated_passages import find_repeated_passages
+from tidelake.session import checkpointed
 
 SMALL_PARTS = {
     "shared_runs.BUCKET_TEXT_BYTES": 2**16,
@@ -65,6 +68,29 @@ def test_a_word_repeated_too_few_times_for_a_passage_pairs_few_texts(spark, comp
     assert compared.value < 200 * len(texts)
 
 
+def test_waves_share_out_a_frequent_line_and_leave_only_results_on_disk(spark, monkeypatch):
+    for name, size in {"TILE_USES": 50, "LEAST_WAVE_BYTES": 1}.items():
+        monkeypatch.setattr(seed_pairs, name, size)
+    shuffled, tiles = [], seed_pairs._tiles
+
+    def counting(*arguments):
+        shuffled.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(seed_pairs, "_tiles", counting)
+    line = numbered("line", 20)
+    texts = [numbered(f"a{n}", 30) + line + numbered(f"b{n}", 30) for n in range(250)]
+    texts[240][50:] = [word if n % 3 else "changed" for n, word in enumerate(texts[120][50:])]
+    unrelated = checkpointed(spark.range(3))
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.glob("rdd-*/part-*"))
+    assert passages(spark, texts) == {(240, 120, 30, 80)}
+    assert max(shuffled) < sum(shuffled) / 2
+    left = set(folder.glob("rdd-*/part-*")) - before
+    assert 0 < sum(file.stat().st_size for file in left) < 20_000
+    assert unrelated.count() == 3
+
+
 def edited_pairs(random, count):
     """Two lists of word codes with a fuzzy copy near the least identity, and a seed they share."""
     while count:
